@@ -1,0 +1,23 @@
+"""Conversion between sets and MLlib vectors, entirely inside the JVM."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from twinprint.functions.bitsets import nonzero_cells
+from twinprint.settings import WIDTH
+
+
+def with_features(molecules: DataFrame) -> DataFrame:
+    """Add ``features``: the set in ``bits`` as a sparse 0/1 vector of the fingerprint's width."""
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        [str(position) for position in range(WIDTH)], "positions", "features", binary=True
+    )
+    named = molecules.withColumn("positions", F.col("bits").cast("array<string>"))
+    return vectorizer.transform(named).drop("positions")
+
+
+def vector_to_set(features: Column) -> Column:
+    """The set of nonzero positions of a dense or sparse vector; null stays null."""
+    return F.when(features.isNotNull(), nonzero_cells(vector_to_array(features))["position"])
