@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import comma_list, popcount
-from twinprint.functions.counting import ratio, total
-from twinprint.settings import DATA_FRACTION, WIDTH
+from twinprint.functions.counting import total
+from twinprint.operators import audit
+from twinprint.settings import DATA_FRACTION
 from twinprint.sources import wide
 from twinprint.sources.store import Store
 from twinprint.sources.tables import read_table, report_rows, table_path
-from twinprint.stages.intake import Intake, attrition
+from twinprint.stages.intake import Intake
 
 
 def input_schema_check(
@@ -34,34 +35,15 @@ def input_schema_check(
 
 
 def bit_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count zeros, ones, nulls and other values in every bit column.
-
-    Only the few cells that are not zero become rows; the zeros are what is left of the row count.
-    """
-    table = read_table(spark, data_dir, "molecules")
-    row_count = table.count()
-    cells = table.select(F.inline(wide.marked_cells()))
-    counts = cells.groupBy(F.col("position").alias("bit_position")).agg(
-        F.expr("count_if(double(value) = 1) AS one_rows"),
-        F.expr("count_if(value IS NULL) AS null_rows"),
-        F.expr("count_if(double(value) != 1) AS other_rows"),
-    )
-    positions = spark.range(WIDTH).selectExpr("int(id) AS bit_position")
-    set_rows, known_rows = F.expr("one_rows + other_rows"), row_count - F.col("null_rows")
-    return positions.join(counts, "bit_position", "left").fillna(0).select(
-        "bit_position",
-        (known_rows - set_rows).alias("zero_rows"),
-        "one_rows",
-        "null_rows",
-        "other_rows",
-        F.expr("null_rows + other_rows = 0").alias("is_binary"),
-        ratio(set_rows, known_rows).alias("set_share"),
-    )
+    """Count zeros, ones, nulls and other values in every bit column, to see which are binary."""
+    rows = wide.read_sparse(spark, table_path(data_dir, "molecules"), allow_empty=True)
+    return audit.cell_counts(rows)
 
 
 def input_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row that is lost between the wide input and the working set."""
-    return attrition(wide.to_sparse(read_table(spark, data_dir, "molecules")))
+    rows = wide.read_sparse(spark, table_path(data_dir, "molecules"), allow_empty=True)
+    return audit.attrition(rows)
 
 
 def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,24 +1,43 @@
-"""The wide input: a structure, its score and label, and one 0/1 column per bit position."""
+"""The wide input: a structure, its score and label, and one 0/1 column per bit position.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Its sparse form keeps the attributes, and ``id`` if there is one. In place of the bit columns it
+has three ascending lists of positions: ``bits`` where the cell is not 0, ``odd_positions`` where
+it is neither 0 nor 1, and ``null_positions`` where it is null.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from twinprint.errors import InputError
 from twinprint.functions.bitsets import nonzero_cells
+from twinprint.functions.vectorized import as_lists
 from twinprint.settings import WIDTH
 from twinprint.sources.tables import read_parquet
 
 ATTRIBUTES = ("smiles", "sa_score", "sa_label")
+POSITION_LISTS = ("bits", "odd_positions", "null_positions")
 
 # Bit columns are this prefix and their position. With an empty prefix they are "0" to "2047".
 BIT_PREFIX = "bit_"
+NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 # How many missing columns a message names.
 NAMED_MISSING = 10
 
+# The largest file that a task holds in memory, and the rows that it decodes at a time.
+WHOLE_FILE_BYTES = 256 * 2**20
+ROWS_PER_BATCH = 16_384
+
 
 def bit_columns(prefix: str = BIT_PREFIX) -> list[str]:
-    return [f"{prefix}{position}" for position in range(WIDTH)]
+    return [f"{prefix.lower()}{position}" for position in range(WIDTH)]
 
 
 def column_types(table: DataFrame) -> dict[str, str]:
@@ -29,35 +48,90 @@ def column_types(table: DataFrame) -> dict[str, str]:
 def missing_columns(table: DataFrame, prefix: str = BIT_PREFIX) -> list[str]:
     """The required columns that ``table`` lacks. Case and order of its columns do not matter."""
     present = column_types(table)
-    return [name for name in (*ATTRIBUTES, *bit_columns(prefix)) if name.lower() not in present]
+    return [name for name in (*ATTRIBUTES, *bit_columns(prefix)) if name not in present]
 
 
-def read_wide(spark: SparkSession, path: str, prefix: str = BIT_PREFIX) -> DataFrame:
-    """Read a wide table, or fail if it is absent, incomplete or empty."""
+def read_sparse(
+    spark: SparkSession,
+    path: str,
+    prefix: str = BIT_PREFIX,
+    allow_empty: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """A wide Parquet table in sparse form. Fails if it is absent, incomplete or empty.
+
+    Building rows of 2,048 fields, nearly all of them zeros, costs over ten times as much as
+    finding the set cells column by column. So Spark hands each file to Arrow as it is. Tables
+    whose files are too large for that, or do not hold all columns themselves, take ``to_sparse``.
+    """
     table = read_parquet(spark, path)
     missing = missing_columns(table, prefix)
     if missing:
         named = ", ".join(missing[:NAMED_MISSING]) + (", ..." if missing[NAMED_MISSING:] else "")
         raise InputError(f"{path} lacks {len(missing)} required columns: {named}")
-    if table.isEmpty():
+    if not allow_empty and table.isEmpty():
         raise InputError(f"{path} has no rows")
-    return table
 
+    types, kept, cells = column_types(table), _kept_columns(table), bit_columns(prefix)
+    files = spark.read.format("binaryFile").load(path)
+    if (
+        column_types(files).keys() & {*kept, *cells}
+        or {types[name] for name in cells} - NUMBER_TYPES
+        or not files.where(F.col("length") > whole_file_bytes).isEmpty()
+    ):
+        return to_sparse(table, prefix)
 
-def marked_cells(prefix: str = BIT_PREFIX) -> Column:
-    """A row's bit cells that are not 0, as ``(position, value)``, in ascending position."""
-    # One SQL string, since 2,048 column objects would each cost a call into the JVM.
-    return nonzero_cells(F.expr(f"array(`{'`, `'.join(bit_columns(prefix))}`)"))
+    lists = (f"CAST(NULL AS array<int>) AS {name}" for name in POSITION_LISTS)
+    schema = table.selectExpr(*(f"{name} AS {name}" for name in kept), *lists).schema
+    arrow_schema = to_arrow_schema(schema)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in chain.from_iterable(batch["content"] for batch in batches):
+            for columns in _column_batches(content.as_buffer(), [*kept, *cells]):
+                marked = zip(*map(_marked_rows, columns[len(kept) :]), strict=True)
+                positions = [_by_row(rows, len(columns[0])) for rows in marked]
+                yield pa.record_batch(columns[: len(kept)] + positions, schema=arrow_schema)
 
-def to_sparse(table: DataFrame, prefix: str = BIT_PREFIX) -> DataFrame:
-    """Replace the bit columns by ``bits``, the nonzero positions, and ``null_positions``.
+    return files.select("content").mapInArrow(decode, schema)
 
-    The attributes are kept, and ``id`` if there is one.
-    """
-    kept = [*(["id"] if "id" in column_types(table) else []), *ATTRIBUTES]
-    return table.select(*kept, marked_cells(prefix).alias("cells")).selectExpr(
+
+def to_sparse(table: DataFrame, prefix: str = BIT_PREFIX) -> DataFrame:
+    """The sparse form of any wide DataFrame, by SQL expressions alone."""
+    kept = _kept_columns(table)
+    # One SQL string, since 2,048 column objects would each cost a call into the JVM.
+    dense = F.expr(f"array(`{'`, `'.join(bit_columns(prefix))}`)")
+    return table.select(*kept, nonzero_cells(dense).alias("cells")).selectExpr(
         *(f"{name} AS {name}" for name in kept),
         "filter(cells, cell -> cell.value IS NOT NULL).position AS bits",
+        "filter(cells, cell -> double(cell.value) != 1).position AS odd_positions",
         "filter(cells, cell -> cell.value IS NULL).position AS null_positions",
     )
+
+
+def _kept_columns(table: DataFrame) -> list[str]:
+    return ["id", *ATTRIBUTES] if "id" in column_types(table) else list(ATTRIBUTES)
+
+
+def _column_batches(content: pa.Buffer, names: Sequence[str]) -> Iterator[list[pa.Array]]:
+    """The named columns of a Parquet file, batch by batch. As in Spark, absent ones are null."""
+    file = pq.ParquetFile(pa.BufferReader(content))
+    spelled = {name.lower(): name for name in file.schema_arrow.names}
+    present = [spelled[name] for name in names if name in spelled]
+    for batch in file.iter_batches(ROWS_PER_BATCH, columns=present, use_threads=False):
+        absent = pa.nulls(len(batch), pa.int8())
+        yield [batch[spelled[name]] if name in spelled else absent for name in names]
+
+
+def _marked_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows in which a bit column is set, odd and null."""
+    values = (column.fill_null(0) if column.null_count else column).to_numpy()
+    set_rows = np.flatnonzero(values != 0)
+    null_rows = np.flatnonzero(column.is_null() if column.null_count else ())
+    return set_rows, set_rows[values[set_rows] != 1], null_rows
+
+
+def _by_row(rows_by_position: Sequence[np.ndarray], row_count: int) -> pa.Array:
+    """Turn the rows of each position into the positions of each row."""
+    rows = np.concatenate(rows_by_position)
+    positions = np.repeat(np.arange(WIDTH, dtype=np.int32), list(map(len, rows_by_position)))
+    return as_lists(positions[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=row_count))

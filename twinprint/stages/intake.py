@@ -6,12 +6,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinprint.functions.counting import ratio, total
 from twinprint.functions.keys import structure_id
 from twinprint.operators.sampling import kept_buckets, structure_sample
 from twinprint.sources.scratch import materialize
 from twinprint.sources.store import Store, Table
-from twinprint.sources.wide import BIT_PREFIX, read_wide, to_sparse
+from twinprint.sources.wide import BIT_PREFIX, read_sparse
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +32,7 @@ class Intake:
         self, output: Store, input_path: str, bit_prefix: str = BIT_PREFIX, scan_once: bool = False
     ):
         self._store = output.for_input(input_path, bit_prefix=bit_prefix)
-        self._wide = read_wide(output.spark, input_path, bit_prefix)
-        self._bit_prefix = bit_prefix
+        self._scan = read_sparse(output.spark, input_path, bit_prefix).drop("odd_positions")
         self._scan_once = scan_once
 
     def store(self, fraction: float) -> Store:
@@ -68,8 +66,7 @@ class Intake:
 
     @cached_property
     def _sparse_rows(self) -> DataFrame:
-        rows = to_sparse(self._wide, self._bit_prefix)
-        return materialize(rows) if self._scan_once else rows
+        return materialize(self._scan) if self._scan_once else self._scan
 
 
 def _has_null_cells() -> Column:
@@ -102,25 +99,3 @@ def _report_dropped_rows(assembled: DataFrame) -> None:
         "Of %d rows, dropped %d all-zero ones (%.2f%%) and %d without a structure or id",
         *(rows, all_zero, 100 * all_zero / max(rows, 1), unnamed),
     )
-
-
-def attrition(sparse_rows: DataFrame) -> DataFrame:
-    """One row that assigns every input row to the first reason for losing it, or to a molecule."""
-    reason = (
-        F.when(_has_null_cells(), "null_bit_rows")
-        .when(F.size("bits") == 0, "all_zero_rows")
-        .when(F.col("smiles").isNull(), "null_smiles_rows")
-    )
-    usable = F.col("reason").isNull()
-    groups = sparse_rows.withColumn("reason", reason).groupBy("reason", "smiles").count()
-    counts = groups.agg(
-        total("count").alias("input_rows"),
-        *(
-            total("count", F.col("reason") == name).alias(name)
-            for name in ("null_bit_rows", "all_zero_rows", "null_smiles_rows")
-        ),
-        total(F.col("count") - 1, usable).alias("repeated_rows"),
-        F.count_if(usable).alias("distinct_molecules"),
-    )
-    all_zero_pct = ratio(100.0 * F.col("all_zero_rows"), F.expr("input_rows - null_bit_rows"))
-    return counts.withColumn("all_zero_pct", all_zero_pct)
