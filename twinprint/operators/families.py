@@ -88,7 +88,8 @@ def cohesion(collection: Collection, tau: float) -> DataFrame:
         .agg(
             F.max("cluster_size").alias("cluster_size"),
             F.min("similarity").alias("min_similarity"),
-            F.coalesce(F.max("hops"), F.lit(0)).alias("max_hops"),
+            # In a cluster of a single set, every other copy is one pair away.
+            F.coalesce(F.max("hops"), F.lit(1)).alias("max_hops"),
         )
     )
     density = (F.col("num_pairs") / pairs_among(F.col("cluster_size"))).alias("density")

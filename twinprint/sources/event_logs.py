@@ -6,19 +6,33 @@ from pyspark.sql import functions as F
 from twinprint.functions.counting import total
 from twinprint.sources.scratch import materialize
 
-JOB_START, JOB_END, TASK_END = "SparkListenerJobStart", "SparkListenerJobEnd", "SparkListenerTaskEnd"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
+TASK_END = "SparkListenerTaskEnd"
 
-# The parts of Spark's event format that the reports use.
-EVENT_SCHEMA = """
-    Event string, `Job ID` bigint, `Submission Time` bigint, `Completion Time` bigint,
-    `Stage IDs` array<bigint>, Properties struct<`spark.jobGroup.id`: string>,
-    `Stage ID` bigint, `Stage Attempt ID` bigint,
-    `Task Info` struct<`Launch Time`: bigint, `Finish Time`: bigint>,
-    `Task Metrics` struct<
-        `Shuffle Read Metrics`: struct<`Remote Bytes Read`: bigint, `Local Bytes Read`: bigint>,
-        `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>,
-    unreadable string
+# The parts of Spark's event format that the reports use. Numbers are read as text, so that one
+# odd value does not spoil its line.
+EVENT = """struct<
+    Event: string, `Job ID`: string, `Submission Time`: string, `Completion Time`: string,
+    `Stage IDs`: array<string>, Properties: struct<`spark.jobGroup.id`: string>,
+    `Stage ID`: string, `Stage Attempt ID`: string,
+    `Task Info`: struct<`Launch Time`: string, `Finish Time`: string>,
+    `Task Metrics`: struct<
+        `Shuffle Read Metrics`: struct<`Remote Bytes Read`: string, `Local Bytes Read`: string>,
+        `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: string>>>
 """
+NUMBERS = {
+    "job_id": "`Job ID`",
+    "submitted": "`Submission Time`",
+    "completed": "`Completion Time`",
+    "stage_id": "`Stage ID`",
+    "attempt": "`Stage Attempt ID`",
+    "launched": "`Task Info`.`Launch Time`",
+    "finished": "`Task Info`.`Finish Time`",
+    "remote_bytes": "`Task Metrics`.`Shuffle Read Metrics`.`Remote Bytes Read`",
+    "local_bytes": "`Task Metrics`.`Shuffle Read Metrics`.`Local Bytes Read`",
+    "bytes_written": "`Task Metrics`.`Shuffle Write Metrics`.`Shuffle Bytes Written`",
+}
 STRICT_JSON = {"columnNameOfCorruptRecord": "unreadable", "allowSingleQuotes": "false"}
 
 TASK_FIGURES = ("tasks", "shuffle_read_bytes", "shuffle_write_bytes")
@@ -26,28 +40,24 @@ TASK_FIGURES = ("tasks", "shuffle_read_bytes", "shuffle_write_bytes")
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Job starts, job ends and task ends as flat rows, each once. Broken lines are left out."""
-    read = "coalesce(`Task Metrics`.`Shuffle Read Metrics`.`{} Bytes Read`, 0)".format
+    # The parser ignores whatever follows a complete object, but not inside an array.
+    wrapped = F.concat(F.lit('{"events":['), "line", F.lit("]}"))
+    parsed = F.from_json(wrapped, f"events array<{EVENT}>, unreadable string", STRICT_JSON)
     events = (
-        lines.where(F.col("line").rlike(r"\}\s*\z"))
-        .select("run_id", "line_no", F.inline(F.array(F.from_json("line", EVENT_SCHEMA, STRICT_JSON))))
-        .where(F.col("unreadable").isNull() & F.col("Event").isin(JOB_START, JOB_END, TASK_END))
+        lines.select("run_id", "line_no", F.inline(F.array(parsed)))
+        .where("unreadable IS NULL AND size(events) = 1")
+        .select("run_id", "line_no", F.inline("events"))
+        .where(F.col("Event").isin(JOB_START, JOB_END, TASK_END))
         .selectExpr(
             "run_id",
             "line_no",
             "Event AS event",
-            "`Job ID` AS job_id",
             "Properties.`spark.jobGroup.id` AS job_group",
-            "`Submission Time` AS submitted",
-            "`Completion Time` AS completed",
-            "`Stage IDs` AS stage_ids",
-            "`Stage ID` AS stage_id",
-            "coalesce(`Stage Attempt ID`, 0) AS attempt",
-            "`Task Info`.`Finish Time` - `Task Info`.`Launch Time` AS task_ms",
-            f"{read('Remote')} + {read('Local')} AS bytes_read",
-            "`Task Metrics`.`Shuffle Write Metrics`.`Shuffle Bytes Written` AS bytes_written",
+            "try_cast(`Stage IDs` AS array<bigint>) AS stage_ids",
+            *(f"try_cast({field} AS bigint) AS {name}" for name, field in NUMBERS.items()),
         )
     )
-    return materialize(events.distinct())
+    return materialize(events.fillna(0, ["attempt", "remote_bytes", "local_bytes"]).distinct())
 
 
 def stage_costs(events: DataFrame) -> DataFrame:
@@ -57,13 +67,14 @@ def stage_costs(events: DataFrame) -> DataFrame:
     That job is named by the ``line_no`` of its start and by its ``job_group``.
     """
     stage = ["run_id", "stage_id"]
+    bytes_read, task_ms = F.expr("remote_bytes + local_bytes"), F.expr("finished - launched")
     attempts = events.where(F.col("event") == TASK_END).groupBy(*stage, "attempt").agg(
         F.count("*").alias("tasks"),
-        total("bytes_read").alias("shuffle_read_bytes"),
+        total(bytes_read).alias("shuffle_read_bytes"),
         total("bytes_written").alias("shuffle_write_bytes"),
-        F.avg("task_ms").alias("mean_task_ms"),
-        F.max("task_ms").alias("max_task_ms"),
-        F.max("bytes_read").alias("max_task_read_bytes"),
+        F.avg(task_ms).alias("mean_task_ms"),
+        F.max(task_ms).alias("max_task_ms"),
+        F.max(bytes_read).alias("max_task_read_bytes"),
     )
     last = attempts.groupBy(stage).agg(F.max(F.struct(attempts.drop(*stage).columns)).alias("last"))
     owners = (
