@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+    """The result of a statement in DuckDB, with each table of the folder as a view."""
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        return database.sql(statement).to_arrow_table()
+
+
 def collection_of(spark: SparkSession, sets: Mapping[int, Iterable[int]]) -> Collection:
     rows = [(molecule, sorted(bits)) for molecule, bits in sets.items()]
     return Collection(report_rows(spark, rows, "id bigint, bits array<int>"))

@@ -2,39 +2,57 @@
 
 import importlib
 import importlib.util
-from pathlib import Path
 
-import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_rows
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql
 from twinprint import catalog
 
+# Reports that have their rows even when there is nothing to report on.
+FIXED_SHAPE_JOBS = (
+    "input_attrition",
+    "popcount_pruning_effect",
+    "threshold_curve",
+    "banding_tradeoff",
+    "signature_estimate_error",
+    "true_duplicate_counts",
+    "label_agreement",
+)
+
 
 def stated_jobs():
     for name, job in catalog.jobs().items():
         module = f"{job.__module__}_sql"
         statements = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
         if name.upper() in statements:
-            yield pytest.param(job, statements[name.upper()], id=name)
+            yield name, (job, statements[name.upper()])
+
+
+STATED_JOBS = dict(stated_jobs())
 
 
 @pytest.fixture(scope="module")
-def database(data_dir):
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for table in odd_rows.TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        yield connection
-
-
-@pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-def test_job_equals_its_statement(spark, data_dir, database, job, statement):
-    result, expected = job(spark, data_dir).toArrow(), database.sql(statement).to_arrow_table()
+def empty_dir(samples, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in odd_rows.TABLES:
+        table = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
+        pq.write_table(table if name == "hash_models" else table[:0], folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_equals_its_statement(spark, data_dir, name):
+    job, statement = STATED_JOBS[name]
+    result, expected = job(spark, data_dir).toArrow(), run_sql(statement, data_dir)
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", FIXED_SHAPE_JOBS)
+def test_report_on_empty_tables(spark, empty_dir, name):
+    job, statement = STATED_JOBS[name]
+    assert_same_rows(job(spark, empty_dir), run_sql(statement, empty_dir))

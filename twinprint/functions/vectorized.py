@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.settings import WIDTH
 
 WORD_BITS = 64
+WORDS = WIDTH // WORD_BITS
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,15 @@ class SetBatch:
             combine(folded[:count], rows, out=folded[:count])
         return folded[np.argsort(longest_first)]
 
+    def similarities(self, others: "SetBatch") -> np.ndarray:
+        """The Tanimoto matrix of nonempty sets, with a row per set and a column per other."""
+        rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        places = np.arange(len(rows)) + (self.starts + self.sizes - np.cumsum(self.sizes))[rows]
+        has_position = np.zeros((WIDTH, len(self.sizes)), np.int16)
+        has_position[self.positions[places], rows] = 1
+        shared = others.fold(np.add, has_position).T
+        return shared / (self.sizes[:, None] + others.sizes - shared)
+
 
 def as_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
     """An Arrow list array of a matrix's rows, or of flat values cut into ``lengths``."""
@@ -65,7 +75,7 @@ def per_set(compute: Callable[[SetBatch], pa.Array], result_type: str, bits: Col
     return F.arrow_udf(on_batch, result_type)(bits)
 
 
-def packed_words(bits: Column | str, words: int = WIDTH // WORD_BITS) -> Column:
+def packed_words(bits: Column | str, words: int = WORDS) -> Column:
     """A set as a bitmap of 64-bit words.
 
     With fewer words than the fingerprint needs, positions wrap around and cancel in twos. Two
@@ -77,11 +87,18 @@ def packed_words(bits: Column | str, words: int = WIDTH // WORD_BITS) -> Column:
     return per_set(lambda sets: as_lists(sets.fold(np.bitwise_xor, table)), "array<long>", bits)
 
 
-def packed_tanimoto(words_a: str, words_b: str, size_sum: Column) -> Column:
-    """Tanimoto similarity of two nonempty sets from their full bitmaps and summed sizes.
+def with_bitmap(sets: DataFrame) -> DataFrame:
+    """Add each set's ``popcount`` and its bitmap, as one plain column per word."""
+    words = (f"coalesce(words[{i}], 0) AS word_{i}" for i in range(WORDS))
+    packed = sets.withColumn("words", packed_words("bits"))
+    return packed.selectExpr(*sets.columns, "size(bits) AS popcount", *words)
+
+
+def with_bitmap_similarity(pairs: DataFrame) -> DataFrame:
+    """Add the Tanimoto ``similarity`` of two ends, ``_a`` and ``_b``, that have their bitmaps.
 
     Far cheaper per pair than intersecting arrays, so worth the packing where a set meets many.
     """
-    terms = (f"bit_count({words_a}[{i}] & {words_b}[{i}])" for i in range(WIDTH // WORD_BITS))
-    shared = F.expr(" + ".join(terms))
-    return shared / (size_sum - shared)
+    # Small counts add up exactly as doubles too, and these need no overflow checks.
+    shared = F.expr(" + ".join(f"double(bit_count(word_{i}_a & word_{i}_b))" for i in range(WORDS)))
+    return pairs.withColumn("similarity", shared / (F.expr("popcount_a + popcount_b") - shared))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import has_bits, to_set
-from twinprint.operators.collection import Collection
+from twinprint.operators.collection import Collection, among
 from twinprint.operators.graphs import connected_components
 from twinprint.operators.pairs import cross_pairs, look_up_ends, ordered_ends
-from twinprint.operators.search import match_sets
+from twinprint.operators.search import match_sets, spanning_edges
 from twinprint.sources.scratch import materialize
 
 
@@ -31,20 +31,19 @@ def merge_submissions(ledger: DataFrame, submissions: DataFrame) -> DataFrame:
 
     A withdrawal stays as an entry with null bits, so that an older message arriving later cannot
     revive the molecule. Hence submissions may be merged in any order and any number of times.
+    If they are few, the ledger is copied without a shuffle of its fingerprints.
     """
     withdrawn = F.col("withdrawn").eqNullSafe(True)
-    changes = submissions.where(F.col("id").isNotNull() & (withdrawn | has_bits("bits"))).select(
-        "id",
-        "submitted_at",
-        "submission_id",
-        F.when(~withdrawn, to_set("bits")).alias("bits"),
-        F.lit(False).alias("is_original"),
-    )
-    merged = ledger.unionByName(changes).groupBy("id").agg(
-        F.max(F.struct("submitted_at", "submission_id", "bits")).alias("last"),
-        F.max("is_original").alias("is_original"),
+    entry = F.struct("submitted_at", "submission_id", "bits")
+    latest = materialize(
+        submissions.where(F.col("id").isNotNull() & (withdrawn | has_bits("bits")))
+        .withColumn("bits", F.when(~withdrawn, to_set("bits")))
+        .groupBy("id")
+        .agg(F.max(entry).alias("last"))
     )
-    return merged.select("id", "last.*", "is_original")
+    known = ledger.join(latest, "id", "left").withColumn("last", F.greatest("last", entry))
+    new = latest.join(ledger, "id", "left_anti").withColumn("is_original", F.lit(False))
+    return known.select(new.columns).union(new).select("id", "last.*", "is_original")
 
 
 def current_molecules(ledger: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def current_molecules(ledger: DataFrame) -> DataFrame:
 def changed_molecules(before: DataFrame, after: DataFrame) -> DataFrame:
     """``(id, bits)`` for each id whose set differs between two states of a ledger."""
     submitted = after.where("submission_id IS NOT NULL")
-    both = submitted.join(before.selectExpr("id", "bits AS old_bits"), "id", "left")
+    earlier = among(before.selectExpr("id", "bits AS old_bits"), submitted.select("id"))
+    both = submitted.join(earlier, "id", "left")
     return materialize(both.where("NOT bits <=> old_bits").select("id", "bits"))
 
 
@@ -79,22 +79,24 @@ def cluster_changes(
     """``(id, old_cluster_id, new_cluster_id)`` where stored clusters are out of date.
 
     A cluster that lost or changed a member may have split, so its members come loose and are
-    searched for, together with the changed molecules. Every other cluster still holds together
-    and takes part as one node, which loose molecules may join to others.
+    searched among themselves, together with the changed molecules. Every other cluster still holds
+    together and takes part as one node, which only a changed molecule can join to another.
     """
-    shaken = clusters.join(changed, "id", "left_semi").select("cluster_id").distinct()
-    intact = clusters.join(materialize(shaken), "cluster_id", "left_anti")
-    placed = materialize(library.select("id", "bits").join(intact, "id", "left"))
-    loose = Collection(placed.where("cluster_id IS NULL").drop("cluster_id"), store_molecules=False)
-    everyone = Collection(placed, by=["cluster_id"], store_molecules=False)
-    edges = match_sets(loose, everyone, tau).selectExpr(
-        "set_id_a AS src", "coalesce(cluster_id_b, set_id_b) AS dst"
+    shaken = materialize(clusters.join(changed, "id", "left_semi").select("cluster_id").distinct())
+    intact = clusters.join(shaken, "cluster_id", "left_anti")
+    loose_ids = clusters.join(shaken, "cluster_id").select("id").union(changed.select("id"))
+    loose = Collection(among(library.select("id", "bits"), loose_ids))
+    nodes = loose.members.selectExpr("id", "set_id AS node").union(intact["id", "cluster_id"])
+
+    # All old copies of a set are in one cluster, so the set's least id tells which.
+    queries = Collection(current_molecules(changed), store_molecules=False)
+    targets = Collection(library["id", "bits"].join(changed, "id", "anti"), store_molecules=False)
+    bridges = match_sets(queries, targets, tau).selectExpr("set_id_a AS id_a", "set_id_b AS id_b")
+    edges = spanning_edges(loose, [tau])["src", "dst"].union(
+        look_up_ends(bridges, nodes)["node_a", "node_b"]
     )
     components = connected_components(edges.where("src != dst"))
     least_nodes = materialize(components.groupBy("component").agg(F.min("node").alias("least")))
-
-    loose_nodes = loose.members.selectExpr("id", "set_id AS node")
-    nodes = loose_nodes.union(placed.where("cluster_id IS NOT NULL").select("id", "cluster_id"))
     renamed = nodes.join(components.join(least_nodes, "component"), "node", "left")
     new = renamed.selectExpr("id", "coalesce(least, node) AS cluster_id")
     return _differences(clusters, new, ["id"], "cluster_id")

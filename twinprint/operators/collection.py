@@ -5,7 +5,7 @@ A fingerprint that a third of the library shares is therefore one row to them, a
 reappear only where a result has to name them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from twinprint.session import shuffle_partitions
 from twinprint.settings import WIDTH
-from twinprint.sources.scratch import materialize, scratch_path
+from twinprint.sources.scratch import materialize
+from twinprint.sources.store import Store
 
 # The members of a set are joined in blocks of this size, until there are this many blocks.
 MEMBERS_PER_BLOCK = 128
@@ -54,44 +55,57 @@ class Profile:
 class Collection:
     """Molecules ``(id, bits, ...)`` with unique ids and clean nonempty sets, and views of them.
 
-    Each view is computed on first use and then kept as a scratch table.
+    Each view is computed on first use and then kept as a table.
 
     Args:
         molecules: the molecules, with any attribute columns.
         by: non-null columns that copies must share as well as their set.
-        store_molecules: keep a scratch copy of ``molecules``. Turn it off if they are cheap to
-            read again, or if only ``sets`` will be used.
+        store_molecules: keep a copy of ``molecules``. Turn it off if they are cheap to read
+            again, or if only ``sets`` will be used.
+        store: where the views are kept, by default in a new scratch folder. Views already there
+            are taken as they are, so the folder must belong to these molecules alone.
     """
 
-    def __init__(self, molecules: DataFrame, by: Sequence[str] = (), store_molecules: bool = True):
+    def __init__(
+        self,
+        molecules: DataFrame,
+        by: Sequence[str] = (),
+        store_molecules: bool = True,
+        store: Store | None = None,
+    ):
         self._source = molecules
         self._identity = ["bits", *by]
         self._store_molecules = store_molecules
-        self._folder = scratch_path(molecules.sparkSession, "collection")
+        self._store = store or Store.open(molecules.sparkSession)
+
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The view of this name, built only if it is not stored yet."""
+        return self._store.table(name).obtain(build)
 
     @cached_property
     def molecules(self) -> DataFrame:
-        if not self._store_molecules:
-            return self._source
-        return materialize(self._source, f"{self._folder}/molecules")
+        return self.keep("molecules", lambda: self._source) if self._store_molecules else self._source
 
     @cached_property
     def sets(self) -> DataFrame:
         """``(bits, *by, set_id, copies)`` per distinct set; ``set_id`` is its least molecule id."""
-        grouped = self.molecules.groupBy(self._identity).agg(
-            F.min("id").alias("set_id"), F.count("*").alias("copies")
-        )
-        return materialize(grouped, f"{self._folder}/sets")
+        figures = F.min("id").alias("set_id"), F.count("*").alias("copies")
+        return self.keep("sets", lambda: self.molecules.groupBy(self._identity).agg(*figures))
 
     @cached_property
     def members(self) -> DataFrame:
         """The molecules with ``set_id`` and ``copies`` in place of their bits."""
+        return self.keep("members", self._name_sets)
+
+    def _name_sets(self) -> DataFrame:
+        # A 128-bit digest stands in for the bits, which would be most of the shuffle.
+        digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *self._identity) for seed in (1, 2)}
+        shared = self.sets.where("copies > 1").withColumns(digest).drop(*self._identity)
         # Both sides are plain scans, the form of join whose hot partitions Spark splits itself.
-        joined = self.molecules.join(self.sets.where("copies > 1"), self._identity, "left")
-        members = joined.withColumns(
+        joined = self.molecules.withColumns(digest).drop("bits").join(shared, list(digest), "left")
+        return joined.drop(*digest).withColumns(
             {"set_id": F.coalesce("set_id", "id"), "copies": F.coalesce("copies", F.lit(1))}
         )
-        return materialize(members.drop("bits"), f"{self._folder}/members")
 
     @cached_property
     def profile(self) -> Profile:
@@ -108,6 +122,15 @@ def suffixed(frame: DataFrame, suffix: str) -> DataFrame:
     return frame.toDF(*(name + suffix for name in frame.columns))
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the ``keys`` in all its columns.
+
+    The keys are stored first. If they then measure small enough, Spark broadcasts them and
+    ``rows`` is scanned, not shuffled.
+    """
+    return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
+
+
 def _block_count(copies: str) -> Column:
     return F.least(F.ceil(F.col(copies) / MEMBERS_PER_BLOCK), F.lit(MAX_BLOCKS))
 

@@ -13,6 +13,7 @@ join key, and an equi-join finds every similar pair. Three refinements keep buck
   Ganti and Kaushik, VLDB 2006).
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,9 +91,28 @@ class Covering:
         self._levels = self._plan_levels(usual_radius // self.depth + 1, tau)
         self.keys_by_popcount = sum(level.keys_by_popcount for level in self._levels)
 
+    @property
+    def name(self) -> str:
+        """A short text to file stored keys under; schemes with other keys have other names."""
+        layout = [self.depth, self._levels[0].parts, *self.keys_by_popcount, *self._shares]
+        return hashlib.sha256(np.array(layout).tobytes()).hexdigest()[:12]
+
     def keys(self, bits: Column | str) -> Column:
         """The search keys of a set, as an array of longs."""
-        return per_set(self._batch_keys, "array<long>", bits)
+        return per_set(self.batch_keys, "array<long>", bits)
+
+    def batch_keys(self, sets: SetBatch) -> pa.Array:
+        """The search keys of a batch of nonempty sets."""
+        owners, keys = [], []
+        for level in self._levels:
+            wanted = level.keys_by_popcount[sets.sizes]
+            rows = np.flatnonzero(wanted)
+            if len(rows):
+                ranked = self._level_keys(sets.take(rows), level.parts)
+                keys.append(ranked[np.arange(ranked.shape[1]) < wanted[rows, None]])
+                owners.append(np.repeat(rows, wanted[rows]))
+        by_owner = np.argsort(np.concatenate(owners), kind="stable")
+        return as_lists(np.concatenate(keys)[by_owner], self.keys_by_popcount[sets.sizes])
 
     def _plan_levels(self, parts: int, tau: float) -> list[_Level]:
         """A pair meets on the first level that has room for the radius of its smaller set."""
@@ -130,15 +150,3 @@ class Covering:
         when_empty = encode(-np.log(1 - self._shares) @ masks)
         per_bit = encode(np.log(1 / self._shares - 1))
         return np.sort(sets.fold(np.add, masks * per_bit[:, None], when_empty))[:, ::-1]
-
-    def _batch_keys(self, sets: SetBatch) -> pa.Array:
-        owners, keys = [], []
-        for level in self._levels:
-            wanted = level.keys_by_popcount[sets.sizes]
-            rows = np.flatnonzero(wanted)
-            if len(rows):
-                ranked = self._level_keys(sets.take(rows), level.parts)
-                keys.append(ranked[np.arange(ranked.shape[1]) < wanted[rows, None]])
-                owners.append(np.repeat(rows, wanted[rows]))
-        by_owner = np.argsort(np.concatenate(owners), kind="stable")
-        return as_lists(np.concatenate(keys)[by_owner], self.keys_by_popcount[sets.sizes])

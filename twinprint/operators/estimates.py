@@ -1,15 +1,17 @@
-"""Cheap forecasts of a search: how many pairs it will find, and how alike strangers are."""
+"""Cheap forecasts of a search: its work, the pairs it will find, and how alike strangers are."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinprint.functions.counting import total
+from twinprint.functions.counting import pairs_among, ratio, total
 from twinprint.functions.keys import lottery_draw
-from twinprint.functions.vectorized import packed_tanimoto, packed_words
+from twinprint.functions.vectorized import with_bitmap, with_bitmap_similarity
+from twinprint.operators.buckets import bucket_entries
 from twinprint.operators.collection import Collection, suffixed
+from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import by_threshold
 from twinprint.operators.search import match_sets, self_links
 from twinprint.session import shuffle_partitions
@@ -26,6 +28,23 @@ BACKGROUND_PAIRS = 1_000_000
 MIN_PARTNERS = 4
 
 
+def search_workload(collection: Collection, tau: float) -> DataFrame:
+    """One row on the exact search at ``tau``, counted from its bucket sizes without any join.
+
+    ``entries`` are the rows it shuffles and ``comparisons`` the sketch tests it makes.
+    ``comparison_share`` sets these against comparing every set with every other.
+    """
+    entries = bucket_entries(collection.sets, Covering(collection.profile, tau))
+    sets, comparisons = F.lit(collection.profile.sets).cast("long"), total(pairs_among(F.col("count")))
+    return entries.groupBy("key").count().agg(
+        sets.alias("distinct_sets"),
+        total("count").alias("entries"),
+        F.coalesce(F.max("count"), F.lit(0)).alias("largest_bucket"),
+        comparisons.alias("comparisons"),
+        ratio(comparisons, sets / 2 * (sets - 1)).alias("comparison_share"),
+    )
+
+
 def estimate_pair_counts(
     collection: Collection, thresholds: Sequence[float], first_draw: int = FIRST_DRAW
 ) -> dict[float, int]:
@@ -88,20 +107,16 @@ def background_quantiles(molecules: DataFrame, percents: Sequence[int]) -> DataF
     """
     count = molecules.count()
     hands = max(1, min(math.comb(count, 2) // BACKGROUND_PAIRS, count // MIN_PARTNERS))
-    dealt = molecules.select(
-        F.pmod(F.xxhash64("id"), F.lit(hands)).alias("hand"),
-        "id",
-        F.size("bits").alias("popcount"),
-        packed_words("bits").alias("words"),
-    ).repartition(shuffle_partitions(molecules.sparkSession), "hand")
+    dealt = with_bitmap(molecules).withColumn("hand", F.pmod(F.xxhash64("id"), F.lit(hands)))
+    dealt = dealt.repartition(shuffle_partitions(molecules.sparkSession), "hand")
     same_hand = F.expr("hand_a = hand_b AND id_a < id_b")
     pairs = suffixed(dealt, "_a").hint("merge").join(suffixed(dealt, "_b"), same_hand)
-    similarity = packed_tanimoto("words_a", "words_b", F.expr("popcount_a + popcount_b"))
     # Similarities are ratios of small integers, so the histogram's size does not grow with the data.
-    histogram = pairs.groupBy(similarity.alias("similarity")).count()
-    quantiles = F.percentile("similarity", [percent / 100 for percent in percents], F.col("count"))
-    return (
-        histogram.agg(quantiles.alias("quantiles"))
-        .select("quantiles", F.posexplode(F.lit(list(percents))).alias("place", "quantile_pct"))
-        .select("quantile_pct", F.get("quantiles", "place").alias("similarity"))
+    histogram = with_bitmap_similarity(pairs).groupBy("similarity").count()
+    at_or_below = F.sum("count").over(Window.orderBy("similarity"))
+    ranked = histogram.withColumn("percent", 100 * at_or_below / F.sum("count").over(Window.orderBy()))
+    quantiles = (
+        F.expr(f"struct({p} AS quantile_pct, min(similarity) FILTER (WHERE percent >= {p}) AS similarity)")
+        for p in percents
     )
+    return ranked.agg(F.array(*quantiles).alias("quantiles")).select(F.inline("quantiles"))

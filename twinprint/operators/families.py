@@ -10,7 +10,7 @@ from twinprint.functions.counting import pairs_among, ratio
 from twinprint.operators.collection import Collection, fan_out, suffixed
 from twinprint.operators.graphs import connected_components, followers, hops_from_root
 from twinprint.operators.pairs import both_ways, replica_count
-from twinprint.operators.search import link_sets
+from twinprint.operators.search import link_sets, spanning_edges
 from twinprint.sources.scratch import materialize
 from twinprint.sources.tables import report_rows
 
@@ -20,9 +20,9 @@ def _edges(links: DataFrame) -> DataFrame:
     return renamed.where("src != dst")
 
 
-def cluster_sets(collection: Collection, links: DataFrame) -> DataFrame:
+def cluster_sets(collection: Collection, edges: DataFrame) -> DataFrame:
     """The collection's sets with their cluster's least molecule id and number of molecules."""
-    labels = connected_components(_edges(links)).withColumnRenamed("node", "set_id")
+    labels = connected_components(edges).withColumnRenamed("node", "set_id")
     totals = (
         labels.join(collection.sets, "set_id")
         .groupBy("component")
@@ -39,18 +39,17 @@ def cluster_sets(collection: Collection, links: DataFrame) -> DataFrame:
 
 def cluster_molecules(collection: Collection, tau: float) -> DataFrame:
     """``(id, cluster_id, cluster_size)``: the groups that chains of pairs at ``tau`` connect."""
-    clustered = cluster_sets(collection, link_sets(collection, tau))
+    clustered = cluster_sets(collection, spanning_edges(collection, [tau]))
     return fan_out(clustered, collection.members).select("id", "cluster_id", "cluster_size")
 
 
 def duplicate_counts(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
     """Per threshold, the clusters and the molecules that keeping one of each would remove.
 
-    One search serves all thresholds, and their graphs are contracted side by side.
+    The graphs of all thresholds are contracted side by side.
     """
     every_tau = F.explode(F.lit(list(thresholds))).alias("tau")
-    edges = _edges(link_sets(collection, min(thresholds))).select("*", every_tau)
-    labels = connected_components(edges.where("similarity >= tau"), by=["tau"])
+    labels = connected_components(spanning_edges(collection, thresholds), by=["tau"])
     sizes = (
         collection.sets.select(F.col("set_id").alias("node"), "copies", every_tau)
         .join(labels, ["tau", "node"], "left")
@@ -75,7 +74,7 @@ def cohesion(collection: Collection, tau: float) -> DataFrame:
     ``min_similarity`` and ``max_hops`` are measured from the molecule that names the cluster.
     """
     links = materialize(link_sets(collection, tau).select("set_id_a", "set_id_b", "pairs"))
-    sets = materialize(cluster_sets(collection, links).where("cluster_size > 1"))
+    sets = materialize(cluster_sets(collection, _edges(links)).where("cluster_size > 1"))
     placed = links.join(sets.selectExpr("set_id AS set_id_a", "cluster_id"), "set_id_a")
     pair_counts = placed.groupBy("cluster_id").agg(F.sum("pairs").alias("num_pairs"))
     hops = hops_from_root(_edges(placed).withColumnRenamed("cluster_id", "component"))

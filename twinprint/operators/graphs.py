@@ -49,11 +49,12 @@ def connected_components(
 
 
 def _move_to_least_hash(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
-    offers = edges.select(
-        *by, F.least(*ends).alias("offer"), F.explode(F.array("src", "dst")).alias("node")
+    offers = edges.selectExpr(
+        *by,
+        f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS offer",
+        "explode(array(src, dst)) AS node",
     )
-    return offers.groupBy(*by, "node").agg(F.min("offer")["id"].alias("target"))
+    return offers.groupBy(*by, "node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS target"))
 
 
 def _contract(edges: DataFrame, move: DataFrame, by: Sequence[str]) -> DataFrame:

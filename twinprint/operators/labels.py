@@ -29,7 +29,6 @@ def agreement(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
     )
     links = materialize(
         link_sets(collection, min(thresholds))
-        .drop("bits_a", "bits_b")
         .join(suffixed(tallies, "_a"), "set_id_a")
         .join(suffixed(tallies, "_b"), "set_id_b")
     )

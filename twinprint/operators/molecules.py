@@ -26,6 +26,13 @@ def value_of_least_set(attribute: str) -> Column:
     return F.min(F.when(F.size("bits") > 0, ranked))["value"].alias(attribute)
 
 
+def usable_rows(rows: DataFrame, *attributes: str) -> DataFrame:
+    """The rows with an id and a nonempty set, cleaned. Invalid attribute values become null."""
+    return rows.where(F.col("id").isNotNull() & has_bits("bits")).select(
+        "id", to_set("bits").alias("bits"), *(_valid_value(a).alias(a) for a in attributes)
+    )
+
+
 def resolve_molecules(rows: DataFrame, *attributes: str) -> DataFrame:
     """One row ``(id, bits, *attributes)`` for each id that has a usable fingerprint.
 
@@ -33,9 +40,6 @@ def resolve_molecules(rows: DataFrame, *attributes: str) -> DataFrame:
     attribute's least valid value from the rows with that fingerprint. The rule does not depend
     on row order, and Spark applies it before the shuffle, so an id may repeat any number of times.
     """
-    usable = rows.where(F.col("id").isNotNull() & has_bits("bits")).select(
-        "id", to_set("bits").alias("bits"), *(_valid_value(a).alias(a) for a in attributes)
-    )
-    return usable.groupBy("id").agg(
+    return usable_rows(rows, *attributes).groupBy("id").agg(
         F.min("bits").alias("bits"), *map(value_of_least_set, attributes)
     )

@@ -5,24 +5,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from twinprint.functions.vectorized import SetBatch
-from twinprint.operators.collection import Collection, fan_out, suffixed
+from twinprint.operators.collection import Collection, among, fan_out, suffixed
 from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.pairs import both_ways, first_members, first_rows, replica_count
-from twinprint.operators.search import match_sets
 from twinprint.settings import WIDTH
+from twinprint.sources.scratch import materialize
 
 # Approximate neighbor searches reach well below the replica threshold and so need more hashes.
 # The recall applies to pairs exactly at their floor and rises steeply above it.
 NEIGHBOR_TABLES = 160
 NEIGHBOR_RECALL = 0.93
 
-# An unthresholded scan compares a block of queries with a block of sets in one NumPy step.
+# An unthresholded scan compares a block of queries with a block of molecules in one NumPy step.
 QUERIES_PER_BLOCK = 1_000
-SETS_PER_BLOCK = 10_000
+MOLECULES_PER_BLOCK = 10_000
 
 
 def neighbor_banding(library: Collection, floor: float) -> Banding:
@@ -33,9 +33,13 @@ def neighbor_banding(library: Collection, floor: float) -> Banding:
 
 def nearest_replicas(collection: Collection, links: DataFrame) -> DataFrame:
     """``(id, replicas, nearest_id, similarity)`` for every molecule; ties go to the least id."""
+    # Ties collapse in a hash aggregate first, which leaves little for the sorting one after it.
+    ties = both_ways(links).groupBy("set_id", "similarity").agg(
+        replica_count().alias("replicas"), F.min("other_set_id").alias("other_set_id")
+    )
     closeness = F.struct(-F.col("similarity"), "other_set_id", "similarity")
-    per_set = both_ways(links).groupBy("set_id").agg(
-        replica_count().alias("replicas"), F.min(closeness).alias("nearest")
+    per_set = ties.groupBy("set_id").agg(
+        F.sum("replicas").alias("replicas"), F.min(closeness).alias("nearest")
     )
     later_copies = collection.members.where("id != set_id")
     second_ids = later_copies.groupBy("set_id").agg(F.min("id").alias("second_id"))
@@ -63,26 +67,33 @@ def neighbor_lists(collection: Collection, links: DataFrame, count: int) -> Data
     return listed.drop("rank")
 
 
+def _with_first_members(links: DataFrame, library: Collection, count: int) -> DataFrame:
+    """Each link once for each of the first ``count`` members of its library set."""
+    links = materialize(links)
+    linked = among(library.members.select("set_id", "id"), links.selectExpr("set_id_b AS set_id"))
+    return links.join(suffixed(first_members(linked, count), "_b"), "set_id_b")
+
+
+def _best_for_each(found: DataFrame, queries: Collection, count: int) -> DataFrame:
+    best = first_rows(found, count, [F.desc("similarity"), "id_b"], by=["set_id_a"])
+    return fan_out(best, queries.members, "_a").select("id_a", "rank", "id_b", "similarity")
+
+
 def best_per_query(
-    links: DataFrame, query_members: DataFrame, library_members: DataFrame, count: int
+    links: DataFrame, queries: Collection, library: Collection, count: int
 ) -> DataFrame:
     """``(id_a, rank, id_b, similarity)``: each query's ``count`` closest linked molecules."""
-    library_ids = suffixed(first_members(library_members.select("set_id", "id"), count), "_b")
-    order = [F.desc("similarity"), "id_b"]
-    best = first_rows(links.join(library_ids, "set_id_b"), count, order, by=["set_id_a"])
-    return fan_out(best, query_members, "_a").select("id_a", "rank", "id_b", "similarity")
+    return _best_for_each(_with_first_members(links, library, count), queries, count)
 
 
-def screen(queries: Collection, library: Collection, tau: float) -> DataFrame:
-    """``(id, matches, best_id, similarity)`` for every query: its replicas in the library.
+def screen(links: DataFrame, queries: Collection, library: Collection) -> DataFrame:
+    """``(id, matches, best_id, similarity)`` for every query: its linked library molecules.
 
     A query's ``own_id`` names the library molecule that it is a new version of, which is no match.
     """
-    links = match_sets(queries, library, tau)
-    first_two = first_members(library.members.select("set_id", "id"), 2)
-    ranked = links.join(suffixed(first_two, "_b"), "set_id_b")
+    ranked = _with_first_members(links, library, 2)
     own_sets = library.members.selectExpr("id AS own_id", "set_id AS own_set_id")
-    asked = queries.members.join(own_sets, "own_id", "left")
+    asked = queries.members.join(among(own_sets, queries.members.select("own_id")), "own_id", "left")
     found = (
         fan_out(ranked, asked, "_a")
         .groupBy(F.col("id_a").alias("id"))
@@ -100,16 +111,16 @@ def screen(queries: Collection, library: Collection, tau: float) -> DataFrame:
     )
 
 
-def closest_sets(queries: Collection, library: Collection, count: int) -> DataFrame:
-    """Links from each query set to the ``count`` most similar sets that share a bit with it.
+def closest_molecules(queries: Collection, molecules: DataFrame, count: int) -> DataFrame:
+    """``(id_a, rank, id_b, similarity)``: the ``count`` molecules most similar to each query.
 
-    Without a threshold nothing can be ruled out beforehand, so the library is scanned. Each task
-    passes on only its own best. One block of queries is broadcast; more blocks meet blocks of the
-    library in a shuffle.
+    Any that shares a bit qualifies. Without a threshold nothing can be ruled out beforehand, so
+    the molecules are scanned, and each task passes on only its own best. One block of queries is
+    broadcast; more blocks meet blocks of molecules in a shuffle.
     """
-    asked, stored = queries.sets.select("set_id", "bits"), library.sets.select("set_id", "bits")
+    asked, stored = queries.sets["set_id", "copies", "bits"], molecules["id", "bits"]
     query_blocks = math.ceil(asked.count() / QUERIES_PER_BLOCK)
-    schema = "set_id_a long, set_id_b long, similarity double"
+    schema = "set_id_a long, copies_a long, id_b long, similarity double"
     if query_blocks <= 1:
         block = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
 
@@ -117,40 +128,34 @@ def closest_sets(queries: Collection, library: Collection, count: int) -> DataFr
             for batch in batches:
                 yield from _best_in_block(block.value, batch, count).to_batches()
 
-        found = stored.mapInArrow(scan, schema)
-    else:
-        set_blocks = max(1, math.ceil(stored.count() / SETS_PER_BLOCK))
-        rows = _in_tiles(asked, "query_block", query_blocks, "set_block", set_blocks)
-        columns = _in_tiles(stored, "set_block", set_blocks, "query_block", query_blocks)
-        tile = ["query_block", "set_block"]
-        tiles = rows.groupBy(tile).cogroup(columns.groupBy(tile))
-        found = tiles.applyInArrow(lambda left, right: _best_in_block(left, right, count), schema)
-    best = first_rows(found, count, [F.desc("similarity"), "set_id_b"], by=["set_id_a"])
-    return best.drop("rank").join(suffixed(queries.sets, "_a"), "set_id_a")
-
-
-def _in_tiles(sets: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    return sets.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(set_id), {own_count})) AS {own}",
-        f"explode(sequence(0, {other_count - 1})) AS {other}",
-    )
+        return _best_for_each(stored.mapInArrow(scan, schema), queries, count)
+
+    stored = materialize(stored)
+    blocks = {"row": query_blocks, "column": stored.count() // MOLECULES_PER_BLOCK + 1}
+
+    def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        own_block = f"int(pmod(xxhash64({key}), {blocks[own]})) AS `{own}`"
+        other_blocks = f"explode(sequence(0, {blocks[other] - 1})) AS `{other}`"
+        return side.selectExpr("*", own_block, other_blocks).groupBy(*blocks)
+
+    tiles = tiled(asked, "set_id", "row", "column").cogroup(tiled(stored, "id", "column", "row"))
+    found = tiles.applyInArrow(lambda left, right: _best_in_block(left, right, count), schema)
+    return _best_for_each(found, queries, count)
 
 
-def _best_in_block(queries: pa.Table, sets: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    asked, stored = SetBatch.from_arrow(queries["bits"]), SetBatch.from_arrow(sets["bits"])
-    has_position = np.zeros((WIDTH, len(queries)), np.int16)
-    has_position[asked.positions, np.repeat(np.arange(len(queries)), asked.sizes)] = 1
-    shared = stored.fold(np.add, has_position).T
-    similarity = shared / (asked.sizes[:, None] + stored.sizes - shared)
-    kept = shared > 0
-    if len(sets) > count:
+def _best_in_block(queries: pa.Table, molecules: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
+    """Each query's ``count`` best molecules of the block, and those tied with the last of them."""
+    asked, stored = SetBatch.from_arrow(queries["bits"]), SetBatch.from_arrow(molecules["bits"])
+    similarity = asked.similarities(stored)
+    kept = similarity > 0
+    if len(molecules) > count:
         kept &= similarity >= np.partition(similarity, -count)[:, [-count]]
     query, found = np.nonzero(kept)
     return pa.table(
         {
             "set_id_a": queries["set_id"].take(query),
-            "set_id_b": sets["set_id"].take(found),
+            "copies_a": queries["copies"].take(query),
+            "id_b": molecules["id"].take(found),
             "similarity": similarity[kept],
         }
     )

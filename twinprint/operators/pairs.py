@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from twinprint.functions.counting import total
-from twinprint.operators.collection import Collection, fan_out, suffixed
+from twinprint.operators.collection import Collection, among, fan_out, suffixed
 from twinprint.settings import THRESHOLDS
+from twinprint.sources.scratch import materialize
 
 
 def cross_pairs(links: DataFrame, members_a: DataFrame, members_b: DataFrame) -> DataFrame:
@@ -64,12 +65,14 @@ def both_ways(links: DataFrame) -> DataFrame:
 
     Columns: ``set_id``, ``copies``, ``other_set_id``, ``other_copies`` and ``similarity``.
     """
-    view = (
-        "named_struct('set_id', set_id_{0}, 'copies', copies_{0},"
-        " 'other_set_id', set_id_{1}, 'other_copies', copies_{1})"
-    ).format
-    views = f"array({view('a', 'b')}, {view('b', 'a')})"
-    return links.selectExpr(f"inline(array_distinct({views}))", "similarity")
+    views = links.selectExpr("*", "explode(array(false, true)) AS mirrored")
+    return views.where("NOT mirrored OR set_id_a != set_id_b").selectExpr(
+        "if(mirrored, set_id_b, set_id_a) AS set_id",
+        "if(mirrored, copies_b, copies_a) AS copies",
+        "if(mirrored, set_id_a, set_id_b) AS other_set_id",
+        "if(mirrored, copies_a, copies_b) AS other_copies",
+        "similarity",
+    )
 
 
 def replica_count() -> Column:
@@ -124,6 +127,8 @@ def top_pairs(
     A link's best pair joins its two set ids. So the best pairs lie in the best ``count`` links,
     and among the first ``count + 1`` members of their sets; nothing else is spelled out.
     """
-    best_links = first_rows(links, count, [F.desc("similarity"), "set_id_a", "set_id_b"], by)
-    pairs = molecule_pairs(best_links, first_members(collection.members, count + 1))
+    order = [F.desc("similarity"), "set_id_a", "set_id_b"]
+    best_links = materialize(first_rows(links, count, order, by))
+    ends = best_links.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
+    pairs = molecule_pairs(best_links, first_members(among(collection.members, ends), count + 1))
     return first_rows(pairs, count, [F.desc("similarity"), "id_a", "id_b"], by)

@@ -1,45 +1,52 @@
 """Similarity joins between distinct sets.
 
-A search has three steps, all of them equi-joins:
+Sets meet in buckets under the keys of a scheme: ``Covering`` keys miss no pair, and ``Banding``
+keys are the approximate min-hash search. Either way every candidate is verified, so no result is
+false.
 
-1. A key scheme gives each set a few keys. ``Covering`` keys miss no pair; ``Banding`` keys are
-   the approximate min-hash search. Slim entries, without the bits, meet on these keys.
-2. The join condition compares sizes and 128-bit sketches, which rejects nearly every unrelated
-   pair for a few CPU instructions and never rejects a similar one.
-3. Each remaining pair fetches its two sets once and gets its true similarity.
-
-The result is a table of links. A link has both sets' columns, ending in ``_a`` and ``_b``, their
-``similarity``, and in ``pairs`` the number of molecule pairs that it stands for.
+The result is a table of links. A link has both sets' columns, ending in ``_a`` and ``_b`` and
+normally without the bits, their ``similarity``, and in ``pairs`` the number of molecule pairs that
+it stands for.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinprint.functions.bitsets import exact_threshold, with_similarity
 from twinprint.functions.counting import pairs_among, total
-from twinprint.functions.keys import lottery_draw
-from twinprint.functions.vectorized import packed_words
-from twinprint.operators.collection import Collection, suffixed
+from twinprint.operators import buckets
+from twinprint.operators.buckets import KeyScheme, bucket_entries, may_reach, verify
+from twinprint.operators.collection import Collection, among, fan_out
 from twinprint.operators.covering import Covering
+from twinprint.operators.crowds import Crowds, find_hubs
+from twinprint.operators.molecules import resolve_molecules, usable_rows
 from twinprint.sources.scratch import materialize
 
-# A bucket with more sets than this is cut into blocks, and each two blocks meet under a key of
-# their own. Such buckets are spotted by counting a share of the sets; all sets are then joined.
-SETS_PER_BLOCK = 2_000
-CENSUS_SHARE = 0.01
-CENSUS_SEED = 7
+# Stored keys for repeated searches are tuned to this many query sets at a time.
+QUERY_SETS_PER_SEARCH = 25_000
+
+Matcher = Callable[[Collection], DataFrame]
 
-# Most fixed-width rows, of about 50 bytes, that are ever broadcast.
-BROADCAST_ROWS = 500_000
 
+def _candidates(
+    collection: Collection, tau: float, scheme: KeyScheme | None = None, meet_in: Column | None = None
+) -> tuple[DataFrame, Crowds | None]:
+    """The crowds of a collection, if it has any, and the candidates that lie inside none of them."""
+    scheme = scheme or Covering(collection.profile, tau)
 
-class KeyScheme(Protocol):
-    """Gives sets the keys under which they meet."""
+    def entries_of(sets: DataFrame, *carried: str) -> DataFrame:
+        return bucket_entries(sets, scheme, meet_in, *carried)
 
-    def keys(self, bits: Column | str) -> Column: ...
+    entries = entries_of(collection.sets)
+    fits_one_block = collection.profile.sets <= buckets.SETS_PER_BLOCK
+    oversized = None if fits_one_block else buckets.oversized_buckets(entries)
+    hubs = None if oversized is None else find_hubs(entries, oversized, tau)
+    if hubs is None:
+        return buckets.meet_within(entries, oversized, may_reach(tau)), None
+    crowds = Crowds(collection.sets, entries_of, hubs, tau)
+    return crowds.candidates_across(oversized), crowds
 
 
 def link_sets(
@@ -47,6 +54,7 @@ def link_sets(
     tau: float,
     scheme: KeyScheme | None = None,
     meet_in: Column | None = None,
+    with_bits: bool = False,
 ) -> DataFrame:
     """Links of similarity ``tau`` or more within a collection, with ``set_id_a <= set_id_b``.
 
@@ -55,12 +63,10 @@ def link_sets(
     be compared.
     """
     sets = collection.sets
-    entries = bucket_entries(sets, scheme or Covering(collection.profile, tau), meet_in)
-    crowded = _crowded_buckets(entries) if collection.profile.sets > SETS_PER_BLOCK else None
-    if crowded is not None:
-        entries = _tile(entries, crowded, crowded, lambda i, j: (F.least(i, j), F.greatest(i, j)))
-    candidates = _meet(entries, entries, _may_reach(tau) & F.expr("set_id_a < set_id_b"))
-    return _verify(candidates, sets, sets, tau).unionByName(self_links(sets))
+    candidates, crowds = _candidates(collection, tau, scheme, meet_in)
+    among_copies = self_links(sets if with_bits else sets.drop("bits"))
+    links = verify(candidates, sets, sets, tau, with_bits).unionByName(among_copies)
+    return links if crowds is None else links.unionByName(crowds.links_within(with_bits))
 
 
 def self_links(sets: DataFrame) -> DataFrame:
@@ -72,120 +78,91 @@ def self_links(sets: DataFrame) -> DataFrame:
     )
 
 
-def closest_links(collection: Collection, pairs: int, thresholds: Sequence[float]) -> DataFrame:
+def spanning_edges(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
+    """``(tau, src, dst)``: for each threshold, enough links to connect all that its links connect.
+
+    A crowd contributes one edge per member. Without crowds, one search serves all thresholds.
+    """
+    lowest, *higher = sorted(map(float, thresholds))
+    candidates, crowds = _candidates(collection, lowest)
+    edges = (
+        verify(candidates, collection.sets, collection.sets, lowest)
+        .withColumn("tau", F.explode(F.lit([lowest, *higher] if crowds is None else [lowest])))
+        .where("similarity >= tau")
+        .selectExpr("tau", "set_id_a AS src", "set_id_b AS dst")
+    )
+    if crowds is None:
+        return edges
+    edges = edges.union(crowds.ties().select(F.lit(lowest), "*"))
+    return edges.union(spanning_edges(collection, higher)) if higher else edges
+
+
+def closest_links(
+    collection: Collection,
+    pairs: int,
+    thresholds: Sequence[float],
+    search: Callable[[Collection, float], DataFrame] = link_sets,
+) -> DataFrame:
     """The links at the highest threshold that yields ``pairs`` molecule pairs, else at the lowest.
 
     A search is far cheaper at a high threshold, and none is needed if copies alone are enough.
     """
-    links = self_links(collection.sets)
+    links = self_links(collection.sets.drop("bits"))
     for tau in sorted(thresholds, reverse=True):
         if links.agg(total("pairs")).first()[0] >= pairs:
             break
-        links = materialize(link_sets(collection, tau).drop("bits_a", "bits_b"))
+        links = materialize(search(collection, tau))
     return links
 
 
 def match_sets(
     queries: Collection, library: Collection, tau: float, meet_in: Column | None = None
 ) -> DataFrame:
-    """All links of similarity ``tau`` or more from ``queries`` (``_a``) to ``library`` (``_b``)."""
-    scheme = Covering(library.profile, tau, min(queries.sets.count(), library.profile.sets))
-    entries = bucket_entries(library.sets, scheme, meet_in)
-    return match_entries(queries, entries, library.sets, tau, scheme, meet_in)
+    """All links of similarity ``tau`` or more from ``queries`` (``_a``) to ``library`` (``_b``).
+
+    Keys are tuned to the queries, which should be the smaller side.
+    """
+    scheme = Covering(queries.profile, tau)
+    asked, entries = (bucket_entries(side.sets, scheme, meet_in) for side in (queries, library))
+    return match_entries(queries, asked, library, entries, tau)
+
+
+def repeated_matcher(library: Collection, tau: float) -> Matcher:
+    """``match_sets`` for one batch of queries after another. The library's keys are made once."""
+
+    @cache
+    def prepare() -> tuple[Covering, DataFrame]:
+        scheme = Covering(library.profile, tau, QUERY_SETS_PER_SEARCH)
+        return scheme, library.keep(f"keys-{scheme.name}", lambda: bucket_entries(library.sets, scheme))
+
+    def match(queries: Collection) -> DataFrame:
+        scheme, entries = prepare()
+        return match_entries(queries, bucket_entries(queries.sets, scheme), library, entries, tau)
+
+    return match
 
 
 def match_entries(
-    queries: Collection,
-    entries: DataFrame,
-    sets: DataFrame,
-    tau: float,
-    scheme: KeyScheme,
-    meet_in: Column | None = None,
+    queries: Collection, asked: DataFrame, library: Collection, entries: DataFrame, tau: float
 ) -> DataFrame:
-    """Links from ``queries`` to the ``sets`` whose ``entries`` under ``scheme`` are given.
-
-    If the queries have few keys these are broadcast, and ``entries`` is scanned, not shuffled.
-    """
-    asked = materialize(bucket_entries(queries.sets, scheme, meet_in))
-    if asked.count() <= BROADCAST_ROWS:
-        return _verify(_meet(asked, entries, _may_reach(tau), "broadcast"), queries.sets, sets, tau)
-    crowded_asked, crowded = _crowded_buckets(asked), _crowded_buckets(entries)
-    if crowded_asked is not None or crowded is not None:
-        asked = _tile(asked, crowded_asked, crowded, lambda own, other: (own, other))
-        entries = _tile(entries, crowded, crowded_asked, lambda own, other: (other, own))
-    return _verify(_meet(asked, entries, _may_reach(tau)), queries.sets, sets, tau)
-
-
-def bucket_entries(sets: DataFrame, scheme: KeyScheme, meet_in: Column | None = None) -> DataFrame:
-    """One fixed-width row per set and ``key``, with the set's id, popcount and sketch."""
-    keyed = sets.withColumns({"keys": scheme.keys("bits"), "sketch": packed_words("bits", words=2)})
-    # A plain explode would make Spark compute the keys twice, once to test them for emptiness.
-    entries = keyed.withColumn("key", F.explode_outer("keys"))
-    if meet_in is not None:
-        placed = entries.withColumn("place", F.explode(meet_in))
-        entries = placed.withColumn("key", F.xxhash64("key", "place"))
-    return entries.selectExpr(
-        "key",
-        "set_id",
-        "size(bits) AS popcount",
-        "sketch[0] AS sketch_low",
-        "sketch[1] AS sketch_high",
-    )
+    """Links between two collections whose bucket entries under one scheme are given."""
+    # Stored, the candidates show their size. If they are few, the library's sets are only scanned.
+    candidates = materialize(buckets.meet_between(asked, entries, may_reach(tau)))
+    return verify(candidates, queries.sets, library.sets, tau)
 
 
-def _may_reach(tau: float) -> Column:
-    """Join condition on bucket entries: same key, and nothing known rules out ``tau``.
+def match_delivered_rows(
+    queries: Collection, rows: DataFrame, tau: float, *attributes: str
+) -> DataFrame:
+    """``(id_a, id_b, similarity, ...)`` from a few queries to the molecules that raw rows make up.
 
-    It runs once per pair in a bucket, so the test that settles most pairs stands alone and first.
+    One scan finds the ids with a promising row, and a second resolves just those into molecules,
+    so the library is neither shuffled nor copied. Its ``attributes`` come with the suffix ``_b``.
     """
-    shared, whole = exact_threshold(tau).as_integer_ratio()
-    low, high = (f"bit_count(sketch_{half}_a ^ sketch_{half}_b)" for half in ("low", "high"))
-    return F.expr(f"""
-        key_a = key_b
-        AND {low} * {shared} <= popcount_a * {whole - shared}
-        AND greatest({low} + {high}, abs(popcount_a - popcount_b)) * {whole + shared}
-            <= (popcount_a + popcount_b) * {whole - shared}
-    """)
-
-
-def _meet(left: DataFrame, right: DataFrame, condition: Column, join: str = "merge") -> DataFrame:
-    # Spark cannot see how far the keys multiply the rows, so it must not choose the join itself.
-    met = suffixed(left, "_a").hint(join).join(suffixed(right, "_b"), condition)
-    return met.select("set_id_a", "set_id_b").distinct()
-
-
-def _verify(candidates: DataFrame, sets_a: DataFrame, sets_b: DataFrame, tau: float) -> DataFrame:
-    """Turn candidates ``(set_id_a, set_id_b)`` into the links that truly reach ``tau``."""
-    with_b = candidates.join(suffixed(sets_b, "_b"), "set_id_b")
-    scored = with_similarity(with_b.join(suffixed(sets_a, "_a"), "set_id_a"))
-    return scored.where(F.col("similarity") >= tau).withColumn("pairs", F.expr("copies_a * copies_b"))
-
-
-def _crowded_buckets(entries: DataFrame) -> DataFrame | None:
-    """``(key, blocks)`` for the buckets that must be cut up, or None if there are none."""
-    census = entries.where(lottery_draw("set_id", CENSUS_SEED) < CENSUS_SHARE)
-    blocks = F.ceil(F.count("*") / (CENSUS_SHARE * SETS_PER_BLOCK)).alias("blocks")
-    buckets = census.groupBy("key").agg(blocks)
-    crowded = buckets.where("blocks > 1")
-    count = crowded.count()
-    if count == 0:
-        return None
-    stored = materialize(crowded)
-    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
-
-
-def _tile(
-    entries: DataFrame,
-    own_crowds: DataFrame | None,
-    other_crowds: DataFrame | None,
-    tile_of: Callable[[Column, Column], tuple[Column, Column]],
-) -> DataFrame:
-    """Put each entry into one block of its bucket, and send it to meet every opposite block."""
-    for name, crowds in (("own_blocks", own_crowds), ("other_blocks", other_crowds)):
-        if crowds is None:
-            entries = entries.withColumn(name, F.lit(1).cast("long"))
-        else:
-            entries = entries.join(crowds.toDF("key", name), "key", "left").fillna(1, [name])
-    own = F.pmod(F.xxhash64("set_id"), F.col("own_blocks"))
-    sent = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-    return sent.withColumn("key", F.xxhash64("key", *tile_of(own, F.col("other"))))
+    scheme = Covering(queries.profile, tau)
+    entries = bucket_entries(usable_rows(rows).withColumnRenamed("id", "set_id"), scheme)
+    met = buckets.meet_between(bucket_entries(queries.sets, scheme), entries, may_reach(tau))
+    candidates = materialize(met)
+    molecules = resolve_molecules(among(rows, candidates.selectExpr("set_id_b AS id")), *attributes)
+    singles = molecules.withColumns({"set_id": F.col("id"), "copies": F.lit(1)})
+    return fan_out(verify(candidates, queries.sets, singles, tau), queries.members, "_a")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from twinprint.functions.keys import structure_id
 from twinprint.operators import labels, learning, scaffolds
+from twinprint.operators.collection import Collection
 from twinprint.plans.inputs import library_molecules, load_library
 from twinprint.settings import REPLICA_THRESHOLD, THRESHOLDS
 from twinprint.sources.scratch import materialize
 from twinprint.sources.store import Store
-from twinprint.sources.tables import read_table
+from twinprint.sources.tables import read_table, table_path
+from twinprint.stages.intake import Intake
 
 
 def scaffold_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,17 @@ def scaffold_replica_summary(
     return Store.open(spark, output_dir).table("scaffold_analysis/summary").publish(summary)
 
 
+def derived_scaffold_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
+) -> DataFrame:
+    """Store the scaffold summary of the wide table's near replicas, deriving scaffolds from text."""
+    output = Store.open(spark, output_dir)
+    molecules = Intake(output, table_path(data_dir, "molecules")).working_set()
+    derived = scaffolds.with_derived_scaffold(molecules).select("id", "bits", "scaffold")
+    summary = scaffolds.replica_summary(Collection(derived), tau)
+    return output.table("scaffold_analysis/derived_summary").publish(summary)
+
+
 def scaffold_hops(spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD) -> DataFrame:
     """List the pairs of different scaffolds that near replicas connect, with the best example."""
     return scaffolds.hops(load_library(spark, data_dir, "scaffold"), tau)

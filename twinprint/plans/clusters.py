@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinprint.functions.bitsets import comma_list
 from twinprint.operators import families
 from twinprint.operators.collection import fan_out
-from twinprint.operators.search import link_sets
+from twinprint.operators.search import spanning_edges
 from twinprint.plans.inputs import load_library, load_library_sets
 from twinprint.settings import REPLICA_THRESHOLD, THRESHOLDS
 from twinprint.sources.store import Store
@@ -36,7 +36,7 @@ def deduplicated_library(
 ) -> DataFrame:
     """Store the library with the least id of each family, and the survivor of each removed id."""
     output, library = Store.open(spark, output_dir), load_library(spark, data_dir, "smiles")
-    sets = families.cluster_sets(library, link_sets(library, tau)).drop("bits")
+    sets = families.cluster_sets(library, spanning_edges(library, [tau])).drop("bits")
     removed = fan_out(sets.where("cluster_size > 1"), library.members).where("id != cluster_id")
     output.table("removed_molecules").publish(removed.selectExpr("id", "cluster_id AS survivor_id"))
     survivors = sets.where("set_id = cluster_id").selectExpr("set_id AS id", "cluster_size - 1 AS removed")

@@ -91,9 +91,9 @@ def banded_similarity_join(
     """Find the near replicas that agree in all hashes of at least one band."""
     library = load_library(spark, data_dir)
     banding = Banding.consecutive(largest_supplied_model(spark, data_dir), band_size)
-    links = link_sets(library, tau, banding).withColumn("bands_agreeing", banding.agreeing())
-    pairs = molecule_pairs(links, library.members).where("bands_agreeing > 0")
-    return pairs.select("id_a", "id_b", "bands_agreeing", "similarity")
+    links = link_sets(library, tau, banding, with_bits=True)
+    pairs = molecule_pairs(links.withColumn("bands_agreeing", banding.agreeing()), library.members)
+    return pairs.where("bands_agreeing > 0").select("id_a", "id_b", "bands_agreeing", "similarity")
 
 
 def strict_radius_join(spark: SparkSession, data_dir: str, radius: float = 0.2) -> DataFrame:
@@ -105,8 +105,9 @@ def strict_radius_join(spark: SparkSession, data_dir: str, radius: float = 0.2)
     tau = round(1 - radius, 10)
     library = load_library(spark, data_dir)
     tables = Banding.consecutive(largest_supplied_model(spark, data_dir), 1)
-    links = link_sets(library, tau).where((F.col("similarity") > tau) & (tables.agreeing() > 0))
-    return molecule_pairs(links, library.members).select("id_a", "id_b", jaccard_distance())
+    links = link_sets(library, tau, with_bits=True)
+    inside = links.where((F.col("similarity") > tau) & (tables.agreeing() > 0))
+    return molecule_pairs(inside, library.members).select("id_a", "id_b", jaccard_distance())
 
 
 def grid_from_stored_models(
@@ -125,7 +126,7 @@ def grid_from_stored_models(
 
     library = load_library(spark, data_dir)
     agreeing = {f"in_{nht}": Banding.consecutive(model, 1).agreeing() for nht, model in models.items()}
-    links = link_sets(library, REPLICA_THRESHOLD).withColumns(agreeing)
+    links = link_sets(library, REPLICA_THRESHOLD, with_bits=True).withColumns(agreeing)
     pairs = materialize(molecule_pairs(links, library.members))
     stored = {}
     for nht in models:
@@ -144,7 +145,8 @@ def banding_tradeoff(
     """
     library, model = load_library_sets(spark, data_dir), largest_supplied_model(spark, data_dir)
     found = (total("pairs", Banding.consecutive(model, size).agreeing() > 0) for size in band_sizes)
-    true_pairs, *found_pairs = link_sets(library, REPLICA_THRESHOLD).agg(total("pairs"), *found).first()
+    links = link_sets(library, REPLICA_THRESHOLD, with_bits=True)
+    true_pairs, *found_pairs = links.agg(total("pairs"), *found).first()
     rows = {
         size: bucket_sizes(library.sets, model, size).agg(
             F.lit(model.tables // size).alias("bands"),
@@ -160,7 +162,7 @@ def banding_tradeoff(
 def recall_by_similarity(spark: SparkSession, data_dir: str, band_size: int = 8) -> DataFrame:
     """Show at which similarities wide bands lose pairs, beside what theory predicts."""
     banding = Banding.consecutive(largest_supplied_model(spark, data_dir), band_size)
-    links = link_sets(load_library_sets(spark, data_dir), REPLICA_THRESHOLD)
+    links = link_sets(load_library_sets(spark, data_dir), REPLICA_THRESHOLD, with_bits=True)
     chance = 1 - (1 - F.col("similarity") ** band_size) ** len(banding.bands)
     found = total("pairs", F.col("bands_agreeing") > 0)
     return (

@@ -32,6 +32,13 @@ def library_store(output: Store, data_dir: str) -> Store:
     return output.for_input(table_path(data_dir, "fingerprints"))
 
 
+def kept_library(output: Store, data_dir: str, *attributes: str) -> tuple[Collection, Store]:
+    """The standing library and its part of ``output``, where later runs find it prepared."""
+    store = library_store(output, data_dir)
+    molecules = library_molecules(output.spark, data_dir, *attributes)
+    return Collection(molecules, store=store.for_settings("library", columns=attributes)), store
+
+
 def load_probes(spark: SparkSession, data_dir: str) -> Collection:
     """The query molecules that have a usable fingerprint, with ``probe_id`` as their id."""
     probes = read_table(spark, data_dir, "probes").selectExpr("probe_id AS id", "bits")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twinprint.operators.collection import Collection
-from twinprint.operators.neighbors import best_per_query, closest_sets
+from twinprint.operators.neighbors import closest_molecules
 from twinprint.operators.pairs import cross_pairs
-from twinprint.operators.search import match_sets
-from twinprint.plans.inputs import library_store, load_library, load_probes
+from twinprint.operators.search import match_delivered_rows, match_sets
+from twinprint.plans.inputs import kept_library, library_molecules, load_probes
 from twinprint.settings import REPLICA_THRESHOLD
 from twinprint.sources.store import Store
-from twinprint.sources.tables import table_path
+from twinprint.sources.tables import read_table, table_path
 from twinprint.stages.index import SearchIndex
 from twinprint.stages.intake import Intake
 
@@ -18,15 +18,14 @@ def probe_range_search(
     spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD
 ) -> DataFrame:
     """Find all near replicas of each probe."""
-    probes, library = load_probes(spark, data_dir), load_library(spark, data_dir, "smiles")
-    matches = cross_pairs(match_sets(probes, library, tau), probes.members, library.members)
+    probes, rows = load_probes(spark, data_dir), read_table(spark, data_dir, "fingerprints")
+    matches = match_delivered_rows(probes, rows, tau, "smiles")
     return matches.selectExpr("id_a AS probe_id", "id_b AS id", "smiles_b AS smiles", "similarity")
 
 
 def probe_top_neighbors(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
     """Rank the molecules most similar to each probe, exactly and however distant they are."""
-    probes, library = load_probes(spark, data_dir), load_library(spark, data_dir)
-    best = best_per_query(closest_sets(probes, library, count), probes.members, library.members, count)
+    best = closest_molecules(load_probes(spark, data_dir), library_molecules(spark, data_dir), count)
     return best.toDF("probe_id", "neighbor_rank", "id", "similarity")
 
 
@@ -38,10 +37,8 @@ def approx_probe_neighbors(
     floor: float = 0.60,
 ) -> DataFrame:
     """Find each probe's closest molecules in a stored index, built if the library is new to it."""
-    index = SearchIndex(library_store(Store.open(spark, output_dir), data_dir), floor)
-    if not index.is_built():
-        index.build(load_library(spark, data_dir))
-    best = index.search(load_probes(spark, data_dir), count)
+    library, store = kept_library(Store.open(spark, output_dir), data_dir)
+    best = SearchIndex(store, library, floor).search(load_probes(spark, data_dir), count)
     return best.selectExpr("id_a AS probe_id", "id_b AS id", "similarity")
 
 
@@ -49,8 +46,9 @@ def cross_library_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
 ) -> DataFrame:
     """Match an incoming wide table against the library, to see what is already known."""
-    intake = Intake(Store.open(spark, output_dir), table_path(data_dir, "molecules"))
+    output = Store.open(spark, output_dir)
+    intake = Intake(output, table_path(data_dir, "molecules"))
     incoming = Collection(intake.working_set().select("id", "bits"), store_molecules=False)
-    library = load_library(spark, data_dir)
+    library, _ = kept_library(output, data_dir)
     matches = cross_pairs(match_sets(incoming, library, tau), incoming.members, library.members)
     return matches.selectExpr("id_a AS incoming_id", "id_b AS library_id", "similarity")

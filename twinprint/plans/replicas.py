@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import whole_percent
 from twinprint.functions.counting import ratio, total
-from twinprint.operators.estimates import estimate_pair_counts
+from twinprint.operators.estimates import estimate_pair_counts, search_workload
 from twinprint.operators.evaluation import pairs_within_bound
 from twinprint.operators.neighbors import nearest_replicas, neighbor_banding, neighbor_lists
 from twinprint.operators.pairs import both_ways
 from twinprint.operators.sampling import check_sample_limit
 from twinprint.operators.search import closest_links, link_sets
-from twinprint.plans.inputs import library_store, load_library, load_library_sets
+from twinprint.plans.inputs import kept_library, load_library, load_library_sets
 from twinprint.settings import DATA_FRACTION, REPLICA_THRESHOLD, SAMPLE_LIMIT, THRESHOLDS
 from twinprint.sources.scratch import materialize
 from twinprint.sources.store import Store
@@ -25,8 +25,8 @@ def exact_similarity_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
 ) -> DataFrame:
     """Store every near-replica pair of the library with its exact Tanimoto similarity."""
-    store = library_store(Store.open(spark, output_dir), data_dir)
-    return exact_pairs(store, load_library(spark, data_dir), tau)
+    library, store = kept_library(Store.open(spark, output_dir), data_dir)
+    return exact_pairs(store, library, tau)
 
 
 def truth_pairs_store(
@@ -62,7 +62,7 @@ def top_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None =
 def threshold_curve(spark: SparkSession, data_dir: str, lowest_pct: int = 80) -> DataFrame:
     """Count pairs and paired molecules at every whole percent, and the pairs exactly on it."""
     library = load_library_sets(spark, data_dir)
-    links = materialize(link_sets(library, lowest_pct / 100).drop("bits_a", "bits_b"))
+    links = materialize(link_sets(library, lowest_pct / 100))
     closest = both_ways(links).groupBy("set_id", "copies").agg(F.max("similarity").alias("similarity"))
     reached = F.explode(F.sequence(F.lit(lowest_pct), whole_percent(F.col("similarity"))))
     counts = (
@@ -89,6 +89,12 @@ def estimate_replica_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, rows, "tau double, molecules bigint, estimated_pairs bigint")
 
 
+def exact_search_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what an exact search would shuffle and compare at each threshold, to size a cluster."""
+    library = load_library_sets(spark, data_dir)
+    return stack({tau: search_workload(library, tau) for tau in THRESHOLDS}, "tau", "double")
+
+
 def nearest_replica(spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD) -> DataFrame:
     """Give every molecule its number of near replicas and the closest of them."""
     library = load_library(spark, data_dir)

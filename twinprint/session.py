@@ -16,7 +16,7 @@ SQL_DEFAULTS = {
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Settings from ``conf`` or spark-submit win over the defaults."""
+    """Start or join a session, without the web UI unless ``conf`` asks for it."""
     settings = {"spark.ui.enabled": "false", **(conf or {})}
     spark = SparkSession.builder.appName("twinprint").config(map=settings).getOrCreate()
     submitted = spark.sparkContext.getConf()

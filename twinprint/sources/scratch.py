@@ -25,13 +25,17 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="twinprint-", ignore_cleanup_errors=True)
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if it has one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = configured_folder(spark)
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return _local_folder().name
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from twinprint.errors import InputError
 from twinprint.sources import files
@@ -53,7 +54,7 @@ class Table:
         folder = f"{self.path}/v{number:08d}"
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         self._save(writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE), folder)
-        return self._load(folder)
+        return self._load(folder, frame.schema)
 
     def obtain(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table if it is finished; otherwise publish what ``build`` returns."""
@@ -62,8 +63,8 @@ class Table:
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder, compression="snappy")
 
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(folder)
+    def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(folder, "parquet", written)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class CsvTable(Table):
             ignoreTrailingWhiteSpace=False,
         )
 
-    def _load(self, folder: str) -> DataFrame:
+    def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
         rows = self.spark.read.csv(
             folder, self.schema, header=True, escape='"', multiLine=True, lineSep="\n"
         )

@@ -2,45 +2,46 @@
 
 from pyspark.sql import DataFrame
 
+from twinprint.operators.buckets import bucket_entries
 from twinprint.operators.collection import Collection
 from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.neighbors import best_per_query, neighbor_banding
-from twinprint.operators.search import bucket_entries, match_entries
+from twinprint.operators.search import match_entries
 from twinprint.sources.store import Store
 from twinprint.sources.tables import report_rows
 
 BANDING = "coefficients array<int>, bands array<array<int>>"
 
+# Up to this many keys are named in the scan's filter, which then skips the pages without them.
+PUSHED_KEYS = 20_000
+
 
 class SearchIndex:
     """Answers "which molecules are closest to these" down to a similarity of ``floor``.
 
-    The index holds the library's bucket entries sorted by key, its sets and their members, and
-    the banding that made the keys. The banding is written last and marks the index as finished.
+    The index is the banding that makes the keys, and the library's bucket entries in key order.
+    Opening it builds whatever ``store`` does not hold yet.
     """
 
-    def __init__(self, store: Store, floor: float):
-        self._store = store.for_settings("index", floor=floor)
-        self._floor = floor
+    def __init__(self, store: Store, library: Collection, floor: float):
+        def describe() -> DataFrame:
+            banding = neighbor_banding(library, floor)
+            return report_rows(store.spark, [[banding.model.flat(), banding.bands]], BANDING)
 
-    def is_built(self) -> bool:
-        return self._store.table("banding").is_finished()
+        def sort_entries() -> DataFrame:
+            return bucket_entries(library.sets, self._banding).orderBy("key", "set_id")
 
-    def build(self, library: Collection) -> None:
-        banding = neighbor_banding(library, self._floor)
-        entries = bucket_entries(library.sets, banding)
-        self._store.table("entries").publish(entries.repartition("key").sortWithinPartitions("key"))
-        self._store.table("sets").publish(library.sets)
-        self._store.table("members").publish(library.members)
-        description = [banding.model.flat(), banding.bands]
-        self._store.table("banding").publish(report_rows(self._store.spark, [description], BANDING))
+        self._library, self._floor = library, floor
+        folder = store.for_settings("index", floor=floor)
+        coefficients, bands = folder.table("banding").obtain(describe).first()
+        self._banding = Banding(MinHashModel.from_flat(coefficients), tuple(map(tuple, bands)))
+        self._entries = folder.table("entries").obtain(sort_entries)
 
     def search(self, queries: Collection, count: int) -> DataFrame:
         """``(id_a, rank, id_b, similarity)``: up to ``count`` molecules for each query."""
-        coefficients, bands = self._store.table("banding").read().first()
-        banding = Banding(MinHashModel.from_flat(coefficients), tuple(map(tuple, bands)))
-        entries, sets, members = (
-            self._store.table(name).read() for name in ("entries", "sets", "members")
-        )
-        links = match_entries(queries, entries, sets, self._floor, banding)
-        return best_per_query(links, queries.members, members, count)
+        asked, entries = bucket_entries(queries.sets, self._banding), self._entries
+        keys = [f"{key}L" for (key,) in asked.select("key").take(PUSHED_KEYS + 1)]
+        if 0 < len(keys) <= PUSHED_KEYS:
+            entries = entries.where(f"key IN ({', '.join(keys)})")
+        links = match_entries(queries, asked, self._library, entries, self._floor)
+        return best_per_query(links, queries, self._library, count)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from twinprint.functions.bitsets import comma_list, has_bits, to_set
 from twinprint.operators.collection import Collection
 from twinprint.operators.neighbors import screen
-from twinprint.operators.search import match_sets
-from twinprint.plans.inputs import load_library, load_library_sets
+from twinprint.operators.search import repeated_matcher
+from twinprint.plans.inputs import kept_library
 from twinprint.settings import REPLICA_THRESHOLD
 from twinprint.sources.scratch import materialize
 from twinprint.sources.store import Store
@@ -94,13 +94,16 @@ def stream_library_screen(
     tau: float = REPLICA_THRESHOLD,
 ) -> DataFrame:
     """Count each arriving molecule's replicas in the library, and name the closest."""
-    store = Store.open(spark, output_dir).for_settings("library_screen", tau=tau)
+    output = Store.open(spark, output_dir)
+    store = output.for_settings("library_screen", tau=tau)
     results = AppendTable(store.folder("results"), SCREENED)
-    library = load_library(spark, data_dir)
+    library, _ = kept_library(output, data_dir)
+    match = repeated_matcher(library, tau)
 
     def screen_batch(arrivals: DataFrame, batch: int) -> None:
-        asked = arrivals.selectExpr("submission_id AS id", "id AS own_id", "bits")
-        screened = screen(Collection(asked, store_molecules=False), library, tau)
+        keyed = arrivals.selectExpr("submission_id AS id", "id AS own_id", "bits")
+        asked = Collection(keyed, store_molecules=False)
+        screened = screen(match(asked), asked, library)
         results.write(screened.withColumnRenamed("id", "submission_id"), batch)
 
     run_batches(read_arrivals(spark, data_dir), store, screen_batch, interval)
@@ -115,14 +118,16 @@ def stream_daily_replica_rate(
     tau: float = 0.90,
 ) -> DataFrame:
     """Track per day and lab the share of arriving molecules that the library already has."""
-    store = Store.open(spark, output_dir).for_settings("replica_rate", tau=tau)
+    output = Store.open(spark, output_dir)
+    store = output.for_settings("replica_rate", tau=tau)
     key = ["submitted_day", "lab"]
     days = UpsertTable(store.folder("days"), DAILY_COUNTS, key)
-    library = load_library_sets(spark, data_dir)
+    library, _ = kept_library(output, data_dir)
+    match = repeated_matcher(library, tau)
 
     def count_batch(arrivals: DataFrame, batch: int) -> None:
         asked = Collection(arrivals, store_molecules=False)
-        known = match_sets(asked, library, tau).selectExpr("set_id_a AS set_id", "true AS known")
+        known = match(asked).selectExpr("set_id_a AS set_id", "true AS known")
         flagged = asked.members.join(materialize(known.distinct()), "set_id", "left")
         new = flagged.groupBy(key).agg(
             F.count("*").alias("submissions"), F.count("known").alias("replicas")
