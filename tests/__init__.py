@@ -1,4 +1,4 @@
-"""Tests. ``TEST_DATA_DIR`` names the folder that holds the sample tables in ``sf0.001`` and so on."""
+"""Tests. ``TEST_DATA_DIR`` names the folder with the sample tables, ``sf0.001`` and ``sf0.01``."""
 
 import pytest
 

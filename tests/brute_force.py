@@ -79,8 +79,10 @@ def resolve(rows: Iterable[tuple[int | None, tuple[int, ...], str | None]]) -> M
     for molecule, bits, smiles in rows:
         if molecule is not None and bits:
             variants[molecule].append((bits, smiles is None, smiles))
-    least = {molecule: min(found) for molecule, found in variants.items()}
-    return Molecules({m: row[0] for m, row in least.items()}, {m: row[2] for m, row in least.items()})
+    molecules = Molecules({})
+    for molecule, found in variants.items():
+        molecules.sets[molecule], _, molecules.smiles[molecule] = min(found)
+    return molecules
 
 
 def library(data_dir) -> Molecules:
@@ -131,7 +133,7 @@ def walk(pairs: Pairs, nodes: Iterable[int]) -> dict[int, tuple[int, int]]:
         frontier, hops = {root} - reached.keys(), 0
         while frontier:
             reached |= dict.fromkeys(frontier, (root, hops))
-            frontier = {other for node in frontier for other in around[node] if other not in reached}
+            frontier = {other for node in frontier for other in around[node]} - reached.keys()
             hops += 1
     return reached
 

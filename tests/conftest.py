@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,16 @@ def data_dir(request, samples, tmp_path_factory) -> str:
     return chosen or odd_rows.write_tables(samples / "sf0.001", tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(samples, tmp_path_factory) -> str:
+    """The models, and all other tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in odd_rows.TABLES:
+        table = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
+        pq.write_table(table if name == "hash_models" else table[:0], folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def library(data_dir) -> brute_force.Molecules:
     return brute_force.library(data_dir)

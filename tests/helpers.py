@@ -5,11 +5,12 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from twinprint.operators.collection import Collection
+from twinprint.operators.collection import Collection, Profile
 from twinprint.sources.tables import report_rows
 
 
@@ -55,6 +56,13 @@ def collection_of(spark: SparkSession, sets: Mapping[int, Iterable[int]]) -> Col
     return Collection(report_rows(spark, rows, "id bigint, bits array<int>"))
 
 
+def profile_of(usual_popcount: int, sets: int) -> Profile:
+    """The profile of an imagined library in which a few positions are common and most are rare."""
+    by_popcount = np.zeros(2049, np.int64)
+    by_popcount[usual_popcount] = sets
+    return Profile(by_popcount, (0.9 * sets / np.arange(1, 2049) ** 0.55).astype(np.int64))
+
+
 def stored_files(folder: str | Path, pattern: str = "**/part-*") -> dict[Path, int]:
     """Each matching file with the time it was written, to tell what a later run touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).glob(pattern)}

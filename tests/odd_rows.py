@@ -51,9 +51,9 @@ def fingerprints() -> list[dict]:
     # Ids zigzag along the chain, so that the least one is not at an end.
     chain = [row(CHAIN_IDS[(7 * step + 3) % 40], span(500 + step, 20)) for step in range(40)]
     scaffolds, labels = ("c1ccccc1", "c1ccncc1", "", None), (0, 1, None)
+    scores = {n: 1 + n % 89 / 10 for n in HOT_IDS if n % 11}
     copies = [
-        row(n, HOT_SET, f"C{n % 5}", None if n % 11 == 0 else 1 + n % 89 / 10, labels[n % 3],
-            scaffolds[n % 4])
+        row(n, HOT_SET, f"C{n % 5}", scores.get(n), labels[n % 3], scaffolds[n % 4])
         for n in HOT_IDS
     ]
     analogues = [
@@ -146,7 +146,8 @@ def metric_lines() -> list[dict]:
 def run_events() -> list[dict]:
     def start(job, stages, group, time=1000):
         event = {"Event": "SparkListenerJobStart", "Job ID": job, "Submission Time": time}
-        return json.dumps({**event, "Stage IDs": stages, "Properties": {"spark.jobGroup.id": group}})
+        properties = {"spark.jobGroup.id": group}
+        return json.dumps({**event, "Stage IDs": stages, "Properties": properties})
 
     def end(job, time):
         return json.dumps({"Event": "SparkListenerJobEnd", "Job ID": job, "Completion Time": time})
@@ -170,16 +171,15 @@ def run_events() -> list[dict]:
     return 2 * [{"run_id": -1, "line_no": n, "line": line} for n, line in enumerate(lines, start=1)]
 
 
-def hash_models() -> list[dict]:
-    return []
-
-
 TABLES = {
-    build.__name__: build
-    for build in (
-        *(fingerprints, molecules, submissions, suspect_pairs),
-        *(probes, metric_lines, run_events, hash_models),
-    )
+    "fingerprints": fingerprints,
+    "molecules": molecules,
+    "submissions": submissions,
+    "suspect_pairs": suspect_pairs,
+    "probes": probes,
+    "metric_lines": metric_lines,
+    "run_events": run_events,
+    "hash_models": list,
 }
 
 

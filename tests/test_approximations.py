@@ -1,4 +1,4 @@
-"""Estimates, approximate neighbors and learned models, on a library large enough to judge them."""
+"""Estimates, approximate neighbors and learned models, on a library large enough to rate them."""
 
 from collections import Counter, defaultdict
 
@@ -35,7 +35,8 @@ def assert_good_neighbor_lists(rows: list[tuple], matches: brute_force.Pairs, co
 
 def test_neighbor_graph(spark, larger_dir, larger):
     matches = {(a, b): s for (a, b), s in larger.matches(larger, 0.6).items() if a != b}
-    assert_good_neighbor_lists(rows_of(replicas.approx_neighbor_graph(spark, larger_dir)), matches, 5)
+    rows = rows_of(replicas.approx_neighbor_graph(spark, larger_dir))
+    assert_good_neighbor_lists(rows, matches, 5)
 
 
 def test_probe_index_is_built_once(spark, data_dir, library, output_dir):
@@ -52,7 +53,8 @@ def test_pair_estimate_is_exact_for_a_small_library(spark, data_dir, library):
 
 
 def test_pair_estimate_from_a_draw(spark, larger):
-    counts = estimates.estimate_pair_counts(collection_of(spark, larger.sets), [0.8], first_draw=1000)
+    collection = collection_of(spark, larger.sets)
+    counts = estimates.estimate_pair_counts(collection, [0.8], first_draw=1000)
     assert counts[0.8] == pytest.approx(len(larger.pairs(0.8)), rel=0.2)
 
 

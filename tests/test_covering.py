@@ -8,17 +8,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import profile_of
 from twinprint.functions.vectorized import SetBatch
-from twinprint.operators.collection import Profile
 from twinprint.operators.covering import Covering
 
 
-def profile_of(usual_popcount: int, sets: int) -> Profile:
-    by_popcount = np.zeros(2049, np.int64)
-    by_popcount[usual_popcount] = sets
-    return Profile(by_popcount, (0.9 * sets / np.arange(1, 2049) ** 0.55).astype(np.int64))
-
-
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
     percent=st.sampled_from([50, 80, 80, 90, 95, 100]),
@@ -35,7 +29,8 @@ def test_pairs_at_the_threshold_share_a_key(percent, depth, usual_popcount, unio
         sets += [sorted(positions[:cut]), sorted(positions[:shared] + positions[cut:])]
     scheme = Covering(profile_of(usual_popcount, 1000), percent / 100, depth=depth)
     keys = scheme.batch_keys(SetBatch.from_arrow(pa.array(sets))).to_pylist()
-    assert all(set(first) & set(second) for first, second in zip(keys[::2], keys[1::2], strict=True))
+    for first, second in zip(keys[::2], keys[1::2], strict=True):
+        assert set(first) & set(second)
 
 
 def test_keys_get_more_selective_as_the_collection_grows():

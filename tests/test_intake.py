@@ -62,8 +62,9 @@ def test_only_equal_settings_share_a_working_set(spark, data_dir, incoming):
 
 @pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["columnar", "expressions"])
 def test_positions_come_from_column_names(spark, odd_table, tmp_path, whole_file_bytes):
-    backwards = odd_table.select(odd_table.column_names[::-1])
-    renamed = backwards.rename_columns([n.removeprefix("bit_").upper() for n in backwards.column_names])
+    backwards = odd_table.column_names[::-1]
+    new_names = [name.removeprefix("bit_").upper() for name in backwards]
+    renamed = odd_table.select(backwards).rename_columns(new_names)
     sparse = read_sparse(spark, write(renamed, tmp_path), "", whole_file_bytes=whole_file_bytes)
     assert_same_rows(sparse.drop("sa_score", "sa_label"), position_lists(odd_table))
 
@@ -92,5 +93,5 @@ def test_unfit_input_is_refused(spark, odd_table, tmp_path):
             job(spark, str(tmp_path))
     with pytest.raises(InputError, match="has no rows"):
         read_sparse(spark, write(odd_table[:0], tmp_path))
-    with pytest.raises(InputError, match=r"2049 required columns: sa_label, bit_0,.* bit_8, \.\.\.$"):
+    with pytest.raises(InputError, match=r"2049 .*: sa_label, bit_0,.* bit_8, \.\.\.$"):
         read_sparse(spark, write(odd_table.select(["smiles", "sa_score"]), tmp_path))

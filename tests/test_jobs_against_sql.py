@@ -3,15 +3,14 @@
 import importlib
 import importlib.util
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests import odd_rows
 from tests.helpers import assert_same_rows, run_sql
 from twinprint import catalog
 
 # Reports that have their rows even when there is nothing to report on.
 FIXED_SHAPE_JOBS = (
+    "bit_column_audit",
     "input_attrition",
     "popcount_pruning_effect",
     "threshold_curve",
@@ -25,23 +24,15 @@ FIXED_SHAPE_JOBS = (
 def stated_jobs():
     for name, job in catalog.jobs().items():
         module = f"{job.__module__}_sql"
-        statements = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
-        if name.upper() in statements:
-            yield name, (job, statements[name.upper()])
+        if importlib.util.find_spec(module):
+            statement = getattr(importlib.import_module(module), name.upper(), None)
+            if statement:
+                yield name, (job, statement)
 
 
 STATED_JOBS = dict(stated_jobs())
 
 
-@pytest.fixture(scope="module")
-def empty_dir(samples, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in odd_rows.TABLES:
-        table = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
-        pq.write_table(table if name == "hash_models" else table[:0], folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_equals_its_statement(spark, data_dir, name):
     job, statement = STATED_JOBS[name]

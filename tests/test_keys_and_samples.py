@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
 from twinprint.errors import InputError
 from twinprint.operators.sampling import kept_buckets, random_sample
-from twinprint.plans import profiling, screens
+from twinprint.plans import profiling, runs, screens
 
 
 def test_fraction_sample_follows_the_structure_hash(spark, data_dir):
@@ -59,8 +59,9 @@ def test_random_sample_is_even_and_ignores_partitioning(spark):
     assert sum(molecule < 100_000 for (molecule,) in drawn) == pytest.approx(25_000, rel=0.02)
 
 
-def test_random_sample_refusals(spark):
+@pytest.mark.parametrize("job", [profiling.evaluation_sample, runs.evaluate_on_sample])
+def test_sample_refusals(spark, data_dir, empty_dir, job):
     with pytest.raises(InputError, match="sample limit"):
-        random_sample(spark.range(10), 50_001)
+        job(spark, data_dir, limit=50_001)
     with pytest.raises(InputError, match="no molecules"):
-        random_sample(spark.range(0))
+        job(spark, empty_dir)

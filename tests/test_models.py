@@ -5,11 +5,11 @@ from pyspark.ml.feature import MinHashLSH, MinHashLSHModel
 from pyspark.sql import functions as F
 
 from tests import brute_force, odd_rows
-from tests.helpers import assert_same_rows, collection_of, rows_of, stored_files
+from tests.helpers import assert_same_rows, collection_of, profile_of, rows_of, stored_files
 from twinprint.errors import MissingModelsError
-from twinprint.functions.vectors import vector_to_set, with_features
-from twinprint.operators.minhash import MinHashModel
+from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.pairs import molecule_pairs
+from twinprint.operators.vectors import vector_to_set, with_features
 from twinprint.plans import hashing
 from twinprint.sources.models import ModelStore
 from twinprint.stages.grid import approximate_links
@@ -27,7 +27,8 @@ def vectors(on_thresholds):
 
 @pytest.fixture(scope="module")
 def mllib_model(vectors) -> MinHashLSHModel:
-    return MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=16, seed=42).fit(vectors)
+    estimator = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=16, seed=42)
+    return estimator.fit(vectors)
 
 
 def test_sets_survive_the_trip_through_vectors(vectors):
@@ -58,6 +59,28 @@ def test_search_finds_what_mllib_finds_and_the_pair_on_the_boundary(
     assert_same_rows(ours, [(1, 2), *rows_of(theirs)])
 
 
+def test_bands_widen_with_the_library_until_the_signature_is_used_up(spark):
+    def widths(tables: int) -> list[tuple[int, bool]]:
+        model, found = MinHashModel.fit(spark, tables), []
+        for profile in (profile_of(60, 10**power) for power in (4, 6, 11)):
+            banding = Banding.tuned(model, profile, 0.8)
+            found.append((len(banding.bands[0]), banding.suits(profile)))
+        return found
+
+    assert [suits for _, suits in widths(16)] == [True, True, False]
+    small, medium, huge = widths(64)
+    assert small < medium < huge
+    assert huge[1]
+
+
+def test_a_signature_that_is_too_short_only_filters_exact_candidates(
+    spark, on_thresholds, monkeypatch
+):
+    monkeypatch.setattr(Banding, "suits", lambda *_: False)
+    links = approximate_links(MinHashModel.fit(spark, 16), on_thresholds, 0.8)
+    assert rows_of(links["set_id_a", "set_id_b"]) == [(1, 2), (3, 4), (5, 6)]
+
+
 def test_missing_models_are_all_named(spark, output_dir):
     store = ModelStore(spark, output_dir)
     store.load_or_fit([32])
@@ -77,9 +100,10 @@ def test_store_is_completed_once(spark, data_dir, library, output_dir):
     supplied[64] = MinHashModel.fit(spark, 64).flat()
     expected = []
     for nht, numbers in supplied.items():
+        origin = "fitted" if nht == 64 else "loaded"
         for table_no, (a, b) in enumerate(zip(numbers[::2], numbers[1::2], strict=True)):
             buckets = {brute_force.min_hash(bits, a, b) for bits in set(library.sets.values())}
-            expected.append((nht, table_no, "fitted" if nht == 64 else "loaded", a, b, len(buckets)))
+            expected.append((nht, table_no, origin, a, b, len(buckets)))
     assert_same_rows(hashing.load_or_fit_models(spark, data_dir, output_dir), expected)
 
     written = stored_files(output_dir)

@@ -63,7 +63,8 @@ def test_a_crowd_is_spanned_by_few_edges(spark, small_blocks):
 
 
 def test_two_large_sides_meet_in_tiles(spark, small_blocks):
-    left, right = analogues(3, families=2, size=90, edits=9), analogues(4, families=3, size=90, edits=9)
+    left = analogues(seed=3, families=2, size=90, edits=9)
+    right = analogues(seed=4, families=3, size=90, edits=9)
     queries, targets = collection_of(spark, left.sets), collection_of(spark, right.sets)
     pairs = cross_pairs(match_sets(queries, targets, 0.8), queries.members, targets.members)
     assert_same_rows(pairs["id_a", "id_b", "similarity"], flat(left.matches(right, 0.8)))
@@ -73,8 +74,8 @@ def test_many_queries_rank_the_library_in_tiles(spark, library, monkeypatch):
     monkeypatch.setattr(neighbors, "QUERIES_PER_BLOCK", 2)
     monkeypatch.setattr(neighbors, "MOLECULES_PER_BLOCK", 400)
     asked = analogues(seed=5, families=4, size=5, edits=30)
-    queries, molecules = collection_of(spark, asked.sets), collection_of(spark, library.sets).molecules
-    best = neighbors.closest_molecules(queries, molecules, 3)
+    queries, targets = collection_of(spark, asked.sets), collection_of(spark, library.sets)
+    best = neighbors.closest_molecules(queries, targets.molecules, 3)
     assert_same_rows(best["id_a", "id_b"], brute_force.best_lists(asked.matches(library, 1e-9), 3))
 
 
@@ -96,7 +97,8 @@ def test_impossible_thresholds_are_refused(spark, tau):
 
 
 def test_incoming_molecules_against_the_library(spark, data_dir, incoming, library):
-    assert_same_rows(lookups.cross_library_matches(spark, data_dir), flat(incoming.matches(library, 0.8)))
+    expected = flat(incoming.matches(library, 0.8))
+    assert_same_rows(lookups.cross_library_matches(spark, data_dir), expected)
 
 
 def test_exact_pairs_are_reused_for_the_same_threshold_only(spark, data_dir, library, output_dir):

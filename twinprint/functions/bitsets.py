@@ -33,9 +33,12 @@ def nonzero_cells(dense: Column) -> Column:
     """The cells of a dense array that are not 0, null ones included, as ``(position, value)``."""
 
     def sparse(cells: Column) -> Column:
+        def cell(at: Column) -> Column:
+            return F.struct(at.alias("position"), cells[at].alias("value"))
+
         positions = F.sequence(F.lit(0), F.lit(WIDTH - 1))
         kept = F.filter(positions, lambda at: ~cells[at].cast("double").eqNullSafe(0.0))
-        return F.transform(kept, lambda at: F.struct(at.alias("position"), cells[at].alias("value")))
+        return F.transform(kept, cell)
 
     # As the argument of a lambda the array is built once per row, however Spark rewrites the plan.
     return F.transform(F.array(dense), sparse)[0]

@@ -8,7 +8,8 @@ import re
 from itertools import count
 
 # Atoms, bonds, ring labels, and branch or fragment marks. Anything else is an error.
-TOKEN = re.compile(r"(\[[^\[\]]+\]|Br|Cl|[BCNOPSFIbcnops*])|([-=#$:/\\])|(%\d\d|\d)|([().])|.", re.S)
+ATOM = r"\[[^\[\]]+\]|Br|Cl|[BCNOPSFIbcnops*]"
+TOKEN = re.compile(rf"({ATOM})|([-=#$:/\\])|(%\d\d|\d)|([().])|.", re.DOTALL)
 CHIRAL_CARBON = re.compile(r"\[C@+H?\]")
 
 # For each atom, its neighbors and the bond symbol to each.
@@ -73,7 +74,7 @@ def _framework(graph: Graph) -> Graph:
                 peeled.append(neighbor)
     core = graph.keys() - set(peeled)
     kept = core | {other for atom in core for other, bond in graph[atom].items() if bond == "="}
-    return {atom: {other: graph[atom][other] for other in graph[atom].keys() & kept} for atom in kept}
+    return {a: {b: graph[a][b] for b in graph[a].keys() & kept} for a in kept}
 
 
 def _ranks(atoms: list[str], graph: Graph) -> dict[int, int]:

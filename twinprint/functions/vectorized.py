@@ -66,7 +66,9 @@ def as_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.ravel())
 
 
-def per_set(compute: Callable[[SetBatch], pa.Array], result_type: str, bits: Column | str) -> Column:
+def per_set(
+    compute: Callable[[SetBatch], pa.Array], result_type: str, bits: Column | str
+) -> Column:
     """Apply ``compute`` to a column of sets, one Arrow batch at a time."""
 
     def on_batch(sets: pa.Array) -> pa.Array:

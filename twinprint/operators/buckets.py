@@ -108,7 +108,8 @@ def verify(
     """Turn candidates into the links that truly reach ``tau``."""
     with_b = candidates.join(suffixed(sets_b, "_b"), "set_id_b")
     scored = with_similarity(with_b.join(suffixed(sets_a, "_a"), "set_id_a"))
-    links = scored.where(F.col("similarity") >= tau).withColumn("pairs", F.expr("copies_a * copies_b"))
+    weighted = scored.withColumn("pairs", F.expr("copies_a * copies_b"))
+    links = weighted.where(F.col("similarity") >= tau)
     return links if with_bits else links.drop("bits_a", "bits_b")
 
 

@@ -84,7 +84,9 @@ class Collection:
 
     @cached_property
     def molecules(self) -> DataFrame:
-        return self.keep("molecules", lambda: self._source) if self._store_molecules else self._source
+        if not self._store_molecules:
+            return self._source
+        return self.keep("molecules", lambda: self._source)
 
     @cached_property
     def sets(self) -> DataFrame:

@@ -84,7 +84,7 @@ class Crowds:
         return elsewhere.union(ordered).distinct()
 
     def links_within(self, with_bits: bool) -> DataFrame:
-        """The links inside the crowds. A task compares two blocks at a time; no pair is shuffled."""
+        """The links inside the crowds. A task compares two blocks at a time, in NumPy."""
         block_count = F.ceil(F.count("*") / buckets.SETS_PER_BLOCK).alias("blocks")
         blocks = materialize(self._members.groupBy("crowd").agg(block_count))
         tile = ["crowd", "low", "high"]
@@ -97,16 +97,17 @@ class Crowds:
             .repartition(shuffle_partitions(blocks.sparkSession), *tile)
         )
         ends = self._sets if with_bits else self._sets.drop("bits")
-        fields = [*suffixed(ends, "_a").dtypes, *suffixed(ends, "_b").dtypes, ("similarity", "double")]
+        types = dict(suffixed(ends, "_a").dtypes + suffixed(ends, "_b").dtypes, similarity="double")
         columns, tau = ends.columns, self._tau
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = pa.Table.from_batches(batches).sort_by("set_id")
             for first, second, similarity in _similar_rows(sets, tau):
                 values = [sets[name].take(rows) for rows in (first, second) for name in columns]
-                yield from pa.table([*values, similarity], list(dict(fields))).to_batches()
+                yield from pa.table([*values, similarity], list(types)).to_batches()
 
-        links = placed.groupBy(tile).applyInArrow(compare, ", ".join(map(" ".join, fields)))
+        schema = ", ".join(f"`{name}` {type_name}" for name, type_name in types.items())
+        links = placed.groupBy(tile).applyInArrow(compare, schema)
         return links.withColumn("pairs", F.expr("copies_a * copies_b"))
 
     def _with_crowd(self, rows: DataFrame) -> DataFrame:
@@ -115,7 +116,9 @@ class Crowds:
         return joined.withColumn("crowd", F.coalesce("crowd", "set_id"))
 
 
-def _similar_rows(tile: pa.Table, tau: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _similar_rows(
+    tile: pa.Table, tau: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The lesser and greater row number and the similarity of pairs between a tile's two blocks."""
     sets, block = SetBatch.from_arrow(tile["bits"]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))

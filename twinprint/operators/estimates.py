@@ -35,7 +35,8 @@ def search_workload(collection: Collection, tau: float) -> DataFrame:
     ``comparison_share`` sets these against comparing every set with every other.
     """
     entries = bucket_entries(collection.sets, Covering(collection.profile, tau))
-    sets, comparisons = F.lit(collection.profile.sets).cast("long"), total(pairs_among(F.col("count")))
+    sets = F.lit(collection.profile.sets).cast("long")
+    comparisons = total(pairs_among(F.col("count")))
     return entries.groupBy("key").count().agg(
         sets.alias("distinct_sets"),
         total("count").alias("entries"),
@@ -111,12 +112,16 @@ def background_quantiles(molecules: DataFrame, percents: Sequence[int]) -> DataF
     dealt = dealt.repartition(shuffle_partitions(molecules.sparkSession), "hand")
     same_hand = F.expr("hand_a = hand_b AND id_a < id_b")
     pairs = suffixed(dealt, "_a").hint("merge").join(suffixed(dealt, "_b"), same_hand)
-    # Similarities are ratios of small integers, so the histogram's size does not grow with the data.
+    # Similarities are ratios of small integers, so the histogram does not grow with the data.
     histogram = with_bitmap_similarity(pairs).groupBy("similarity").count()
     at_or_below = F.sum("count").over(Window.orderBy("similarity"))
-    ranked = histogram.withColumn("percent", 100 * at_or_below / F.sum("count").over(Window.orderBy()))
+    all_pairs = F.sum("count").over(Window.partitionBy())
+    ranked = histogram.withColumn("percent", 100 * at_or_below / all_pairs)
     quantiles = (
-        F.expr(f"struct({p} AS quantile_pct, min(similarity) FILTER (WHERE percent >= {p}) AS similarity)")
-        for p in percents
+        F.struct(
+            F.lit(percent).alias("quantile_pct"),
+            F.min(F.when(F.col("percent") >= percent, F.col("similarity"))).alias("similarity"),
+        )
+        for percent in percents
     )
     return ranked.agg(F.array(*quantiles).alias("quantiles")).select(F.inline("quantiles"))

@@ -111,7 +111,8 @@ def pick_leaders(collection: Collection, tau: float) -> DataFrame:
         .join(suffixed(priorities, "_a"), "set_id_a")
         .join(suffixed(priorities, "_b"), "set_id_b")
         .where("priority_a > priority_b OR (priority_a = priority_b AND set_id_a < set_id_b)")
-        .selectExpr("set_id_a AS src", "set_id_b AS dst", "priority_a AS src_priority", "similarity")
+        .select("set_id_a", "set_id_b", "priority_a", "similarity")
+        .toDF("src", "dst", "src_priority", "similarity")
     )
     components = connected_components(edges).withColumnRenamed("node", "src")
     following = followers(edges.join(components, "src")).toDF("src")

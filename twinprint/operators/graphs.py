@@ -54,7 +54,8 @@ def _move_to_least_hash(edges: DataFrame, by: Sequence[str], seed: int) -> DataF
         f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS offer",
         "explode(array(src, dst)) AS node",
     )
-    return offers.groupBy(*by, "node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS target"))
+    target = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS target")
+    return offers.groupBy(*by, "node").agg(target)
 
 
 def _contract(edges: DataFrame, move: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -76,7 +76,8 @@ def _score_gaps(links: DataFrame, members: DataFrame) -> DataFrame:
     earlier_bins = Window.partitionBy(*link).orderBy("bin").rowsBetween(*before)
     earlier_in_bin = Window.partitionBy(*link, "bin").orderBy("sa_score").rowsBetween(*before)
     bins = steps.groupBy(*link, "bin").agg(*(F.sum(e).alias(e) for e in "ab"))
-    offsets = bins.select(*link, "bin", *(F.sum(e).over(earlier_bins).alias(f"from_{e}") for e in "ab"))
+    in_earlier_bins = (F.sum(e).over(earlier_bins).alias(f"from_{e}") for e in "ab")
+    offsets = bins.select(*link, "bin", *in_earlier_bins)
     running = steps.join(offsets, [*link, "bin"]).withColumns(
         {f"in_{e}": F.sum(e).over(earlier_in_bin) for e in "ab"}
     )

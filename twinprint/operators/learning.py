@@ -6,8 +6,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinprint.functions.vectors import with_features
 from twinprint.operators.molecules import SCORE_RANGE
+from twinprint.operators.vectors import with_features
 
 # Every fifth id is kept out of training, to test on.
 HOLD_OUT_EVERY = 5

@@ -24,10 +24,10 @@ HASH_PRIME = 2038074743
 # A tuned banding finds this share of the pairs that lie exactly on the threshold.
 TARGET_RECALL = 0.97
 
-# Bands are widened while a bucket would hold more unrelated sets than this, as long as no more
-# than MAX_BANDS of them reach the target.
+# Bands are widened while a bucket would hold more unrelated sets than this, as long as the target
+# can be reached with no more than BANDS_PER_TABLE bands for each table of the model.
 BUCKET_BUDGET = 40
-MAX_BANDS = 128
+BANDS_PER_TABLE = 8
 
 # Recall is planned on this many simulated pairs.
 TRIAL_PAIRS = 5_000
@@ -74,6 +74,10 @@ class MinHashModel:
         """The min-hashes of a nonempty set, as an array in table order."""
         return per_set(lambda sets: as_lists(self.hashes(sets)), "array<int>", bits)
 
+    def agreeing(self) -> Column:
+        """The number of tables in which ``bits_a`` and ``bits_b`` have the same hash."""
+        return Banding.consecutive(self, 1).agreeing()
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -93,11 +97,9 @@ class Banding:
         cls, model: MinHashModel, profile: Profile, tau: float, recall: float = TARGET_RECALL
     ) -> "Banding":
         """Bands wide enough for the collection's size, and enough of them to reach ``recall``."""
-        shares = profile.shares
-        background = (shares**2).sum() / (shares * (2 - shares)).sum()
         banding = cls.consecutive(model, 1)
         for width in range(2, model.tables + 1):
-            if profile.sets * background ** (width - 1) <= BUCKET_BUDGET:
+            if banding.suits(profile):
                 break
             wider = cls.consecutive(model, width)._extended_to(recall, tau)
             if wider is None:
@@ -105,6 +107,12 @@ class Banding:
             banding = wider
         return banding
 
+    def suits(self, profile: Profile) -> bool:
+        """Whether the bands are wide enough to keep a collection's unrelated sets apart."""
+        shares = profile.shares
+        background = (shares**2).sum() / (shares * (2 - shares)).sum()
+        return profile.sets * background ** len(self.bands[0]) <= BUCKET_BUDGET
+
     def _extended_to(self, recall: float, tau: float) -> "Banding | None":
         """Add bands that reuse tables in new combinations, until ``recall`` is reached.
 
@@ -115,7 +123,7 @@ class Banding:
         bands = list(self.bands)
         found = agrees[np.array(bands)].all(axis=1).any(axis=0)
         while found.mean() < recall:
-            if len(bands) >= MAX_BANDS:
+            if len(bands) >= BANDS_PER_TABLE * self.model.tables:
                 return None
             band = random.choice(self.model.tables, len(bands[0]), replace=False)
             bands.append(tuple(band.tolist()))

@@ -12,7 +12,6 @@ from twinprint.functions.vectorized import SetBatch
 from twinprint.operators.collection import Collection, among, fan_out, suffixed
 from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.pairs import both_ways, first_members, first_rows, replica_count
-from twinprint.settings import WIDTH
 from twinprint.sources.scratch import materialize
 
 # Approximate neighbor searches reach well below the replica threshold and so need more hashes.
@@ -93,7 +92,8 @@ def screen(links: DataFrame, queries: Collection, library: Collection) -> DataFr
     """
     ranked = _with_first_members(links, library, 2)
     own_sets = library.members.selectExpr("id AS own_id", "set_id AS own_set_id")
-    asked = queries.members.join(among(own_sets, queries.members.select("own_id")), "own_id", "left")
+    own_sets = materialize(among(own_sets, queries.members.select("own_id")))
+    asked = queries.members.join(own_sets, "own_id", "left")
     found = (
         fan_out(ranked, asked, "_a")
         .groupBy(F.col("id_a").alias("id"))

@@ -89,7 +89,7 @@ def by_threshold(
     measures: Callable[[float], Sequence[Column]],
     thresholds: Sequence[float] = THRESHOLDS,
 ) -> DataFrame:
-    """The aggregates ``measures(tau)`` as one row per ``tau``, even for empty input, in one pass."""
+    """The aggregates ``measures(tau)`` in one pass; a row per ``tau``, even for empty input."""
     figures = [F.struct(F.lit(float(tau)).alias("tau"), *measures(tau)) for tau in thresholds]
     gathered = rows.agg(F.array(*figures).alias("figures"))
     return gathered.select("*", F.inline("figures")).drop("figures")
@@ -116,7 +116,8 @@ def first_rows(
 
 def first_members(members: DataFrame, count: int) -> DataFrame:
     """The ``count`` members of each set with the least ids, numbered in ``member_rank``."""
-    return first_rows(members, count, ["id"], by=["set_id"]).withColumnRenamed("rank", "member_rank")
+    first = first_rows(members, count, ["id"], by=["set_id"])
+    return first.withColumnRenamed("rank", "member_rank")
 
 
 def top_pairs(

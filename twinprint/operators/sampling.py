@@ -29,10 +29,13 @@ def check_sample_limit(limit: int) -> None:
         raise InputError(f"The sample limit must lie within 1..{SAMPLE_LIMIT}, not {limit}")
 
 
+def require_molecules(molecules: DataFrame) -> DataFrame:
+    if molecules.isEmpty():
+        raise InputError("There are no molecules to sample")
+    return molecules
+
+
 def random_sample(molecules: DataFrame, limit: int = SAMPLE_LIMIT, seed: int = SEED) -> DataFrame:
     """About ``limit`` molecules, each drawn independently by its id; all if there are no more."""
     check_sample_limit(limit)
-    count = molecules.count()
-    if count == 0:
-        raise InputError("There are no molecules to sample")
-    return molecules.where(lottery_draw(F.col("id"), seed) < limit / count)
+    return molecules.where(lottery_draw(F.col("id"), seed) * molecules.count() < limit)

@@ -31,9 +31,12 @@ Matcher = Callable[[Collection], DataFrame]
 
 
 def _candidates(
-    collection: Collection, tau: float, scheme: KeyScheme | None = None, meet_in: Column | None = None
+    collection: Collection,
+    tau: float,
+    scheme: KeyScheme | None = None,
+    meet_in: Column | None = None,
 ) -> tuple[DataFrame, Crowds | None]:
-    """The crowds of a collection, if it has any, and the candidates that lie inside none of them."""
+    """The candidates that lie inside no crowd, and the crowds if there are any."""
     scheme = scheme or Covering(collection.profile, tau)
 
     def entries_of(sets: DataFrame, *carried: str) -> DataFrame:
@@ -133,7 +136,8 @@ def repeated_matcher(library: Collection, tau: float) -> Matcher:
     @cache
     def prepare() -> tuple[Covering, DataFrame]:
         scheme = Covering(library.profile, tau, QUERY_SETS_PER_SEARCH)
-        return scheme, library.keep(f"keys-{scheme.name}", lambda: bucket_entries(library.sets, scheme))
+        entries = library.keep(f"keys-{scheme.name}", lambda: bucket_entries(library.sets, scheme))
+        return scheme, entries
 
     def match(queries: Collection) -> DataFrame:
         scheme, entries = prepare()

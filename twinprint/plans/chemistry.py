@@ -33,7 +33,10 @@ def scaffold_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaffold_replica_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tau: float = REPLICA_THRESHOLD,
 ) -> DataFrame:
     """Store which scaffolds the near replicas gather in, and how often pairs keep theirs."""
     summary = scaffolds.replica_summary(load_library(spark, data_dir, "scaffold"), tau)
@@ -41,9 +44,12 @@ def scaffold_replica_summary(
 
 
 def derived_scaffold_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tau: float = REPLICA_THRESHOLD,
 ) -> DataFrame:
-    """Store the scaffold summary of the wide table's near replicas, deriving scaffolds from text."""
+    """Store the scaffold summary of the wide table, whose scaffolds are derived from text."""
     output = Store.open(spark, output_dir)
     molecules = Intake(output, table_path(data_dir, "molecules")).working_set()
     derived = scaffolds.with_derived_scaffold(molecules).select("id", "bits", "scaffold")

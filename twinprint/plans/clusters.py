@@ -11,7 +11,9 @@ from twinprint.settings import REPLICA_THRESHOLD, THRESHOLDS
 from twinprint.sources.store import Store
 
 
-def replica_clusters(spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD) -> DataFrame:
+def replica_clusters(
+    spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD
+) -> DataFrame:
     """Give every molecule the family that chains of near replicas connect it to."""
     return families.cluster_molecules(load_library(spark, data_dir), tau)
 
@@ -21,12 +23,16 @@ def true_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.duplicate_counts(load_library_sets(spark, data_dir), THRESHOLDS)
 
 
-def cluster_cohesion(spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD) -> DataFrame:
+def cluster_cohesion(
+    spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD
+) -> DataFrame:
     """Tell tight families from long chains, before merging either."""
     return families.cohesion(load_library_sets(spark, data_dir), tau)
 
 
-def leader_selection(spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD) -> DataFrame:
+def leader_selection(
+    spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD
+) -> DataFrame:
     """Pick representatives so that each molecule is a near replica of its own, without chains."""
     return families.pick_leaders(load_library(spark, data_dir), tau)
 
@@ -39,6 +45,7 @@ def deduplicated_library(
     sets = families.cluster_sets(library, spanning_edges(library, [tau])).drop("bits")
     removed = fan_out(sets.where("cluster_size > 1"), library.members).where("id != cluster_id")
     output.table("removed_molecules").publish(removed.selectExpr("id", "cluster_id AS survivor_id"))
-    survivors = sets.where("set_id = cluster_id").selectExpr("set_id AS id", "cluster_size - 1 AS removed")
+    roots = sets.where("set_id = cluster_id")
+    survivors = roots.selectExpr("set_id AS id", "cluster_size - 1 AS removed")
     stored = output.table("deduplicated_library").publish(library.molecules.join(survivors, "id"))
     return stored.select("id", "smiles", comma_list("bits").alias("bits"), "removed")

@@ -2,20 +2,19 @@
 
 from twinprint.plans.inputs_sql import PAIRS, REPLICAS, TANIMOTO, TAUS, components
 
+
+def _clustered(*thresholds: float) -> str:
+    return components({tau: ("library", "pairs", tau) for tau in thresholds})
+
+
 REPLICA_CLUSTERS = f"""
-WITH {PAIRS}
-SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
-FROM {components("library", "pairs", 0.8)}
+WITH RECURSIVE {PAIRS}, {_clustered(0.8)}
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM members
 """
 
 TRUE_DUPLICATE_COUNTS = f"""
-WITH {PAIRS}, {TAUS},
-members AS (
-    SELECT 0.80 AS tau, * FROM {components("library", "pairs", 0.80)}
-    UNION ALL SELECT 0.90, * FROM {components("library", "pairs", 0.90)}
-    UNION ALL SELECT 0.95, * FROM {components("library", "pairs", 0.95)}
-),
-sizes AS (SELECT tau::DOUBLE AS tau, count(*) AS size FROM members GROUP BY tau, cluster_id)
+WITH RECURSIVE {PAIRS}, {TAUS}, {_clustered(0.80, 0.90, 0.95)},
+sizes AS (SELECT graph::DOUBLE AS tau, count(*) AS size FROM members GROUP BY graph, cluster_id)
 SELECT tau, coalesce(sum(size), 0)::BIGINT AS total_molecules, count(size) AS clusters,
     count(*) FILTER (size > 1) AS replica_clusters, coalesce(max(size), 0) AS largest_cluster,
     total_molecules - clusters AS duplicates,
@@ -24,8 +23,7 @@ FROM taus LEFT JOIN sizes USING (tau) GROUP BY tau
 """
 
 CLUSTER_COHESION = f"""
-WITH RECURSIVE {REPLICAS},
-members AS {components("library", "pairs", 0.8)},
+WITH RECURSIVE {REPLICAS}, {_clustered(0.8)},
 families AS (
     SELECT cluster_id, count(*) AS cluster_size, min({TANIMOTO}) AS min_similarity
     FROM members JOIN library a USING (id) JOIN library b ON b.id = cluster_id
@@ -37,7 +35,9 @@ walks AS (
     FROM walks JOIN replicas USING (id) WHERE hops < cluster_size
 ),
 shortest AS (SELECT cluster_id, min(hops) AS hops FROM walks GROUP BY cluster_id, id),
-counts AS (SELECT cluster_id, count(*) AS num_pairs FROM members JOIN pairs ON id = id_a GROUP BY ALL)
+counts AS (
+    SELECT cluster_id, count(*) AS num_pairs FROM members JOIN pairs ON id = id_a GROUP BY ALL
+)
 SELECT cluster_id, cluster_size, num_pairs,
     num_pairs / (cluster_size * (cluster_size - 1) / 2) AS density,
     min_similarity, max(hops) AS max_hops
@@ -45,7 +45,7 @@ FROM families JOIN counts USING (cluster_id) JOIN shortest USING (cluster_id) GR
 """
 
 DEDUPLICATED_LIBRARY = f"""
-WITH {PAIRS}
+WITH RECURSIVE {PAIRS}, {_clustered(0.95)}
 SELECT library.id, smiles, array_to_string(bits, ',') AS bits, count(*) - 1 AS removed
-FROM library JOIN {components("library", "pairs", 0.95)} ON cluster_id = library.id GROUP BY ALL
+FROM library JOIN members ON cluster_id = library.id GROUP BY ALL
 """

@@ -103,10 +103,9 @@ def strict_radius_join(spark: SparkSession, data_dir: str, radius: float = 0.2)
     same result comes from finding the similar pairs exactly and then comparing their hashes.
     """
     tau = round(1 - radius, 10)
-    library = load_library(spark, data_dir)
-    tables = Banding.consecutive(largest_supplied_model(spark, data_dir), 1)
+    library, model = load_library(spark, data_dir), largest_supplied_model(spark, data_dir)
     links = link_sets(library, tau, with_bits=True)
-    inside = links.where((F.col("similarity") > tau) & (tables.agreeing() > 0))
+    inside = links.where((F.col("similarity") > tau) & (model.agreeing() > 0))
     return molecule_pairs(inside, library.members).select("id_a", "id_b", jaccard_distance())
 
 
@@ -125,7 +124,7 @@ def grid_from_stored_models(
     models = store.load_or_fit(TABLE_COUNTS, fit=False)
 
     library = load_library(spark, data_dir)
-    agreeing = {f"in_{nht}": Banding.consecutive(model, 1).agreeing() for nht, model in models.items()}
+    agreeing = {f"in_{nht}": model.agreeing() for nht, model in models.items()}
     links = link_sets(library, REPLICA_THRESHOLD, with_bits=True).withColumns(agreeing)
     pairs = materialize(molecule_pairs(links, library.members))
     stored = {}
@@ -182,7 +181,7 @@ def signature_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     models = supplied_models(spark, data_dir)
     molecules = materialize(library_molecules(spark, data_dir))
     pairs = with_similarity(look_up_ends(distinct_suspect_pairs(spark, data_dir), molecules))
-    estimates = {nht: Banding.consecutive(model, 1).agreeing() / nht for nht, model in models.items()}
+    estimates = {nht: model.agreeing() / nht for nht, model in models.items()}
     errors = pairs.withColumns(
         {str(nht): F.abs(estimate - F.col("similarity")) for nht, estimate in estimates.items()}
     )

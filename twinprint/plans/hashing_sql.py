@@ -64,10 +64,12 @@ FROM agreements WHERE band_size = 1 AND agreeing > 0
 BANDING_TRADEOFF = f"""
 WITH {AGREEMENTS},
 buckets AS (
-    SELECT band_size AS size, count(*) AS m FROM bands WHERE nht = 64 GROUP BY band_size, band, bucket
+    SELECT band_size AS size, count(*) AS m
+    FROM bands WHERE nht = 64 GROUP BY band_size, band, bucket
 )
 SELECT width AS band_size, 64 // width AS bands,
-    (SELECT coalesce(sum(m * (m - 1) // 2), 0)::BIGINT FROM buckets WHERE size = width) AS collisions,
+    (SELECT coalesce(sum(m * (m - 1) // 2), 0)::BIGINT FROM buckets WHERE size = width)
+        AS collisions,
     count(agreeing) AS true_pairs, count(*) FILTER (agreeing > 0) AS found_pairs,
     found_pairs / greatest(true_pairs, 1) AS recall
 FROM unnest([1, 2, 4, 8]) sizes(width) LEFT JOIN agreements ON nht = 64 AND band_size = width

@@ -31,7 +31,8 @@ def merge_grid_metrics(
 ) -> DataFrame:
     """Store the current metric row of every output folder and grid setting as CSV."""
     merged = latest_metrics(parse_metric_lines(read_table(spark, data_dir, "metric_lines")))
-    return Store.open(spark, output_dir).csv("metrics/merged", merged.schema.toDDL()).publish(merged)
+    table = Store.open(spark, output_dir).csv("metrics/merged", merged.schema.toDDL())
+    return table.publish(merged)
 
 
 def shuffle_bytes_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def grid_cost_by_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare over all logged runs what searching and filtering cost for each table count."""
     jobs = job_costs(parse_events(read_table(spark, data_dir, "run_events")))
     nht = F.regexp_extract("job_group", GRID_GROUP, 1).cast("long")
-    phase = F.when(F.regexp_extract("job_group", GRID_GROUP, 2) == "tau_", "filter").otherwise("join")
+    phase = F.when(F.col("job_group").contains("_tau_"), "filter").otherwise("join")
     return (
         jobs.where(F.col("job_group").rlike(GRID_GROUP))
         .groupBy(nht.alias("nht"), phase.alias("phase"))

@@ -1,7 +1,9 @@
 """The results of the jobs on metric files and event logs in DuckDB SQL."""
 
 METRICS = r"""
-split AS (SELECT DISTINCT run_id, line_no, folder, string_split(line, ',') AS fields FROM metric_lines),
+split AS (
+    SELECT DISTINCT run_id, line_no, folder, string_split(line, ',') AS fields FROM metric_lines
+),
 headers AS (
     SELECT run_id, fields AS header FROM split
     WHERE line_no = 1 AND list_sort(fields)
@@ -82,7 +84,8 @@ work AS (
     FROM tasks GROUP BY ALL
 ),
 jobs AS (
-    SELECT * FROM starts LEFT JOIN ends USING (run_id, job_id) LEFT JOIN work USING (run_id, start_line)
+    SELECT * FROM starts LEFT JOIN ends USING (run_id, job_id)
+        LEFT JOIN work USING (run_id, start_line)
 )"""
 
 TASK_TOTALS = """

@@ -1,5 +1,7 @@
 """Named subqueries that the SQL statements of the jobs share. They are naive on purpose."""
 
+from collections.abc import Mapping
+
 TAUS = "taus AS (SELECT unnest([0.80, 0.90, 0.95])::DOUBLE AS tau)"
 
 CLEAN_BITS = """
@@ -24,7 +26,7 @@ TANIMOTO = "(len(list_intersect(a.bits, b.bits)) / len(list_distinct(a.bits || b
 
 
 def similar(left: str, right: str, tau: float, condition: str = "true") -> str:
-    """A subquery of ``(id_a, id_b, similarity)`` at ``tau`` between two tables of ``(id, bits)``."""
+    """A subquery of ``(id_a, id_b, similarity)`` at ``tau`` between tables of ``(id, bits)``."""
     bitmaps = """(
         SELECT id, count(*) AS size, bitstring_agg(position, 0, 2047) AS bitmap
         FROM (SELECT id, unnest(bits) AS position FROM {}) GROUP BY id
@@ -50,19 +52,26 @@ replicas AS (
 )"""
 
 
-def components(molecules: str, pairs: str, tau: float) -> str:
-    """A subquery of ``(id, cluster_id)``: the least id that chains of pairs at ``tau`` reach."""
-    return f"""(
-        WITH RECURSIVE edges AS (
-            SELECT unnest([id_a, id_b]) AS src, unnest([id_b, id_a]) AS dst
+def components(graphs: Mapping[object, tuple[str, str, float]]) -> str:
+    """Subqueries that end in ``members(graph, id, cluster_id)``, for use after WITH RECURSIVE.
+
+    Each graph has a label, a table of molecules, a table of pairs and a threshold.
+    """
+    nodes, edges = [], []
+    for label, (molecules, pairs, tau) in graphs.items():
+        nodes.append(f"SELECT {label} AS graph, id FROM {molecules}")
+        edges.append(f"""
+            SELECT {label} AS graph, unnest([id_a, id_b]) AS id, unnest([id_b, id_a]) AS next_id
             FROM {pairs} WHERE similarity >= {tau}
-        ),
-        reached AS (
-            SELECT id, id AS origin FROM {molecules}
-            UNION SELECT dst, origin FROM reached JOIN edges ON src = id WHERE origin < dst
-        )
-        SELECT id, min(origin) AS cluster_id FROM reached GROUP BY id
-    )"""
+        """)
+    return f"""nodes AS MATERIALIZED ({" UNION ALL ".join(nodes)}),
+edges AS MATERIALIZED ({" UNION ALL ".join(edges)}),
+reached AS (
+    SELECT graph, id, id AS origin FROM nodes
+    UNION
+    SELECT graph, next_id, origin FROM reached JOIN edges USING (graph, id) WHERE origin < next_id
+),
+members AS MATERIALIZED (SELECT graph, id, min(origin) AS cluster_id FROM reached GROUP BY ALL)"""
 
 
 FLAGS = """flags AS (

@@ -25,7 +25,8 @@ def probe_range_search(
 
 def probe_top_neighbors(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
     """Rank the molecules most similar to each probe, exactly and however distant they are."""
-    best = closest_molecules(load_probes(spark, data_dir), library_molecules(spark, data_dir), count)
+    probes, molecules = load_probes(spark, data_dir), library_molecules(spark, data_dir)
+    best = closest_molecules(probes, molecules, count)
     return best.toDF("probe_id", "neighbor_rank", "id", "similarity")
 
 
@@ -43,7 +44,10 @@ def approx_probe_neighbors(
 
 
 def cross_library_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tau: float = REPLICA_THRESHOLD,
 ) -> DataFrame:
     """Match an incoming wide table against the library, to see what is already known."""
     output = Store.open(spark, output_dir)

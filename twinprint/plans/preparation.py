@@ -46,7 +46,9 @@ def input_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.attrition(rows)
 
 
-def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each complete input row with one sparse fingerprint in place of its bit columns."""
     intake = Intake(Store.open(spark, output_dir), table_path(data_dir, "molecules"))
     return intake.assembled().select(
@@ -75,7 +77,8 @@ def stage_reuse_by_settings(
     fractions: Sequence[float] = (DATA_FRACTION, 0.5, DATA_FRACTION, 1.0),
 ) -> DataFrame:
     """Prepare the working set for a series of data fractions, and say which were already stored."""
-    intake = Intake(Store.open(spark, output_dir), table_path(data_dir, "molecules"), scan_once=True)
+    output = Store.open(spark, output_dir)
+    intake = Intake(output, table_path(data_dir, "molecules"), scan_once=True, allow_empty=True)
     rows = []
     for run_no, fraction in enumerate(fractions, start=1):
         reused = intake.working_set_table(fraction).is_finished()

@@ -32,11 +32,13 @@ WITH {WIDE_ROWS}
 SELECT bit_position::INT AS bit_position,
     count(*) FILTER (cell = 0) AS zero_rows,
     count(*) FILTER (cell = 1) AS one_rows,
-    count(*) FILTER (cell IS NULL) AS null_rows,
+    count(place) FILTER (cell IS NULL) AS null_rows,
     count(*) FILTER (cell NOT IN (0, 1)) AS other_rows,
     null_rows + other_rows = 0 AS is_binary,
     (one_rows + other_rows) / greatest(count(cell), 1) AS set_share
-FROM (SELECT unnest(range(2048)) AS bit_position, unnest(cells) AS cell FROM wide_rows)
+FROM range(2048) positions(bit_position)
+    LEFT JOIN (SELECT unnest(range(2048)) AS place, unnest(cells) AS cell FROM wide_rows)
+    ON place = bit_position
 GROUP BY bit_position
 """
 

@@ -9,7 +9,12 @@ from twinprint.functions.keys import sample_bucket, structure_checksum, structur
 from twinprint.operators.estimates import background_quantiles
 from twinprint.operators.evaluation import pruning_effect
 from twinprint.operators.molecules import value_of_least_set
-from twinprint.operators.sampling import random_sample, structure_sample
+from twinprint.operators.sampling import (
+    check_sample_limit,
+    random_sample,
+    require_molecules,
+    structure_sample,
+)
 from twinprint.plans.inputs import library_molecules
 from twinprint.settings import DATA_FRACTION, SAMPLE_LIMIT
 from twinprint.sources.scratch import materialize
@@ -31,8 +36,9 @@ def hash_fraction_sample(
 
 def evaluation_sample(spark: SparkSession, data_dir: str, limit: int = SAMPLE_LIMIT) -> DataFrame:
     """Draw the molecules on which the evaluation computes exact similarity."""
+    check_sample_limit(limit)
     sizes = library_molecules(spark, data_dir).select("id", popcount("bits").alias("popcount"))
-    return random_sample(materialize(sizes), limit)
+    return random_sample(require_molecules(materialize(sizes)), limit)
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +65,9 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_smiles_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each molecule's id to its structure, and flag ids used for different things."""
     rows = read_table(spark, data_dir, "fingerprints").dropna(subset=["id"])
-    # Repeats collapse first; what remains of an id is partitioned once for all three aggregates.
-    variants = rows.groupBy("id", "smiles", to_set("bits").alias("bits")).count()
-    entries = variants.groupBy("id").agg(
+    entries = rows.withColumn("bits", to_set("bits")).groupBy("id").agg(
         value_of_least_set("smiles"),
-        F.sum("count").alias("source_rows"),
+        F.count("*").alias("source_rows"),
         F.count_distinct("smiles").alias("distinct_smiles"),
         F.count_distinct(F.when(F.size("bits") > 0, F.col("bits"))).alias("distinct_sets"),
     )
@@ -103,7 +107,7 @@ def popcount_pruning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def background_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how similar two arbitrary molecules are, to judge thresholds and bandings by."""
+    """Estimate how similar two arbitrary molecules are, to choose thresholds and bandings by."""
     return background_quantiles(materialize(library_molecules(spark, data_dir)), QUANTILE_PERCENTS)
 
 

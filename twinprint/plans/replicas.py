@@ -22,7 +22,10 @@ from twinprint.stages.intake import Intake
 
 
 def exact_similarity_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tau: float = REPLICA_THRESHOLD,
 ) -> DataFrame:
     """Store every near-replica pair of the library with its exact Tanimoto similarity."""
     library, store = kept_library(Store.open(spark, output_dir), data_dir)
@@ -37,7 +40,8 @@ def truth_pairs_store(
     Unlike a search, this keeps the dissimilar pairs too, as ground truth for lower thresholds.
     """
     check_sample_limit(limit)
-    intake = Intake(Store.open(spark, output_dir), table_path(data_dir, "molecules"))
+    output = Store.open(spark, output_dir)
+    intake = Intake(output, table_path(data_dir, "molecules"), allow_empty=True)
     sample = materialize(intake.working_set(DATA_FRACTION)["id", "bits"].orderBy("id").limit(limit))
 
     def compare() -> DataFrame:
@@ -63,7 +67,8 @@ def threshold_curve(spark: SparkSession, data_dir: str, lowest_pct: int = 80) ->
     """Count pairs and paired molecules at every whole percent, and the pairs exactly on it."""
     library = load_library_sets(spark, data_dir)
     links = materialize(link_sets(library, lowest_pct / 100))
-    closest = both_ways(links).groupBy("set_id", "copies").agg(F.max("similarity").alias("similarity"))
+    per_set = both_ways(links).groupBy("set_id", "copies")
+    closest = per_set.agg(F.max("similarity").alias("similarity"))
     reached = F.explode(F.sequence(F.lit(lowest_pct), whole_percent(F.col("similarity"))))
     counts = (
         links.select("similarity", "pairs")
@@ -95,7 +100,9 @@ def exact_search_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({tau: search_workload(library, tau) for tau in THRESHOLDS}, "tau", "double")
 
 
-def nearest_replica(spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD) -> DataFrame:
+def nearest_replica(
+    spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD
+) -> DataFrame:
     """Give every molecule its number of near replicas and the closest of them."""
     library = load_library(spark, data_dir)
     return nearest_replicas(library, link_sets(library, tau))

@@ -35,9 +35,10 @@ def canonical_suspect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up both ends of each flagged pair and score it; null where an end is unknown."""
     molecules = materialize(library_molecules(spark, data_dir, "smiles"))
-    pairs = with_similarity(look_up_ends(distinct_suspect_pairs(spark, data_dir), molecules, "left"))
+    pairs = look_up_ends(distinct_suspect_pairs(spark, data_dir), molecules, "left")
     size_a, size_b = popcount("bits_a"), popcount("bits_b")
-    return pairs.select(
+    both_known = F.col("similarity").isNotNull()
+    return with_similarity(pairs).select(
         "id_a",
         "id_b",
         "smiles_a",
@@ -46,7 +47,7 @@ def score_suspect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         size_b.alias("popcount_b"),
         F.col("similarity").alias("exact_tanimoto"),
         jaccard_distance(),
-        F.when(F.col("similarity").isNotNull(), popcount_bound(size_a, size_b)).alias("upper_bound"),
+        F.when(both_known, popcount_bound(size_a, size_b)).alias("upper_bound"),
     )
 
 

@@ -30,7 +30,10 @@ def library_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def incremental_pair_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = REPLICA_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tau: float = REPLICA_THRESHOLD,
 ) -> DataFrame:
     """Update the stored pair table with the feed, and list the pairs that differ."""
     library = _open(spark, data_dir, output_dir)

@@ -9,7 +9,8 @@ changes AS (
         OVER (PARTITION BY id ORDER BY submitted_at DESC NULLS LAST, submission_id DESC) = 1
 ),
 updated AS (
-    SELECT id, bits, NULL AS submission_id, 'kept' AS status FROM library ANTI JOIN changes USING (id)
+    SELECT id, bits, NULL AS submission_id, 'kept' AS status
+    FROM library ANTI JOIN changes USING (id)
     UNION ALL
     SELECT id, bits, submission_id, if(id IN (SELECT id FROM library), 'replaced', 'added')
     FROM changes WHERE withdrawn IS NOT TRUE
@@ -33,10 +34,11 @@ FROM pairs FULL JOIN new_pairs USING (id_a, id_b)
 WHERE old_similarity IS DISTINCT FROM new_similarity
 """
 
+GRAPHS = {"'old'": ("library", "pairs", 0.9), "'new'": ("updated", "new_pairs", 0.9)}
+
 INCREMENTAL_CLUSTERS = f"""
-WITH {NEW_PAIRS}
-SELECT id, earlier.cluster_id AS old_cluster_id, later.cluster_id AS new_cluster_id
-FROM {components("library", "pairs", 0.9)} earlier
-    FULL JOIN {components("updated", "new_pairs", 0.9)} later USING (id)
-WHERE old_cluster_id IS DISTINCT FROM new_cluster_id
+WITH RECURSIVE {NEW_PAIRS}, {components(GRAPHS)}
+SELECT id, min(cluster_id) FILTER (graph = 'old') AS old_cluster_id,
+    min(cluster_id) FILTER (graph = 'new') AS new_cluster_id
+FROM members GROUP BY id HAVING old_cluster_id IS DISTINCT FROM new_cluster_id
 """

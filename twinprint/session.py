@@ -1,7 +1,11 @@
-"""The Spark session that the command line starts. The library accepts any session."""
+"""Starting a Spark session, and working in one. The library accepts any classic session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied only where the submitted configuration is silent.
@@ -14,6 +18,11 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+CONCURRENT_JOBS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, without the web UI unless ``conf`` asks for it."""
@@ -29,3 +38,15 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads shuffled work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """``work`` for each item, side by side. For Spark jobs too small to fill a cluster alone."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        }
+    return {item: future.result() for item, future in futures.items()}

@@ -89,11 +89,13 @@ def stage_costs(events: DataFrame) -> DataFrame:
 def job_costs(events: DataFrame) -> DataFrame:
     """One row per job start: its run and group, ``runtime_ms``, tasks and shuffle bytes."""
     starts = events.where(F.col("event") == JOB_START).drop("completed")
-    ends = events.where(F.col("event") == JOB_END).groupBy("run_id", "job_id")
-    work = stage_costs(events).groupBy("run_id", "line_no")
+    job, start = ["run_id", "job_id"], ["run_id", "line_no"]
+    first_end = F.min_by("completed", "line_no").alias("completed")
+    ends = events.where(F.col("event") == JOB_END).groupBy(job).agg(first_end)
+    work = stage_costs(events).groupBy(start).sum(*TASK_FIGURES).toDF(*start, *TASK_FIGURES)
     return (
-        starts.join(work.agg(*(F.sum(f).alias(f) for f in TASK_FIGURES)), ["run_id", "line_no"], "left")
-        .join(ends.agg(F.min_by("completed", "line_no").alias("completed")), ["run_id", "job_id"], "left")
+        starts.join(work, start, "left")
+        .join(ends, job, "left")
         .selectExpr("run_id", "job_group", "completed - submitted AS runtime_ms", *TASK_FIGURES)
         .fillna(0)
     )

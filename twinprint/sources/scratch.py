@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from twinprint.errors import InputError
 from twinprint.sources.files import locate
@@ -45,12 +46,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_open_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a stored table without lineage."""
     spark = frame.sparkSession
-    path = path or scratch_path(spark, "table")
+    path = scratch_path(spark, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(read_as or frame.schema).parquet(path)
 
 
 @contextmanager

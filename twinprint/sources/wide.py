@@ -134,4 +134,5 @@ def _by_row(rows_by_position: Sequence[np.ndarray], row_count: int) -> pa.Array:
     """Turn the rows of each position into the positions of each row."""
     rows = np.concatenate(rows_by_position)
     positions = np.repeat(np.arange(WIDTH, dtype=np.int32), list(map(len, rows_by_position)))
-    return as_lists(positions[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=row_count))
+    row_by_row = np.argsort(rows, kind="stable")
+    return as_lists(positions[row_by_row], np.bincount(rows, minlength=row_count))

@@ -26,13 +26,19 @@ class Intake:
         input_path: the wide Parquet table.
         bit_prefix: what stands before the position in the names of its bit columns.
         scan_once: convert the whole table on first use, which pays if several fractions follow.
+        allow_empty: accept a table without rows, which is otherwise an error.
     """
 
     def __init__(
-        self, output: Store, input_path: str, bit_prefix: str = BIT_PREFIX, scan_once: bool = False
+        self,
+        output: Store,
+        input_path: str,
+        bit_prefix: str = BIT_PREFIX,
+        scan_once: bool = False,
+        allow_empty: bool = False,
     ):
         self._store = output.for_input(input_path, bit_prefix=bit_prefix)
-        self._scan = read_sparse(output.spark, input_path, bit_prefix).drop("odd_positions")
+        self._scan = read_sparse(output.spark, input_path, bit_prefix, allow_empty)
         self._scan_once = scan_once
 
     def store(self, fraction: float) -> Store:
@@ -44,9 +50,11 @@ class Intake:
         store = self.store(fraction)
 
         def assemble() -> DataFrame:
-            rows = materialize(structure_sample(self._sparse_rows, fraction))
+            rows = structure_sample(self._sparse_rows, fraction)
+            rows = rows if self._scan_once else materialize(rows)
             quarantined = store.table("quarantine").publish(rows.where(_has_null_cells())).count()
-            log.info("Set aside %d rows with a null bit column", quarantined)
+            if quarantined:
+                log.warning("Set aside %d rows with a null bit column", quarantined)
             return rows.where(~_has_null_cells()).drop("null_positions")
 
         return store.table("assembled").obtain(assemble)
@@ -66,7 +74,8 @@ class Intake:
 
     @cached_property
     def _sparse_rows(self) -> DataFrame:
-        return materialize(self._scan) if self._scan_once else self._scan
+        rows = self._scan.drop("odd_positions")
+        return materialize(rows) if self._scan_once else rows
 
 
 def _has_null_cells() -> Column:

@@ -40,7 +40,8 @@ class LibraryView:
         self._ledger, self._store, self._value, self._differ = ledger, store, value, differ
         if self._reflected_version() is None:
             molecules = changes.current_molecules(ledger.read()).select("id", "bits")
-            self._table(ledger.current()).publish(build(Collection(molecules, store_molecules=False)))
+            library = Collection(molecules, store_molecules=False)
+            self._table(ledger.current()).publish(build(library))
 
     def read(self) -> DataFrame:
         return self._table(self._reflected_version()).read()
@@ -52,7 +53,8 @@ class LibraryView:
         stored, changed = self.read(), changes.changed_molecules(before, after)
         differences = materialize(self._differ(stored, changed, changes.current_molecules(after)))
         if current != reflected:
-            self._table(current).publish(changes.apply_differences(stored, differences, self._value))
+            updated = changes.apply_differences(stored, differences, self._value)
+            self._table(current).publish(updated)
         return differences
 
     def _table(self, ledger_version: str) -> Table:
@@ -60,7 +62,8 @@ class LibraryView:
 
     def _reflected_version(self) -> str | None:
         newest_first = reversed(self._ledger.versions())
-        return next((version for version in newest_first if self._table(version).is_finished()), None)
+        finished = (version for version in newest_first if self._table(version).is_finished())
+        return next(finished, None)
 
 
 class LivingLibrary:

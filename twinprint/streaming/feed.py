@@ -24,6 +24,8 @@ FEED_SCHEMA = (
 # A backlog is worked off in batches of about this size.
 BYTES_PER_BATCH = 64 * 2**30
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``submissions`` table as a stream that has each message once, however often delivered."""
@@ -39,13 +41,15 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that bring a molecule, with their bits cleaned."""
     messages = read_messages(spark, data_dir)
     arrivals = messages.where(~F.col("withdrawn").eqNullSafe(True) & has_bits("bits"))
-    return arrivals.select("submission_id", "id", "submitted_at", "lab", to_set("bits").alias("bits"))
+    cleaned = arrivals.withColumn("bits", to_set("bits"))
+    return cleaned.select("submission_id", "id", "submitted_at", "lab", "bits")
 
 
 def utc_day(timestamp: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     micros = f"unix_micros({timestamp})"
-    return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, 86400000000)) DIV 86400000000))")
+    midnight = f"{micros} - pmod({micros}, {MICROS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(int(({midnight}) DIV {MICROS_PER_DAY}))")
 
 
 def run_batches(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinprint.operators.collection import Collection
+from twinprint.operators.collection import Collection, among
 from twinprint.operators.pairs import cross_pairs
 from twinprint.operators.search import link_sets, match_sets
 from twinprint.sources.scratch import materialize
+from twinprint.streaming.feed import MICROS_PER_DAY
 
 HISTORY = (
     "submission_id bigint, id bigint, submitted_at timestamp, lab string, bits array<int>, day date"
@@ -39,7 +40,7 @@ def _near_in_time(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The history of the batch's days and their neighbors. The range lets the scan skip files."""
     days = arrivals.selectExpr("explode(array(day - 1, day, day + 1)) AS day").distinct()
     first, last = days.agg(F.min("day"), F.max("day")).first()
-    return history.where(F.col("day").between(first, last)).join(days, "day", "left_semi")
+    return among(history.where(F.col("day").between(first, last)), days)
 
 
 def _by_day(submissions: DataFrame) -> Collection:
@@ -71,8 +72,8 @@ def _submission_pairs(links: DataFrame, left: _Senders, right: _Senders) -> Data
         .toDF("set_id_a", "copies_a", "set_id_b", "copies_b", "similarity")
     )
     pairs = cross_pairs(sender_links, left.submissions, right.submissions)
-    hours_apart = "abs(unix_micros(submitted_at_a) - unix_micros(submitted_at_b)) / 3600e6"
-    return pairs.where(f"{hours_apart} <= 24").selectExpr(
+    apart = F.abs(F.unix_micros("submitted_at_a") - F.unix_micros("submitted_at_b"))
+    return pairs.where(apart <= MICROS_PER_DAY).selectExpr(
         "least(id_a, id_b) AS submission_a",
         "greatest(id_a, id_b) AS submission_b",
         "similarity",

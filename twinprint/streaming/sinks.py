@@ -55,12 +55,15 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if batch % self._snapshot_every == 0:
+        if self._is_snapshot(batch):
             rows = rows.unionByName(self.read(before=batch).join(rows, self._key, "left_anti"))
         self._log.write(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        snapshots = [batch for batch in self._log.batches(before) if batch % self._snapshot_every == 0]
+        snapshots = filter(self._is_snapshot, self._log.batches(before))
         versions = self._log.read(before, since=max(snapshots, default=0))
         latest = F.max(F.struct(versions.drop(*self._key).columns)).alias("latest")
         return versions.groupBy(self._key).agg(latest).select(*self._key, "latest.*").drop("batch")
+
+    def _is_snapshot(self, batch: int) -> bool:
+        return batch % self._snapshot_every == 0
