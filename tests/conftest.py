@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import brute_force, odd_rows
+from twinprint.session import build_session
 
 
 def pytest_addoption(parser):
@@ -14,15 +14,15 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", 4)
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        # Far from UTC, so that a result which depends on the session's time zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Far from UTC, so that a result which depends on the session's time zone shows.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -6,10 +6,7 @@ import pytest
 from tests.helpers import stored_files
 from twinprint import cli
 
-
-@pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda conf: spark)
+pytestmark = pytest.mark.usefixtures("spark")
 
 
 @pytest.fixture

@@ -69,6 +69,13 @@ def test_positions_come_from_column_names(spark, odd_table, tmp_path, whole_file
     assert_same_rows(sparse.drop("sa_score", "sa_label"), position_lists(odd_table))
 
 
+def test_tasks_share_the_row_groups_of_one_file(spark, odd_table, tmp_path, monkeypatch):
+    monkeypatch.setattr("twinprint.sources.wide.BYTES_PER_SHARE", 1000)
+    sparse = read_sparse(spark, write(odd_table, tmp_path))
+    assert sparse.selectExpr("spark_partition_id()").distinct().count() == 3
+    assert_same_rows(sparse.drop("sa_score", "sa_label"), position_lists(odd_table))
+
+
 def test_partition_folders_supply_their_column(spark, odd_table, tmp_path):
     (tmp_path / "sa_label=1").mkdir()
     write(odd_table.drop_columns("sa_label"), tmp_path / "sa_label=1")

@@ -40,6 +40,13 @@ def test_unreadable_text_has_no_scaffold(text):
     assert murcko_scaffold(text) is None
 
 
+def test_derived_scaffolds_match_those_supplied_with_the_library(samples):
+    rows = brute_force.read(samples / "sf0.01", "fingerprints")
+    known = [row for row in rows if row["smiles"] and row["scaffold"]]
+    matches = sum(murcko_scaffold(r["smiles"]) == murcko_scaffold(r["scaffold"]) for r in known)
+    assert matches >= 0.99 * len(known)
+
+
 def test_extraction_covers_every_structure_once(spark, data_dir):
     rows = pq.read_table(f"{data_dir}/molecules.parquet", columns=["smiles"])["smiles"]
     statuses, expected = {None: "unreadable", "": "acyclic"}, []

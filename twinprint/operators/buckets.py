@@ -6,7 +6,7 @@ sketches, which rejects nearly every unrelated pair in a few CPU instructions an
 similar one. Only the remaining pairs fetch their sets, once, to be verified.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from twinprint.functions.bitsets import exact_threshold, with_similarity
 from twinprint.functions.keys import lottery_draw
 from twinprint.functions.vectorized import packed_words
-from twinprint.operators.collection import suffixed
+from twinprint.operators.collection import Profile, suffixed
 from twinprint.sources.scratch import materialize
 
 # A bucket with more sets than this is cut into blocks, and each two blocks meet under a key of
@@ -33,16 +33,21 @@ class KeyScheme(Protocol):
 
     def keys(self, bits: Column | str) -> Column: ...
 
+    def key_count(self, profile: Profile) -> int: ...
+
 
 def bucket_entries(
-    sets: DataFrame, scheme: KeyScheme, meet_in: Column | None = None, *carried: str
+    sets: DataFrame, scheme: KeyScheme, meet_in: Sequence[Column | str] = (), *carried: str
 ) -> DataFrame:
-    """One row per set and ``key``, with the set's id, popcount, sketch and ``carried`` columns."""
+    """One row per set and ``key``, with the set's id, popcount, sketch and ``carried`` columns.
+
+    With ``meet_in``, every key is issued once under each of these values of the set.
+    """
     keyed = sets.withColumns({"keys": scheme.keys("bits"), "sketch": packed_words("bits", words=2)})
     # A plain explode would make Spark compute the keys twice, once to test them for emptiness.
     entries = keyed.withColumn("key", F.explode_outer("keys"))
-    if meet_in is not None:
-        placed = entries.withColumn("place", F.explode(meet_in))
+    if meet_in:
+        placed = entries.withColumn("place", F.explode(F.array(*meet_in)))
         entries = placed.withColumn("key", F.xxhash64("key", "place"))
     return entries.selectExpr(
         "key",
@@ -84,13 +89,14 @@ def meet_within(entries: DataFrame, oversized: DataFrame | None, condition: Colu
     return _meet(entries, entries, condition & F.expr("set_id_a < set_id_b"))
 
 
-def meet_between(asked: DataFrame, entries: DataFrame, condition: Column) -> DataFrame:
-    """Candidates with ``set_id_a`` from ``asked`` and ``set_id_b`` from ``entries``.
+def meet_between(
+    asked: DataFrame, asked_count: int, entries: DataFrame, condition: Column
+) -> DataFrame:
+    """Candidates with ``set_id_a`` from the entries ``asked`` and ``set_id_b`` from ``entries``.
 
-    If few entries are asked they are broadcast, and the others are scanned, not shuffled.
+    If the former are few they are broadcast, and the latter are scanned, not shuffled.
     """
-    asked = materialize(asked)
-    if asked.count() <= BROADCAST_ROWS:
+    if asked_count <= BROADCAST_ROWS:
         return _meet(asked, entries, condition, "broadcast")
     tiled = tile_both(asked, oversized_buckets(asked), entries, oversized_buckets(entries))
     return _meet(*tiled, condition)

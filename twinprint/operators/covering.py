@@ -89,18 +89,22 @@ class Covering:
         self.depth = depth or _depth_for(profile, usual_radius, partners or profile.sets)
         self._shares = profile.shares
         self._levels = self._plan_levels(usual_radius // self.depth + 1, tau)
-        self.keys_by_popcount = sum(level.keys_by_popcount for level in self._levels)
+        self._keys_by_popcount = sum(level.keys_by_popcount for level in self._levels)
 
     @property
     def name(self) -> str:
         """A short text to file stored keys under; schemes with other keys have other names."""
-        layout = [self.depth, self._levels[0].parts, *self.keys_by_popcount, *self._shares]
+        layout = [self.depth, self._levels[0].parts, *self._keys_by_popcount, *self._shares]
         return hashlib.sha256(np.array(layout).tobytes()).hexdigest()[:12]
 
     def keys(self, bits: Column | str) -> Column:
         """The search keys of a set, as an array of longs."""
         return per_set(self.batch_keys, "array<long>", bits)
 
+    def key_count(self, profile: Profile) -> int:
+        """The exact number of keys that the sets of a collection have together."""
+        return int(self._keys_by_popcount @ profile.sets_by_popcount)
+
     def batch_keys(self, sets: SetBatch) -> pa.Array:
         """The search keys of a batch of nonempty sets."""
         owners, keys = [], []
@@ -112,7 +116,7 @@ class Covering:
                 keys.append(ranked[np.arange(ranked.shape[1]) < wanted[rows, None]])
                 owners.append(np.repeat(rows, wanted[rows]))
         by_owner = np.argsort(np.concatenate(owners), kind="stable")
-        return as_lists(np.concatenate(keys)[by_owner], self.keys_by_popcount[sets.sizes])
+        return as_lists(np.concatenate(keys)[by_owner], self._keys_by_popcount[sets.sizes])
 
     def _plan_levels(self, parts: int, tau: float) -> list[_Level]:
         """A pair meets on the first level that has room for the radius of its smaller set."""

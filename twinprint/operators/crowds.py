@@ -79,7 +79,8 @@ class Crowds:
         # In a hub's bucket, only the few outsiders to the hub's own crowd look for partners.
         hosts = among(self._members.toDF("hub", "host_crowd"), self._hubs.select("hub"))
         present = materialize(self._with_crowd(self._hub_entries.join(hosts, "hub")))
-        met = buckets.meet_between(present.where("crowd != host_crowd"), present, apart)
+        outsiders = present.where("crowd != host_crowd")
+        met = buckets.meet_between(outsiders, outsiders.count(), present, apart)
         ordered = met.select(F.least(*met.columns), F.greatest(*met.columns))
         return elsewhere.union(ordered).distinct()
 

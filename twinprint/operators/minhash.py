@@ -142,6 +142,10 @@ class Banding:
 
         return per_set(band_keys, "array<long>", bits)
 
+    def key_count(self, profile: Profile) -> int:
+        """The number of keys that the sets of a collection have together."""
+        return profile.sets * len(self.bands)
+
     def agreeing(self) -> Column:
         """The number of bands in which all hashes of ``bits_a`` and ``bits_b`` are equal."""
 

@@ -88,5 +88,5 @@ def hops(collection: Collection, tau: float) -> DataFrame:
 def top_pairs_within(molecules: DataFrame, tau: float, count: int) -> DataFrame:
     """The ``count`` most similar pairs inside each scaffold. Others are never compared."""
     series = Collection(molecules.dropna(subset=["scaffold"]), by=["scaffold"])
-    links = link_sets(series, tau, meet_in=F.array("scaffold")).where("scaffold_a = scaffold_b")
+    links = link_sets(series, tau, meet_in=["scaffold"]).where("scaffold_a = scaffold_b")
     return top_pairs(links.withColumnRenamed("scaffold_a", "scaffold"), series, count, ["scaffold"])

@@ -34,7 +34,7 @@ def _candidates(
     collection: Collection,
     tau: float,
     scheme: KeyScheme | None = None,
-    meet_in: Column | None = None,
+    meet_in: Sequence[Column | str] = (),
 ) -> tuple[DataFrame, Crowds | None]:
     """The candidates that lie inside no crowd, and the crowds if there are any."""
     scheme = scheme or Covering(collection.profile, tau)
@@ -56,14 +56,14 @@ def link_sets(
     collection: Collection,
     tau: float,
     scheme: KeyScheme | None = None,
-    meet_in: Column | None = None,
+    meet_in: Sequence[Column | str] = (),
     with_bits: bool = False,
 ) -> DataFrame:
     """Links of similarity ``tau`` or more within a collection, with ``set_id_a <= set_id_b``.
 
     A set with several copies is linked to itself. Without a ``scheme`` no link is missed.
-    ``meet_in`` is an array over the sets' columns; sets that share none of its values need not
-    be compared.
+    ``meet_in`` lists expressions on the sets' columns; sets that have none of these values in
+    common need not be compared.
     """
     sets = collection.sets
     candidates, crowds = _candidates(collection, tau, scheme, meet_in)
@@ -119,15 +119,15 @@ def closest_links(
 
 
 def match_sets(
-    queries: Collection, library: Collection, tau: float, meet_in: Column | None = None
+    queries: Collection, library: Collection, tau: float, meet_in: Sequence[Column | str] = ()
 ) -> DataFrame:
     """All links of similarity ``tau`` or more from ``queries`` (``_a``) to ``library`` (``_b``).
 
     Keys are tuned to the queries, which should be the smaller side.
     """
     scheme = Covering(queries.profile, tau)
-    asked, entries = (bucket_entries(side.sets, scheme, meet_in) for side in (queries, library))
-    return match_entries(queries, asked, library, entries, tau)
+    entries = bucket_entries(library.sets, scheme, meet_in)
+    return verify(look_up(queries, entries, scheme, tau, meet_in), queries.sets, library.sets, tau)
 
 
 def repeated_matcher(library: Collection, tau: float) -> Matcher:
@@ -141,18 +141,25 @@ def repeated_matcher(library: Collection, tau: float) -> Matcher:
 
     def match(queries: Collection) -> DataFrame:
         scheme, entries = prepare()
-        return match_entries(queries, bucket_entries(queries.sets, scheme), library, entries, tau)
+        return verify(look_up(queries, entries, scheme, tau), queries.sets, library.sets, tau)
 
     return match
 
 
-def match_entries(
-    queries: Collection, asked: DataFrame, library: Collection, entries: DataFrame, tau: float
+def look_up(
+    queries: Collection,
+    entries: DataFrame,
+    scheme: KeyScheme,
+    tau: float,
+    meet_in: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Links between two collections whose bucket entries under one scheme are given."""
-    # Stored, the candidates show their size. If they are few, the library's sets are only scanned.
-    candidates = materialize(buckets.meet_between(asked, entries, may_reach(tau)))
-    return verify(candidates, queries.sets, library.sets, tau)
+    """The candidates between ``queries`` and bucket entries that were made under ``scheme``.
+
+    They are stored, which shows Spark their size: if they are few, verifying them takes no shuffle.
+    """
+    asked = bucket_entries(queries.sets, scheme, meet_in)
+    asked_count = scheme.key_count(queries.profile) * max(len(meet_in), 1)
+    return materialize(buckets.meet_between(asked, asked_count, entries, may_reach(tau)))
 
 
 def match_delivered_rows(
@@ -165,8 +172,7 @@ def match_delivered_rows(
     """
     scheme = Covering(queries.profile, tau)
     entries = bucket_entries(usable_rows(rows).withColumnRenamed("id", "set_id"), scheme)
-    met = buckets.meet_between(bucket_entries(queries.sets, scheme), entries, may_reach(tau))
-    candidates = materialize(met)
+    candidates = look_up(queries, entries, scheme, tau)
     molecules = resolve_molecules(among(rows, candidates.selectExpr("set_id_b AS id")), *attributes)
     singles = molecules.withColumns({"set_id": F.col("id"), "copies": F.lit(1)})
     return fan_out(verify(candidates, queries.sets, singles, tau), queries.members, "_a")

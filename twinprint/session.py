@@ -8,6 +8,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Searches and graph passes repeat their plans, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the submitted configuration is silent.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,7 +33,7 @@ Result = TypeVar("Result")
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, without the web UI unless ``conf`` asks for it."""
-    settings = {"spark.ui.enabled": "false", **(conf or {})}
+    settings = {**STARTUP_SETTINGS, **(conf or {})}
     spark = SparkSession.builder.appName("twinprint").config(map=settings).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

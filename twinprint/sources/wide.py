@@ -6,6 +6,7 @@ it is neither 0 nor 1, and ``null_positions`` where it is null.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -35,6 +36,9 @@ NAMED_MISSING = 10
 WHOLE_FILE_BYTES = 256 * 2**20
 ROWS_PER_BATCH = 16_384
 
+# While cores would idle, a file's row groups are shared out, one task for each so many bytes.
+BYTES_PER_SHARE = 4 * 2**20
+
 
 def bit_columns(prefix: str = BIT_PREFIX) -> list[str]:
     return [f"{prefix.lower()}{position}" for position in range(WIDTH)]
@@ -74,25 +78,24 @@ def read_sparse(
 
     types, kept, cells = column_types(table), _kept_columns(table), bit_columns(prefix)
     files = spark.read.format("binaryFile").load(path)
+    file_count, largest = files.agg(F.count("*"), F.max("length")).first()
     if (
-        column_types(files).keys() & {*kept, *cells}
+        largest > whole_file_bytes
+        or column_types(files).keys() & {*kept, *cells}
         or {types[name] for name in cells} - NUMBER_TYPES
-        or not files.where(F.col("length") > whole_file_bytes).isEmpty()
     ):
         return to_sparse(table, prefix)
 
     lists = (f"CAST(NULL AS array<int>) AS {name}" for name in POSITION_LISTS)
     schema = table.selectExpr(*(f"{name} AS {name}" for name in kept), *lists).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in chain.from_iterable(batch["content"] for batch in batches):
-            for columns in _column_batches(content.as_buffer(), [*kept, *cells]):
-                marked = zip(*map(_marked_rows, columns[len(kept) :]), strict=True)
-                positions = [_by_row(rows, len(columns[0])) for rows in marked]
-                yield pa.record_batch(columns[: len(kept)] + positions, schema=arrow_schema)
-
-    return files.select("content").mapInArrow(decode, schema)
+    cores_per_file = spark.sparkContext.defaultParallelism // file_count
+    shares = max(1, min(cores_per_file, largest // BYTES_PER_SHARE))
+    decode = partial(_decode, to_arrow_schema(schema), cells)
+    parts = (
+        files.select("content").mapInArrow(partial(decode, slice(share, None, shares)), schema)
+        for share in range(shares)
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def to_sparse(table: DataFrame, prefix: str = BIT_PREFIX) -> DataFrame:
@@ -112,12 +115,27 @@ def _kept_columns(table: DataFrame) -> list[str]:
     return ["id", *ATTRIBUTES] if "id" in column_types(table) else list(ATTRIBUTES)
 
 
-def _column_batches(content: pa.Buffer, names: Sequence[str]) -> Iterator[list[pa.Array]]:
+def _decode(
+    schema: pa.Schema, cells: Sequence[str], row_groups: slice, files: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The sparse rows in some row groups of each file."""
+    kept = schema.names[: -len(POSITION_LISTS)]
+    for content in chain.from_iterable(batch["content"] for batch in files):
+        for columns in _column_batches(content.as_buffer(), row_groups, [*kept, *cells]):
+            marked = zip(*map(_marked_rows, columns[len(kept) :]), strict=True)
+            positions = [_by_row(rows, len(columns[0])) for rows in marked]
+            yield pa.record_batch(columns[: len(kept)] + positions, schema=schema)
+
+
+def _column_batches(
+    content: pa.Buffer, row_groups: slice, names: Sequence[str]
+) -> Iterator[list[pa.Array]]:
     """The named columns of a Parquet file, batch by batch. As in Spark, absent ones are null."""
     file = pq.ParquetFile(pa.BufferReader(content))
     spelled = {name.lower(): name for name in file.schema_arrow.names}
     present = [spelled[name] for name in names if name in spelled]
-    for batch in file.iter_batches(ROWS_PER_BATCH, columns=present, use_threads=False):
+    groups = range(file.num_row_groups)[row_groups]
+    for batch in file.iter_batches(ROWS_PER_BATCH, groups, present, use_threads=False):
         absent = pa.nulls(len(batch), pa.int8())
         yield [batch[spelled[name]] if name in spelled else absent for name in names]
 

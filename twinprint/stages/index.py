@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from twinprint.operators.buckets import bucket_entries
+from twinprint.operators.buckets import bucket_entries, verify
 from twinprint.operators.collection import Collection
 from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.neighbors import best_per_query, neighbor_banding
-from twinprint.operators.search import match_entries
+from twinprint.operators.search import look_up
 from twinprint.sources.store import Store
 from twinprint.sources.tables import report_rows
 
@@ -43,5 +43,6 @@ class SearchIndex:
         keys = [f"{key}L" for (key,) in asked.select("key").take(PUSHED_KEYS + 1)]
         if 0 < len(keys) <= PUSHED_KEYS:
             entries = entries.where(f"key IN ({', '.join(keys)})")
-        links = match_entries(queries, asked, self._library, entries, self._floor)
+        candidates = look_up(queries, entries, self._banding, self._floor)
+        links = verify(candidates, queries.sets, self._library.sets, self._floor)
         return best_per_query(links, queries, self._library, count)

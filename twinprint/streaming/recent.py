@@ -22,7 +22,7 @@ def new_recent_pairs(arrivals: DataFrame, history: DataFrame, tau: float) -> Dat
     those of the days on both sides and with no others. So the work for a batch does not grow
     with the length of the history, and a late message finds the partners of its own time.
     """
-    two_days = F.array("day", F.date_add("day", 1))
+    two_days = ["day", F.date_add("day", 1)]
     new = _by_day(arrivals)
     new_senders = _Senders(new)
     within = link_sets(new, tau, meet_in=two_days)
