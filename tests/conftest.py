@@ -6,6 +6,7 @@ import pytest
 
 from tests import brute_force, odd_rows
 from twinprint.session import build_session
+from twinprint.sources.scratch import configured_folder, scratch_scope
 
 
 def pytest_addoption(parser):
@@ -25,9 +26,10 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not configured_folder(session):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 

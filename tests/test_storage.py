@@ -41,4 +41,4 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "configured_folder", lambda _: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
-        scratch.materialize(spark.range(1))
+        scratch.shared_folder(spark)

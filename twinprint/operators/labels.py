@@ -25,6 +25,7 @@ def agreement(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
             F.count_if(label == HARD).alias("hard"),
             F.count(label).alias("labelled"),
             F.count("sa_score").alias("scored"),
+            F.expr("if(min(sa_score) = max(sa_score), min(sa_score), NULL) AS only_score"),
         )
     )
     links = materialize(
@@ -39,10 +40,12 @@ def agreement(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
         f"{pairs_of('labelled')} AS labelled",
         f"{pairs_of('easy')} + {pairs_of('hard')} AS agreeing",
         f"{pairs_of('scored')} AS scored",
+        "abs(only_score_a - only_score_b) * scored_a * scored_b AS gap",
     )
+    varied = links.where("least(scored_a, scored_b) > 0 AND only_score_a + only_score_b IS NULL")
     figures = ("pairs", "labelled", "agreeing", "scored", "gap")
     sums = by_threshold(
-        counted.unionByName(_score_gaps(links, collection.members), allowMissingColumns=True),
+        counted.unionByName(_score_gaps(varied, collection.members), allowMissingColumns=True),
         lambda tau: [total(figure, reaches(tau)).alias(figure) for figure in figures],
         thresholds,
     )
@@ -57,7 +60,7 @@ def agreement(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
 
 
 def _score_gaps(links: DataFrame, members: DataFrame) -> DataFrame:
-    """``(similarity, gap)`` rows that add up to the absolute score differences of all pairs.
+    """``(similarity, gap)`` rows that add up to the score differences of the links' pairs.
 
     No pair is formed. A score is added once for each lower score at the link's other end and
     subtracted once for each higher one, and running totals tell how many those are.

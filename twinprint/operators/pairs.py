@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from twinprint.functions.bitsets import whole_percent
 from twinprint.functions.counting import total
 from twinprint.operators.collection import Collection, among, fan_out, suffixed
 from twinprint.settings import THRESHOLDS
@@ -101,6 +102,33 @@ def count_pairs(links: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> d
     return dict(counts.collect())
 
 
+def counts_by_percent(links: DataFrame, lowest_pct: int) -> DataFrame:
+    """Per ``tau_pct`` up to 100: the pairs that reach it, those exactly on it, and their molecules.
+
+    One pass counts every pair from both ends, and every molecule at its closest replica.
+    """
+    per_set = both_ways(links).groupBy("set_id", "copies", "similarity")
+    ends = per_set.agg((F.col("copies") * replica_count()).alias("ends"))
+    closest = F.max("similarity").over(Window.partitionBy("set_id"))
+    steps = (
+        ends.withColumns({"tau_pct": whole_percent(F.col("similarity")), "closest": closest})
+        .groupBy("tau_pct")
+        .agg(
+            F.expr("sum(ends) DIV 2 AS pairs"),
+            F.expr("sum(ends) FILTER (WHERE similarity = tau_pct / 100) DIV 2 AS boundary_pairs"),
+            F.expr("sum(copies) FILTER (WHERE similarity = closest) AS molecules"),
+        )
+    )
+    percents = links.sparkSession.range(lowest_pct, 101).selectExpr("int(id) AS tau_pct")
+    from_here_up = Window.orderBy(F.desc("tau_pct"))
+    return percents.join(steps, "tau_pct", "left").fillna(0).select(
+        "tau_pct",
+        F.sum("pairs").over(from_here_up).alias("num_pairs"),
+        "boundary_pairs",
+        F.sum("molecules").over(from_here_up).alias("paired_molecules"),
+    )
+
+
 def first_rows(
     rows: DataFrame, count: int, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -29,10 +29,9 @@ def check_sample_limit(limit: int) -> None:
         raise InputError(f"The sample limit must lie within 1..{SAMPLE_LIMIT}, not {limit}")
 
 
-def require_molecules(molecules: DataFrame) -> DataFrame:
+def require_molecules(molecules: DataFrame) -> None:
     if molecules.isEmpty():
         raise InputError("There are no molecules to sample")
-    return molecules
 
 
 def random_sample(molecules: DataFrame, limit: int = SAMPLE_LIMIT, seed: int = SEED) -> DataFrame:

@@ -3,18 +3,18 @@
 from twinprint.plans.inputs_sql import PAIRS, REPLICAS, TANIMOTO, TAUS, components
 
 
-def _clustered(*thresholds: float) -> str:
-    return components({tau: ("library", "pairs", tau) for tau in thresholds})
+def _clustered(*percents: int) -> str:
+    return components({percent: ("library", "pairs", percent / 100) for percent in percents})
 
 
 REPLICA_CLUSTERS = f"""
-WITH RECURSIVE {PAIRS}, {_clustered(0.8)}
+WITH RECURSIVE {PAIRS}, {_clustered(80)}
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM members
 """
 
 TRUE_DUPLICATE_COUNTS = f"""
-WITH RECURSIVE {PAIRS}, {TAUS}, {_clustered(0.80, 0.90, 0.95)},
-sizes AS (SELECT graph::DOUBLE AS tau, count(*) AS size FROM members GROUP BY graph, cluster_id)
+WITH RECURSIVE {PAIRS}, {TAUS}, {_clustered(80, 90, 95)},
+sizes AS (SELECT graph / 100 AS tau, count(*) AS size FROM members GROUP BY graph, cluster_id)
 SELECT tau, coalesce(sum(size), 0)::BIGINT AS total_molecules, count(size) AS clusters,
     count(*) FILTER (size > 1) AS replica_clusters, coalesce(max(size), 0) AS largest_cluster,
     total_molecules - clusters AS duplicates,
@@ -23,7 +23,7 @@ FROM taus LEFT JOIN sizes USING (tau) GROUP BY tau
 """
 
 CLUSTER_COHESION = f"""
-WITH RECURSIVE {REPLICAS}, {_clustered(0.8)},
+WITH RECURSIVE {REPLICAS}, {_clustered(80)},
 families AS (
     SELECT cluster_id, count(*) AS cluster_size, min({TANIMOTO}) AS min_similarity
     FROM members JOIN library a USING (id) JOIN library b ON b.id = cluster_id
@@ -45,7 +45,7 @@ FROM families JOIN counts USING (cluster_id) JOIN shortest USING (cluster_id) GR
 """
 
 DEDUPLICATED_LIBRARY = f"""
-WITH RECURSIVE {PAIRS}, {_clustered(0.95)}
+WITH RECURSIVE {PAIRS}, {_clustered(95)}
 SELECT library.id, smiles, array_to_string(bits, ',') AS bits, count(*) - 1 AS removed
 FROM library JOIN members ON cluster_id = library.id GROUP BY ALL
 """

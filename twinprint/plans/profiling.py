@@ -8,7 +8,7 @@ from twinprint.functions.counting import pairs_among
 from twinprint.functions.keys import sample_bucket, structure_checksum, structure_id
 from twinprint.operators.estimates import background_quantiles
 from twinprint.operators.evaluation import pruning_effect
-from twinprint.operators.molecules import value_of_least_set
+from twinprint.operators.molecules import resolve_molecules, usable_rows, value_of_least_set
 from twinprint.operators.sampling import (
     check_sample_limit,
     random_sample,
@@ -37,8 +37,11 @@ def hash_fraction_sample(
 def evaluation_sample(spark: SparkSession, data_dir: str, limit: int = SAMPLE_LIMIT) -> DataFrame:
     """Draw the molecules on which the evaluation computes exact similarity."""
     check_sample_limit(limit)
-    sizes = library_molecules(spark, data_dir).select("id", popcount("bits").alias("popcount"))
-    return random_sample(require_molecules(materialize(sizes)), limit)
+    rows = read_table(spark, data_dir, "fingerprints")
+    require_molecules(usable_rows(rows))
+    # Counting needs only the ids, and the draw moves below the shuffle, so few bits travel.
+    sample = random_sample(resolve_molecules(rows), limit)
+    return sample.select("id", popcount("bits").alias("popcount"))
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

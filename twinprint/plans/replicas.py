@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import whole_percent
-from twinprint.functions.counting import ratio, total
+from twinprint.functions.counting import ratio
 from twinprint.operators.estimates import estimate_pair_counts, search_workload
 from twinprint.operators.evaluation import pairs_within_bound
 from twinprint.operators.neighbors import nearest_replicas, neighbor_banding, neighbor_lists
-from twinprint.operators.pairs import both_ways
+from twinprint.operators.pairs import counts_by_percent
 from twinprint.operators.sampling import check_sample_limit
 from twinprint.operators.search import closest_links, link_sets
 from twinprint.plans.inputs import kept_library, load_library, load_library_sets
@@ -66,23 +66,7 @@ def top_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None =
 def threshold_curve(spark: SparkSession, data_dir: str, lowest_pct: int = 80) -> DataFrame:
     """Count pairs and paired molecules at every whole percent, and the pairs exactly on it."""
     library = load_library_sets(spark, data_dir)
-    links = materialize(link_sets(library, lowest_pct / 100))
-    per_set = both_ways(links).groupBy("set_id", "copies")
-    closest = per_set.agg(F.max("similarity").alias("similarity"))
-    reached = F.explode(F.sequence(F.lit(lowest_pct), whole_percent(F.col("similarity"))))
-    counts = (
-        links.select("similarity", "pairs")
-        .unionByName(closest, allowMissingColumns=True)
-        .withColumn("tau_pct", reached)
-        .groupBy("tau_pct")
-        .agg(
-            total("pairs").alias("num_pairs"),
-            total("pairs", F.expr("similarity = tau_pct / 100")).alias("boundary_pairs"),
-            total("copies").alias("paired_molecules"),
-        )
-    )
-    percents = spark.range(lowest_pct, 101).selectExpr("int(id) AS tau_pct")
-    curve = percents.join(counts, "tau_pct", "left").fillna(0)
+    curve = counts_by_percent(link_sets(library, lowest_pct / 100), lowest_pct)
     return curve.withColumn("dedup_fraction", ratio("num_pairs", F.lit(library.size)))
 
 
