@@ -59,7 +59,8 @@ class Crowds:
         self._sets, self._entries_of, self._hubs, self._tau = sets, entries_of, hubs, tau
         self._hub_entries = materialize(entries_of(sets).join(hubs, "key"))
         offers = self._hub_entries.selectExpr("hub AS set_id_a", "set_id AS set_id_b").distinct()
-        hub_sets = among(sets, hubs.selectExpr("hub AS set_id"))
+        # Hubs are hot keys. What is looked up by them is stored, so Spark can broadcast or split.
+        hub_sets = materialize(among(sets, hubs.selectExpr("hub AS set_id")))
         near = materialize(buckets.verify(offers, hub_sets, sets, tau)["set_id_a", "set_id_b"])
         # A set near several hubs joins the one that most sets are near, so that crowds stay whole.
         ranked = near.join(materialize(near.groupBy("set_id_a").count()), "set_id_a")
@@ -78,7 +79,7 @@ class Crowds:
 
         # In a hub's bucket, only the few outsiders to the hub's own crowd look for partners.
         hosts = among(self._members.toDF("hub", "host_crowd"), self._hubs.select("hub"))
-        present = materialize(self._with_crowd(self._hub_entries.join(hosts, "hub")))
+        present = materialize(self._with_crowd(self._hub_entries.join(materialize(hosts), "hub")))
         outsiders = present.where("crowd != host_crowd")
         met = buckets.meet_between(outsiders, outsiders.count(), present, apart)
         ordered = met.select(F.least(*met.columns), F.greatest(*met.columns))

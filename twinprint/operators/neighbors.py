@@ -56,7 +56,7 @@ def neighbor_lists(collection: Collection, links: DataFrame, count: int) -> Data
 
     Copies share one list, a place longer than needed, from which each strikes itself.
     """
-    first = first_members(collection.members, count + 1).selectExpr("set_id AS other_set_id", "id")
+    first = first_members(collection, count + 1).selectExpr("set_id AS other_set_id", "id")
     candidates = both_ways(links).join(first, "other_set_id")
     best = first_rows(candidates, count + 1, [F.desc("similarity"), "id"], by=["set_id"])
     entry = F.struct("rank", F.col("id").alias("neighbor_id"), "similarity")
@@ -69,8 +69,8 @@ def neighbor_lists(collection: Collection, links: DataFrame, count: int) -> Data
 def _with_first_members(links: DataFrame, library: Collection, count: int) -> DataFrame:
     """Each link once for each of the first ``count`` members of its library set."""
     links = materialize(links)
-    linked = among(library.members.select("set_id", "id"), links.selectExpr("set_id_b AS set_id"))
-    return links.join(suffixed(first_members(linked, count), "_b"), "set_id_b")
+    first = first_members(library, count, of=links.selectExpr("set_id_b AS set_id"))
+    return links.join(suffixed(first.drop("copies"), "_b"), "set_id_b")
 
 
 def _best_for_each(found: DataFrame, queries: Collection, count: int) -> DataFrame:

@@ -142,8 +142,15 @@ def first_rows(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def first_members(members: DataFrame, count: int) -> DataFrame:
-    """The ``count`` members of each set with the least ids, numbered in ``member_rank``."""
+def first_members(collection: Collection, count: int, of: DataFrame | None = None) -> DataFrame:
+    """The ``count`` members with the least ids, numbered in ``member_rank``, of each set.
+
+    ``of`` restricts this to the sets that it names in ``set_id``.
+    """
+    members = collection.members.select("id", "set_id", "copies")
+    if of is not None:
+        # Stored in between, or the ranking would inherit the join's partitions, hot set and all.
+        members = materialize(among(members, of))
     first = first_rows(members, count, ["id"], by=["set_id"])
     return first.withColumnRenamed("rank", "member_rank")
 
@@ -159,5 +166,5 @@ def top_pairs(
     order = [F.desc("similarity"), "set_id_a", "set_id_b"]
     best_links = materialize(first_rows(links, count, order, by))
     ends = best_links.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
-    pairs = molecule_pairs(best_links, first_members(among(collection.members, ends), count + 1))
+    pairs = molecule_pairs(best_links, first_members(collection, count + 1, of=ends))
     return first_rows(pairs, count, [F.desc("similarity"), "id_a", "id_b"], by)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from twinprint.errors import InputError
 
+# The writer option that decides whether a finished folder gets a _SUCCESS file.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""

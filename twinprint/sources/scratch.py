@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twinprint.errors import InputError
-from twinprint.sources.files import locate
+from twinprint.sources.files import SUCCESS_MARKER, locate
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,7 +50,7 @@ def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFram
     """Compute ``frame`` once and return it as a stored table without lineage."""
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.option(SUCCESS_MARKER, False).parquet(path)
     return spark.read.schema(read_as or frame.schema).parquet(path)
 
 

@@ -52,7 +52,7 @@ class Table:
         begun = files.find(self.spark, f"{self.path}/{VERSION_GLOB}")
         number = int(posixpath.basename(begun[-1])[1:]) + 1 if begun else 1
         folder = f"{self.path}/v{number:08d}"
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = frame.write.option(files.SUCCESS_MARKER, True)
         self._save(writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE), folder)
         return self._load(folder, frame.schema)
 

@@ -27,24 +27,32 @@ BYTES_PER_BATCH = 64 * 2**30
 MICROS_PER_DAY = 86_400_000_000
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``submissions`` table as a stream that has each message once, however often delivered."""
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``submissions`` table as a stream, in which a message may come more than once."""
     path = files.require_path(spark, table_path(data_dir, "submissions"))
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named as a pattern.
         path = "{}/{{{}}}".format(*posixpath.split(path))
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(path).dropDuplicates(["submission_id"])
+    return reader.parquet(path)
 
 
-def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that bring a molecule, with their bits cleaned."""
-    messages = read_messages(spark, data_dir)
-    arrivals = messages.where(~F.col("withdrawn").eqNullSafe(True) & has_bits("bits"))
-    cleaned = arrivals.withColumn("bits", to_set("bits"))
+def each_once(deliveries: DataFrame) -> DataFrame:
+    return deliveries.dropDuplicates(["submission_id"])
+
+
+def with_molecule(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that bring a molecule, with their bits cleaned."""
+    usable = deliveries.where(~F.col("withdrawn").eqNullSafe(True) & has_bits("bits"))
+    cleaned = usable.withColumn("bits", to_set("bits"))
     return cleaned.select("submission_id", "id", "submitted_at", "lab", "bits")
 
 
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that bring a molecule, each once."""
+    return each_once(with_molecule(read_deliveries(spark, data_dir)))
+
+
 def utc_day(timestamp: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     micros = f"unix_micros({timestamp})"

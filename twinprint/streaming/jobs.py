@@ -16,7 +16,14 @@ from twinprint.plans.inputs import kept_library
 from twinprint.settings import REPLICA_THRESHOLD
 from twinprint.sources.scratch import materialize
 from twinprint.sources.store import Store
-from twinprint.streaming.feed import read_arrivals, read_messages, run_batches, utc_day
+from twinprint.streaming.feed import (
+    each_once,
+    read_arrivals,
+    read_deliveries,
+    run_batches,
+    utc_day,
+    with_molecule,
+)
 from twinprint.streaming.recent import HISTORY, RECENT_PAIRS, new_recent_pairs
 from twinprint.streaming.sinks import AppendTable, UpsertTable
 
@@ -31,6 +38,9 @@ REGISTRY = (
 SCREENED = "submission_id bigint, matches bigint, best_id bigint, similarity double"
 DAILY_COUNTS = "submitted_day date, lab string, submissions bigint, replicas bigint"
 
+# A control compound that is sent over and over is first thinned out in this many tasks.
+SALTS = 1_000
+
 
 def stream_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
@@ -46,13 +56,14 @@ def stream_ingest(
         .otherwise("accepted")
     )
 
-    def route(messages: DataFrame, batch: int) -> None:
+    def route(rows: DataFrame, batch: int) -> None:
         is_bad = F.col("status").isin("no_id", "empty")
         clean_bits = F.when(F.col("status") == "accepted", to_set("bits"))
-        accepted.write(messages.where(~is_bad).withColumn("bits", clean_bits), batch)
-        quarantine.write(messages.where(is_bad), batch)
+        accepted.write(rows.where(~is_bad).withColumn("bits", clean_bits), batch)
+        quarantine.write(rows.where(is_bad), batch)
 
-    run_batches(read_messages(spark, data_dir).withColumn("status", status), store, route, interval)
+    messages = each_once(read_deliveries(spark, data_dir))
+    run_batches(messages.withColumn("status", status), store, route, interval)
     stored = accepted.read().unionByName(quarantine.read().drop("bits"), allowMissingColumns=True)
     return stored.select(
         "submission_id",
@@ -69,18 +80,22 @@ def stream_fingerprint_registry(
     """Keep a register of every fingerprint submitted: how often, under how many ids, and when."""
     store = Store.open(spark, output_dir).folder("registry")
     registry = UpsertTable(store.folder("fingerprints"), REGISTRY, ["bits"])
-    # A message yields two facts, "submitted" and "seen under this id", and each fact passes once.
-    # Distinct ids then are a plain count, and no fingerprint keeps a growing list in its state.
-    facts = read_arrivals(spark, data_dir).selectExpr(
-        "bits",
-        "stack(2, submission_id, submitted_at, NULL, NULL, NULL, id) AS (submission_id, at, id)",
+    # Each message passes once, and so does each id of a fingerprint. Distinct ids then are a plain
+    # count, and no fingerprint keeps a growing list in its state.
+    deliveries = with_molecule(read_deliveries(spark, data_dir))
+    new_ids = (
+        deliveries.selectExpr("bits", "id", f"pmod(xxhash64(submission_id), {SALTS}) AS salt")
+        .dropDuplicates()
+        .drop("salt")
+        .dropDuplicates()
     )
-    entries = facts.dropDuplicates(["bits", "submission_id", "id"]).groupBy("bits").agg(
+    facts = each_once(deliveries).drop("id").unionByName(new_ids, allowMissingColumns=True)
+    entries = facts.groupBy("bits").agg(
         F.count("submission_id").alias("submissions"),
         F.min("submission_id").alias("first_submission_id"),
         F.count("id").alias("distinct_ids"),
-        F.min("at").alias("first_seen"),
-        F.max("at").alias("last_seen"),
+        F.min("submitted_at").alias("first_seen"),
+        F.max("submitted_at").alias("last_seen"),
     )
     run_batches(entries, store, registry.write, interval, output_mode="update")
     return registry.read().withColumn("bits", comma_list("bits"))
