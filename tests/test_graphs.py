@@ -33,8 +33,9 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 
 @pytest.mark.parametrize("task_edges", [60, 10_000])
 def test_hops_from_the_root(spark, task_edges):
-    walked = brute_force.walk(DENSE_AND_SPARSE, brute_force.neighbors(DENSE_AND_SPARSE))
-    rows = [(walked[src][0], src, dst) for src, dst in DENSE_AND_SPARSE]
+    pairs = DENSE_AND_SPARSE | {(node, node + 1): 1.0 for node in range(200, 235)}
+    walked = brute_force.walk(pairs, brute_force.neighbors(pairs))
+    rows = [(walked[src][0], src, dst) for src, dst in pairs]
     edges = report_rows(spark, rows, "component long, src long, dst long")
     expected = [(node, hops) for node, (_, hops) in walked.items() if hops]
     assert_same_rows(graphs.hops_from_root(edges, task_edges), expected)

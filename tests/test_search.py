@@ -14,6 +14,7 @@ from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import cross_pairs, molecule_pairs, top_pairs
 from twinprint.operators.search import closest_links, link_sets, match_sets, spanning_edges
 from twinprint.plans import lookups, replicas
+from twinprint.sources import scratch
 
 
 def analogues(seed: int, families: int, size: int, edits: int) -> Molecules:
@@ -31,7 +32,7 @@ def small_blocks(monkeypatch):
     """Scale the limits down, so that a few hundred sets behave like many millions."""
     monkeypatch.setattr(buckets, "SETS_PER_BLOCK", 20)
     monkeypatch.setattr(buckets, "CENSUS_SHARE", 0.5)
-    monkeypatch.setattr(buckets, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 10)
 
 
 @pytest.mark.parametrize(("tau", "depth"), [(0.5, 1), (0.8, 3), (0.87, 2), (1.0, 1)])

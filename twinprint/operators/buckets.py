@@ -16,7 +16,7 @@ from twinprint.functions.bitsets import exact_threshold, with_similarity
 from twinprint.functions.keys import lottery_draw
 from twinprint.functions.vectorized import packed_words
 from twinprint.operators.collection import Profile, suffixed
-from twinprint.sources.scratch import materialize
+from twinprint.sources import scratch
 
 # A bucket with more sets than this is cut into blocks, and each two blocks meet under a key of
 # their own. Such buckets are spotted by counting a share of the sets; all sets are then joined.
@@ -24,9 +24,6 @@ SETS_PER_BLOCK = 2_000
 CENSUS_SHARE = 0.01
 CENSUS_SEED = 7
 
-# Most fixed-width rows, of about 50 bytes, that are ever broadcast.
-BROADCAST_ROWS = 500_000
-
 
 class KeyScheme(Protocol):
     """Gives sets the keys under which they meet."""
@@ -96,7 +93,7 @@ def meet_between(
 
     If the former are few they are broadcast, and the latter are scanned, not shuffled.
     """
-    if asked_count <= BROADCAST_ROWS:
+    if asked_count <= scratch.BROADCAST_ROWS:
         return _meet(asked, entries, condition, "broadcast")
     tiled = tile_both(asked, oversized_buckets(asked), entries, oversized_buckets(entries))
     return _meet(*tiled, condition)
@@ -131,16 +128,8 @@ def blocks_needed() -> Column:
 
 def oversized_buckets(entries: DataFrame) -> DataFrame | None:
     """``(key, blocks)`` for the buckets that must be cut up, or None if there are none."""
-    return lookup_table(census(entries).groupBy("key").agg(blocks_needed()).where("blocks > 1"))
-
-
-def lookup_table(rows: DataFrame) -> DataFrame | None:
-    """Fixed-width rows, stored and marked for broadcast if they are few; None if there are none."""
-    count = rows.count()
-    if count == 0:
-        return None
-    stored = materialize(rows)
-    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+    sizes = census(entries).groupBy("key").agg(blocks_needed())
+    return scratch.lookup_table(sizes.where("blocks > 1"))
 
 
 def tile_both(

@@ -18,7 +18,7 @@ from twinprint.operators import buckets
 from twinprint.operators.collection import among, suffixed
 from twinprint.operators.pairs import first_rows
 from twinprint.session import shuffle_partitions
-from twinprint.sources.scratch import materialize
+from twinprint.sources.scratch import lookup_table, materialize
 
 # A bucket's hub is the most central of this many of its sets.
 HUB_NOMINEES = 64
@@ -40,7 +40,7 @@ def find_hubs(entries: DataFrame, oversized: DataFrame, tau: float) -> DataFrame
     central = first_rows(remoteness, 1, ["remoteness", "rank_a"], by=["key_a"])
     near = central.join(suffixed(sample, "_b"), buckets.may_reach(tau))
     sized = near.groupBy("key_a", "set_id_a").agg(buckets.blocks_needed())
-    return buckets.lookup_table(sized.where("blocks > 1").drop("blocks").toDF("key", "hub"))
+    return lookup_table(sized.where("blocks > 1").drop("blocks").toDF("key", "hub"))
 
 
 class Crowds:

@@ -8,18 +8,21 @@ executor repeats part of one pass at most.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import reduce
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.session import shuffle_partitions
-from twinprint.sources.scratch import materialize
+from twinprint.sources.scratch import lookup_table, materialize, scratch_path
 
 # Most edges of one connected remainder that a single task is given.
 TASK_EDGES = 500_000
 
+# Most hops that a breadth-first search takes before it drops the edges it is done with.
+HOPS_PER_PASS = 16
+
 
 def connected_components(
     edges: DataFrame, by: Sequence[str] = (), task_edges: int = TASK_EDGES
@@ -88,14 +91,21 @@ def hops_from_root(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     forward = edges.select("component", "src", "dst")
     directed = forward.union(edges.select("component", "dst", "src")).where("dst != component")
     frontier = directed.withColumn("hops", F.expr("if(src = component, 1, NULL)"))
-    return _solve_by_component(frontier, _next_hop, _all_hops, "node long, hops int", task_edges)
+    return _solve_by_component(frontier, _next_hops, _all_hops, "node long, hops int", task_edges)
+
 
+def _next_hops(edges: DataFrame, passes_done: int) -> tuple[DataFrame, DataFrame]:
+    """Edges lead to unreached nodes; those that leave the frontier carry ``hops``.
 
-def _next_hop(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges lead to unreached nodes; those that leave the frontier carry ``hops``."""
-    reached = materialize(edges.where("hops IS NOT NULL").select("dst", "hops").distinct())
-    onward = reached.selectExpr("dst AS src", "hops + 1 AS hops")
-    rest = edges.drop("hops").join(reached, "dst", "left_anti").join(onward, "src", "left")
+    A hop only reads the edges, while a pass rewrites them. So later passes take more hops.
+    """
+    reached = frontier = materialize(edges.dropna(subset=["hops"])["dst", "hops"].distinct())
+    plain, onward = edges.drop("hops"), ("dst AS src", "hops + 1 AS hops")
+    for _ in range(1, min(2**passes_done, HOPS_PER_PASS)):
+        adjacent = plain.join(frontier.selectExpr(*onward), "src")["dst", "hops"].distinct()
+        frontier = materialize(adjacent.join(reached, "dst", "left_anti"))
+        reached = reached.union(frontier)
+    rest = plain.join(reached, "dst", "left_anti").join(frontier.selectExpr(*onward), "src", "left")
     return reached.withColumnRenamed("dst", "node"), rest
 
 
@@ -125,7 +135,7 @@ def followers(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     return _solve_by_component(ordered, _next_followers, _all_followers, "node long", task_edges)
 
 
-def _next_followers(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _next_followers(edges: DataFrame, passes_done: int) -> tuple[DataFrame, DataFrame]:
     """Nodes that no undecided node precedes lead, and their neighbors follow."""
     from_leaders = edges.join(edges.selectExpr("dst AS src").distinct(), "src", "left_anti")
     decided = materialize(from_leaders.selectExpr("dst AS node").distinct())
@@ -145,30 +155,32 @@ def _all_followers(edges: pd.DataFrame) -> pd.DataFrame:
 
 def _solve_by_component(
     edges: DataFrame,
-    advance: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    advance: Callable[[DataFrame, int], tuple[DataFrame, DataFrame]],
     finish: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     task_edges: int,
 ) -> DataFrame:
     """Solve a problem that never crosses a component's border.
 
-    ``advance`` settles some nodes of the oversized components and returns them with the edges
-    still open. Once every component fits a task, ``finish`` settles many at a time.
+    ``finish`` settles the components that fit a task, many at a time. ``advance`` settles some
+    nodes of the others and returns them with the edges still open, which go into the next pass.
     """
-    settled = []
-    while True:
+    spark = edges.sparkSession
+    settled, tasks = scratch_path(spark, "settled"), shuffle_partitions(spark)
+
+    def finish_in_packs(small: DataFrame, edge_count: int) -> DataFrame:
+        packs = max(4 * tasks, math.ceil(edge_count / TASK_EDGES))
+        packed = small.withColumn("pack", F.pmod(F.xxhash64("component"), F.lit(packs)))
+        return packed.repartition(tasks, "pack").groupBy("pack").applyInPandas(finish, schema)
+
+    for passes_done in count():
         edges = materialize(edges)
         sizes = edges.groupBy("component").count()
         largest, edge_count = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
         if largest <= task_edges:
-            break
-        oversized = materialize(sizes.where(F.col("count") > task_edges).select("component"))
-        nodes, rest = advance(edges.join(oversized, "component", "left_semi"))
-        settled.append(nodes)
-        edges = edges.join(oversized, "component", "left_anti").unionByName(rest)
-
-    tasks = shuffle_partitions(edges.sparkSession)
-    packs = max(4 * tasks, math.ceil(edge_count / TASK_EDGES))
-    packed = edges.withColumn("pack", F.pmod(F.xxhash64("component"), F.lit(packs)))
-    finished = packed.repartition(tasks, "pack").groupBy("pack").applyInPandas(finish, schema)
-    return reduce(DataFrame.unionByName, settled, finished)
+            last = finish_in_packs(edges, edge_count)
+            return last.unionByName(spark.read.parquet(settled)) if passes_done else last
+        oversized = lookup_table(sizes.where(F.col("count") > task_edges).select("component"))
+        finished = finish_in_packs(edges.join(oversized, "component", "left_anti"), edge_count)
+        nodes, edges = advance(edges.join(oversized, "component", "left_semi"), passes_done)
+        finished.unionByName(nodes).write.mode("append").parquet(settled)
