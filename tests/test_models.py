@@ -73,14 +73,6 @@ def test_bands_widen_with_the_library_until_the_signature_is_used_up(spark):
     assert huge[1]
 
 
-def test_a_signature_that_is_too_short_only_filters_exact_candidates(
-    spark, on_thresholds, monkeypatch
-):
-    monkeypatch.setattr(Banding, "suits", lambda *_: False)
-    links = approximate_links(MinHashModel.fit(spark, 16), on_thresholds, 0.8)
-    assert rows_of(links["set_id_a", "set_id_b"]) == [(1, 2), (3, 4), (5, 6)]
-
-
 def test_missing_models_are_all_named(spark, output_dir):
     store = ModelStore(spark, output_dir)
     store.load_or_fit([32])

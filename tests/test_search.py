@@ -9,8 +9,9 @@ from tests import brute_force
 from tests.brute_force import Molecules, flat
 from tests.helpers import assert_same_rows, collection_of, rows_of, stored_files
 from twinprint.errors import InputError
-from twinprint.operators import buckets, neighbors
+from twinprint.operators import buckets, neighbors, search
 from twinprint.operators.covering import Covering
+from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.pairs import cross_pairs, molecule_pairs, top_pairs
 from twinprint.operators.search import closest_links, link_sets, match_sets, spanning_edges
 from twinprint.plans import lookups, replicas
@@ -63,6 +64,17 @@ def test_a_crowd_is_spanned_by_few_edges(spark, small_blocks):
     assert sum(at == 0.8 for at, _, _ in edges) < 2 * len(set_ids)
 
 
+def test_overfull_bands_give_way_to_exact_keys(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(search, "COMPARISONS_PER_SET", 5)
+    molecules = analogues(seed=7, families=3, size=100, edits=20)
+    molecules.sets |= {9001: tuple(range(500, 540)), 9002: tuple(range(501, 540))}
+    collection = collection_of(spark, molecules.sets)
+    # The one hash is the least position, which a family shares and the last two sets do not.
+    banding = Banding.consecutive(MinHashModel.from_flat([1, 0]), 1)
+    pairs = molecule_pairs(link_sets(collection, 0.95, banding), collection.members)
+    assert_same_rows(pairs, flat(molecules.pairs(0.95)))
+
+
 def test_two_large_sides_meet_in_tiles(spark, small_blocks):
     left = analogues(seed=3, families=2, size=90, edits=9)
     right = analogues(seed=4, families=3, size=90, edits=9)

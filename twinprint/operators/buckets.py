@@ -121,15 +121,17 @@ def census(entries: DataFrame) -> DataFrame:
     return entries.where(lottery_draw("set_id", CENSUS_SEED) < CENSUS_SHARE)
 
 
-def blocks_needed() -> Column:
-    """Aggregate over census rows: how many blocks the sets that they stand for would fill."""
-    return F.ceil(F.count("*") / (CENSUS_SHARE * SETS_PER_BLOCK)).alias("blocks")
-
-
 def oversized_buckets(entries: DataFrame) -> DataFrame | None:
     """``(key, blocks)`` for the buckets that must be cut up, or None if there are none."""
-    sizes = census(entries).groupBy("key").agg(blocks_needed())
-    return scratch.lookup_table(sizes.where("blocks > 1"))
+    blocks = F.ceil(F.count("*") / (CENSUS_SHARE * SETS_PER_BLOCK)).alias("blocks")
+    return scratch.lookup_table(census(entries).groupBy("key").agg(blocks).where("blocks > 1"))
+
+
+def comparisons_in(oversized: DataFrame | None) -> float:
+    """About how many pairs the oversized buckets hold."""
+    if oversized is None:
+        return 0
+    return oversized.agg(F.sum((F.col("blocks") * SETS_PER_BLOCK) ** 2 / 2)).first()[0]
 
 
 def tile_both(

@@ -29,18 +29,20 @@ SETS_PER_STEP = 64
 
 def find_hubs(entries: DataFrame, oversized: DataFrame, tau: float) -> DataFrame | None:
     """``(key, hub)`` for the oversized buckets that hold a crowd, or None if none does."""
-    sample = materialize(buckets.census(entries).join(oversized, "key", "left_semi"))
-    nominees = first_rows(sample, HUB_NOMINEES, [F.xxhash64("set_id")], by=["key"])
-    remoteness = (
+    first = first_rows(buckets.census(entries), HUB_NOMINEES, [F.xxhash64("set_id")], by=["key"])
+    nominees = materialize(first.join(oversized, "key"))
+    rated = (
         suffixed(nominees, "_a")
-        .join(suffixed(nominees, "_b"), F.expr("key_a = key_b"))
-        .groupBy(*suffixed(nominees, "_a").columns)
-        .agg(F.sum(buckets.least_differences()).alias("remoteness"))
+        .join(suffixed(nominees, "_b"), F.expr("key_a = key_b AND set_id_a != set_id_b"))
+        .groupBy("key_a", "set_id_a", "rank_a", "blocks_a")
+        .agg(
+            F.sum(buckets.least_differences()).alias("remoteness"),
+            F.avg(buckets.may_reach(tau).cast("int")).alias("near_share"),
+        )
     )
-    central = first_rows(remoteness, 1, ["remoteness", "rank_a"], by=["key_a"])
-    near = central.join(suffixed(sample, "_b"), buckets.may_reach(tau))
-    sized = near.groupBy("key_a", "set_id_a").agg(buckets.blocks_needed())
-    return lookup_table(sized.where("blocks > 1").drop("blocks").toDF("key", "hub"))
+    central = first_rows(rated, 1, ["remoteness", "rank_a"], by=["key_a"])
+    crowded = central.where("near_share * blocks_a > 1")
+    return lookup_table(crowded.selectExpr("key_a AS key", "set_id_a AS hub"))
 
 
 class Crowds:

@@ -24,27 +24,51 @@ from twinprint.operators.crowds import Crowds, find_hubs
 from twinprint.operators.molecules import resolve_molecules, usable_rows
 from twinprint.sources.scratch import materialize
 
+# So many sketch tests for each set cost about as much as a whole exact search.
+COMPARISONS_PER_SET = 5_000
+
 # Stored keys for repeated searches are tuned to this many query sets at a time.
 QUERY_SETS_PER_SEARCH = 25_000
 
 Matcher = Callable[[Collection], DataFrame]
 
 
+def _choose_scheme(
+    collection: Collection, tau: float, preferred: KeyScheme | None, meet_in: Sequence[Column | str]
+) -> tuple[KeyScheme, DataFrame | None]:
+    """The scheme to search with, and its oversized buckets.
+
+    Bands fill up in a large or lopsided collection until their join is quadratic. The exact keys
+    then take over, since they find the same links and more.
+    """
+
+    def with_census(scheme: KeyScheme) -> tuple[KeyScheme, DataFrame | None]:
+        if collection.profile.sets <= buckets.SETS_PER_BLOCK:
+            return scheme, None
+        return scheme, buckets.oversized_buckets(bucket_entries(collection.sets, scheme, meet_in))
+
+    exact = Covering(collection.profile, tau)
+    scheme, oversized = with_census(preferred or exact)
+    budget = COMPARISONS_PER_SET * collection.profile.sets
+    if scheme is exact or buckets.comparisons_in(oversized) <= budget:
+        return scheme, oversized
+    choices = (scheme, oversized), with_census(exact)
+    return min(choices, key=lambda choice: buckets.comparisons_in(choice[1]))
+
+
 def _candidates(
     collection: Collection,
     tau: float,
-    scheme: KeyScheme | None = None,
+    preferred: KeyScheme | None = None,
     meet_in: Sequence[Column | str] = (),
 ) -> tuple[DataFrame, Crowds | None]:
     """The candidates that lie inside no crowd, and the crowds if there are any."""
-    scheme = scheme or Covering(collection.profile, tau)
+    scheme, oversized = _choose_scheme(collection, tau, preferred, meet_in)
 
     def entries_of(sets: DataFrame, *carried: str) -> DataFrame:
         return bucket_entries(sets, scheme, meet_in, *carried)
 
     entries = entries_of(collection.sets)
-    fits_one_block = collection.profile.sets <= buckets.SETS_PER_BLOCK
-    oversized = None if fits_one_block else buckets.oversized_buckets(entries)
     hubs = None if oversized is None else find_hubs(entries, oversized, tau)
     if hubs is None:
         return buckets.meet_within(entries, oversized, may_reach(tau)), None
@@ -61,9 +85,9 @@ def link_sets(
 ) -> DataFrame:
     """Links of similarity ``tau`` or more within a collection, with ``set_id_a <= set_id_b``.
 
-    A set with several copies is linked to itself. Without a ``scheme`` no link is missed.
-    ``meet_in`` lists expressions on the sets' columns; sets that have none of these values in
-    common need not be compared.
+    A set with several copies is linked to itself. Without a ``scheme`` no link is missed, and
+    with one, none whose sets share a key. ``meet_in`` lists expressions on the sets' columns;
+    sets that have none of these values in common need not be compared.
     """
     sets = collection.sets
     candidates, crowds = _candidates(collection, tau, scheme, meet_in)
