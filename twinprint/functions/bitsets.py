@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.errors import InputError
-from twinprint.functions.counting import ratio
+from twinprint.functions.counting import as_column, ratio
 from twinprint.settings import WIDTH
 
 
@@ -18,10 +18,13 @@ def _in_range(position: Column) -> Column:
     return position.between(0, WIDTH - 1)
 
 
-def to_set(raw_bits: Column | str) -> Column:
+def to_set(delivered: Column | str) -> Column:
     """Clean a delivered bit list: drop null, repeated and out-of-range positions, and sort."""
+    raw_bits = as_column(delivered).try_cast("array<int>")
+    # Most lists are clean already. A walk that leaves the range at any step not upward shows it.
+    end = F.aggregate(raw_bits, F.lit(-1), lambda last, at: F.when(at > last, at).otherwise(WIDTH))
     cleaned = F.sort_array(F.array_distinct(F.filter(raw_bits, _in_range)))
-    return F.coalesce(cleaned, F.array().cast("array<int>"))
+    return F.coalesce(F.when(end < WIDTH, raw_bits), cleaned, F.array().cast("array<int>"))
 
 
 def has_bits(raw_bits: Column | str) -> Column:
@@ -90,5 +93,4 @@ def whole_percent(similarity: Column) -> Column:
 
 def comma_list(numbers: Column | str) -> Column:
     """An array of integers as text, such as ``3,17,2040``."""
-    column = F.col(numbers) if isinstance(numbers, str) else numbers
-    return F.array_join(column.cast("array<string>"), ",")
+    return F.array_join(as_column(numbers).cast("array<string>"), ",")

@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(column_or_name: Column | str) -> Column:
+    return F.col(column_or_name) if isinstance(column_or_name, str) else column_or_name
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or 0 where there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
@@ -16,5 +20,5 @@ def pairs_among(count: Column) -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``where``, 0 without any."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+    counted = amount if where is None else F.when(where, as_column(amount))
+    return F.coalesce(F.sum(counted), F.lit(0))

@@ -124,12 +124,7 @@ def spanning_edges(collection: Collection, thresholds: Sequence[float]) -> DataF
     return edges.union(spanning_edges(collection, higher)) if higher else edges
 
 
-def closest_links(
-    collection: Collection,
-    pairs: int,
-    thresholds: Sequence[float],
-    search: Callable[[Collection, float], DataFrame] = link_sets,
-) -> DataFrame:
+def closest_links(collection: Collection, pairs: int, thresholds: Sequence[float]) -> DataFrame:
     """The links at the highest threshold that yields ``pairs`` molecule pairs, else at the lowest.
 
     A search is far cheaper at a high threshold, and none is needed if copies alone are enough.
@@ -138,7 +133,7 @@ def closest_links(
     for tau in sorted(thresholds, reverse=True):
         if links.agg(total("pairs")).first()[0] >= pairs:
             break
-        links = materialize(search(collection, tau))
+        links = materialize(link_sets(collection, tau))
     return links
 
 
