@@ -58,13 +58,17 @@ def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFram
     return spark.read.schema(read_as or frame.schema).parquet(path)
 
 
+def measured(rows: DataFrame, most: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Rows of bounded width, stored and marked for broadcast if they are few, and their number."""
+    stored = materialize(rows)
+    count = stored.count()
+    return (F.broadcast(stored) if count <= most else stored), count
+
+
 def lookup_table(rows: DataFrame) -> DataFrame | None:
     """Fixed-width rows, stored and marked for broadcast if they are few; None if there are none."""
-    count = rows.count()
-    if count == 0:
-        return None
-    stored = materialize(rows)
-    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+    stored, count = measured(rows)
+    return stored if count else None
 
 
 @contextmanager
