@@ -6,7 +6,12 @@ import numpy as np
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+    return 1 / (1 + np.exp(np.minimum(-margins, 80)))
+
+
+def tanh(values: np.ndarray) -> np.ndarray:
+    """As ``np.tanh``, which takes twice as long."""
+    return 2 / (1 + np.exp(np.minimum(-2 * values, 80))) - 1
 
 
 def log_odds(labels: np.ndarray) -> float:

@@ -50,8 +50,8 @@ class Training:
         syncs: the corpus is dealt into so many parts, and the tasks' networks averaged after each.
     """
 
-    hidden: int = 24
-    network_words: int = 2048
+    hidden: int = 16
+    network_words: int = 1024
     broadcast_words: int = 500_000
     window: int = 16
     syncs: int = 4

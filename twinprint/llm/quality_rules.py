@@ -117,7 +117,7 @@ def jensen_shannon(first: str, second: str) -> Column:
 
 
 def _within(distance: str, limit: float, bins: int) -> Column:
-    """Chance adds about (bins - 1) / (8 n ln 2) to the squared distance of n words; allow twice that."""
+    """Chance adds about (bins - 1) / (8 n ln 2) to a squared distance. Twice that is allowed."""
     chance = F.try_divide(F.lit((bins - 1) / (4 * math.log(2))), "n_words")
     return F.coalesce(F.col(distance) ** 2 <= limit**2 + chance, F.lit(True))
 
@@ -155,6 +155,7 @@ def _common_words(docs: DataFrame, rules: Rules) -> DataFrame:
 
 def _profiles(docs: DataFrame) -> DataFrame:
     """The counts and both histograms of each document, in one pass and without a shuffle."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     parts = docs.select(
         "doc_id",
         "lang",
@@ -164,7 +165,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
         F.length("text").alias("chars"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.regexp_replace("text", r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "").alias("others"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        lines.alias("lines"),
         F.filter("words", lambda word: F.array_contains("common", word)).alias("hits"),
     )
 
@@ -216,7 +217,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda hash, i: F.struct(hash.alias("hash"), i.alias("start")))
+        placed = F.transform(windows, lambda key, i: F.struct(key.alias("hash"), i.alias("start")))
         starts = _given(F.sort_array(placed), repeated_starts)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_given(starts, covered))

@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from twinprint.llm.gradients import Adam, sigmoid
+from twinprint.llm.gradients import Adam, sigmoid, tanh
 from twinprint.llm.words import Runs
 
 # Most sequences that step through the network side by side, and about the most symbols in a window.
-MAX_STREAMS = 512
-WINDOW_SYMBOLS = 8192
+# Neither is a power of two, at which the rows of an array would evict each other from the cache.
+MAX_STREAMS = 400
+WINDOW_SYMBOLS = 6000
 
 # A text is dealt into few enough streams to give so many updates.
 MIN_UPDATES = 100
@@ -139,7 +140,7 @@ class Network:
             before = state * goes_on
             given, echoed = layers.inputs.take(symbols, axis=1), layers.recurrent @ before
             gates, echo = sigmoid(given[: 2 * size] + echoed[: 2 * size]), echoed[2 * size :]
-            proposal = np.tanh(given[2 * size :] + gates[size:] * echo)
+            proposal = tanh(given[2 * size :] + gates[size:] * echo)
             states[:-1, step] = state = proposal + gates[:size] * (before - proposal)
             if trace is not None:
                 trace.append((before, gates, echo, proposal, goes_on))
