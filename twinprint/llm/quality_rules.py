@@ -48,7 +48,7 @@ class Rules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.15
     max_word_distance: float = 0.27
     min_histogram_words: int = 50
     common_words: int = 16
