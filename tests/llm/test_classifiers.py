@@ -46,7 +46,8 @@ def test_quality_model_tells_prose_from_junk(spark):
 
 def test_toxicity_model_learns_what_only_pairs_of_terms_reveal(spark):
     # Made-up stand-ins for insults and names of groups. Each is as often harmless as it is toxic.
-    pairs = {("grub", "zorns"): 1, ("snarf", "velks"): 1, ("grub", "velks"): 0, ("snarf", "zorns"): 0}
+    pairs = {("grub", "zorns"): 1, ("snarf", "velks"): 1}
+    pairs |= {("grub", "velks"): 0, ("snarf", "zorns"): 0}
     writer = Writer(2)
     examples = [(writer.prose(20, *pair), pairs[pair]) for pair in list(pairs) * 400]
     assert held_out_accuracy(spark, examples, *TOXICITY) >= 0.95

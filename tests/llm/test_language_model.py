@@ -90,7 +90,7 @@ def test_counts_are_exact_and_context_is_learned(spark):
     for word, entry in zip(known, lexicon.look_up(pa.array(known))[2], strict=True):
         shares[entry] += counts[word.encode()] + 1
     entries = lexicon.look_up(pa.array([fresh]))[2]
-    within = [(counts[w] + 1) / shares[e] for w, e in zip(lowered_words(fresh), entries, strict=True)]
+    within = np.divide([counts[w] + 1 for w in lowered_words(fresh)], [shares[e] for e in entries])
     in_context = plain_log_likelihood(model.network, lexicon.symbols[[*entries, -1]].tolist())
     assert score[-1] == pytest.approx(in_context / math.log(10) + np.log10(within).sum(), rel=1e-5)
 

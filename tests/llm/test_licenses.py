@@ -19,8 +19,8 @@ def shingles(text: str) -> list[tuple]:
 
 
 def test_every_wording_is_found_at_every_alignment():
-    writer, cases = Writer(1), [case for case in WORDINGS for _ in range(9)]
-    texts = [f"{writer.prose(i % 9)} {text} {writer.prose(i % 5)}" for i, (_, text) in enumerate(cases)]
+    prose, cases = Writer(1).prose, [case for case in WORDINGS for _ in range(9)]
+    texts = [f"{prose(i % 9)} {text} {prose(i % 5)}" for i, (_, text) in enumerate(cases)]
     found = TemplateIndex.build().scan(pa.array(texts)).to_pylist()
     for (name, wording), text, [notice] in zip(cases, texts, found, strict=True):
         assert (notice["license"], notice["containment"]) == (name, 1)
@@ -30,7 +30,7 @@ def test_every_wording_is_found_at_every_alignment():
 def test_edited_notices_match_exactly_if_their_containment_suffices():
     writer, wording = Writer(2), NOTICES["MIT"][2]
     edited = (writer.edit(wording, changes % 7) for changes in range(300))
-    texts = [f"{writer.prose(40 + i % 4)} {text} {writer.prose(30)}" for i, text in enumerate(edited)]
+    texts = [f"{writer.prose(40 + i % 4)} {t} {writer.prose(30)}" for i, t in enumerate(edited)]
     found = TemplateIndex.build({"MIT": [wording]}).scan(pa.array(texts)).to_pylist()
     wanted = set(shingles(wording))
     shares = [len(wanted.intersection(shingles(text))) / len(wanted) for text in texts]

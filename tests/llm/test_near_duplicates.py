@@ -63,8 +63,8 @@ def test_pairs_on_the_threshold_share_roots_as_often_as_theory_says(spark):
     halves = np.hstack([elements[:, :45], elements[:, 5:]]).ravel().astype(np.uint64)
     signatures = search.signatures(Runs(halves, np.full(1000, 45))).to_pylist()
     sets = report_rows(spark, enumerate(signatures), "id long, signature binary")
-    shared = roots(search, sets).groupBy(F.expr("id DIV 2 AS pair"), "node").count().where("count > 1")
-    trees = [count for _, count in rows_of(shared.groupBy("pair").count())]
+    nodes = roots(search, sets).groupBy(F.expr("id DIV 2 AS pair"), "node").count()
+    trees = [count for _, count in rows_of(nodes.where("count > 1").groupBy("pair").count())]
     assert len(trees) == 500
     assert np.mean(trees) / search.trees == pytest.approx(0.8**3, abs=0.02)
     assert ChosenPaths(recall=0.9).trees < search.trees < ChosenPaths(levels=6).trees

@@ -40,13 +40,15 @@ def test_the_histogram_plan_equals_packing_one_piece_at_a_time(histogram):
 
 
 def test_the_plan_does_not_grow_with_the_corpus():
-    assert len(list(plan_packs({length: 10**12 // length for length in range(1, 513)}, 512))) < 10**5
+    histogram = {length: 10**12 // length for length in range(1, 513)}
+    assert len(list(plan_packs(histogram, 512))) < 10**5
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_documents_come_back_from_the_sequences(spark, name, by_word):
     writer, file = Writer(1), tokenizer_file(f"{name}.json")
     texts = [*ODD_TEXTS, "It's ́é ΟΔΟΣ \x0b\x1c 12", "a " * 63, "a " * 64, "a " * 127]
+    texts += ["End. END., ..., x.y. é. e\u0301. 1. it's. a!. <|ENDOFTEXT|>. İ, ǅ. 日本."]
     texts += [writer.prose(size) for size in (*range(1, 90), 5000)]
     rows = [*enumerate(texts), (None, "x"), (3, "x")]
     pieces = tokenize_into_pieces(documents(spark, rows), file, 1, 64, by_word)

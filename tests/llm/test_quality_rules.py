@@ -17,7 +17,7 @@ def base_figures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
+    repeated = {i + j for i, window in enumerate(windows) if uses[window] > 1 for j in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -39,7 +39,8 @@ def rows() -> list[tuple]:
     ]
     eight, filler = "a b c d e f g h", " ".join(map(str, range(42)))
     odd = [*ODD_TEXTS, "a " * 8, "a " * 9, f"{eight} x {eight}", "a\n\n \n \na\na \n<a>\r\n<a>\r"]
-    odd += [f"{eight} i {filler} {eight} i", f"{eight} i {filler[2:]} {eight} i", first.prose(50_000)]
+    odd += [f"{eight} i {filler} {eight} i", f"{eight} i {filler[2:]} {eight} i"]
+    odd += [first.prose(50_000)]
     others = [*enumerate(junk, 100), *enumerate(odd, 200), (None, "x"), (203, "x")]
     return prose + [(doc_id, text, "one") for doc_id, text in others]
 
@@ -56,7 +57,8 @@ def test_counts_and_verdicts(spark, rows, capsys, monkeypatch, broadcast_languag
 
 
 def test_jensen_shannon_distance(spark):
-    cases = [([1, 3], [2, 6], 0.0), ([5, 0], [0, 2], 1.0), ([0, 0], [1, 1], None), ([1], None, None)]
+    cases = [([1, 3], [2, 6], 0.0), ([5, 0], [0, 2], 1.0)]
+    cases += [([0, 0], [1, 1], None), ([1], None, None)]
     cases.append(([1, 1], [1, 0], math.sqrt(1.5 - 0.75 * math.log2(3))))
     table = report_rows(spark, cases, "p array<int>, q array<int>, distance double")
     assert_same_rows(table.select("p", "q", jensen_shannon("p", "q")), cases)

@@ -30,7 +30,7 @@ def test_every_shard_and_its_beginning_match_the_mixture(docs, capsys, output_di
     for shard in shards:
         assert shard["slot"] in (list(range(143)), list(range(144)))
         for part in (shard["source"], shard["source"][:40]):
-            assert all(abs(part.count(s) - size * len(part) / 1003) < 2 for s, size in SIZES.items())
+            assert all(abs(part.count(s) - n * len(part) / 1003) < 2 for s, n in SIZES.items())
 
 
 def test_the_seed_decides_and_the_partitioning_does_not(docs):
@@ -42,6 +42,7 @@ def test_the_seed_decides_and_the_partitioning_does_not(docs):
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None)] * 3 + [(1, "", "a")] * 2])
 def test_fewer_rows_than_shards(spark, rows):
-    placed = rows_of(interleave_shards(documents(spark, rows, ", source string"), 16)["shard", "slot"])
+    few = documents(spark, rows, ", source string")
+    placed = rows_of(interleave_shards(few, 16)["shard", "slot"])
     assert len(set(placed)) == len(rows)
     assert all(0 <= shard < 16 and slot == 0 for shard, slot in placed)

@@ -43,7 +43,7 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, output_dir):
     writer = Writer(2)
     menu = writer.prose(200)
-    rows = [(n, f"<nav>{menu}</nav>{writer.prose(30)}", f"http://a.example/{n}") for n in range(300)]
+    rows = [(n, f"<p>{menu}</p>{writer.prose(30)}", f"http://a.example/{n}") for n in range(300)]
     day = datetime(2024, 5, 6, tzinfo=UTC)
     index = write_archives(pages(spark, rows), output_dir, captured_at=day).collect()
     page_id, archive, offset, length = index[-1]

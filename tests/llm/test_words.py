@@ -28,7 +28,10 @@ def test_words_shingles_and_tallies(texts, width):
     assert spelled(words) == sum(split, [])
     assert_one_to_one(spelled(words), words.hashes().values)
 
-    runs = [[tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))] for w in split]
+    runs = [
+        [tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))]
+        for own in split
+    ]
     shingles = words.hashes().shingles(width)
     assert_one_to_one(sum(runs, []), shingles.values)
     distinct, uses = shingles.tally()
