@@ -42,3 +42,13 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)
+
+
+def test_a_cluster_may_use_a_local_path_only_if_executors_share_it(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(scratch, "configured_folder", lambda _: f"file:{tmp_path}/mounted")
+    assert scratch.shared_folder(spark).endswith("mounted")
+    monkeypatch.setattr(scratch, "configured_folder", lambda _: f"file:{tmp_path}/own_disk")
+    monkeypatch.setattr(scratch, "find", lambda *_: [])
+    with pytest.raises(InputError, match="every executor can reach"):
+        scratch.shared_folder(spark)

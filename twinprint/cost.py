@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 JOB_GROUP = "spark.jobGroup.id"
+RETENTION_SETTINGS = ("spark.ui.retainedJobs", "spark.ui.retainedStages")
 COST_COLUMNS = "runtime_sec double, shuffle_read_bytes bigint, shuffle_write_bytes bigint"
 
 Result = TypeVar("Result")
@@ -55,10 +56,14 @@ def _shuffle_bytes(spark: SparkSession, tag: str) -> tuple[int, int]:
     try:
         context.listenerBus().waitUntilEmpty()
         jobs = filter(None, map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag)))
+        listed = {stage for job in jobs for stage in job.stageIds}
         # A long session soon forgets the stages that a job skipped; they moved no bytes.
-        known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        known = filter(tracker.getStageInfo, listed)
         stages = list(map(context.statusStore().lastStageAttempt, known))
+        retained = min(context.conf().getInt(setting, 1000) for setting in RETENTION_SETTINGS)
     except Py4JError as error:
         log.warning("Shuffle volume is unavailable and reported as 0: %s", error)
         return 0, 0
+    if listed and max(listed) - min(listed) >= 0.9 * retained - 1:
+        log.warning("Shuffle volume may be too low; raise %s and %s", *RETENTION_SETTINGS)
     return sum(s.shuffleReadBytes() for s in stages), sum(s.shuffleWriteBytes() for s in stages)

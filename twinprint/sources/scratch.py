@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinprint.errors import InputError
-from twinprint.sources.files import SUCCESS_MARKER, locate
+from twinprint.sources.files import SUCCESS_MARKER, find, locate
 
 # Most fixed-width rows, of about 50 bytes, that are ever broadcast.
 BROADCAST_ROWS = 500_000
@@ -38,11 +38,26 @@ def configured_folder(spark: SparkSession) -> str | None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     configured = configured_folder(spark)
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local"):
+        return (configured or _local_folder().name).rstrip("/")
+    if not (configured and _executors_share(spark, configured)):
         raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder().name
+    return configured.rstrip("/")
+
+
+@cache
+def _executors_share(spark: SparkSession, folder: str) -> bool:
+    """A ``file:`` folder may be a shared mount or each machine's own disk. A trial write tells."""
+    trial = f"{folder}/trial-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, trial)
+    if file_system.getUri().getScheme() != "file":
+        return True
+    tasks = spark.sparkContext.defaultParallelism
+    try:
+        spark.range(tasks, numPartitions=tasks).write.parquet(trial)
+        return len(find(spark, f"{trial}/part-*")) == tasks
+    finally:
+        file_system.delete(location, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -58,11 +73,11 @@ def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFram
     return spark.read.schema(read_as or frame.schema).parquet(path)
 
 
-def measured(rows: DataFrame, most: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """Rows of bounded width, stored and marked for broadcast if they are few, and their number."""
     stored = materialize(rows)
     count = stored.count()
-    return (F.broadcast(stored) if count <= most else stored), count
+    return (F.broadcast(stored) if count <= BROADCAST_ROWS else stored), count
 
 
 def lookup_table(rows: DataFrame) -> DataFrame | None:
