@@ -6,14 +6,17 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, odd_rows
 from tests.helpers import assert_same_rows, rows_of, stored_files
 from twinprint.errors import InputError
+from twinprint.operators.sampling import structure_sample
 from twinprint.plans import preparation
 from twinprint.sources.store import Store
+from twinprint.sources.tables import report_rows
 from twinprint.sources.wide import read_sparse
-from twinprint.stages.intake import Intake
+from twinprint.stages.intake import Intake, key_molecules
 
 
 @pytest.fixture(scope="module")
@@ -60,20 +63,32 @@ def test_only_equal_settings_share_a_working_set(spark, data_dir, incoming):
     assert_same_rows(preparation.stage_reuse_by_settings(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["columnar", "expressions"])
-def test_positions_come_from_column_names(spark, odd_table, tmp_path, whole_file_bytes):
+def test_positions_come_from_column_names(spark, odd_table, tmp_path):
     backwards = odd_table.column_names[::-1]
     new_names = [name.removeprefix("bit_").upper() for name in backwards]
     renamed = odd_table.select(backwards).rename_columns(new_names)
-    sparse = read_sparse(spark, write(renamed, tmp_path), "", whole_file_bytes=whole_file_bytes)
+    sparse = read_sparse(spark, write(renamed, tmp_path), "")
     assert_same_rows(sparse.drop("sa_score", "sa_label"), position_lists(odd_table))
 
 
-def test_tasks_share_the_row_groups_of_one_file(spark, odd_table, tmp_path, monkeypatch):
-    monkeypatch.setattr("twinprint.sources.wide.BYTES_PER_SHARE", 1000)
-    sparse = read_sparse(spark, write(odd_table, tmp_path))
-    assert sparse.selectExpr("spark_partition_id()").distinct().count() == 3
-    assert_same_rows(sparse.drop("sa_score", "sa_label"), position_lists(odd_table))
+def test_a_fraction_is_drawn_between_the_scan_and_the_assembly(spark, odd_table, tmp_path, capsys):
+    structure_sample(read_sparse(spark, write(odd_table, tmp_path)), 0.15).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("AS cells") < plan.index("Filter") < plan.index("FileScan parquet")
+    assert "Arrow" not in plan
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_text_ids_never_merge_even_if_their_hashes_do(spark, monkeypatch, ansi):
+    monkeypatch.setattr("twinprint.stages.intake.structure_id", lambda _: F.xxhash64(F.lit(0)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    for kind, ids in (("string", ["MOL0", "mol0", "MOL0 ", "7", "07", ""]), ("double", [1.2, 1.7])):
+        rows = [(own, "C", [1]) for own in [*ids, *ids, None]]
+        assembled = report_rows(session, rows, f"id {kind}, smiles string, bits array<int>")
+        keyed = key_molecules(assembled).collect()
+        assert {row.source_id: row.source_rows for row in keyed} == dict.fromkeys(map(str, ids), 2)
+        assert len({row.id for row in keyed}) == len(ids)
 
 
 def test_partition_folders_supply_their_column(spark, odd_table, tmp_path):

@@ -5,40 +5,22 @@ has three ascending lists of positions: ``bits`` where the cell is not 0, ``odd_
 it is neither 0 nor 1, and ``null_positions`` where it is null.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import chain
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from twinprint.errors import InputError
 from twinprint.functions.bitsets import nonzero_cells
-from twinprint.functions.vectorized import as_lists
 from twinprint.settings import WIDTH
 from twinprint.sources.tables import read_parquet
 
 ATTRIBUTES = ("smiles", "sa_score", "sa_label")
-POSITION_LISTS = ("bits", "odd_positions", "null_positions")
 
 # Bit columns are this prefix and their position. With an empty prefix they are "0" to "2047".
 BIT_PREFIX = "bit_"
-NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 # How many missing columns a message names.
 NAMED_MISSING = 10
 
-# The largest file that a task holds in memory, and the rows that it decodes at a time.
-WHOLE_FILE_BYTES = 256 * 2**20
-ROWS_PER_BATCH = 16_384
-
-# While cores would idle, a file's row groups are shared out, one task for each so many bytes.
-BYTES_PER_SHARE = 4 * 2**20
-
 
 def bit_columns(prefix: str = BIT_PREFIX) -> list[str]:
     return [f"{prefix.lower()}{position}" for position in range(WIDTH)]
@@ -56,18 +38,9 @@ def missing_columns(table: DataFrame, prefix: str = BIT_PREFIX) -> list[str]:
 
 
 def read_sparse(
-    spark: SparkSession,
-    path: str,
-    prefix: str = BIT_PREFIX,
-    allow_empty: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, prefix: str = BIT_PREFIX, allow_empty: bool = False
 ) -> DataFrame:
-    """A wide Parquet table in sparse form. Fails if it is absent, incomplete or empty.
-
-    Building rows of 2,048 fields, nearly all of them zeros, costs over ten times as much as
-    finding the set cells column by column. So Spark hands each file to Arrow as it is. Tables
-    whose files are too large for that, or do not hold all columns themselves, take ``to_sparse``.
-    """
+    """A wide Parquet table in sparse form. Fails if it is absent, incomplete or empty."""
     table = read_parquet(spark, path)
     missing = missing_columns(table, prefix)
     if missing:
@@ -75,32 +48,12 @@ def read_sparse(
         raise InputError(f"{path} lacks {len(missing)} required columns: {named}")
     if not allow_empty and table.isEmpty():
         raise InputError(f"{path} has no rows")
-
-    types, kept, cells = column_types(table), _kept_columns(table), bit_columns(prefix)
-    files = spark.read.format("binaryFile").load(path)
-    file_count, largest = files.agg(F.count("*"), F.max("length")).first()
-    if (
-        largest > whole_file_bytes
-        or column_types(files).keys() & {*kept, *cells}
-        or {types[name] for name in cells} - NUMBER_TYPES
-    ):
-        return to_sparse(table, prefix)
-
-    lists = (f"CAST(NULL AS array<int>) AS {name}" for name in POSITION_LISTS)
-    schema = table.selectExpr(*(f"{name} AS {name}" for name in kept), *lists).schema
-    cores_per_file = spark.sparkContext.defaultParallelism // file_count
-    shares = max(1, min(cores_per_file, largest // BYTES_PER_SHARE))
-    decode = partial(_decode, to_arrow_schema(schema), cells)
-    parts = (
-        files.select("content").mapInArrow(partial(decode, slice(share, None, shares)), schema)
-        for share in range(shares)
-    )
-    return reduce(DataFrame.union, parts)
+    return to_sparse(table, prefix)
 
 
 def to_sparse(table: DataFrame, prefix: str = BIT_PREFIX) -> DataFrame:
     """The sparse form of any wide DataFrame, by SQL expressions alone."""
-    kept = _kept_columns(table)
+    kept = ["id", *ATTRIBUTES] if "id" in column_types(table) else ATTRIBUTES
     # One SQL string, since 2,048 column objects would each cost a call into the JVM.
     dense = F.expr(f"array(`{'`, `'.join(bit_columns(prefix))}`)")
     return table.select(*kept, nonzero_cells(dense).alias("cells")).selectExpr(
@@ -109,48 +62,3 @@ def to_sparse(table: DataFrame, prefix: str = BIT_PREFIX) -> DataFrame:
         "filter(cells, cell -> double(cell.value) != 1).position AS odd_positions",
         "filter(cells, cell -> cell.value IS NULL).position AS null_positions",
     )
-
-
-def _kept_columns(table: DataFrame) -> list[str]:
-    return ["id", *ATTRIBUTES] if "id" in column_types(table) else list(ATTRIBUTES)
-
-
-def _decode(
-    schema: pa.Schema, cells: Sequence[str], row_groups: slice, files: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The sparse rows in some row groups of each file."""
-    kept = schema.names[: -len(POSITION_LISTS)]
-    for content in chain.from_iterable(batch["content"] for batch in files):
-        for columns in _column_batches(content.as_buffer(), row_groups, [*kept, *cells]):
-            marked = zip(*map(_marked_rows, columns[len(kept) :]), strict=True)
-            positions = [_by_row(rows, len(columns[0])) for rows in marked]
-            yield pa.record_batch(columns[: len(kept)] + positions, schema=schema)
-
-
-def _column_batches(
-    content: pa.Buffer, row_groups: slice, names: Sequence[str]
-) -> Iterator[list[pa.Array]]:
-    """The named columns of a Parquet file, batch by batch. As in Spark, absent ones are null."""
-    file = pq.ParquetFile(pa.BufferReader(content))
-    spelled = {name.lower(): name for name in file.schema_arrow.names}
-    present = [spelled[name] for name in names if name in spelled]
-    groups = range(file.num_row_groups)[row_groups]
-    for batch in file.iter_batches(ROWS_PER_BATCH, groups, present, use_threads=False):
-        absent = pa.nulls(len(batch), pa.int8())
-        yield [batch[spelled[name]] if name in spelled else absent for name in names]
-
-
-def _marked_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows in which a bit column is set, odd and null."""
-    values = (column.fill_null(0) if column.null_count else column).to_numpy()
-    set_rows = np.flatnonzero(values != 0)
-    null_rows = np.flatnonzero(column.is_null() if column.null_count else ())
-    return set_rows, set_rows[values[set_rows] != 1], null_rows
-
-
-def _by_row(rows_by_position: Sequence[np.ndarray], row_count: int) -> pa.Array:
-    """Turn the rows of each position into the positions of each row."""
-    rows = np.concatenate(rows_by_position)
-    positions = np.repeat(np.arange(WIDTH, dtype=np.int32), list(map(len, rows_by_position)))
-    row_by_row = np.argsort(rows, kind="stable")
-    return as_lists(positions[row_by_row], np.bincount(rows, minlength=row_count))

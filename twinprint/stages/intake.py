@@ -3,8 +3,9 @@
 import logging
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from twinprint.functions.keys import structure_id
 from twinprint.operators.sampling import kept_buckets, structure_sample
@@ -63,7 +64,7 @@ class Intake:
         return self.store(fraction).table("working_set")
 
     def working_set(self, fraction: float = 1.0) -> DataFrame:
-        """``(id, smiles, bits, source_rows)``, one row per molecule."""
+        """``(id, smiles, bits, source_rows)``, one row per molecule; see ``key_molecules``."""
 
         def prepare() -> DataFrame:
             assembled = self.assembled(fraction)
@@ -82,26 +83,37 @@ def _has_null_cells() -> Column:
     return F.size("null_positions") > 0
 
 
-def _molecule_id(rows: DataFrame) -> Column:
+def _own_id(rows: DataFrame) -> Column:
     """The input's own id if it has one, else a hash of the structure. Null without a structure."""
-    key = F.col("id").cast("long") if "id" in rows.columns else structure_id("smiles")
+    key = F.col("id") if "id" in rows.columns else structure_id("smiles")
     return F.when(F.col("smiles").isNotNull(), key)
 
 
 def key_molecules(assembled: DataFrame) -> DataFrame:
-    """Merge the usable rows of each id into one molecule with the least of their sets."""
-    usable = assembled.withColumn("id", _molecule_id(assembled))
-    return usable.where("id IS NOT NULL AND size(bits) > 0").groupBy("id").agg(
+    """Merge the usable rows of each id into one molecule with the least of their sets.
+
+    An own id that is not of an integer type is kept as text in ``source_id``, and ``id`` is a hash
+    of it. Texts with the same hash are given different ids, so that no two ever merge.
+    """
+    usable = assembled.withColumn("id", _own_id(assembled)).where("id IS NOT NULL")
+    molecules = usable.where("size(bits) > 0").groupBy("id").agg(
         F.min("smiles").alias("smiles"),
         F.min("bits").alias("bits"),
         F.count("*").alias("source_rows"),
     )
+    if isinstance(molecules.schema["id"].dataType, IntegralType):
+        return molecules.withColumn("id", F.col("id").cast("long"))
+    named = molecules.withColumn("source_id", F.col("id").cast("string"))
+    hashed = structure_id("source_id")
+    turn = F.row_number().over(Window.partitionBy(hashed).orderBy("source_id"))
+    rehashed = F.xxhash64(turn, "source_id")
+    return named.withColumn("id", F.when(turn == 1, hashed).otherwise(rehashed))
 
 
 def _report_dropped_rows(assembled: DataFrame) -> None:
     is_zero = F.size("bits") == 0
     rows, all_zero, unnamed = assembled.agg(
-        F.count("*"), F.count_if(is_zero), F.count_if(~is_zero & _molecule_id(assembled).isNull())
+        F.count("*"), F.count_if(is_zero), F.count_if(~is_zero & _own_id(assembled).isNull())
     ).first()
     log.log(
         logging.WARNING if all_zero or unnamed else logging.INFO,
