@@ -1,6 +1,8 @@
 """Streaming results do not depend on batches, order, redeliveries or stops."""
 
 import random
+from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 from twinprint.sources.store import Store
 from twinprint.sources.tables import report_rows
 from twinprint.streaming import jobs, jobs_sql
-from twinprint.streaming.sinks import AppendTable, UpsertTable
+from twinprint.streaming.sinks import AppendTable, DayTable, UpsertTable
 
 STREAMS = [name for name in vars(jobs) if name.startswith("stream_")]
 
@@ -50,3 +52,22 @@ def test_upsert_table_across_snapshots_and_a_repeated_batch(spark):
         table.write(report_rows(spark, rows.items(), schema), batch)
     assert rows_of(table.read()) == [("a", 2), ("b", 1), ("c", 1)]
     assert rows_of(table.read(before=1)) == [("a", 9), ("b", 1)]
+
+
+def test_many_batches_are_read_from_few_segments(spark):
+    table = AppendTable(Store.open(spark), "id long", per_segment=3)
+    for batch in [*range(9), 8, *range(9, 13)]:
+        table.write(report_rows(spark, [[batch]], "id long"), batch)
+    assert rows_of(table.read()) == list(zip(range(13)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert rows_of(table.read(before=10, since=2)) == list(zip(range(2, 10)))
+
+
+def test_a_batch_opens_only_the_days_that_it_asks_for(spark):
+    schema, days = "id long, day date", [date(1969, 12, 20) + timedelta(n) for n in range(20)]
+    table = DayTable(Store.open(spark), schema, "id")
+    for batch in (0, 1, 1, 2):
+        table.write(report_rows(spark, enumerate(days, 100 * batch), schema), batch)
+    found = table.read(report_rows(spark, zip([days[5], date(2024, 1, 1)]), "day date"), before=2)
+    assert rows_of(found) == [(5, days[5]), (105, days[5])]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"day_no=-7"}

@@ -12,6 +12,7 @@ from twinprint.functions.bitsets import comma_list, has_bits, to_set
 from twinprint.operators.collection import Collection
 from twinprint.operators.neighbors import screen
 from twinprint.operators.search import repeated_matcher
+from twinprint.operators.skew import salted_join
 from twinprint.plans.inputs import kept_library
 from twinprint.settings import REPLICA_THRESHOLD
 from twinprint.sources.scratch import materialize
@@ -25,7 +26,7 @@ from twinprint.streaming.feed import (
     with_molecule,
 )
 from twinprint.streaming.recent import HISTORY, RECENT_PAIRS, new_recent_pairs
-from twinprint.streaming.sinks import AppendTable, UpsertTable
+from twinprint.streaming.sinks import AppendTable, DayTable, UpsertTable
 
 INGESTED = (
     "submission_id bigint, id bigint, status string, bits array<int>, "
@@ -143,7 +144,7 @@ def stream_daily_replica_rate(
     def count_batch(arrivals: DataFrame, batch: int) -> None:
         asked = Collection(arrivals, store_molecules=False)
         known = match(asked).selectExpr("set_id_a AS set_id", "true AS known")
-        flagged = asked.members.join(materialize(known.distinct()), "set_id", "left")
+        flagged = salted_join(asked.members, materialize(known.distinct()), "set_id", "id", "left")
         new = flagged.groupBy(key).agg(
             F.count("*").alias("submissions"), F.count("known").alias("replicas")
         )
@@ -169,12 +170,12 @@ def stream_recent_pairs(
 ) -> DataFrame:
     """Alert on near replicas that are submitted under different ids within a day of each other."""
     store = Store.open(spark, output_dir).for_settings("recent_pairs", tau=tau)
-    history = AppendTable(store.folder("history"), HISTORY)
+    history = DayTable(store.folder("history"), HISTORY, "submission_id")
     alerts = AppendTable(store.folder("alerts"), RECENT_PAIRS)
 
     def pair_batch(arrivals: DataFrame, batch: int) -> None:
-        alerts.write(new_recent_pairs(arrivals, history.read(before=batch), tau), batch)
-        history.write(arrivals.sortWithinPartitions("day"), batch)
+        alerts.write(new_recent_pairs(arrivals, history, batch, tau), batch)
+        history.write(arrivals, batch)
 
     arrivals = read_arrivals(spark, data_dir).dropna(subset=["id", "submitted_at"])
     run_batches(arrivals.withColumn("day", utc_day("submitted_at")), store, pair_batch, interval)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinprint.operators.collection import Collection, among
+from twinprint.operators.collection import Collection
 from twinprint.operators.pairs import cross_pairs
 from twinprint.operators.search import link_sets, match_sets
+from twinprint.operators.skew import salted_join
 from twinprint.sources.scratch import materialize
 from twinprint.streaming.feed import MICROS_PER_DAY
+from twinprint.streaming.sinks import DayTable
 
 HISTORY = (
     "submission_id bigint, id bigint, submitted_at timestamp, lab string, bits array<int>, day date"
@@ -15,12 +17,12 @@ HISTORY = (
 RECENT_PAIRS = "submission_a bigint, submission_b bigint, similarity double, same_lab boolean"
 
 
-def new_recent_pairs(arrivals: DataFrame, history: DataFrame, tau: float) -> DataFrame:
+def new_recent_pairs(arrivals: DataFrame, history: DayTable, batch: int, tau: float) -> DataFrame:
     """The pairs that a batch forms within itself and with earlier batches.
 
     A submission is searched for under its own day and the next, which brings it together with
-    those of the days on both sides and with no others. So the work for a batch does not grow
-    with the length of the history, and a late message finds the partners of its own time.
+    those of the days on both sides and with no others. Only those days of the history are
+    read, and a late message finds the partners of its own time.
     """
     two_days = ["day", F.date_add("day", 1)]
     new = _by_day(arrivals)
@@ -28,7 +30,8 @@ def new_recent_pairs(arrivals: DataFrame, history: DataFrame, tau: float) -> Dat
     within = link_sets(new, tau, meet_in=two_days)
     pairs = _submission_pairs(within, new_senders, new_senders)
 
-    nearby = _near_in_time(history, arrivals)
+    days = arrivals.selectExpr("explode(array(day - 1, day, day + 1)) AS day")
+    nearby = history.read(days, before=batch)
     if nearby.isEmpty():
         return pairs
     earlier = _by_day(materialize(nearby))
@@ -36,13 +39,6 @@ def new_recent_pairs(arrivals: DataFrame, history: DataFrame, tau: float) -> Dat
     return pairs.unionByName(_submission_pairs(across, new_senders, _Senders(earlier)))
 
 
-def _near_in_time(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The history of the batch's days and their neighbors. The range lets the scan skip files."""
-    days = arrivals.selectExpr("explode(array(day - 1, day, day + 1)) AS day").distinct()
-    first, last = days.agg(F.min("day"), F.max("day")).first()
-    return among(history.where(F.col("day").between(first, last)), days)
-
-
 def _by_day(submissions: DataFrame) -> Collection:
     keyed = submissions.withColumnRenamed("id", "molecule").withColumnRenamed("submission_id", "id")
     return Collection(keyed, by=["day"], store_molecules=False)
@@ -59,7 +55,9 @@ class _Senders:
         grouped = collection.members.groupBy("set_id", "copies", "molecule")
         self.rows = materialize(grouped.agg(F.min("id").alias("id"), F.count("*").alias("sent")))
         sender = self.rows.selectExpr("set_id", "molecule", "id AS sender", "sent")
-        self.submissions = collection.members.join(sender, ["set_id", "molecule"]).selectExpr(
+        key, sizes = ["set_id", "molecule"], sender.withColumnRenamed("sent", "count")
+        sent = salted_join(collection.members, sender, key, "id", sizes=sizes)
+        self.submissions = sent.selectExpr(
             "id", "sender AS set_id", "sent AS copies", "submitted_at", "lab"
         )
 

@@ -1,44 +1,98 @@
 """Tables that a stream writes batch by batch, with each batch counting exactly once."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.sources import files
-from twinprint.sources.store import VERSION_GLOB, Store
+from twinprint.sources.store import Store, Table
 from twinprint.sources.tables import report_rows
 
-FINISHED_BATCH = re.compile(r"(.*/batch_(\d+)/v\d+)/_SUCCESS")
+# So many batches are merged into a segment, so many segments into a larger one, and so on.
+BATCHES_PER_SEGMENT = 32
 
 # An upsert table is written in full at every batch number that is a multiple of this.
 SNAPSHOT_EVERY = 32
 
 
 class AppendTable:
-    """Rows appended by batch. A batch that is written again replaces its earlier version."""
+    """Rows appended by batch. A batch that is written again replaces its earlier version.
 
-    def __init__(self, store: Store, schema: str):
+    Batches are also merged into ever larger segments, so that the folders which a reader opens grow
+    with the logarithm of their number. ``per_segment=None`` turns that off.
+    """
+
+    def __init__(self, store: Store, schema: str, per_segment: int | None = BATCHES_PER_SEGMENT):
         self._store = store
         self._schema = schema
+        self._per_segment = per_segment
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self._store.table(f"batch_{batch:010d}").publish(rows)
+        end = batch + 1
+        self._table(end, 1).publish(rows)
+        for size in list(self._sizes_ending_at(end))[1:]:
+            merged = self._load(self._folders(end - size, end, longest=size - 1))
+            self._table(end, size).publish(merged.hint("rebalance"))
 
-    def batches(self, before: int | None = None) -> dict[int, str]:
-        """The current folder of each finished batch, by its number."""
-        pattern = f"{self._store.path}/batch_*/{VERSION_GLOB}/_SUCCESS"
-        markers = map(FINISHED_BATCH.fullmatch, files.find(self._store.spark, pattern))
-        folders = {int(marker[2]): marker[1] for marker in markers}
-        return {batch: path for batch, path in folders.items() if before is None or batch < before}
+    def has(self, batch: int) -> bool:
+        return self._table(batch + 1, 1).is_finished()
+
+    def next_batch(self) -> int:
+        """One more than the highest batch that was begun."""
+        begun = files.find(self._store.spark, f"{self._store.path}/batch_*")
+        return int(begun[-1].rpartition("_")[2]) + 1 if begun else 0
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows of the batches from ``since`` up to, but without, ``before``."""
-        folders = [path for batch, path in self.batches(before).items() if batch >= since]
-        if not folders:
-            return report_rows(self._store.spark, [], self._schema)
-        return self._store.spark.read.schema(self._schema).parquet(*folders)
+        end = self.next_batch() if before is None else before
+        return self._load(self._folders(since, end, longest=end))
+
+    def _table(self, end: int, size: int) -> Table:
+        name = "batch" if size == 1 else f"segment_of_{size}"
+        return self._store.table(f"{name}_{end - size:010d}")
+
+    def _sizes_ending_at(self, end: int) -> Iterator[int]:
+        yield (size := 1)
+        while self._per_segment and end % (size := size * self._per_segment) == 0:
+            yield size
+
+    def _folders(self, since: int, end: int, longest: int) -> list[str]:
+        """The fewest finished folders that hold a range of batches."""
+        folders = []
+        while end > since:
+            fitting = [n for n in self._sizes_ending_at(end) if n <= min(end - since, longest)]
+            found = ((size, self._table(end, size).current()) for size in reversed(fitting))
+            size, folder = next((choice for choice in found if choice[1]), (1, None))
+            folders += [folder] if folder else []
+            end -= size
+        return folders
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return _read_folders(self._store, folders, self._schema)
+
+
+class DayTable:
+    """Rows with a ``day`` and a unique key, filed by day so that a reader opens only its own days.
+
+    A batch that is written again repeats its rows, and readers drop the repeats.
+    """
+
+    def __init__(self, store: Store, schema: str, key: str):
+        self._store, self._schema, self._key = store, schema, key
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        filed = rows.withColumns({"batch": F.lit(batch).cast("long"), "day_no": F.unix_date("day")})
+        writer = filed.hint("rebalance", "day_no").write.partitionBy("day_no")
+        writer.mode("append").parquet(self._store.path)
+
+    def read(self, days: DataFrame, before: int) -> DataFrame:
+        """The rows of earlier batches whose ``day`` is among those of ``days``."""
+        numbers = days.select(F.unix_date("day")).distinct().collect()
+        wanted = (f"{self._store.path}/day_no={number}" for (number,) in numbers)
+        folders = [folder for folder in wanted if files.exists(self._store.spark, folder)]
+        rows = _read_folders(self._store, folders, f"{self._schema}, batch bigint")
+        return rows.where(F.col("batch") < before).drop("batch").dropDuplicates([self._key])
 
 
 class UpsertTable:
@@ -50,20 +104,24 @@ class UpsertTable:
     def __init__(
         self, store: Store, schema: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
     ):
-        self._log = AppendTable(store, f"batch bigint, {schema}")
+        self._log = AppendTable(store, f"batch bigint, {schema}", per_segment=None)
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if self._is_snapshot(batch):
+        if batch % self._snapshot_every == 0:
             rows = rows.unionByName(self.read(before=batch).join(rows, self._key, "left_anti"))
         self._log.write(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        snapshots = filter(self._is_snapshot, self._log.batches(before))
-        versions = self._log.read(before, since=max(snapshots, default=0))
+        end = self._log.next_batch() if before is None else before
+        snapshots = filter(self._log.has, reversed(range(0, end, self._snapshot_every)))
+        versions = self._log.read(end, since=next(snapshots, 0))
         latest = F.max(F.struct(versions.drop(*self._key).columns)).alias("latest")
         return versions.groupBy(self._key).agg(latest).select(*self._key, "latest.*").drop("batch")
 
-    def _is_snapshot(self, batch: int) -> bool:
-        return batch % self._snapshot_every == 0
+
+def _read_folders(store: Store, folders: Sequence[str], schema: str) -> DataFrame:
+    if not folders:
+        return report_rows(store.spark, [], schema)
+    return store.spark.read.schema(schema).parquet(*folders)
