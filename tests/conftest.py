@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, odd_rows
+from twinprint.operators import buckets
 from twinprint.session import build_session
+from twinprint.sources import scratch
 from twinprint.sources.scratch import configured_folder, scratch_scope
 
 
@@ -35,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,6 +69,14 @@ def incoming(data_dir) -> brute_force.Molecules:
     return brute_force.working_set(data_dir)
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Scale the limits down, so that a few hundred sets behave like many millions."""
+    monkeypatch.setattr(buckets, "SETS_PER_BLOCK", 20)
+    monkeypatch.setattr(buckets, "CENSUS_SHARE", 0.5)
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 10)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,13 +18,14 @@ def base(data_dir, tmp_path) -> str:
 
 
 def test_models_must_be_fitted_once_before_fitting_can_be_skipped(base, capsys):
+    Path(base, "models/minhash_n16/data/_temporary").mkdir(parents=True)
     assert cli.main(["run", "--base", base, "--skip-fit"]) == 2
     assert "16, 32, 64" in capsys.readouterr().err
 
     small_grid = ["--tables", "16", "--thresholds", "0.7"]
     assert cli.main(["run", "--base", base, "--only-grid", *small_grid]) == 0
     assert "evaluation metrics" not in capsys.readouterr().out
-    assert stored_files(base, "models/minhash_n16/data/part-*")
+    assert stored_files(base, "models/minhash_n16/repair_0001/data/part-*")
     assert cli.main(["run", "--input", f"{base}/molecules.parquet", "--skip-fit", *small_grid]) == 0
     assert "evaluation metrics" in capsys.readouterr().out
     assert stored_files(base, "output/input-*/percent_015/metrics/deduplication/*/*.csv")

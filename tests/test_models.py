@@ -1,18 +1,22 @@
 """Min-hash models, their store, and their agreement with MLlib."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.feature import MinHashLSH, MinHashLSHModel
-from pyspark.sql import functions as F
 
 from tests import brute_force, odd_rows
-from tests.helpers import assert_same_rows, collection_of, profile_of, rows_of, stored_files
+from tests.helpers import assert_same_rows, collection_of, rows_of, stored_files
 from twinprint.errors import MissingModelsError
-from twinprint.operators.minhash import Banding, MinHashModel
+from twinprint.operators.minhash import MinHashModel
+from twinprint.operators.neighbors import neighbor_banding
 from twinprint.operators.pairs import molecule_pairs
-from twinprint.operators.vectors import vector_to_set, with_features
-from twinprint.plans import hashing
+from twinprint.operators.vectors import with_features
+from twinprint.plans import hashing, runs
 from twinprint.sources.models import ModelStore
-from twinprint.stages.grid import approximate_links
+from twinprint.stages.grid import approximate_links, grid_banding
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +36,8 @@ def mllib_model(vectors) -> MinHashLSHModel:
 
 
 def test_sets_survive_the_trip_through_vectors(vectors):
-    assert vectors.where(vector_to_set(F.col("features")) == F.col("bits")).count() == 8
+    rows = vectors.collect()
+    assert [row.features.toArray().nonzero()[0].tolist() == row.bits for row in rows] == [True] * 8
 
 
 def test_a_model_saved_by_mllib_is_the_one_fitted_here(spark, mllib_model, output_dir):
@@ -59,18 +64,38 @@ def test_search_finds_what_mllib_finds_and_the_pair_on_the_boundary(
     assert_same_rows(ours, [(1, 2), *rows_of(theirs)])
 
 
-def test_bands_widen_with_the_library_until_the_signature_is_used_up(spark):
-    def widths(tables: int) -> list[tuple[int, bool]]:
-        model, found = MinHashModel.fit(spark, tables), []
-        for profile in (profile_of(60, 10**power) for power in (4, 6, 11)):
-            banding = Banding.tuned(model, profile, 0.8)
-            found.append((len(banding.bands[0]), banding.suits(profile)))
-        return found
+def test_bands_depend_on_the_model_and_the_threshold_only(spark):
+    bandings = [grid_banding(MinHashModel.fit(spark, tables), 0.8) for tables in (1, 16, 32, 64)]
+    shapes = [(len(b.bands), len(b.bands[0])) for b in (*bandings, neighbor_banding(spark, 0.6))]
+    assert shapes == [(1, 1), (8, 2), (16, 2), (16, 4), (40, 4)]
+
 
-    assert [suits for _, suits in widths(16)] == [True, True, False]
-    small, medium, huge = widths(64)
-    assert small < medium < huge
-    assert huge[1]
+def test_damaged_models_are_named_and_then_repaired(spark, data_dir, library, output_dir):
+    store = ModelStore(spark, output_dir)
+    store.load_or_fit([16, 32])
+    [corrupt] = stored_files(store.folder(32), "data/part-*")
+    # Made up for the test: a file cut short, and what a writer leaves when it dies.
+    corrupt.write_text("PAR1")
+    Path(store.folder(64), "data/_temporary").mkdir(parents=True)
+    before = stored_files(output_dir)
+    with pytest.raises(MissingModelsError, match="32, 64"):
+        runs.search_with_store(spark, data_dir, output_dir, fit=False)
+    assert stored_files(output_dir) == before
+
+    rows = rows_of(runs.search_with_store(spark, data_dir, output_dir))
+    assert [row[:2] for row in rows] == [(16, "loaded"), (32, "fitted"), (64, "fitted")]
+    assert all(brute_force.is_acceptable_count(row[3], library.pairs(0.8), 0.8) for row in rows)
+    loaded = store.load_or_fit([16, 32, 64], fit=False).values()
+    assert [",".join(map(str, model.flat())) for model in loaded] == [row[2] for row in rows]
+    assert before.items() < stored_files(output_dir).items()
+
+
+def test_a_passing_read_error_does_not_replace_a_model(spark, output_dir, monkeypatch):
+    store, model = ModelStore(spark, output_dir), MinHashModel.from_flat([3, 4])
+    store.save(model)
+    monkeypatch.setattr(ModelStore, "_decode", Mock(side_effect=[PySparkException("busy"), model]))
+    assert store.load_or_fit([1]) == {1: model}
+    assert store.copies(1) == [store.folder(1)]
 
 
 def test_missing_models_are_all_named(spark, output_dir):

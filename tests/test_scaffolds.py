@@ -1,59 +1,84 @@
 """Scaffolds derived from structure text."""
 
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
-from twinprint.functions.smiles import murcko_scaffold
+from twinprint.functions.smiles import scaffold
+from twinprint.operators.scaffolds import with_derived_scaffold
 from twinprint.plans import chemistry, chemistry_sql
+from twinprint.sources.tables import report_rows
 
+FRAMEWORKS = {
+    "CC(=O)Oc1ccccc1C(=O)O": "c1ccccc1",
+    "Cc1ccc(cc1)C[C@H](N)Cc1ccncc1": "c1ccc(cc1)CCCc1ccncc1",
+    "CCC1CCC(=O)CC1": "C1CCC(=O)CC1",
+    "CC=C1CC(CC1)Cl": "C=C1CCCC1",
+    "NC(C1CC1)(O)C": "C1CC1",
+    "c1ccccc1C(=O)N(C)C%12CC%12": "c1ccccc1C(=O)NC%12CC%12",
+    "C1CC1/C=C\\C1CC1.OC1CO1": "C1CC1C=CC1CC1.C1CO1",
+    "Cn1cccc1": "[nH]1cccc1",
+    " Oc1cccc2ccccc12.[Na+] ": "c1cccc2ccccc12",
+    "CC(C)C=O": "",
+    "C" * 5000: "",
+}
 
-@pytest.mark.parametrize(
-    ("smiles", "framework"),
-    [
-        ("CC(=O)Oc1ccccc1C(=O)O", "c1ccccc1"),
-        ("Cc1ccc(cc1)C[C@H](N)Cc1ccncc1", "n1ccc(CCCc2ccccc2)cc1"),
-        ("CCC1CCC(=O)CC1", "O=C1CCCCC1"),
-        ("c1ccccc1C(=O)N(C)C%12CC%12", "O=C(NC1CC1)c1ccccc1"),
-        ("Cn1cccc1", "c1cc[nH]c1"),
-        (" Oc1cccc2ccccc12.[Na+] ", "c1ccc2ccccc2c1"),
-    ],
+# These texts are made up to be unreadable.
+UNREADABLE = (None, "", "c1ccccc", "C(C", "CC)", "C)C(C", "C11", "C=", "(C)", "C(.C)", "Cé", "n/a")
+
+SPELLINGS = (
+    ("c1ccccc1", "CC1=CC=CC=C1", "C=1C=CC=CC1C"),
+    ("C1CCCCC1", "C1CC[CH2]CC1", "C%10CCC(CC%10)O"),
+    ("c1cc[nH]c1", "Cn1cccc1", "C1=CNC=C1"),
+    ("O=C1CCCCC1", "CCC1CCC(=O)CC1"),
+    ("O=C(NC1CC1)c1ccccc1", "c1ccccc1C(=O)N(C)C%12CC%12"),
+    ("n1ccc(CCCc2ccccc2)cc1", "Cc1ccc(cc1)C[C@H](N)Cc1ccncc1"),
+    ("c1ccc2ccccc2c1", "Oc1cccc2ccccc12"),
+    ("c1ccncc1C1CC1",),
+    ("c1cnccc1C1CC1",),
+    ("C1CCC2CCCCC2C1",),
+    ("C1CCCC1C1CCCC1",),
+    ("C1=CCCCC1",),
 )
-def test_side_chains_go_and_spelling_does_not_matter(smiles, framework):
-    scaffold = murcko_scaffold(smiles)
-    assert scaffold == murcko_scaffold(framework) == murcko_scaffold(scaffold)
-    assert sorted(filter(str.isalpha, scaffold)) == sorted(filter(str.isalpha, framework))
 
 
-def test_isomers_stay_apart_and_chains_have_no_scaffold():
-    assert murcko_scaffold("c1ccncc1C1CC1") != murcko_scaffold("c1cnccc1C1CC1")
-    assert murcko_scaffold("CC(C)C=O") == murcko_scaffold("C" * 5000) == ""
+def derive(spark, texts: Iterable[str | None]) -> dict:
+    structures = report_rows(spark, zip(set(texts)), "smiles string")
+    return dict(with_derived_scaffold(structures).collect())
 
 
-# These texts are made up to be unreadable.
-@pytest.mark.parametrize("text", [None, "", "c1ccccc", "C(C", "CC)", "C11", "C=", "Cé", "n/a"])
-def test_unreadable_text_has_no_scaffold(text):
-    assert murcko_scaffold(text) is None
+def test_side_chains_go_and_unreadable_texts_disturb_no_others(spark):
+    expected = [case for bad in UNREADABLE for case in ((bad, None), *FRAMEWORKS.items())]
+    texts = report_rows(spark, expected, "smiles string, framework string").coalesce(1)
+    assert_same_rows(texts.select("smiles", scaffold("smiles")["text"]), expected)
+
+
+def test_spelling_does_not_matter_and_isomers_stay_apart(spark):
+    derived = derive(spark, sum(SPELLINGS, ()))
+    assert all(len({derived[text] for text in texts}) == 1 for texts in SPELLINGS)
+    assert len(set(derived.values())) == len(SPELLINGS)
+    assert derived["CC1=CC=CC=C1"] == "c1ccccc1"
 
 
-def test_derived_scaffolds_match_those_supplied_with_the_library(samples):
+def test_derived_scaffolds_match_those_supplied_with_the_library(spark, samples):
     rows = brute_force.read(samples / "sf0.01", "fingerprints")
-    known = [row for row in rows if row["smiles"] and row["scaffold"]]
-    matches = sum(murcko_scaffold(r["smiles"]) == murcko_scaffold(r["scaffold"]) for r in known)
+    known = [(row["smiles"], row["scaffold"]) for row in rows if row["smiles"] and row["scaffold"]]
+    derived = derive(spark, (text for pair in known for text in pair))
+    matches = sum(derived[smiles] == derived[supplied] is not None for smiles, supplied in known)
     assert matches >= 0.99 * len(known)
 
 
 def test_extraction_covers_every_structure_once(spark, data_dir):
     rows = pq.read_table(f"{data_dir}/molecules.parquet", columns=["smiles"])["smiles"]
-    statuses, expected = {None: "unreadable", "": "acyclic"}, []
-    for smiles, count in Counter(rows.drop_null().to_pylist()).items():
-        scaffold = murcko_scaffold(smiles)
-        status = statuses.get(scaffold, "ring_system")
-        expected.append((brute_force.structure_id(smiles), smiles, scaffold, status, count))
+    counts, statuses = Counter(rows.drop_null().to_pylist()), {None: "unreadable", "": "acyclic"}
+    expected = []
+    for smiles, text in derive(spark, counts).items():
+        status = statuses.get(text, "ring_system")
+        expected.append((brute_force.structure_id(smiles), smiles, text, status, counts[smiles]))
     assert_same_rows(chemistry.scaffold_extraction(spark, data_dir), expected)
 
 
@@ -61,8 +86,9 @@ def test_derived_summary_equals_that_of_a_library_with_these_scaffolds(
     spark, data_dir, incoming, tmp_path
 ):
     unused = {"smiles": "", "sa_label": 0, "sa_score": 1.0}
+    derived = derive(spark, incoming.smiles.values())
     rows = [
-        {"id": m, "bits": bits, "scaffold": murcko_scaffold(incoming.smiles[m]), **unused}
+        {"id": m, "bits": bits, "scaffold": derived[incoming.smiles[m]], **unused}
         for m, bits in incoming.sets.items()
     ]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "fingerprints.parquet")

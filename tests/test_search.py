@@ -1,39 +1,20 @@
 """Searches against brute force, on every path that the size of the data can select."""
 
-import random
+import logging
 from collections import Counter
 
 import pytest
 
 from tests import brute_force
-from tests.brute_force import Molecules, flat
-from tests.helpers import assert_same_rows, collection_of, rows_of, stored_files
+from tests.brute_force import flat
+from tests.helpers import analogues, assert_same_rows, collection_of, rows_of, stored_files
 from twinprint.errors import InputError
-from twinprint.operators import buckets, neighbors, search
+from twinprint.operators import minhash, neighbors
 from twinprint.operators.covering import Covering
 from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.pairs import cross_pairs, molecule_pairs, top_pairs
 from twinprint.operators.search import closest_links, link_sets, match_sets, spanning_edges
 from twinprint.plans import lookups, replicas
-from twinprint.sources import scratch
-
-
-def analogues(seed: int, families: int, size: int, edits: int) -> Molecules:
-    """Families of sets that lie a few edits from their core. Neighboring cores overlap."""
-    rng, sets = random.Random(seed), []
-    for family in range(families):
-        core = set(range(4 * family, 4 * family + 40))
-        sets += [core ^ set(rng.sample(range(300), rng.randint(0, edits))) for _ in range(size)]
-    ids = rng.sample(range(-5000, 5000), len(sets))
-    return Molecules({m: tuple(sorted(bits)) for m, bits in zip(ids, sets, strict=True)})
-
-
-@pytest.fixture
-def small_blocks(monkeypatch):
-    """Scale the limits down, so that a few hundred sets behave like many millions."""
-    monkeypatch.setattr(buckets, "SETS_PER_BLOCK", 20)
-    monkeypatch.setattr(buckets, "CENSUS_SHARE", 0.5)
-    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 10)
 
 
 @pytest.mark.parametrize(("tau", "depth"), [(0.5, 1), (0.8, 3), (0.87, 2), (1.0, 1)])
@@ -64,15 +45,21 @@ def test_a_crowd_is_spanned_by_few_edges(spark, small_blocks):
     assert sum(at == 0.8 for at, _, _ in edges) < 2 * len(set_ids)
 
 
-def test_overfull_bands_give_way_to_exact_keys(spark, small_blocks, monkeypatch):
-    monkeypatch.setattr(search, "COMPARISONS_PER_SET", 5)
-    molecules = analogues(seed=7, families=3, size=100, edits=20)
+@pytest.mark.parametrize(("bucket_budget", "keys"), [(10**9, "banding"), (0, "covering")])
+def test_bands_alone_decide_the_pairs_under_either_plan(
+    spark, small_blocks, monkeypatch, caplog, bucket_budget, keys
+):
+    monkeypatch.setattr(minhash, "BUCKET_BUDGET", bucket_budget)
+    molecules = analogues(seed=7, families=2, size=150, edits=7)
     molecules.sets |= {9001: tuple(range(500, 540)), 9002: tuple(range(501, 540))}
     collection = collection_of(spark, molecules.sets)
-    # The one hash is the least position, which a family shares and the last two sets do not.
+    # The one hash is the least position, which most of a family shares and the last two do not.
     banding = Banding.consecutive(MinHashModel.from_flat([1, 0]), 1)
-    pairs = molecule_pairs(link_sets(collection, 0.95, banding), collection.members)
-    assert_same_rows(pairs, flat(molecules.pairs(0.95)))
+    with caplog.at_level(logging.INFO, "twinprint"):
+        pairs = molecule_pairs(link_sets(collection, 0.8, banding), collection.members)
+    least = {molecule: bits[0] for molecule, bits in molecules.sets.items()}
+    assert_same_rows(pairs, [p for p in flat(molecules.pairs(0.8)) if least[p[0]] == least[p[1]]])
+    assert f"on {keys} keys" in caplog.text
 
 
 def test_two_large_sides_meet_in_tiles(spark, small_blocks):

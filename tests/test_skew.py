@@ -1,6 +1,7 @@
 """A third of a library under one fingerprint stands for billions of pairs; none may be formed."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from twinprint.operators.families import cluster_molecules
 from twinprint.operators.neighbors import nearest_replicas
 from twinprint.operators.pairs import count_pairs, molecule_pairs, top_pairs
 from twinprint.operators.search import link_sets
+from twinprint.operators.skew import salted_join
 
 COPIES = 100_000
 PAIRS = math.comb(COPIES, 2)
@@ -63,3 +65,17 @@ def test_the_search_is_planned_as_equi_joins(three_groups, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin [key_a" in plan
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_no_task_holds_most_of_a_hot_key_on_a_plain_session(spark, how):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+    plain.conf.set("spark.sql.shuffle.partitions", 16)
+    rows = plain.range(9000).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 1)) AS key", "id")
+    table = plain.range(0, 500, 2).selectExpr("id AS key", "-id AS value")
+    salted = salted_join(rows, table, "key", "id", how)
+    joined = salted.select("*", F.spark_partition_id()).collect()
+    assert rows_of(row[:-1] for row in joined) == rows_of(rows.join(table, "key", how))
+    assert max(Counter(row[-1] for row in joined if row.key == 0).values(), default=0) < 1000

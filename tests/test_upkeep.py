@@ -1,11 +1,17 @@
 """Stored views that follow the library end up where a full rebuild would."""
 
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, run_sql
-from twinprint.plans import updates_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql, stored_files
+from twinprint.plans import updates, updates_sql
 from twinprint.plans.inputs import library_molecules
 from twinprint.sources.store import Store
 from twinprint.sources.tables import read_table
+from twinprint.stages.history import LibraryHistory
 from twinprint.stages.upkeep import LivingLibrary
 
 
@@ -29,3 +35,46 @@ def test_changes_merged_out_of_order_and_twice(spark, data_dir):
     assert_same_rows(pairs.read(), brute_force.flat(final.pairs(0.8)))
     walked = brute_force.walk(final.pairs(0.9), final.sets)
     assert_same_rows(clusters.read(), [(molecule, root) for molecule, (root, _) in walked.items()])
+
+
+def test_merged_changes_outlive_a_rewritten_library(spark, samples, tmp_path, output_dir):
+    def write(name: str, sets: dict[int, range | None]) -> None:
+        rows = [
+            {"id": m, "submission_id": m, "bits": bits and list(bits), "withdrawn": not bits}
+            for m, bits in sets.items()
+        ]
+        schema = pq.read_schema(samples / "sf0.001" / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
+
+    def differences() -> list[list[tuple]]:
+        jobs = updates.incremental_pair_refresh, updates.incremental_clusters
+        return [rows_of(job(spark, str(tmp_path), output_dir)) for job in jobs]
+
+    write("fingerprints", {1: range(10), 2: range(10), 3: range(50, 60), 4: range(50, 60)})
+    write("submissions", {2: None, 5: range(9)})
+    differences()
+    write("fingerprints", {1: range(10), 2: range(10), 4: range(50, 60)})
+    write("submissions", {6: range(50, 59)})
+    pairs, clusters = differences()
+    assert pairs == [(3, 4, 1.0, None, "removed"), (4, 6, None, 0.9, "added")]
+    assert clusters == [(3, 3, None), (4, 3, 4), (6, None, 4)]
+    merged = updates.library_upsert(spark, str(tmp_path), output_dir)["id", "status"]
+    assert rows_of(merged) == [(1, "kept"), (4, "kept"), (5, "added"), (6, "added")]
+
+
+def test_history_grows_only_by_new_changes_and_gives_back_each_day(spark, data_dir, output_dir):
+    history = LibraryHistory(Store.open(spark, output_dir), library_molecules(spark, data_dir))
+    submissions = read_table(spark, data_dir, "submissions")
+    history.record(submissions.where("pmod(submission_id, 2) = 1"))
+    history.record(submissions)
+    written = stored_files(output_dir)
+    history.record(submissions)
+    assert stored_files(output_dir) == written
+
+    first = [(m, list(bits)) for m, bits in brute_force.library(data_dir).sets.items()]
+    merged = rows_of(run_sql(updates_sql.LIBRARY_UPSERT, data_dir))
+    last = [(m, list(map(int, bits.split(",")))) for m, bits, *_ in merged]
+    assert_same_rows(history.molecules_on(date(1900, 1, 1)), first)
+    assert_same_rows(history.molecules_on(date.max), last)
+    expected = run_sql(updates_sql.REDUNDANCY_HISTORY, data_dir)
+    assert_same_rows(history.redundancy([0.8, 0.9, 0.95]), expected)

@@ -17,7 +17,8 @@ from twinprint.settings import DATA_FRACTION, SAMPLE_LIMIT, TABLE_COUNTS, THRESH
 from twinprint.sources.scratch import configured_folder, scratch_scope
 from twinprint.sources.tables import table_path
 from twinprint.sources.wide import BIT_PREFIX
-from twinprint.stages.run import RunSettings, run
+from twinprint.stages.publication import publish
+from twinprint.stages.run import RunSettings, complete, prepare_grid
 
 EXIT_BAD_INPUT = 1
 EXIT_MISSING_MODELS = 2
@@ -57,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--bit-prefix", default=BIT_PREFIX, help="text before the position in bit column names")
     option("--skip-fit", action="store_true", help="exit with code 2 if a model is not stored")
     option("--only-grid", action="store_true", help="stop before evaluation and duplication report")
+    option("--publish", metavar="FOLDER", help="also copy the results to fixed paths in FOLDER")
+    option("--files", type=int, help="files per large published table, 8 to 128")
     option("--conf", **assignments, help="a Spark setting")
 
     single = commands.add_parser("job", help="run one job on a folder of tables")
@@ -112,7 +115,11 @@ def _run(args: argparse.Namespace) -> None:
     )
     spark = _session(args, settings.output_dir)
     with scratch_scope(spark):
-        for name, metrics in run(spark, settings)._asdict().items():
+        grid = prepare_grid(spark, settings)
+        reports = complete(grid, settings.sample_limit, settings.only_grid)
+        if args.publish:
+            publish(grid, reports, args.publish, args.files).show(SHOWN_ROWS, truncate=False)
+        for name, metrics in reports._asdict().items():
             if metrics is not None:
                 print(f"{name} metrics:", *metrics.inputFiles())
                 metrics.show(SHOWN_ROWS)

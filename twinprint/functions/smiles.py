@@ -1,120 +1,176 @@
 """The Murcko scaffold of a SMILES text: its rings and the chains that connect them.
 
-The text is read as a plain graph. There is no valence or aromaticity model, so a ring written in
-Kekulé form and the same ring written as aromatic give different scaffolds.
+Spark cuts the texts into tokens. A text lists a spanning tree of its molecule depth first, so the
+atoms below any bond are one range of tokens, and running sums over a whole batch tell which bonds
+have rings on both sides. No step loops over molecules or atoms.
 """
 
-import re
-from itertools import count
+import zlib
+from typing import NamedTuple
 
-# Atoms, bonds, ring labels, and branch or fragment marks. Anything else is an error.
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Atoms, ring labels, and all tokens: these, bonds, and the marks of branches and fragments.
 ATOM = r"\[[^\[\]]+\]|Br|Cl|[BCNOPSFIbcnops*]"
-TOKEN = re.compile(rf"({ATOM})|([-=#$:/\\])|(%\d\d|\d)|([().])|.", re.DOTALL)
-CHIRAL_CARBON = re.compile(r"\[C@+H?\]")
+RING = r"%[0-9][0-9]|[0-9]"
+TOKEN = rf"{ATOM}|{RING}|[-=#$:/\\().]"
+
+BOND_ORDERS = {"=": 2, "#": 3, "$": 4}
 
-# For each atom, its neighbors and the bond symbol to each.
-Graph = dict[int, dict[int, str]]
+# Scaffolds count as equal if their atoms see the same within so many bonds.
+KEY_RADIUS = 16
 
 
-def murcko_scaffold(smiles: str | None) -> str | None:
-    """The scaffold without stereo marks; empty without rings, None if the text is unreadable.
+def scaffold(smiles: str) -> Column:
+    """``(text, key)``: the text without its side chains and stereo marks, and a hash of that graph.
 
-    Atoms are written in an order derived from the graph, so one scaffold spelled in different
-    ways comes out the same.
+    The text is empty without rings, and null if the input is unreadable, which includes a ring or a
+    branch that spans a dot. The key does not depend on the order of the atoms, nor on whether a
+    ring is written as aromatic or in Kekulé form.
+    """
+    plain = F.regexp_replace(smiles, r"^\s+|\s+$|@", "")
+    plain = F.regexp_replace(plain, r"\[([BCNOPSc])H?[0-9]?\]", "$1")
+    tokens = F.regexp_extract_all(F.concat(plain, F.lit(".")), F.lit(TOKEN), 0)
+    readable = F.when(F.regexp_replace(plain, TOKEN, "") == "", tokens)
+    return F.arrow_udf(_scaffolds, "text string, key long")(F.coalesce(readable, F.lit(["."])))
+
+
+class _Tree(NamedTuple):
+    """The bonds of a batch, with everything indexed by token."""
+
+    is_atom: np.ndarray
+    anchor: np.ndarray  # The atom that a token attaches to, or -1.
+    end: np.ndarray  # The token that closes its branch or fragment.
+    ring_opens: np.ndarray
+    ring_closes: np.ndarray
+    faulty: np.ndarray
+
+
+def _matches(tokens: pa.DictionaryArray, pattern: str) -> np.ndarray:
+    found = pc.match_substring_regex(tokens.dictionary, f"^(?:{pattern})$")
+    return found.to_numpy(zero_copy_only=False)[tokens.indices.to_numpy()]
+
+
+def _read(tokens: pa.DictionaryArray) -> _Tree:
+    kinds = ATOM, RING, "[(]", "[)]", "[.]"
+    atom, ring, opens, closes, dot = (_matches(tokens, kind) for kind in kinds)
+    place, fragment = np.arange(len(tokens)), np.cumsum(dot) - dot
+    nesting = np.cumsum(opens) - np.cumsum(closes)
+    depth = nesting - np.append(0, nesting[dot])[fragment] + closes
+
+    by_depth = np.lexsort((depth, fragment))
+    stops = np.where((closes | dot)[by_depth], place, place[-1])
+    end = np.empty_like(place)
+    end[by_depth] = by_depth[np.minimum.accumulate(stops[::-1])[::-1]]
+
+    # After a branch the text goes on from the atom before it. Pointers are doubled to reach that.
+    latest = np.append(np.where(atom, place, np.where(dot, -1, place - 1)), -1)
+    branches = np.flatnonzero(opens & closes[end] & (end > place) & (fragment[end] == fragment))
+    latest[end[branches]] = branches - 1
+    while (latest != latest[latest]).any():
+        latest = latest[latest]
+    anchor = latest[place - 1]
+
+    labels = np.flatnonzero(ring)
+    names = fragment[labels] * len(tokens.dictionary) + tokens.indices.to_numpy()[labels]
+    labels, names = labels[np.argsort(names, kind="stable")], np.sort(names)
+    second = np.flatnonzero((np.arange(len(names)) - np.searchsorted(names, names)) % 2)
+    ring_opens, ring_closes = labels[second - 1], labels[second]
+
+    bond = ~(atom | ring | opens | closes | dot)
+    faulty = ring.copy()
+    faulty[ring_opens] = faulty[ring_closes] = anchor[ring_opens] == anchor[ring_closes]
+    faulty |= (closes & (depth < 1)) | (dot & (depth != 0)) | (~atom & (anchor < 0))
+    faulty |= (bond & ~np.roll(atom | ring, -1)) | (opens & ~np.roll(atom | bond, -1))
+    return _Tree(atom, anchor, end, ring_opens, ring_closes, faulty)
+
+
+def _scaffolds(texts: pa.Array) -> pa.Array:
+    """Find the faulty texts, then work on the others."""
+    faulty = _read(texts.flatten().dictionary_encode()).faulty
+    owners = pc.list_parent_indices(texts).to_numpy()
+    sound = np.bincount(owners, faulty, len(texts)) == 0
+    methane = pa.scalar(["C", "."], texts.type)
+    text, key = _frameworks(pc.if_else(sound, texts, methane))
+    return pa.StructArray.from_arrays([text, key], ["text", "key"], mask=pa.array(~sound))
+
+
+def _frameworks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    tokens, owners = texts.flatten().dictionary_encode(), pc.list_parent_indices(texts).to_numpy()
+    tree, place, dot = _read(tokens), np.arange(len(tokens)), _matches(tokens, "[.]")
+    fragment = np.cumsum(dot) - dot
+    bond_order = sum(order * _matches(tokens, f"[{bond}]") for bond, order in BOND_ORDERS.items())
+    order = np.roll(bond_order, 1)
+
+    def below(values: np.ndarray) -> np.ndarray:
+        running = np.append(0, np.cumsum(values))
+        return running[tree.end] - running[place]
+
+    # The two ends of a ring cancel, so a sum that is not 0 shows a ring that leaves the range.
+    ends = np.zeros(len(tokens), np.int64)
+    ends[tree.ring_opens] = _mix(tree.ring_opens + 1)
+    ends[tree.ring_closes] = -ends[tree.ring_opens]
+    bonded, rings_below = tree.is_atom & (tree.anchor >= 0), below(ends != 0)
+    links = bonded & (rings_below > 0) & (rings_below < np.bincount(fragment, ends != 0)[fragment])
+    core = links.copy()
+    core[tree.anchor[links | (ends != 0)]] = True
+    links |= bonded & (order == 2) & (core | core[tree.anchor])
+    atoms = core | links
+    atoms[tree.anchor[links]] = True
+
+    kept = atoms | (ends != 0) | ((bond_order > 0) & np.roll(links | (ends != 0), -1))
+    kept |= dot & (np.bincount(fragment, atoms)[fragment] > 0)
+    further = below(atoms) > 0
+    branches = np.flatnonzero(_matches(tokens, "[(]") & atoms[tree.anchor] & further)
+    branches = branches[below(kept)[tree.end[branches] + 1] > 0]
+    kept[branches] = kept[tree.end[branches]] = True
+    bared = np.zeros(len(tokens), bool)
+    bared[bonded & ~links] = bared[tree.anchor[bonded & ~links]] = True
+    written = pc.if_else(bared & _matches(tokens, "n"), "[nH]", texts.flatten()).filter(kept)
+    bounds = np.searchsorted(owners[kept], np.arange(len(texts) + 1)).astype(np.int32)
+    text = pc.utf8_rtrim(pc.binary_join(pa.ListArray.from_arrays(bounds, written), ""), ".")
+
+    closures = tree.ring_opens, tree.ring_closes
+    colors = _colors(
+        tokens,
+        first=np.append(place[links], tree.anchor[closures[0]]),
+        second=np.append(tree.anchor[links], tree.anchor[closures[1]]),
+        order=np.append(order[links], np.maximum(*(order[label] for label in closures))),
+        in_ring=np.append(below(ends)[links] != 0, np.ones(len(closures[0]), bool)),
+    )
+    return text, np.add.reduceat(colors * atoms, np.searchsorted(owners, np.arange(len(texts))))
+
+
+def _colors(
+    tokens: pa.DictionaryArray,
+    first: np.ndarray,
+    second: np.ndarray,
+    order: np.ndarray,
+    in_ring: np.ndarray,
+) -> np.ndarray:
+    """A hash of each atom's surroundings (Weisfeiler and Leman, 1968).
+
+    All ring bonds count alike, and a carbon counts as unsaturated whether it is written as aromatic
+    or with a multiple bond.
     """
-    try:
-        atoms, graph = _read((smiles or "").strip())
-    except ValueError:
-        return None
-    framework = _framework(graph)
-    for atom, neighbors in framework.items():
-        if atoms[atom] == "n" and len(neighbors) < len(graph[atom]):
-            atoms[atom] = "[nH]"
-    return _write(atoms, framework)
-
-
-def _read(smiles: str) -> tuple[list[str], Graph]:
-    atoms, graph, branches, open_rings = [], {}, [], {}
-    last, bond = None, ""
-    for atom, bond_symbol, ring, mark in TOKEN.findall(smiles):
-        if atom:
-            atoms.append(CHIRAL_CARBON.sub("C", atom).replace("@", ""))
-            new = len(graph)
-            graph[new] = {}
-            if last is not None:
-                graph[last][new] = graph[new][last] = bond
-            last = new
-        elif last is None or not (bond_symbol or ring or mark) or (mark == ")" and not branches):
-            raise ValueError(smiles)
-        elif ring in open_rings:
-            start, opening_bond = open_rings.pop(ring)
-            if start == last:
-                raise ValueError(smiles)
-            graph[last][start] = graph[start][last] = bond or opening_bond
-        elif ring:
-            open_rings[ring] = last, bond
-        elif mark == "(":
-            branches.append(last)
-        elif mark:
-            last = branches.pop() if mark == ")" else None
-        bond = bond_symbol if bond_symbol in "=#$" else ""
-    if branches or open_rings or bond or not atoms:
-        raise ValueError(smiles)
-    return atoms, graph
-
-
-def _framework(graph: Graph) -> Graph:
-    """Peel off side chains, then restore the atoms that hang on what is left by a double bond."""
-    degree = {atom: len(neighbors) for atom, neighbors in graph.items()}
-    peeled = [atom for atom in graph if degree[atom] <= 1]
-    for atom in peeled:
-        for neighbor in graph[atom]:
-            degree[neighbor] -= 1
-            if degree[neighbor] == 1:
-                peeled.append(neighbor)
-    core = graph.keys() - set(peeled)
-    kept = core | {other for atom in core for other, bond in graph[atom].items() if bond == "="}
-    return {a: {b: graph[a][b] for b in graph[a].keys() & kept} for a in kept}
-
-
-def _ranks(atoms: list[str], graph: Graph) -> dict[int, int]:
-    """Rank atoms by ever wider surroundings; where symmetry leaves a tie, break it and go on."""
-    rank, distinct = {atom: (len(graph[atom]), atoms[atom]) for atom in graph}, 0
-    while distinct < len(graph):
-        seen = {a: (rank[a], *sorted((rank[b], graph[a][b]) for b in graph[a])) for a in graph}
-        order = sorted(seen.values())
-        place = {view: 2 * number for number, view in enumerate(order)}
-        rank = {atom: place[seen[atom]] for atom in graph}
-        if len(place) == distinct:
-            tie = next(view for view, after in zip(order, order[1:], strict=False) if view == after)
-            rank[next(atom for atom in graph if seen[atom] == tie)] -= 1
-        distinct = len(place)
-    return rank
-
-
-def _write(atoms: list[str], graph: Graph) -> str:
-    """Walk the graph depth first in rank order. Bonds that the walk skips get ring labels."""
-    rank = _ranks(atoms, graph)
-    parent, children = {}, {None: []}
-    pending = [(None, atom) for atom in sorted(graph, key=rank.get, reverse=True)]
-    while pending:
-        source, atom = pending.pop()
-        if atom not in parent:
-            parent[atom], children[atom] = source, []
-            children[source].append(atom)
-            pending += [(atom, other) for other in sorted(graph[atom], key=rank.get, reverse=True)]
-
-    text, open_rings = {}, {}
-    for atom in parent:
-        text[atom] = graph[atom].get(parent[atom], "") + atoms[atom]
-        for other in sorted(graph[atom].keys() - {parent[atom], *children[atom]}, key=rank.get):
-            label = open_rings.pop((other, atom), None)
-            if label is None:
-                label = next(free for free in count(1) if free not in open_rings.values())
-                open_rings[atom, other] = label
-                text[atom] += graph[atom][other]
-            text[atom] += str(label) if label < 10 else f"%{label}"
-    for atom in reversed(parent):
-        *branches, trunk = [text.pop(child) for child in children[atom]] or [""]
-        text[atom] += "".join(f"({branch})" for branch in branches) + trunk
-    return ".".join(sorted(text.values()))
+    names = (name.upper().replace("H", "").strip("[]") for name in tokens.dictionary.to_pylist())
+    elements = np.array([zlib.crc32(name.encode()) for name in names])[tokens.indices.to_numpy()]
+    unsaturated = _matches(tokens, "c")
+    unsaturated[first[order > 1]] = unsaturated[second[order > 1]] = True
+    colors = _mix(2 * elements + (unsaturated & _matches(tokens, "[Cc]")))
+    kinds = np.where(in_ring, 1, order)
+    for _ in range(KEY_RADIUS):
+        seen = colors.copy()
+        np.add.at(seen, first, _mix(colors[second] + kinds))
+        np.add.at(seen, second, _mix(colors[first] + kinds))
+        colors = _mix(seen)
+    return colors
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(values).view(np.int64)

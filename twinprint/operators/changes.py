@@ -4,7 +4,7 @@ The library is kept as a ledger with the latest word on each id. Pairs and clust
 searching only for the molecules that changed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import has_bits, to_set
@@ -12,8 +12,12 @@ from twinprint.operators.collection import Collection, among
 from twinprint.operators.graphs import connected_components
 from twinprint.operators.pairs import cross_pairs, look_up_ends, ordered_ends
 from twinprint.operators.search import match_sets, spanning_edges
+from twinprint.operators.skew import salted_join
 from twinprint.sources.scratch import materialize
 
+# What a change says. Of two changes to one id, the greater in this order wins.
+ENTRY = ("submitted_at", "submission_id", "bits")
+
 
 def open_ledger(molecules: DataFrame) -> DataFrame:
     """The ledger of a library to which nothing has been submitted yet."""
@@ -26,6 +30,17 @@ def open_ledger(molecules: DataFrame) -> DataFrame:
     )
 
 
+def last_changes(submissions: DataFrame, *by: Column) -> DataFrame:
+    """``(id, *by, last)``: the winning ``ENTRY`` of each id. A withdrawal has null bits."""
+    withdrawn = F.col("withdrawn").eqNullSafe(True)
+    return (
+        submissions.where(F.col("id").isNotNull() & (withdrawn | has_bits("bits")))
+        .withColumn("bits", F.when(~withdrawn, to_set("bits")))
+        .groupBy("id", *by)
+        .agg(F.max(F.struct(*ENTRY)).alias("last"))
+    )
+
+
 def merge_submissions(ledger: DataFrame, submissions: DataFrame) -> DataFrame:
     """The ledger after the submissions. Per id the last by event time, then by number, wins.
 
@@ -33,14 +48,7 @@ def merge_submissions(ledger: DataFrame, submissions: DataFrame) -> DataFrame:
     revive the molecule. Hence submissions may be merged in any order and any number of times.
     If they are few, the ledger is copied without a shuffle of its fingerprints.
     """
-    withdrawn = F.col("withdrawn").eqNullSafe(True)
-    entry = F.struct("submitted_at", "submission_id", "bits")
-    latest = materialize(
-        submissions.where(F.col("id").isNotNull() & (withdrawn | has_bits("bits")))
-        .withColumn("bits", F.when(~withdrawn, to_set("bits")))
-        .groupBy("id")
-        .agg(F.max(entry).alias("last"))
-    )
+    entry, latest = F.struct(*ENTRY), materialize(last_changes(submissions))
     known = ledger.join(latest, "id", "left").withColumn("last", F.greatest("last", entry))
     new = latest.join(ledger, "id", "left_anti").withColumn("is_original", F.lit(False))
     return known.select(new.columns).union(new).select("id", "last.*", "is_original")
@@ -51,11 +59,22 @@ def current_molecules(ledger: DataFrame) -> DataFrame:
     return ledger.where("bits IS NOT NULL")
 
 
-def changed_molecules(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``(id, bits)`` for each id whose set differs between two states of a ledger."""
-    submitted = after.where("submission_id IS NOT NULL")
-    earlier = among(before.selectExpr("id", "bits AS old_bits"), submitted.select("id"))
-    both = submitted.join(earlier, "id", "left")
+def rebase(ledger: DataFrame, molecules: DataFrame) -> DataFrame:
+    """The ledger that other original ``molecules`` would have after the same submissions."""
+    merged = ledger.where("submission_id IS NOT NULL").withColumn("withdrawn", F.isnull("bits"))
+    return merge_submissions(open_ledger(molecules), merged)
+
+
+def changed_molecules(before: DataFrame, after: DataFrame, rebased: bool = False) -> DataFrame:
+    """``(id, bits)`` for each id whose set differs between two states of a ledger.
+
+    Unless it was ``rebased`` in between, only ids with a submission need to be compared.
+    """
+    earlier = before.selectExpr("id", "bits AS old_bits")
+    if not rebased:
+        after = after.where("submission_id IS NOT NULL")
+        earlier = among(earlier, after.select("id"))
+    both = after.join(earlier, "id", "full")
     return materialize(both.where("NOT bits <=> old_bits").select("id", "bits"))
 
 
@@ -83,8 +102,9 @@ def cluster_changes(
     together and takes part as one node, which only a changed molecule can join to another.
     """
     shaken = materialize(clusters.join(changed, "id", "left_semi").select("cluster_id").distinct())
-    intact = clusters.join(shaken, "cluster_id", "left_anti")
-    loose_ids = clusters.join(shaken, "cluster_id").select("id").union(changed.select("id"))
+    intact = salted_join(clusters, shaken, "cluster_id", "id", "left_anti")
+    loosened = salted_join(clusters, shaken, "cluster_id", "id")
+    loose_ids = loosened.select("id").union(changed.select("id"))
     loose = Collection(among(library.select("id", "bits"), loose_ids))
     nodes = loose.members.selectExpr("id", "set_id AS node").union(intact["id", "cluster_id"])
 
@@ -97,7 +117,7 @@ def cluster_changes(
     )
     components = connected_components(edges.where("src != dst"))
     least_nodes = materialize(components.groupBy("component").agg(F.min("node").alias("least")))
-    renamed = nodes.join(components.join(least_nodes, "component"), "node", "left")
+    renamed = nodes.join(salted_join(components, least_nodes, "component", "node"), "node", "left")
     new = renamed.selectExpr("id", "coalesce(least, node) AS cluster_id")
     return _differences(clusters, new, ["id"], "cluster_id")
 

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinprint.operators.skew import salted_join
 from twinprint.session import shuffle_partitions
 from twinprint.settings import WIDTH
 from twinprint.sources.scratch import materialize
@@ -78,6 +79,13 @@ class Collection:
         self._store_molecules = store_molecules
         self._store = store or Store.open(molecules.sparkSession)
 
+    @classmethod
+    def of_sets(cls, sets: DataFrame) -> "Collection":
+        """Ready-made ``sets`` to search. Their further columns become columns of the links."""
+        collection = cls(sets.selectExpr("set_id AS id", "bits"))
+        collection.sets = materialize(sets)
+        return collection
+
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The view of this name, built only if it is not stored yet."""
         return self._store.table(name).obtain(build)
@@ -103,8 +111,9 @@ class Collection:
         # A 128-bit digest stands in for the bits, which would be most of the shuffle.
         digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *self._identity) for seed in (1, 2)}
         shared = self.sets.where("copies > 1").withColumns(digest).drop(*self._identity)
-        # Both sides are plain scans, the form of join whose hot partitions Spark splits itself.
-        joined = self.molecules.withColumns(digest).drop("bits").join(shared, list(digest), "left")
+        molecules = self.molecules.withColumns(digest).drop("bits")
+        sizes = shared.withColumnRenamed("copies", "count")
+        joined = salted_join(molecules, shared, list(digest), "id", "left", sizes)
         return joined.drop(*digest).withColumns(
             {"set_id": F.coalesce("set_id", "id"), "copies": F.coalesce("copies", F.lit(1))}
         )

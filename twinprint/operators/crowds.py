@@ -3,20 +3,23 @@
 A crowd fills the same buckets over and over, so a plain search would find each of its many pairs
 a dozen times. Here its members are first tied to the hub, in linear time, and then kept from
 meeting each other in the buckets. Clustering needs nothing more than those ties. A job that needs
-every link compares the members of a crowd in one pass of its own, each pair once.
+every link compares the members of a crowd in one pass of its own, each pair once, and one that
+walks the graph asks only for the few links that change its answer.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from twinprint.functions.vectorized import SetBatch
 from twinprint.operators import buckets
 from twinprint.operators.collection import among, suffixed
+from twinprint.operators.minhash import Banding
 from twinprint.operators.pairs import first_rows
+from twinprint.operators.skew import salted_join
 from twinprint.session import shuffle_partitions
 from twinprint.sources.scratch import lookup_table, materialize
 
@@ -48,16 +51,25 @@ def find_hubs(entries: DataFrame, oversized: DataFrame, tau: float) -> DataFrame
 class Crowds:
     """The crowds around some hubs. Whichever hubs are given, no link is lost or found twice.
 
+    ``members`` holds the ``set_id`` and the ``crowd`` of each set that is in one.
+
     Args:
         sets: the distinct sets that are searched.
         entries_of: makes the bucket entries of sets, carrying along the columns that are named.
         hubs: ``(key, hub)``, as from ``find_hubs``.
         tau: the similarity threshold.
+        rule: bands of which the sets of a link inside a crowd must share one.
     """
 
     def __init__(
-        self, sets: DataFrame, entries_of: Callable[..., DataFrame], hubs: DataFrame, tau: float
+        self,
+        sets: DataFrame,
+        entries_of: Callable[..., DataFrame],
+        hubs: DataFrame,
+        tau: float,
+        rule: Banding | None = None,
     ):
+        self._rule = rule
         self._sets, self._entries_of, self._hubs, self._tau = sets, entries_of, hubs, tau
         self._hub_entries = materialize(entries_of(sets).join(hubs, "key"))
         offers = self._hub_entries.selectExpr("hub AS set_id_a", "set_id AS set_id_b").distinct()
@@ -67,11 +79,11 @@ class Crowds:
         # A set near several hubs joins the one that most sets are near, so that crowds stay whole.
         ranked = near.join(materialize(near.groupBy("set_id_a").count()), "set_id_a")
         joined = ranked.groupBy("set_id_b").agg(F.max(F.struct("count", "set_id_a"))["set_id_a"])
-        self._members = materialize(joined.toDF("set_id", "crowd"))
+        self.members = materialize(joined.toDF("set_id", "crowd"))
 
     def ties(self) -> DataFrame:
         """``(set_id_a, set_id_b)``: the verified link between each member and its hub."""
-        return self._members.where("set_id != crowd").toDF("set_id_a", "set_id_b")
+        return self.members.where("set_id != crowd").toDF("set_id_a", "set_id_b")
 
     def candidates_across(self, oversized: DataFrame) -> DataFrame:
         """The candidates ``set_id_a < set_id_b`` whose ends are not in the same crowd."""
@@ -80,7 +92,7 @@ class Crowds:
         elsewhere = buckets.meet_within(entries.join(self._hubs, "key", "anti"), oversized, apart)
 
         # In a hub's bucket, only the few outsiders to the hub's own crowd look for partners.
-        hosts = among(self._members.toDF("hub", "host_crowd"), self._hubs.select("hub"))
+        hosts = among(self.members.toDF("hub", "host_crowd"), self._hubs.select("hub"))
         present = materialize(self._with_crowd(self._hub_entries.join(materialize(hosts), "hub")))
         outsiders = present.where("crowd != host_crowd")
         met = buckets.meet_between(outsiders, outsiders.count(), present, apart)
@@ -89,11 +101,9 @@ class Crowds:
 
     def links_within(self, with_bits: bool) -> DataFrame:
         """The links inside the crowds. A task compares two blocks at a time, in NumPy."""
-        block_count = F.ceil(F.count("*") / buckets.SETS_PER_BLOCK).alias("blocks")
-        blocks = materialize(self._members.groupBy("crowd").agg(block_count))
-        tile = ["crowd", "low", "high"]
+        blocks, tile = materialize(_block_counts(self.members)), ["crowd", "low", "high"]
         placed = (
-            self._sets.join(self._members.join(blocks, "crowd"), "set_id")
+            self._sets.join(salted_join(self.members, blocks, "crowd", "set_id"), "set_id")
             .withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
             .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -102,11 +112,11 @@ class Crowds:
         )
         ends = self._sets if with_bits else self._sets.drop("bits")
         types = dict(suffixed(ends, "_a").dtypes + suffixed(ends, "_b").dtypes, similarity="double")
-        columns, tau = ends.columns, self._tau
+        columns, tau, rule = ends.columns, self._tau, self._rule
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = pa.Table.from_batches(batches).sort_by("set_id")
-            for first, second, similarity in _similar_rows(sets, tau):
+            for first, second, similarity in _similar_rows(sets, tau, rule):
                 values = [sets[name].take(rows) for rows in (first, second) for name in columns]
                 yield from pa.table([*values, similarity], list(types)).to_batches()
 
@@ -114,21 +124,74 @@ class Crowds:
         links = placed.groupBy(tile).applyInArrow(compare, schema)
         return links.withColumn("pairs", F.expr("copies_a * copies_b"))
 
+    def first_partners(self, sources: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+        """``(src, dst, src_priority, similarity)``: a few links into each target from its crowd.
+
+        They come from the ``count`` other sources with the highest ``priority``, then the least id.
+        Both sides hold ``set_id`` and ``crowd``. No further link leaves the task that finds it.
+        """
+        sides = {"row": materialize(sources), "column": materialize(targets)}
+        rows, columns = (_block_counts(sides[name]).toDF("crowd", f"{name}s") for name in sides)
+        grid, tile, tau = materialize(rows.join(columns, "crowd")), ["crowd", *sides], self._tau
+
+        def tiled(own: str, other: str) -> GroupedData:
+            return (
+                salted_join(sides[own], grid, "crowd", "set_id")
+                .join(self._sets["set_id", "bits"], "set_id")
+                .withColumn(own, F.pmod(F.xxhash64("set_id"), f"{own}s"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                # Fresh aliases let Spark tell the two sides' columns apart.
+                .select([F.col(name).alias(name) for name in (*sides[own].columns, "bits", *sides)])
+                .repartition(shuffle_partitions(grid.sparkSession), *tile)
+                .groupBy(tile)
+            )
+
+        found = tiled("row", "column").cogroup(tiled("column", "row")).applyInArrow(
+            lambda left, right: _first_partners(left, right, tau, count),
+            "src long, dst long, src_priority long, similarity double",
+        )
+        return first_rows(found, count, [F.desc("src_priority"), "src"], by=["dst"]).drop("rank")
+
     def _with_crowd(self, rows: DataFrame) -> DataFrame:
         """Add the ``crowd`` of each row's set. A set outside all crowds is one of its own."""
-        joined = rows.join(self._members, "set_id", "left")
+        joined = rows.join(self.members, "set_id", "left")
         return joined.withColumn("crowd", F.coalesce("crowd", "set_id"))
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    blocks = F.ceil(F.count("*") / buckets.SETS_PER_BLOCK)
+    return members.groupBy("crowd").agg(blocks.alias("blocks"))
+
+
+def _first_partners(sources: pa.Table, targets: pa.Table, tau: float, count: int) -> pa.Table:
+    sources = sources.sort_by([("priority", "descending"), ("set_id", "ascending")])
+    offered, asking = SetBatch.from_arrow(sources["bits"]), SetBatch.from_arrow(targets["bits"])
+    similarity = asking.similarities(offered)
+    near = similarity >= tau
+    near &= targets["set_id"].to_numpy()[:, None] != sources["set_id"].to_numpy()
+    target, source = np.nonzero(near & (near.cumsum(axis=1, dtype=np.int32) <= count))
+    return pa.table(
+        {
+            "src": sources["set_id"].take(source),
+            "dst": targets["set_id"].take(target),
+            "src_priority": sources["priority"].take(source),
+            "similarity": similarity[target, source],
+        }
+    )
+
+
 def _similar_rows(
-    tile: pa.Table, tau: float
+    tile: pa.Table, tau: float, rule: Banding | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The lesser and greater row number and the similarity of pairs between a tile's two blocks."""
     sets, block = SetBatch.from_arrow(tile["bits"]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
+    keys = rule and rule.key_matrix(sets)
     for start in range(0, len(low), SETS_PER_STEP):
         rows = low[start : start + SETS_PER_STEP]
         similarity = sets.take(rows).similarities(sets.take(high))
         once = (block[rows, None] != block[high]) | (rows[:, None] < high)
+        if rule:
+            once &= np.logical_or.reduce([band[rows, None] == band[high] for band in keys.T])
         a, b = np.nonzero(once & (similarity >= tau))
         yield np.minimum(rows[a], high[b]), np.maximum(rows[a], high[b]), similarity[a, b]

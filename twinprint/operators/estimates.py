@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from twinprint.functions.counting import pairs_among, ratio, total
 from twinprint.functions.keys import lottery_draw
 from twinprint.functions.vectorized import with_bitmap, with_bitmap_similarity
-from twinprint.operators.buckets import bucket_entries
+from twinprint.operators.buckets import SETS_PER_BLOCK, bucket_entries
 from twinprint.operators.collection import Collection, suffixed
 from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import by_threshold
@@ -31,15 +31,16 @@ MIN_PARTNERS = 4
 def search_workload(collection: Collection, tau: float) -> DataFrame:
     """One row on the exact search at ``tau``, counted from its bucket sizes without any join.
 
-    ``entries`` are the rows it shuffles and ``comparisons`` the sketch tests it makes.
-    ``comparison_share`` sets these against comparing every set with every other.
+    ``entries`` are the rows it shuffles, with those of an oversized bucket once for each block, and
+    ``comparisons`` the sketch tests it makes. ``comparison_share`` sets these against comparing
+    every set with every other.
     """
     entries = bucket_entries(collection.sets, Covering(collection.profile, tau))
     sets = F.lit(collection.profile.sets).cast("long")
     comparisons = total(pairs_among(F.col("count")))
     return entries.groupBy("key").count().agg(
         sets.alias("distinct_sets"),
-        total("count").alias("entries"),
+        total(F.col("count") * F.ceil(F.col("count") / SETS_PER_BLOCK)).alias("entries"),
         F.coalesce(F.max("count"), F.lit(0)).alias("largest_bucket"),
         comparisons.alias("comparisons"),
         ratio(comparisons, sets / 2 * (sets - 1)).alias("comparison_share"),
@@ -61,13 +62,17 @@ def estimate_pair_counts(
         estimates = {tau: among_copies + round(pairs) for tau, pairs, _ in figures}
         # One more link's worth of variance keeps a draw that found nothing from looking certain.
         unseen = (1 - rate) / rate**2
-        if rate >= 1 or all(
-            math.sqrt(variance + unseen)
-            <= max(RELATIVE_TOLERANCE * estimates[tau], ABSOLUTE_TOLERANCE)
-            for tau, _, variance in figures
-        ):
+        allowed = {
+            tau: max(RELATIVE_TOLERANCE * pairs, ABSOLUTE_TOLERANCE) ** 2
+            for tau, pairs in estimates.items()
+        }
+        if rate >= 1 or all(variance + unseen <= allowed[tau] for tau, _, variance in figures):
             return estimates
-        rate *= 4
+        # The variance falls at least as fast as the draw grows, so the next one should be the last.
+        rate *= 1.5 * max(
+            variance / allowed[tau] + math.sqrt(unseen / allowed[tau])
+            for tau, _, variance in figures
+        )
 
 
 def _draw_and_weigh(collection: Collection, thresholds: Sequence[float], rate: float) -> DataFrame:

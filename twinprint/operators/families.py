@@ -10,14 +10,13 @@ from twinprint.functions.counting import pairs_among, ratio
 from twinprint.operators.collection import Collection, fan_out, suffixed
 from twinprint.operators.graphs import connected_components, followers, hops_from_root
 from twinprint.operators.pairs import both_ways, replica_count
-from twinprint.operators.search import link_sets, spanning_edges
+from twinprint.operators.search import Links, find_links, spanning_edges
+from twinprint.operators.skew import salted_join
 from twinprint.sources.scratch import materialize
 from twinprint.sources.tables import report_rows
 
-
-def _edges(links: DataFrame) -> DataFrame:
-    renamed = links.withColumnsRenamed({"set_id_a": "src", "set_id_b": "dst"})
-    return renamed.where("src != dst")
+# A leader that proves to have earlier leaders as replicas is given links to so many of them.
+RIVALS_PER_PASS = 16
 
 
 def cluster_sets(collection: Collection, edges: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def cluster_sets(collection: Collection, edges: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("set_id").alias("cluster_id"), F.sum("copies").alias("cluster_size"))
     )
-    linked = labels.join(materialize(totals), "component").drop("component")
+    linked = salted_join(labels, materialize(totals), "component", "set_id").drop("component")
     return collection.sets.join(linked, "set_id", "left").withColumns(
         {
             "cluster_id": F.coalesce("cluster_id", "set_id"),
@@ -73,14 +72,17 @@ def cohesion(collection: Collection, tau: float) -> DataFrame:
 
     ``min_similarity`` and ``max_hops`` are measured from the molecule that names the cluster.
     """
-    links = materialize(link_sets(collection, tau).select("set_id_a", "set_id_b", "pairs"))
-    sets = materialize(cluster_sets(collection, _edges(links)).where("cluster_size > 1"))
-    placed = links.join(sets.selectExpr("set_id AS set_id_a", "cluster_id"), "set_id_a")
-    pair_counts = placed.groupBy("cluster_id").agg(F.sum("pairs").alias("num_pairs"))
-    hops = hops_from_root(_edges(placed).withColumnRenamed("cluster_id", "component"))
+    links = find_links(collection, tau).stored()
+    edges = materialize(links.spanning())
+    sets = materialize(cluster_sets(collection, edges).where("cluster_size > 1"))
+    per_set = links.all().groupBy("set_id_a").sum("pairs").toDF("set_id", "own")
+    placed = per_set.join(sets["set_id", "cluster_id"], "set_id")
+    pair_counts = placed.groupBy("cluster_id").agg(F.sum("own").alias("num_pairs"))
+    hops = _hops(links, edges, sets.selectExpr("set_id AS node", "cluster_id AS component"))
 
     roots = sets.where("set_id = cluster_id").selectExpr("cluster_id", "bits AS bits_b")
-    to_root = with_similarity(sets.withColumnRenamed("bits", "bits_a").join(roots, "cluster_id"))
+    members = sets.withColumnRenamed("bits", "bits_a")
+    to_root = with_similarity(salted_join(members, roots, "cluster_id", "set_id"))
     reach = (
         to_root.join(hops.withColumnRenamed("node", "set_id"), "set_id", "left")
         .groupBy("cluster_id")
@@ -97,6 +99,30 @@ def cohesion(collection: Collection, tau: float) -> DataFrame:
     )
 
 
+def _hops(links: Links, edges: DataFrame, components: DataFrame) -> DataFrame:
+    """``(node, hops)`` from each cluster's root, found without listing the links inside crowds.
+
+    Along the spanning ``edges`` no node is nearer than it truly is, and the members of a crowd lie
+    at most two hops apart. Those that lie two behind a replica get that link as a shortcut, until
+    none does.
+    """
+    edges = salted_join(edges, components.toDF("src", "component"), "src", "dst")
+    if links.crowds is None:
+        return hops_from_root(edges)
+    while True:
+        hops = materialize(hops_from_root(edges))
+        members = links.crowds.members.join(hops.toDF("set_id", "hops"), "set_id", "left").fillna(0)
+        nearest = members.groupBy("crowd").agg(F.min("hops").alias("least"))
+        members = salted_join(members, nearest, "crowd", "set_id")
+        ahead = members.where("hops = least").selectExpr("set_id", "crowd", "0L AS priority")
+        behind = members.where("hops > least + 1")
+        shortcuts = materialize(links.crowds.first_partners(ahead, behind, count=1)["src", "dst"])
+        if shortcuts.isEmpty():
+            return hops
+        placed = shortcuts.join(components.toDF("dst", "component"), "dst")
+        edges = materialize(edges.unionByName(placed))
+
+
 def pick_leaders(collection: Collection, tau: float) -> DataFrame:
     """``(id, leader_id, similarity)`` by sphere exclusion (Butina, J. Chem. Inf. 1999).
 
@@ -104,20 +130,10 @@ def pick_leaders(collection: Collection, tau: float) -> DataFrame:
     replica does; the others follow their earliest leading replica. Copies share their fate, so
     the choice is made between sets.
     """
-    views = materialize(both_ways(link_sets(collection, tau)))
-    priorities = materialize(views.groupBy("set_id").agg(replica_count().alias("priority")))
-    edges = materialize(
-        views.selectExpr("set_id AS set_id_a", "other_set_id AS set_id_b", "similarity")
-        .join(suffixed(priorities, "_a"), "set_id_a")
-        .join(suffixed(priorities, "_b"), "set_id_b")
-        .where("priority_a > priority_b OR (priority_a = priority_b AND set_id_a < set_id_b)")
-        .select("set_id_a", "set_id_b", "priority_a", "similarity")
-        .toDF("src", "dst", "src_priority", "similarity")
-    )
-    components = connected_components(edges).withColumnRenamed("node", "src")
-    following = followers(edges.join(components, "src")).toDF("src")
+    links = find_links(collection, tau).stored()
+    degrees = both_ways(links.all()).groupBy("set_id").agg(replica_count().alias("priority"))
     earliest_leader = (
-        edges.join(following, "src", "left_anti")
+        _links_from_leaders(links, materialize(degrees))
         .groupBy(F.col("dst").alias("set_id"))
         .agg(F.min(F.struct(-F.col("src_priority"), "src", "similarity")).alias("leader"))
     )
@@ -127,3 +143,36 @@ def pick_leaders(collection: Collection, tau: float) -> DataFrame:
         F.coalesce("leader.src", "set_id").alias("leader_id"),
         F.coalesce("leader.similarity", F.lit(1.0)).alias("similarity"),
     )
+
+
+def _links_from_leaders(links: Links, priorities: DataFrame) -> DataFrame:
+    """``(src, dst, src_priority, similarity)``, among them each follower's earliest leader.
+
+    Leaders are chosen along the sparse links first. If no two of them are replicas inside a crowd
+    either, the choice is the one that all links would give. Otherwise some links between those
+    rivals are added, and it is made again.
+    """
+    edges = links.sparse.where("set_id_a != set_id_b").select("set_id_a", "set_id_b", "similarity")
+    for end in ("_a", "_b"):
+        edges = edges.join(suffixed(priorities, end), f"set_id{end}")
+    a_first = "priority_a >= priority_b"
+    edges = materialize(
+        edges.selectExpr(
+            f"if({a_first}, set_id_a, set_id_b) AS src",
+            f"if({a_first}, set_id_b, set_id_a) AS dst",
+            "greatest(priority_a, priority_b) AS src_priority",
+            "similarity",
+        )
+    )
+    components = connected_components(links.spanning()).withColumnRenamed("node", "dst")
+    while True:
+        following = materialize(followers(edges.join(components, "dst")))
+        led = edges.join(following.toDF("src"), "src", "left_anti")
+        if links.crowds is None:
+            return led
+        members = links.crowds.members.join(priorities, "set_id")
+        leaders = members.join(following.toDF("set_id"), "set_id", "left_anti")
+        rivals = materialize(links.crowds.first_partners(leaders, leaders, RIVALS_PER_PASS))
+        if rivals.isEmpty():
+            return led.unionByName(links.crowds.first_partners(leaders, members, count=1))
+        edges = materialize(edges.unionByName(rivals))

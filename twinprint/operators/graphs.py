@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinprint.operators.skew import salted_join
 from twinprint.session import shuffle_partitions
 from twinprint.sources.scratch import lookup_table, materialize, scratch_path
 
@@ -45,7 +46,8 @@ def connected_components(
     schema = moves[0].withColumnRenamed("target", "component").schema
     labels = edges.groupBy(*by).applyInPandas(label_remainder, schema)
     for move in reversed(moves):
-        joined = move.join(labels.withColumnRenamed("node", "target"), [*by, "target"], "left")
+        known = labels.withColumnRenamed("node", "target")
+        joined = salted_join(move, known, [*by, "target"], "node", "left")
         component = F.coalesce("component", "target").alias("component")
         labels = materialize(joined.select(*by, "node", component))
     return labels
@@ -62,10 +64,13 @@ def _move_to_least_hash(edges: DataFrame, by: Sequence[str], seed: int) -> DataF
 
 
 def _contract(edges: DataFrame, move: DataFrame, by: Sequence[str]) -> DataFrame:
-    for end in ("src", "dst"):
-        joined = edges.join(move.withColumnRenamed("node", end), [*by, end])
-        edges = joined.drop(end).withColumnRenamed("target", end)
-    ordered = edges.selectExpr(*by, "least(src, dst) AS src", "greatest(src, dst) AS dst")
+    moved = edges
+    for end, other in (("src", "dst"), ("dst", "src")):
+        targets = move.withColumnsRenamed({"node": end, "target": f"new_{end}"})
+        degrees = edges.groupBy(*by, end).count()
+        moved = salted_join(moved, targets, [*by, end], other, sizes=degrees)
+    ends = "new_src, new_dst"
+    ordered = moved.selectExpr(*by, f"least({ends}) AS src", f"greatest({ends}) AS dst")
     return ordered.where("src != dst").distinct()
 
 

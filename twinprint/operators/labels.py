@@ -9,43 +9,32 @@ from twinprint.functions.counting import ratio, total
 from twinprint.operators.collection import Collection, fan_out, suffixed
 from twinprint.operators.molecules import EASY, HARD
 from twinprint.operators.pairs import by_threshold, cross_pairs, reaches
-from twinprint.operators.search import link_sets, match_sets
+from twinprint.operators.search import find_links, match_sets
 from twinprint.sources.scratch import materialize
 
+# A set with at most so many molecules carries their scores along into its links.
+CARRIED_SCORES = 8
+
 # Running totals over the scores of a link are taken in bins this wide, each in its own task.
 SCORE_BIN = 0.01
 
 
 def agreement(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
     """Per threshold, how often replicas have the same label and how far their scores differ."""
-    label = F.col("sa_label")
-    tallies = materialize(
-        collection.members.groupBy("set_id").agg(
-            F.count_if(label == EASY).alias("easy"),
-            F.count_if(label == HARD).alias("hard"),
-            F.count(label).alias("labelled"),
-            F.count("sa_score").alias("scored"),
-            F.expr("if(min(sa_score) = max(sa_score), min(sa_score), NULL) AS only_score"),
-        )
-    )
-    links = materialize(
-        link_sets(collection, min(thresholds))
-        .join(suffixed(tallies, "_a"), "set_id_a")
-        .join(suffixed(tallies, "_b"), "set_id_b")
-    )
+    links = find_links(_tallied(collection), min(thresholds)).stored().all()
     pairs_of = "if(set_id_a = set_id_b, {0}_a * ({0}_a - 1) DIV 2, {0}_a * {0}_b)".format
-    counted = links.selectExpr(
+    counted = _compare_carried_scores(links).selectExpr(
         "similarity",
         "pairs",
         f"{pairs_of('labelled')} AS labelled",
         f"{pairs_of('easy')} + {pairs_of('hard')} AS agreeing",
         f"{pairs_of('scored')} AS scored",
-        "abs(only_score_a - only_score_b) * scored_a * scored_b AS gap",
+        "gap",
     )
-    varied = links.where("least(scored_a, scored_b) > 0 AND only_score_a + only_score_b IS NULL")
+    rest = _compare_other_scores(links, collection.members, "similarity")
     figures = ("pairs", "labelled", "agreeing", "scored", "gap")
     sums = by_threshold(
-        counted.unionByName(_score_gaps(varied, collection.members), allowMissingColumns=True),
+        counted.unionByName(rest, allowMissingColumns=True),
         lambda tau: [total(figure, reaches(tau)).alias(figure) for figure in figures],
         thresholds,
     )
@@ -59,20 +48,86 @@ def agreement(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
     )
 
 
-def _score_gaps(links: DataFrame, members: DataFrame) -> DataFrame:
-    """``(similarity, gap)`` rows that add up to the score differences of the links' pairs.
+def bit_effects(molecules: DataFrame, tau: float) -> DataFrame:
+    """Per ``bit_position``, the scores of the scored replicas of which exactly one has that bit.
+
+    A pair is ``harder`` if the molecule with the bit has the higher score, and ``easier`` if it has
+    the lower one.
+    """
+    scored = Collection(molecules.where("sa_score IS NOT NULL"))
+    links = find_links(_tallied(scored), tau, with_bits=True).stored().all()
+    own_bits = {f"only_{a}": F.array_except(f"bits_{a}", f"bits_{b}") for a, b in ("ab", "ba")}
+    links = links.where("set_id_a != set_id_b").withColumns(own_bits)
+    counted = _compare_carried_scores(links).selectExpr(
+        *own_bits,
+        "pairs",
+        "higher_a",
+        "higher_b",
+        "score_sum_a * copies_b AS scores_a",
+        "score_sum_b * copies_a AS scores_b",
+    )
+    rest = _compare_other_scores(links, scored.members, *own_bits)
+    side = (
+        "named_struct('own_bits', only_{0}, 'harder', higher_{0}, 'easier', higher_{1},"
+        " 'with_bit', scores_{0}, 'without_bit', scores_{1})"
+    ).format
+    return (
+        counted.unionByName(rest, allowMissingColumns=True)
+        .selectExpr("pairs", f"inline(array({side(*'ab')}, {side(*'ba')}))")
+        .withColumn("bit_position", F.explode("own_bits"))
+        .groupBy("bit_position")
+        .agg(
+            F.sum("pairs").alias("num_pairs"),
+            total("harder").alias("harder_pairs"),
+            total("easier").alias("easier_pairs"),
+            F.expr("sum(with_bit) / sum(pairs) AS mean_score_with"),
+            F.expr("sum(without_bit) / sum(pairs) AS mean_score_without"),
+        )
+    )
+
+
+def _tallied(collection: Collection) -> Collection:
+    """The sets with tallies of their molecules, so that no link has to look them up."""
+    members, label = collection.members, F.col("sa_label")
+    figures = [F.count("sa_score").alias("scored"), F.sum("sa_score").alias("score_sum")]
+    if "sa_label" in members.columns:
+        kinds = {"easy": label == EASY, "hard": label == HARD, "labelled": label.isNotNull()}
+        figures += [F.count_if(kind).alias(name) for name, kind in kinds.items()]
+    few = F.when(F.col("copies") <= CARRIED_SCORES, F.col("sa_score"))
+    tallies = members.groupBy("set_id").agg(*figures, F.collect_list(few).alias("scores"))
+    return Collection.of_sets(collection.sets.join(tallies, "set_id"))
+
+
+def _compare_carried_scores(links: DataFrame) -> DataFrame:
+    """Add the summed score ``gap`` of a link's pairs, and how often each end has the higher score.
+
+    All three are 0 unless both ends carry their scores.
+    """
+    gaps = "flatten(transform(scores_a, a -> transform(scores_b, b -> a - b)))"
+    summed = "aggregate(gaps, 0D, (so_far, gap) -> so_far + abs(gap))"
+    return links.selectExpr("*", f"{gaps} AS gaps").selectExpr(
+        "*",
+        f"{summed} / if(set_id_a = set_id_b, 2, 1) AS gap",
+        "bigint(size(filter(gaps, gap -> gap > 0))) AS higher_a",
+        "bigint(size(filter(gaps, gap -> gap < 0))) AS higher_b",
+    )
+
+
+def _compare_other_scores(links: DataFrame, members: DataFrame, *kept: str) -> DataFrame:
+    """``(*kept, gap, higher_a, higher_b)`` rows that add up to these figures for the other links.
 
     No pair is formed. A score is added once for each lower score at the link's other end and
     subtracted once for each higher one, and running totals tell how many those are.
     """
+    links = links.where(F.greatest("copies_a", "copies_b") > CARRIED_SCORES)
     scores = members.dropna(subset=["sa_score"]).groupBy("set_id", "copies", "sa_score")
     scores = scores.agg(F.min("id").alias("id"), F.count("*").alias("molecules"))
-    link = ["set_id_a", "set_id_b", "similarity", "scored_a", "scored_b"]
+    link = ["set_id_a", "set_id_b", "scored_a", "scored_b"]
     end = "named_struct('set_id', set_id_{0}, 'copies', copies_{0})".format
-    ends = links.selectExpr(*link, f"inline(array_distinct(array({end('a')}, {end('b')})))")
-    steps = (
+    ends = links.selectExpr(*link, *kept, f"inline(array_distinct(array({end('a')}, {end('b')})))")
+    steps = materialize(
         fan_out(ends, scores)
-        .groupBy(*link, F.floor(F.col("sa_score") / SCORE_BIN).alias("bin"), "sa_score")
+        .groupBy(*link, *kept, F.floor(F.col("sa_score") / SCORE_BIN).alias("bin"), "sa_score")
         .agg(*(total("molecules", F.expr(f"set_id = set_id_{e}")).alias(e) for e in "ab"))
     )
     before = (Window.unboundedPreceding, -1)
@@ -86,9 +141,11 @@ def _score_gaps(links: DataFrame, members: DataFrame) -> DataFrame:
     )
     lower_less_higher = "(2 * (from_{0} + in_{0}) + {0} - scored_{0})".format
     return running.fillna(0).selectExpr(
-        "similarity",
+        *kept,
         f"sa_score * (a * {lower_less_higher('b')} + b * {lower_less_higher('a')})"
         " / if(set_id_a = set_id_b, 2, 1) AS gap",
+        "a * (from_b + in_b) AS higher_a",
+        "b * (from_a + in_a) AS higher_b",
     )
 
 

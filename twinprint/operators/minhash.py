@@ -21,16 +21,8 @@ from twinprint.settings import SEED, WIDTH
 # The modulus of Spark MLlib's min-hash family.
 HASH_PRIME = 2038074743
 
-# A tuned banding finds this share of the pairs that lie exactly on the threshold.
-TARGET_RECALL = 0.97
-
-# Bands are widened while a bucket would hold more unrelated sets than this, as long as the target
-# can be reached with no more than BANDS_PER_TABLE bands for each table of the model.
+# Bands keep a collection's unrelated sets apart while a bucket holds no more of them than this.
 BUCKET_BUDGET = 40
-BANDS_PER_TABLE = 8
-
-# Recall is planned on this many simulated pairs.
-TRIAL_PAIRS = 5_000
 
 
 @dataclass(frozen=True)
@@ -93,19 +85,14 @@ class Banding:
         return cls(model, tuple(tuple(range(start, start + width)) for start in starts))
 
     @classmethod
-    def tuned(
-        cls, model: MinHashModel, profile: Profile, tau: float, recall: float = TARGET_RECALL
-    ) -> "Banding":
-        """Bands wide enough for the collection's size, and enough of them to reach ``recall``."""
-        banding = cls.consecutive(model, 1)
-        for width in range(2, model.tables + 1):
-            if banding.suits(profile):
-                break
-            wider = cls.consecutive(model, width)._extended_to(recall, tau)
-            if wider is None:
-                break
-            banding = wider
-        return banding
+    def widest(cls, model: MinHashModel, tau: float, miss_chance: float) -> "Banding":
+        """The widest runs of 1, 2, 4, ... tables that lose a pair at ``tau`` at most so often.
+
+        The data plays no part, so whether a pair is found depends on its two sets alone.
+        """
+        widths = (1 << power for power in range(model.tables.bit_length()))
+        safe = (w for w in widths if (1 - tau**w) ** (model.tables // w) <= miss_chance)
+        return cls.consecutive(model, max(safe, default=1))
 
     def suits(self, profile: Profile) -> bool:
         """Whether the bands are wide enough to keep a collection's unrelated sets apart."""
@@ -113,34 +100,15 @@ class Banding:
         background = (shares**2).sum() / (shares * (2 - shares)).sum()
         return profile.sets * background ** len(self.bands[0]) <= BUCKET_BUDGET
 
-    def _extended_to(self, recall: float, tau: float) -> "Banding | None":
-        """Add bands that reuse tables in new combinations, until ``recall`` is reached.
-
-        Overlapping bands are not independent, so their joint recall is measured, not derived.
-        """
-        random = np.random.RandomState(SEED)
-        agrees = random.random_sample((self.model.tables, TRIAL_PAIRS)) < tau
-        bands = list(self.bands)
-        found = agrees[np.array(bands)].all(axis=1).any(axis=0)
-        while found.mean() < recall:
-            if len(bands) >= BANDS_PER_TABLE * self.model.tables:
-                return None
-            band = random.choice(self.model.tables, len(bands[0]), replace=False)
-            bands.append(tuple(band.tolist()))
-            found |= agrees[band].all(axis=0)
-        return Banding(self.model, tuple(bands))
+    def key_matrix(self, sets: SetBatch) -> np.ndarray:
+        """The search keys, with a row per set and a column per band."""
+        tables, hashes = np.array(self.bands).T, self.model.hashes(sets)
+        factors = np.random.RandomState(SEED).randint(2**63, size=tables.shape, dtype=np.int64)
+        return sum(hashes[:, table] * factor for table, factor in zip(tables, factors, strict=True))
 
     def keys(self, bits: Column | str) -> Column:
         """The search keys of a set, as an array of longs."""
-        tables = np.array(self.bands).T
-        factors = np.random.RandomState(SEED).randint(2**63, size=tables.shape, dtype=np.int64)
-
-        def band_keys(sets: SetBatch) -> pa.Array:
-            hashes = self.model.hashes(sets)
-            slots = zip(tables, factors, strict=True)
-            return as_lists(sum(hashes[:, table] * factor for table, factor in slots))
-
-        return per_set(band_keys, "array<long>", bits)
+        return per_set(lambda sets: as_lists(self.key_matrix(sets)), "array<long>", bits)
 
     def key_count(self, profile: Profile) -> int:
         """The number of keys that the sets of a collection have together."""

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from twinprint.functions.vectorized import SetBatch
@@ -15,19 +15,19 @@ from twinprint.operators.pairs import both_ways, first_members, first_rows, repl
 from twinprint.sources.scratch import materialize
 
 # Approximate neighbor searches reach well below the replica threshold and so need more hashes.
-# The recall applies to pairs exactly at their floor and rises steeply above it.
+# The chance of a miss applies to pairs exactly at their floor and falls steeply above it.
 NEIGHBOR_TABLES = 160
-NEIGHBOR_RECALL = 0.93
+NEIGHBOR_MISS_CHANCE = 0.005
 
 # An unthresholded scan compares a block of queries with a block of molecules in one NumPy step.
 QUERIES_PER_BLOCK = 1_000
 MOLECULES_PER_BLOCK = 10_000
 
 
-def neighbor_banding(library: Collection, floor: float) -> Banding:
-    """Min-hash bands for finding neighbors down to a similarity of ``floor``."""
-    model = MinHashModel.fit(library.sets.sparkSession, NEIGHBOR_TABLES)
-    return Banding.tuned(model, library.profile, floor, NEIGHBOR_RECALL)
+def neighbor_banding(spark: SparkSession, floor: float) -> Banding:
+    """Min-hash bands for finding neighbors down to a similarity of ``floor``: 40 of 4 at 0.6."""
+    model = MinHashModel.fit(spark, NEIGHBOR_TABLES)
+    return Banding.widest(model, floor, NEIGHBOR_MISS_CHANCE)
 
 
 def nearest_replicas(collection: Collection, links: DataFrame) -> DataFrame:

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from twinprint.functions.bitsets import whole_percent
 from twinprint.functions.counting import total
 from twinprint.operators.collection import Collection, among, fan_out, suffixed
+from twinprint.operators.skew import salted_join
 from twinprint.settings import THRESHOLDS
 from twinprint.sources.scratch import materialize
 
+# What a molecule is known by.
+NAMES = ("id", "source_id", "smiles")
+
 
 def cross_pairs(links: DataFrame, members_a: DataFrame, members_b: DataFrame) -> DataFrame:
     """Each link once for every member of its ``_a`` set with every member of its ``_b`` set."""
@@ -24,12 +28,16 @@ def cross_pairs(links: DataFrame, members_a: DataFrame, members_b: DataFrame) ->
 def molecule_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs ``id_a < id_b`` that links within one collection stand for.
 
-    Columns that describe a link as a whole, such as ``similarity``, are kept.
+    Columns that describe a link as a whole, such as ``similarity``, are kept. If the members have a
+    ``source_id``, the pairs have those of their ends.
     """
-    ids = members.select("id", "set_id", "copies")
+    own = [name for name in members.columns if name == "source_id"]
+    ids = members.select("id", "set_id", "copies", *own)
     pairs = cross_pairs(links, ids, ids).where("set_id_a != set_id_b OR id_a < id_b")
     kept = [name for name in links.columns if not name.endswith(("_a", "_b")) and name != "pairs"]
-    return pairs.select(*ordered_ends(), *kept)
+    swapped = "if(id_a < id_b, {0}_{1}, {0}_{2}) AS {0}_{1}".format
+    ends = (F.expr(swapped(name, *order)) for name in own for order in ("ab", "ba"))
+    return pairs.select(*ordered_ends(), *ends, *kept)
 
 
 def ordered_ends() -> list[Column]:
@@ -50,14 +58,29 @@ def look_up_ends(pairs: DataFrame, molecules: DataFrame, how: str = "inner") ->
     return pairs
 
 
+def look_up_hot_ends(pairs: DataFrame, molecules: DataFrame, how: str = "inner") -> DataFrame:
+    """``look_up_ends`` for a list in which one molecule, such as a control, fills many pairs."""
+    listed = pairs = materialize(pairs)
+    for end, other in (("_a", "_b"), ("_b", "_a")):
+        sizes = listed.groupBy("id" + end).count()
+        pairs = salted_join(pairs, suffixed(molecules, end), "id" + end, "id" + other, how, sizes)
+    return pairs
+
+
+def end_columns(pairs: DataFrame) -> list[str]:
+    """The columns that name the two ends of ``pairs``, in their usual order."""
+    ends = (name + end for name in NAMES for end in ("_a", "_b"))
+    return [name for name in ends if name in pairs.columns]
+
+
 def name_ends(short_list: DataFrame, molecules: DataFrame) -> DataFrame:
-    """Add ``smiles_a`` and ``smiles_b`` to a list of pairs that a limit keeps short.
+    """Add the structures, and any text ids, to a list of pairs that a limit keeps short.
 
     The list is broadcast and the dictionary, which grows with the library, is only scanned.
     """
+    dictionary = molecules.select([name for name in NAMES if name in molecules.columns])
     for end in ("_a", "_b"):
-        dictionary = suffixed(molecules.select("id", "smiles"), end)
-        short_list = F.broadcast(short_list).join(dictionary, "id" + end)
+        short_list = F.broadcast(short_list).join(suffixed(dictionary, end), "id" + end)
     return short_list
 
 

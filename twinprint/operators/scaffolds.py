@@ -1,29 +1,31 @@
 """Near replicas by ring scaffold."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.functions.counting import ratio, total
-from twinprint.functions.smiles import murcko_scaffold
+from twinprint.functions.smiles import scaffold
 from twinprint.operators.collection import Collection, fan_out
 from twinprint.operators.pairs import both_ways, cross_pairs, top_pairs
-from twinprint.operators.search import link_sets
-from twinprint.session import shuffle_partitions
+from twinprint.operators.search import find_links, link_sets
+from twinprint.operators.skew import salted_join
 from twinprint.sources.scratch import materialize
 
 
 def with_derived_scaffold(structures: DataFrame) -> DataFrame:
     """Add the ``scaffold`` of each ``smiles``: empty without rings, null for unreadable text.
 
-    Reading a structure is slow, so pass each one once.
+    All structures with the same scaffold get the same text: its shortest spelling among them.
     """
-
-    def derive(texts: pa.Array) -> pa.Array:
-        return pa.array(map(murcko_scaffold, texts.to_pylist()), pa.string())
-
-    spread = structures.repartition(shuffle_partitions(structures.sparkSession))
-    return spread.withColumn("scaffold", F.arrow_udf(derive, "string")("smiles"))
+    derived = materialize(structures.withColumn("derived", scaffold("smiles")))
+    keyed = derived.select(*structures.columns, F.col("derived.key").alias("scaffold_key"))
+    spellings = derived.groupBy("derived").count()
+    shortest = F.min(F.struct(F.length("derived.text"), "derived.text"))["text"]
+    names = spellings.groupBy(F.col("derived.key").alias("scaffold_key")).agg(
+        shortest.alias("scaffold"), F.sum("count").alias("count")
+    )
+    named = salted_join(keyed, names.drop("count"), "scaffold_key", "smiles", "left", names)
+    return named.select(*structures.columns, "scaffold")
 
 
 def _scaffold_classes(collection: Collection) -> DataFrame:
@@ -39,12 +41,12 @@ def replica_summary(collection: Collection, tau: float) -> DataFrame:
     sets are never combined one by one.
     """
     classes = _scaffold_classes(collection)
-    known = classes.groupBy("set_id").agg(F.sum("molecules").alias("known"))
-    views = both_ways(link_sets(collection, tau)).join(
-        known.withColumnRenamed("set_id", "other_set_id"), "other_set_id", "left"
-    )
+    known = classes.groupBy("set_id").sum("molecules").toDF("other_set_id", "known")
+    views = both_ways(find_links(collection, tau).stored().all())
+    views = salted_join(views, known, "other_set_id", "set_id", "left")
     alike = classes.selectExpr("set_id AS other_set_id", "scaffold", "molecules AS alike")
-    met = fan_out(views, classes).join(alike, ["other_set_id", "scaffold"], "left").fillna(0)
+    other_class = ["other_set_id", "scaffold"]
+    met = salted_join(fan_out(views, classes), alike, other_class, "set_id", "left").fillna(0)
     partners = met.groupBy("set_id", "scaffold").agg(
         F.expr("sum(alike - int(set_id = other_set_id))").alias("within"),
         F.expr("sum(known - alike)").alias("across"),

@@ -9,7 +9,9 @@ normally without the bits, their ``similarity``, and in ``pairs`` the number of
 it stands for.
 """
 
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -21,25 +23,56 @@ from twinprint.operators.buckets import KeyScheme, bucket_entries, may_reach, ve
 from twinprint.operators.collection import Collection, among, fan_out
 from twinprint.operators.covering import Covering
 from twinprint.operators.crowds import Crowds, find_hubs
+from twinprint.operators.minhash import Banding
 from twinprint.operators.molecules import resolve_molecules, usable_rows
 from twinprint.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # So many sketch tests for each set cost about as much as a whole exact search.
 COMPARISONS_PER_SET = 5_000
 
 # Stored keys for repeated searches are tuned to this many query sets at a time.
 QUERY_SETS_PER_SEARCH = 25_000
 
+# Up to this many keys are named in a scan's filter, which then skips the pages without them.
+PUSHED_KEYS = 20_000
+
 Matcher = Callable[[Collection], DataFrame]
 
 
+@dataclass(frozen=True)
+class Links:
+    """A search's result, with the links inside crowds kept apart from the ``sparse`` rest.
+
+    The former are quadratic in number. They are made anew on each use and are never stored.
+    """
+
+    sparse: DataFrame
+    crowds: Crowds | None
+
+    def all(self) -> DataFrame:
+        if self.crowds is None:
+            return self.sparse
+        return self.sparse.unionByName(self.crowds.links_within("bits_a" in self.sparse.columns))
+
+    def stored(self) -> "Links":
+        """The same links, for using them more than once."""
+        return replace(self, sparse=materialize(self.sparse))
+
+    def spanning(self) -> DataFrame:
+        """``(src, dst)``: enough links between different sets to connect all that are connected."""
+        edges = self.sparse.where("set_id_a != set_id_b").select("set_id_a", "set_id_b")
+        return (edges.union(self.crowds.ties()) if self.crowds else edges).toDF("src", "dst")
+
+
 def _choose_scheme(
     collection: Collection, tau: float, preferred: KeyScheme | None, meet_in: Sequence[Column | str]
 ) -> tuple[KeyScheme, DataFrame | None]:
-    """The scheme to search with, and its oversized buckets.
+    """The keys to join on, and their oversized buckets.
 
     Bands fill up in a large or lopsided collection until their join is quadratic. The exact keys
-    then take over, since they find the same links and more.
+    then take over, since they bring together all similar sets that the bands would.
     """
 
     def with_census(scheme: KeyScheme) -> tuple[KeyScheme, DataFrame | None]:
@@ -48,6 +81,8 @@ def _choose_scheme(
         return scheme, buckets.oversized_buckets(bucket_entries(collection.sets, scheme, meet_in))
 
     exact = Covering(collection.profile, tau)
+    if isinstance(preferred, Banding) and not preferred.suits(collection.profile):
+        return with_census(exact)
     scheme, oversized = with_census(preferred or exact)
     budget = COMPARISONS_PER_SET * collection.profile.sets
     if scheme is exact or buckets.comparisons_in(oversized) <= budget:
@@ -56,24 +91,38 @@ def _choose_scheme(
     return min(choices, key=lambda choice: buckets.comparisons_in(choice[1]))
 
 
-def _candidates(
+def find_links(
     collection: Collection,
     tau: float,
-    preferred: KeyScheme | None = None,
+    scheme: KeyScheme | None = None,
     meet_in: Sequence[Column | str] = (),
-) -> tuple[DataFrame, Crowds | None]:
-    """The candidates that lie inside no crowd, and the crowds if there are any."""
-    scheme, oversized = _choose_scheme(collection, tau, preferred, meet_in)
+    with_bits: bool = False,
+) -> Links:
+    """Links of similarity ``tau`` or more within a collection, with ``set_id_a <= set_id_b``.
 
-    def entries_of(sets: DataFrame, *carried: str) -> DataFrame:
-        return bucket_entries(sets, scheme, meet_in, *carried)
+    A set with several copies is linked to itself. Under a ``Banding`` the links are exactly those
+    whose sets agree in a band, whichever keys the join uses; otherwise none is missed. ``meet_in``
+    lists expressions on the sets' columns; sets that have none of these values in common need not
+    be compared.
+    """
+    sets, rule = collection.sets, scheme if isinstance(scheme, Banding) else None
+    keys, oversized = _choose_scheme(collection, tau, scheme, meet_in)
+    log.info("Joining %d sets on %s keys", collection.profile.sets, type(keys).__name__.lower())
 
-    entries = entries_of(collection.sets)
-    hubs = None if oversized is None else find_hubs(entries, oversized, tau)
+    def entries_of(some_sets: DataFrame, *carried: str) -> DataFrame:
+        return bucket_entries(some_sets, keys, meet_in, *carried)
+
+    hubs = None if oversized is None else find_hubs(entries_of(sets), oversized, tau)
     if hubs is None:
-        return buckets.meet_within(entries, oversized, may_reach(tau)), None
-    crowds = Crowds(collection.sets, entries_of, hubs, tau)
-    return crowds.candidates_across(oversized), crowds
+        crowds, candidates = None, buckets.meet_within(entries_of(sets), oversized, may_reach(tau))
+    else:
+        crowds = Crowds(sets, entries_of, hubs, tau, rule)
+        candidates = crowds.candidates_across(oversized)
+    links = verify(candidates, sets, sets, tau, with_bits=True)
+    if rule and rule is not keys:
+        links = links.where(rule.agreeing() > 0)
+    links = links.unionByName(self_links(sets))
+    return Links(links if with_bits else links.drop("bits_a", "bits_b"), crowds)
 
 
 def link_sets(
@@ -83,17 +132,8 @@ def link_sets(
     meet_in: Sequence[Column | str] = (),
     with_bits: bool = False,
 ) -> DataFrame:
-    """Links of similarity ``tau`` or more within a collection, with ``set_id_a <= set_id_b``.
-
-    A set with several copies is linked to itself. Without a ``scheme`` no link is missed, and
-    with one, none whose sets share a key. ``meet_in`` lists expressions on the sets' columns;
-    sets that have none of these values in common need not be compared.
-    """
-    sets = collection.sets
-    candidates, crowds = _candidates(collection, tau, scheme, meet_in)
-    among_copies = self_links(sets if with_bits else sets.drop("bits"))
-    links = verify(candidates, sets, sets, tau, with_bits).unionByName(among_copies)
-    return links if crowds is None else links.unionByName(crowds.links_within(with_bits))
+    """The links of ``find_links`` as one table."""
+    return find_links(collection, tau, scheme, meet_in, with_bits).all()
 
 
 def self_links(sets: DataFrame) -> DataFrame:
@@ -111,16 +151,14 @@ def spanning_edges(collection: Collection, thresholds: Sequence[float]) -> DataF
     A crowd contributes one edge per member. Without crowds, one search serves all thresholds.
     """
     lowest, *higher = sorted(map(float, thresholds))
-    candidates, crowds = _candidates(collection, lowest)
-    edges = (
-        verify(candidates, collection.sets, collection.sets, lowest)
-        .withColumn("tau", F.explode(F.lit([lowest, *higher] if crowds is None else [lowest])))
-        .where("similarity >= tau")
-        .selectExpr("tau", "set_id_a AS src", "set_id_b AS dst")
-    )
-    if crowds is None:
-        return edges
-    edges = edges.union(crowds.ties().select(F.lit(lowest), "*"))
+    links = find_links(collection, lowest)
+    if links.crowds is None:
+        return (
+            links.sparse.withColumn("tau", F.explode(F.lit([lowest, *higher])))
+            .where("similarity >= tau AND set_id_a != set_id_b")
+            .selectExpr("tau", "set_id_a AS src", "set_id_b AS dst")
+        )
+    edges = links.spanning().select(F.lit(lowest).alias("tau"), "*")
     return edges.union(spanning_edges(collection, higher)) if higher else edges
 
 
@@ -133,7 +171,7 @@ def closest_links(collection: Collection, pairs: int, thresholds: Sequence[float
     for tau in sorted(thresholds, reverse=True):
         if links.agg(total("pairs")).first()[0] >= pairs:
             break
-        links = materialize(link_sets(collection, tau))
+        links = find_links(collection, tau).stored().all()
     return links
 
 
@@ -155,16 +193,25 @@ def repeated_matcher(library: Collection, tau: float) -> Matcher:
     @cache
     def prepare() -> tuple[Covering, DataFrame]:
         scheme = Covering(library.profile, tau, QUERY_SETS_PER_SEARCH)
-        entries = library.keep(f"keys-{scheme.name}", lambda: bucket_entries(library.sets, scheme))
-        return scheme, entries
+        ordered = bucket_entries(library.sets, scheme).sortWithinPartitions("key")
+        return scheme, library.keep(f"keys-{scheme.name}", lambda: ordered)
 
     def match(queries: Collection) -> DataFrame:
         scheme, entries = prepare()
-        return verify(look_up(queries, entries, scheme, tau), queries.sets, library.sets, tau)
+        candidates = look_up(queries, near_keys(entries, queries, scheme), scheme, tau)
+        return verify(candidates, queries.sets, library.sets, tau)
 
     return match
 
 
+def near_keys(entries: DataFrame, queries: Collection, scheme: KeyScheme) -> DataFrame:
+    """Entries stored in key order, narrowed to the keys of ``queries`` if those are few."""
+    if not 0 < scheme.key_count(queries.profile) <= PUSHED_KEYS:
+        return entries
+    keys = bucket_entries(queries.sets, scheme).select("key").collect()
+    return entries.where(f"key IN ({', '.join(f'{key}L' for (key,) in keys)})")
+
+
 def look_up(
     queries: Collection,
     entries: DataFrame,

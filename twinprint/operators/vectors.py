@@ -1,12 +1,10 @@
-"""Conversion between sets and MLlib vectors, entirely inside the JVM."""
+"""Conversion of sets to MLlib vectors, entirely inside the JVM."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from twinprint.functions.bitsets import nonzero_cells
 from twinprint.settings import WIDTH
 from twinprint.sources.scratch import materialize
 
@@ -23,8 +21,3 @@ def with_features(molecules: DataFrame) -> DataFrame:
     """
     schema = StructType([*molecules.schema, StructField("features", VectorUDT())])
     return materialize(molecules.withColumn("features", F.expr(STORED_VECTOR)), read_as=schema)
-
-
-def vector_to_set(features: Column) -> Column:
-    """The set of nonzero positions of a dense or sparse vector; null stays null."""
-    return F.when(features.isNotNull(), nonzero_cells(vector_to_array(features))["position"])

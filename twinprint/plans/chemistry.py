@@ -75,6 +75,13 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.agreement(load_library(spark, data_dir, "sa_label", "sa_score"), THRESHOLDS)
 
 
+def replica_bit_effects(
+    spark: SparkSession, data_dir: str, tau: float = REPLICA_THRESHOLD
+) -> DataFrame:
+    """Show which bits go with harder synthesis, from the near replicas that differ in them."""
+    return labels.bit_effects(library_molecules(spark, data_dir, "sa_score"), tau)
+
+
 def label_conflicts(spark: SparkSession, data_dir: str, tau: float = 0.90) -> DataFrame:
     """List nearly identical molecules of which one is labelled easy to make and the other hard."""
     molecules = materialize(library_molecules(spark, data_dir, "sa_label", "sa_score"))

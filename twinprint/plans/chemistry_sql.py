@@ -58,3 +58,18 @@ SELECT a.id, count(b.sa_score) AS scored_replicas,
 FROM library a LEFT JOIN replicas r ON r.id = a.id LEFT JOIN library b ON b.id = r.other_id
 WHERE a.sa_score IS NULL GROUP BY a.id
 """
+
+REPLICA_BIT_EFFECTS = f"""
+WITH {REPLICAS},
+differences AS (
+    SELECT unnest(list_filter(a.bits, lambda bit: NOT list_contains(b.bits, bit))) AS bit_position,
+        a.sa_score AS with_bit, b.sa_score AS without_bit
+    FROM replicas JOIN library a USING (id) JOIN library b ON b.id = other_id
+    WHERE a.sa_score IS NOT NULL AND b.sa_score IS NOT NULL
+)
+SELECT bit_position, count(*) AS num_pairs,
+    count(*) FILTER (with_bit > without_bit) AS harder_pairs,
+    count(*) FILTER (with_bit < without_bit) AS easier_pairs,
+    avg(with_bit) AS mean_score_with, avg(without_bit) AS mean_score_without
+FROM differences GROUP BY bit_position
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinprint.functions.bitsets import comma_list
 from twinprint.operators import families
 from twinprint.operators.collection import fan_out
+from twinprint.operators.diversity import pick_diverse
 from twinprint.operators.search import spanning_edges
 from twinprint.plans.inputs import load_library, load_library_sets
 from twinprint.settings import REPLICA_THRESHOLD, THRESHOLDS
@@ -37,6 +38,11 @@ def leader_selection(
     return families.pick_leaders(load_library(spark, data_dir), tau)
 
 
+def diverse_screening_set(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """Pick molecules as unlike each other as possible, and count those that each stands for."""
+    return pick_diverse(load_library_sets(spark, data_dir), count)
+
+
 def deduplicated_library(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tau: float = 0.95
 ) -> DataFrame:

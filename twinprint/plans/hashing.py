@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinprint.functions.bitsets import comma_list, jaccard_distance, whole_percent, with_similarity
 from twinprint.functions.counting import pairs_among, ratio, total
 from twinprint.operators.minhash import Banding, MinHashModel, bucket_sizes
-from twinprint.operators.pairs import look_up_ends, molecule_pairs
+from twinprint.operators.pairs import look_up_hot_ends, molecule_pairs
 from twinprint.operators.search import link_sets
 from twinprint.plans.inputs import (
     distinct_suspect_pairs,
@@ -180,7 +180,7 @@ def signature_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on the flagged pairs how well each model's signatures estimate similarity."""
     models = supplied_models(spark, data_dir)
     molecules = materialize(library_molecules(spark, data_dir))
-    pairs = with_similarity(look_up_ends(distinct_suspect_pairs(spark, data_dir), molecules))
+    pairs = with_similarity(look_up_hot_ends(distinct_suspect_pairs(spark, data_dir), molecules))
     estimates = {nht: model.agreeing() / nht for nht, model in models.items()}
     errors = pairs.withColumns(
         {str(nht): F.abs(estimate - F.col("similarity")) for nht, estimate in estimates.items()}

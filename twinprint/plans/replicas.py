@@ -97,5 +97,5 @@ def approx_neighbor_graph(
 ) -> DataFrame:
     """Link every molecule to its closest analogues by min-hashing, well below the replica line."""
     library = load_library(spark, data_dir)
-    links = link_sets(library, floor, neighbor_banding(library, floor))
+    links = link_sets(library, floor, neighbor_banding(spark, floor))
     return neighbor_lists(library, links, count)

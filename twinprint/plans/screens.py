@@ -10,7 +10,7 @@ from twinprint.operators.pairs import (
     by_threshold,
     canonical_pairs,
     count_pairs,
-    look_up_ends,
+    look_up_hot_ends,
     molecule_pairs,
     reaches,
 )
@@ -35,7 +35,7 @@ def canonical_suspect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up both ends of each flagged pair and score it; null where an end is unknown."""
     molecules = materialize(library_molecules(spark, data_dir, "smiles"))
-    pairs = look_up_ends(distinct_suspect_pairs(spark, data_dir), molecules, "left")
+    pairs = look_up_hot_ends(distinct_suspect_pairs(spark, data_dir), molecules, "left")
     size_a, size_b = popcount("bits_a"), popcount("bits_b")
     both_known = F.col("similarity").isNotNull()
     return with_similarity(pairs).select(
@@ -56,7 +56,7 @@ def suspect_pairs_in_sample(
 ) -> DataFrame:
     """Score the flagged pairs whose ends both lie in a data fraction of the library."""
     sample = structure_sample(library_molecules(spark, data_dir, "smiles"), fraction).drop("smiles")
-    pairs = look_up_ends(distinct_suspect_pairs(spark, data_dir), materialize(sample))
+    pairs = look_up_hot_ends(distinct_suspect_pairs(spark, data_dir), materialize(sample))
     return with_similarity(pairs).select("id_a", "id_b", "similarity")
 
 
@@ -68,7 +68,8 @@ def screen_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     library, flags = load_library(spark, data_dir), read_table(spark, data_dir, "suspect_pairs")
     true_counts = count_pairs(link_sets(library, REPLICA_THRESHOLD))
     flags = flags.select("screen", "id_a", "id_b").dropna(subset=["screen"])
-    scored = with_similarity(look_up_ends(canonical_pairs(flags).distinct(), library.molecules))
+    flagged = canonical_pairs(flags).distinct()
+    scored = with_similarity(look_up_hot_ends(flagged, library.molecules))
     # A row without a similarity keeps a screen that has no usable pair in the report.
     every_screen = scored.unionByName(flags.select("screen"), allowMissingColumns=True)
     counts = by_threshold(

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import comma_list
 from twinprint.plans.inputs import library_molecules, library_store
-from twinprint.settings import REPLICA_THRESHOLD
+from twinprint.settings import REPLICA_THRESHOLD, THRESHOLDS
+from twinprint.sources.files import content_stamp
 from twinprint.sources.store import Store
-from twinprint.sources.tables import read_table
+from twinprint.sources.tables import read_table, table_path
+from twinprint.stages.history import LibraryHistory
 from twinprint.stages.upkeep import LivingLibrary
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> LivingLibrary:
-    store = library_store(Store.open(spark, output_dir), data_dir)
-    return LivingLibrary(store, library_molecules(spark, data_dir))
+    store = Store.open(spark, output_dir).folder("living_library")
+    stamp = content_stamp(spark, table_path(data_dir, "fingerprints"))
+    return LivingLibrary(store, library_molecules(spark, data_dir), stamp)
 
 
 def library_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,3 +56,15 @@ def incremental_clusters(
     clusters = library.cluster_view(tau)
     library.merge(read_table(spark, data_dir, "submissions"))
     return clusters.refresh()
+
+
+def redundancy_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the feed to show, day by day, how large and how redundant the library was."""
+    output = Store.open(spark, output_dir)
+    original = library_store(output, data_dir).table("original")
+    molecules = original.obtain(lambda: library_molecules(spark, data_dir))
+    history = LibraryHistory(output.folder("library_history"), molecules)
+    history.record(read_table(spark, data_dir, "submissions"))
+    return history.redundancy(THRESHOLDS)

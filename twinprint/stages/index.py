@@ -6,15 +6,12 @@ from twinprint.operators.buckets import bucket_entries, verify
 from twinprint.operators.collection import Collection
 from twinprint.operators.minhash import Banding, MinHashModel
 from twinprint.operators.neighbors import best_per_query, neighbor_banding
-from twinprint.operators.search import look_up
+from twinprint.operators.search import look_up, near_keys
 from twinprint.sources.store import Store
 from twinprint.sources.tables import report_rows
 
 BANDING = "coefficients array<int>, bands array<array<int>>"
 
-# Up to this many keys are named in the scan's filter, which then skips the pages without them.
-PUSHED_KEYS = 20_000
-
 
 class SearchIndex:
     """Answers "which molecules are closest to these" down to a similarity of ``floor``.
@@ -25,7 +22,7 @@ class SearchIndex:
 
     def __init__(self, store: Store, library: Collection, floor: float):
         def describe() -> DataFrame:
-            banding = neighbor_banding(library, floor)
+            banding = neighbor_banding(store.spark, floor)
             return report_rows(store.spark, [[banding.model.flat(), banding.bands]], BANDING)
 
         def sort_entries() -> DataFrame:
@@ -39,10 +36,7 @@ class SearchIndex:
 
     def search(self, queries: Collection, count: int) -> DataFrame:
         """``(id_a, rank, id_b, similarity)``: up to ``count`` molecules for each query."""
-        asked, entries = bucket_entries(queries.sets, self._banding), self._entries
-        keys = [f"{key}L" for (key,) in asked.select("key").take(PUSHED_KEYS + 1)]
-        if 0 < len(keys) <= PUSHED_KEYS:
-            entries = entries.where(f"key IN ({', '.join(keys)})")
+        entries = near_keys(self._entries, queries, self._banding)
         candidates = look_up(queries, entries, self._banding, self._floor)
         links = verify(candidates, queries.sets, self._library.sets, self._floor)
         return best_per_query(links, queries, self._library, count)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinprint.operators import changes
 from twinprint.operators.collection import Collection
@@ -15,6 +16,11 @@ from twinprint.sources.scratch import materialize
 from twinprint.sources.store import Store, Table
 
 
+def _stamp_of(ledger: DataFrame) -> str | None:
+    entry = ledger.select("base_stamp").first()
+    return entry and entry[0]
+
+
 class LibraryView:
     """A table derived from the library, filed under the ledger version that it reflects.
 
@@ -50,7 +56,8 @@ class LibraryView:
         """Catch up with the library. Returns the keys that differ, with old and new value."""
         reflected, current = self._reflected_version(), self._ledger.current()
         before, after = self._ledger.read(reflected), self._ledger.read(current)
-        stored, changed = self.read(), changes.changed_molecules(before, after)
+        rebased = _stamp_of(before) != _stamp_of(after)
+        stored, changed = self.read(), changes.changed_molecules(before, after, rebased)
         differences = materialize(self._differ(stored, changed, changes.current_molecules(after)))
         if current != reflected:
             updated = changes.apply_differences(stored, differences, self._value)
@@ -67,19 +74,29 @@ class LibraryView:
 
 
 class LivingLibrary:
-    """The library in ``store``, started from the ``original`` molecules if it is not there yet."""
+    """The library in ``store``: the ``original`` molecules with all changes ever merged.
 
-    def __init__(self, store: Store, original: DataFrame):
-        self._store = store
+    ``stamp`` names the state of the original, and the ledger records it. If it has changed since,
+    the merged changes are applied to the original as it is now.
+    """
+
+    def __init__(self, store: Store, original: DataFrame, stamp: str = ""):
+        self._store, self._stamp = store, stamp
         self._ledger = store.table("ledger")
-        self._ledger.obtain(lambda: changes.open_ledger(original))
+        if not self._ledger.is_finished():
+            self._publish(changes.open_ledger(original))
+        elif _stamp_of(self._ledger.read()) != stamp:
+            self._publish(changes.rebase(self._ledger.read(), original))
 
     def molecules(self) -> DataFrame:
         return changes.current_molecules(self._ledger.read())
 
     def merge(self, submissions: DataFrame) -> None:
         """Apply submissions. Until the merge has finished, readers see the earlier library."""
-        self._ledger.publish(changes.merge_submissions(self._ledger.read(), submissions))
+        self._publish(changes.merge_submissions(self._ledger.read(), submissions))
+
+    def _publish(self, ledger: DataFrame) -> None:
+        self._ledger.publish(ledger.withColumn("base_stamp", F.lit(self._stamp)))
 
     def pair_view(self, tau: float) -> LibraryView:
         """The stored pairs ``(id_a, id_b, similarity)`` at ``tau``."""
