@@ -37,6 +37,11 @@ SIGNATURE_MISS = 1e-6
 # A task compares the members of so many leaves' tiles at a time.
 MEMBERS_PER_STEP = 4096
 
+# A block's sets are hashed to seats, and a proposal marks its seats in a bitmap of these columns.
+# So it is one short row however many sets it names, and repeats merge before they are shuffled.
+SEAT_WORDS = [f"seats_{word}" for word in range(4)]
+SEATS = 64 * len(SEAT_WORDS)
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -116,7 +121,8 @@ def candidates(search: ChosenPaths, members: DataFrame, points: DataFrame) -> Da
         points: ``(id, label, block, n_shingles, signature)``. Sets with the same ``label`` are
             known to be connected, and those of one ``block`` have been compared already.
     """
-    leaves = []
+    leaves, seat = [], F.pmod(F.xxhash64("block", "id"), F.lit(SEATS))
+    points = points.withColumn("seat", seat.cast("int"))
     for level in range(1, search.levels + 1):
         nodes = materialize(_open_nodes(search, members.join(points["id", "label"], "id"), level))
         placed = salted_join(members, nodes, "node", "id", sizes=nodes)
@@ -126,8 +132,11 @@ def candidates(search: ChosenPaths, members: DataFrame, points: DataFrame) -> Da
         large = placed.where("NOT leaf")["node", "id"].join(points["id", "signature"], "id")
         members = materialize(_branch(search, large, FANOUT))
     tiles = _tiles(search, reduce(DataFrame.unionByName, leaves).join(points, "id"))
-    proposed = tiles.mapInArrow(partial(_compare_tiles, search), "id long, block long, other long")
-    return proposed.distinct()
+    schema = ", ".join(f"{name} long" for name in ("block", "other", *SEAT_WORDS))
+    proposed = tiles.mapInArrow(partial(_compare_tiles, search), schema).groupBy("block", "other")
+    merged = proposed.agg(F.array(*map(F.bit_or, SEAT_WORDS)).alias("seats"))
+    seated = merged.join(points["id", "block", "seat"], "block")
+    return seated.where("getbit(seats[seat >> 6], seat % 64) = 1").select("id", "block", "other")
 
 
 def _open_nodes(search: ChosenPaths, members: DataFrame, level: int) -> DataFrame:
@@ -159,7 +168,7 @@ def _tiles(search: ChosenPaths, members: DataFrame) -> DataFrame:
     part = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     paired = members.withColumn("part", part).withColumn("partner", F.explode(partners))
-    member = F.struct("id", "label", "block", "n_shingles", "signature")
+    member = F.struct("seat", "label", "block", "n_shingles", "signature")
     return (
         paired.where("part != partner")
         .groupBy("node", F.least("part", "partner"), F.greatest("part", "partner"))
@@ -181,10 +190,10 @@ def _compare_tiles(
 def _compare(search: ChosenPaths, members: pa.StructArray, sizes: np.ndarray) -> pa.RecordBatch:
     """Hold each member against the next in its tile, then against the one after, and so on."""
     *numbers, signatures = members.flatten()
-    ids, labels, blocks, set_sizes = (column.to_numpy() for column in numbers)
+    seats, labels, blocks, set_sizes = (column.to_numpy() for column in numbers)
     tokens = np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, TOKENS)
     names, block_numbers = np.unique(blocks, return_inverse=True)
-    wanted = np.zeros((len(ids), len(names)), bool)
+    wanted = np.zeros((len(seats), len(names)), bool)
     following = np.repeat(sizes, sizes) - ranges(1, sizes)
     for gap in range(1, sizes.max()):
         a = np.flatnonzero(following >= gap)
@@ -194,4 +203,9 @@ def _compare(search: ChosenPaths, members: pa.StructArray, sizes: np.ndarray) ->
         a = a[(tokens[a] == tokens[a + gap]).sum(axis=1, dtype=np.uint8) >= search.min_agreeing]
         wanted[a, block_numbers[a + gap]] = wanted[a + gap, block_numbers[a]] = True
     member, other = np.divmod(np.flatnonzero(wanted), len(names))
-    return pa.record_batch({"id": ids[member], "block": blocks[member], "other": names[other]})
+    pairs, row = np.unique(block_numbers[member] * len(names) + other, return_inverse=True)
+    marked = np.zeros((len(pairs), SEATS), bool)
+    marked[row, seats[member]] = True
+    words = np.packbits(marked, axis=1, bitorder="little").view("<i8")
+    columns = names[pairs // len(names)], names[pairs % len(names)], *words.T
+    return pa.record_batch(list(columns), ["block", "other", *SEAT_WORDS])
