@@ -1,6 +1,7 @@
 """Licence notices are found wherever exhaustive search finds them."""
 
 import re
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 from twinprint.errors import InputError
 from twinprint.llm.license_notices import NOTICES
-from twinprint.llm.licenses import TemplateIndex, scan_licenses
+from twinprint.llm.licenses import TemplateIndex, least_similarity, scan_licenses
 
 WORDINGS = [(name, text) for name, texts in NOTICES.items() for text in texts]
 
@@ -38,6 +39,16 @@ def test_edited_notices_match_exactly_if_their_containment_suffices():
     assert 100 < sum(map(bool, found)) < 250
 
 
+@pytest.mark.parametrize("size", range(2, 21))
+def test_every_match_has_a_window_as_similar_as_the_bands_assume(size):
+    own_windows = [set(range(size)[i : i + 8]) for i in range(max(size - 7, 1))]
+    for lead, lost in product(range(4), combinations(range(size), size // 5)):
+        text = [n if 0 <= n < size and n not in lost else -100 - n for n in range(-lead, size + 8)]
+        windows = [set(text[i : i + 8]) for i in range(0, size + lead, 4)]
+        similarities = (len(a & b) / len(a | b) for a, b in product(windows, own_windows))
+        assert any(similarity >= least_similarity(size, 0.8) for similarity in similarities)
+
+
 def test_spans_count_characters_and_odd_rows_pass(spark):
     long = f"Größe {Writer(3).prose(200_000)} “ALL rights\nreserved”. Under the MIT license"
     scattered = f"all rights {Writer(4).prose(20)} rights reserved"

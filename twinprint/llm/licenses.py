@@ -175,8 +175,11 @@ def least_similarity(shingles: int, min_containment: float) -> float:
 
     It holds for a template of so many distinct shingles whose words were replaced here and there.
     """
-    sure_to_meet = min(shingles, max(WINDOW - STRIDE + 1, shingles - STRIDE + 1), WINDOW)
-    shared = math.ceil(min_containment * sure_to_meet - 1e-9)
+    if shingles <= WINDOW - STRIDE + 1:  # Some window holds the whole passage.
+        shared = math.ceil(min_containment * shingles - 1e-9)
+    else:
+        overlap = min(max(shingles, WINDOW) - STRIDE + 1, WINDOW)
+        shared = math.floor(min_containment * overlap)
     return shared / (WINDOW + min(shingles, WINDOW) - shared)
 
 
