@@ -175,4 +175,4 @@ def _links_from_leaders(links: Links, priorities: DataFrame) -> DataFrame:
         rivals = materialize(links.crowds.first_partners(leaders, leaders, RIVALS_PER_PASS))
         if rivals.isEmpty():
             return led.unionByName(links.crowds.first_partners(leaders, members, count=1))
-        edges = materialize(edges.unionByName(rivals))
+        edges = edges.unionByName(rivals)
