@@ -3,6 +3,7 @@
 Molecules 1 and 2 are copies, 3 shares 18 of their 20 bits, 4 shares 15 of those 18, and 5 is alone.
 """
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,9 @@ from twinprint import catalog
 from twinprint.plans import clusters, replicas
 from twinprint.sources.store import Store
 
+TIMES = [datetime(2024, 3, 1, 10), datetime(2024, 3, 2, 8), datetime(2024, 3, 2, 10)]
+SIXTEEN_BITS = ",".join(map(str, range(16)))
+
 TABLES = {
     "fingerprints": {
         "id": [1, 2, 3, 4, 5],
@@ -25,6 +29,15 @@ TABLES = {
     },
     "suspect_pairs": {"id_a": [2, 1, 1, 5, 1], "id_b": [1, 2, 4, 5, 9], "screen": "stsst"},
     "probes": {"probe_id": [7], "smiles": "P", "bits": [range(16)]},
+    "submissions": {
+        "submission_id": [11, 12, 13],
+        "id": [6, 2, 7],
+        "bits": [range(16), None, range(16)],
+        "withdrawn": [False, True, False],
+        "submitted_at": TIMES,
+        "received_at": TIMES,
+        "lab": "ppq",
+    },
 }
 
 RESULTS = {
@@ -73,6 +86,18 @@ RESULTS = {
         (7, 4, "D", 15 / 16),
     ],
     "probe_top_neighbors": [(7, 1, 4, 15 / 16), (7, 2, 3, 16 / 18), (7, 3, 1, 0.8), (7, 4, 2, 0.8)],
+    "stream_ingest": [
+        (11, 6, "accepted", SIXTEEN_BITS, 16),
+        (12, 2, "withdrawal", None, None),
+        (13, 7, "accepted", SIXTEEN_BITS, 16),
+    ],
+    "stream_library_screen": [(11, 4, 4, 15 / 16), (13, 4, 4, 15 / 16)],
+    "stream_recent_pairs": [(11, 13, 1.0, False)],
+    "redundancy_history": [
+        (date(2024, 3, day), tau, 6, pairs, pairs / 6)
+        for day, counts in ((1, (8, 4, 1)), (2, (9, 4, 1)))
+        for tau, pairs in zip((0.80, 0.90, 0.95), counts, strict=True)
+    ],
 }
 
 
