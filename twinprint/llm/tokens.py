@@ -1,6 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,14 +17,16 @@ from twinprint.errors import InputError
 from twinprint.llm.words import Runs, even_cuts, ranges, slices
 
 # The distinct words of so much text are encoded together.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 
 # So many words are turned into ids, and so many distinct ones given to the tokenizer, at a time.
-WORDS_PER_STEP = 250_000
-WORDS_PER_CALL = 500
+WORDS_PER_STEP = 100_000
+WORDS_PER_CALL = 10_000
 
-# A word that is put between distinct words, so that their ids can be told apart.
-DIVIDER = "\x01"
+# A plain word is Latin-1 letters and then any of these marks. Some other letters end in a combining
+# character once normalized, which would join the marks.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+MARKS = '.,;:!?)"#$%&*'
 
 
 def tokenize_into_pieces(
@@ -38,7 +42,8 @@ def tokenize_into_pieces(
     Args:
         tokenizer_file: a JSON file of the ``tokenizers`` library. Executors need no copy of it.
         by_word: encode each distinct word once, which is several times faster. The ids are the same
-            only for tokenizers that drop white space and never merge across it.
+            only for tokenizers that lower-case, drop white space, and encode each run of letters on
+            its own, with no added token among letters.
     """
     if max_length < 1:
         raise InputError(f"A piece must hold at least one token, not {max_length}")
@@ -79,28 +84,48 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Runs]:
         split = pc.ascii_split_whitespace(chunk)
         coded = split.flatten().dictionary_encode()
         words = Runs(coded.indices.to_numpy(), split.value_lengths().to_numpy().astype(np.int64))
-        known = _encode_each(tokenizer, coded.dictionary)
+        known = _encode_distinct(tokenizer, coded.dictionary)
         for first, last in even_cuts(words.counts, WORDS_PER_STEP):
             counts = words.counts[first:last]
-            own = Runs(words.values[words.starts[first] :][: counts.sum()], counts)
-            lengths = known.counts.take(own.values)
-            ids = known.values.take(ranges(known.starts.take(own.values), lengths))
-            yield Runs(ids, own.reduce(np.add, lengths, np.int64))
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> Runs:
-    """The ids of each word. Many words go into one call, which costs far less than a call each."""
-    divider, parts = _encode(tokenizer, [DIVIDER]).values, []
-    for start in range(0, len(words), WORDS_PER_CALL):
-        group = words[start : start + WORDS_PER_CALL].to_pylist()
-        ids = _encode(tokenizer, [f" {DIVIDER} ".join([*group, ""])]).values
-        ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else ()
-        if len(ends) == len(group):
-            parts.append(Runs(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-        else:  # The divider has no id of its own, or a word holds it.
-            parts.append(_encode(tokenizer, group))
-    ids, counts = zip(*((part.values, part.counts) for part in parts), strict=True)
-    return Runs(np.concatenate(ids), np.concatenate(counts))
+            yield _spell(Runs(words.values[words.starts[first] :][: counts.sum()], counts), known)
+
+
+def _spell(parts: Runs, known: Runs) -> Runs:
+    """Replace each number of a part by that part's ids."""
+    lengths = known.counts.take(parts.values)
+    ids = known.values.take(ranges(known.starts.take(parts.values), lengths))
+    return Runs(ids, parts.reduce(np.add, lengths, np.int64))
+
+
+def _encode_distinct(tokenizer: Tokenizer, words: pa.Array) -> Runs:
+    """The ids of each word. Its forms with a capital or with marks share the ids of its letters.
+
+    Those go straight to the tokenizer's model, which takes a quarter of the time of a full call.
+    """
+    trimmed = pc.ascii_rtrim(words, MARKS)
+    plain = pc.match_substring_regex(trimmed, f"^{PLAIN_LETTER}+$")
+    letters = "".join(re.findall(PLAIN_LETTER, "".join(map(chr, range(256)))))
+    stems = pc.if_else(plain, pc.ascii_lower(trimmed), "").dictionary_encode()
+    rests = pc.if_else(plain, pc.utf8_ltrim(words, letters), words).dictionary_encode()
+    prepare, cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    as_seen, model = {ord(c): cut(prepare(c))[0][0] for c in letters}, tokenizer.model
+
+    def encode_stems(group: list[str]) -> Runs:
+        ids, counts = [], []
+        for tokens in map(model.tokenize, " ".join(group).translate(as_seen).split(" ")):
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return Runs(np.array(ids, "<u4"), np.array(counts))
+
+    encoded = [
+        encode(parts.dictionary[start : start + WORDS_PER_CALL].to_pylist())
+        for parts, encode in ((stems, encode_stems), (rests, partial(_encode, tokenizer)))
+        for start in range(0, len(parts.dictionary), WORDS_PER_CALL)
+    ]
+    ids, counts = zip(*((part.values, part.counts) for part in encoded), strict=True)
+    halves = np.stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)], axis=1)
+    known = Runs(np.concatenate(ids), np.concatenate(counts))
+    return _spell(Runs(halves.ravel(), np.full(len(words), 2)), known)
 
 
 def _pieces(doc_ids: pa.Array, encoded: Runs, end_id: int, max_length: int) -> pa.RecordBatch:
