@@ -81,13 +81,22 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Runs]:
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Runs]:
     for chunk in slices(texts, CHUNK_BYTES):
-        split = pc.ascii_split_whitespace(chunk)
-        coded = split.flatten().dictionary_encode()
-        words = Runs(coded.indices.to_numpy(), split.value_lengths().to_numpy().astype(np.int64))
-        known = _encode_distinct(tokenizer, coded.dictionary)
+        words, distinct = _number_words(chunk)
+        # Arrow would keep the memory of its intermediate results, several times the chunk's size.
+        pa.default_memory_pool().release_unused()
+        known = _encode_distinct(tokenizer, distinct)
         for first, last in even_cuts(words.counts, WORDS_PER_STEP):
             counts = words.counts[first:last]
             yield _spell(Runs(words.values[words.starts[first] :][: counts.sum()], counts), known)
+        del words, distinct, known
+        pa.default_memory_pool().release_unused()
+
+
+def _number_words(texts: pa.Array) -> tuple[Runs, pa.Array]:
+    """Each text's words as numbers, and the distinct words that these stand for."""
+    split = pc.ascii_split_whitespace(texts)
+    coded, counts = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+    return Runs(coded.indices.to_numpy(), counts.astype(np.int64)), coded.dictionary
 
 
 def _spell(parts: Runs, known: Runs) -> Runs:
