@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import MinHashLSH, MinHashLSHModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ HASH_PRIME = 2038074743
 BUCKET_BUDGET = 40
 
 
+def fit_mllib(spark: SparkSession, tables: int, seed: int = SEED) -> MinHashLSHModel:
+    """MLlib's model for this seed. Its coefficients do not depend on the data it is fitted on."""
+    estimator = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed)
+    return estimator.fit(_unit_sets(spark))
+
+
+def _unit_sets(spark: SparkSession) -> DataFrame:
+    """The sets {0} and {1} as vectors."""
+    rows = spark.sql("VALUES (0, array(1D, 0D)), (1, array(0D, 1D)) AS units (bit, cells)")
+    return rows.select("bit", array_to_vector("cells").alias("features"))
+
+
 @dataclass(frozen=True)
 class MinHashModel:
     """One ``(a, b)`` per table; a table hashes a set to its least ``((bit+1)*a + b) % prime``."""
@@ -40,9 +54,16 @@ class MinHashModel:
 
     @classmethod
     def fit(cls, spark: SparkSession, tables: int, seed: int = SEED) -> "MinHashModel":
-        """The model that MLlib's ``MinHashLSH`` fits with this seed. No data is involved."""
-        draw = spark._jvm.java.util.Random(seed).nextInt
-        return cls(tuple((1 + draw(HASH_PRIME - 1), draw(HASH_PRIME - 1)) for _ in range(tables)))
+        """The model that MLlib's ``MinHashLSH`` fits with this seed."""
+        return cls.from_mllib(spark, fit_mllib(spark, tables, seed))
+
+    @classmethod
+    def from_mllib(cls, spark: SparkSession, fitted: MinHashLSHModel) -> "MinHashModel":
+        """MLlib keeps its coefficients private, but it hashes {0} to a + b and {1} to 2a + b."""
+        hashes = dict(fitted.transform(_unit_sets(spark)).select("bit", "hashes").collect())
+        first, second = (np.array([table[0] for table in hashes[bit]], np.int64) for bit in (0, 1))
+        a, b = (second - first) % HASH_PRIME, (2 * first - second) % HASH_PRIME
+        return cls(tuple(zip(a.tolist(), b.tolist(), strict=True)))
 
     @classmethod
     def joined(cls, models: Iterable["MinHashModel"]) -> "MinHashModel":
