@@ -102,8 +102,11 @@ def test_own_ids_quarantine_and_a_changed_input(spark, odd_table, tmp_path, outp
     ids = pa.array([7, 7, None, 1, 2, 3, 4, 5, 6, 6], pa.int32())
     intake = Intake(output, write(odd_table.append_column("ID", ids), tmp_path))
     assert rows_of(intake.working_set()["id", "source_rows"]) == [(5, 1), (6, 2), (7, 2)]
-    quarantine = intake.store(1).table("quarantine").read()
-    assert rows_of(quarantine["id", "null_positions"]) == [(3, [2047]), (4, [0])]
+    assert rows_of(intake.quarantine()["id", "null_positions"]) == [(3, [2047]), (4, [0])]
+    written = Counter()
+    for file in stored_files(output_dir, "**/sparse_rows/**/part-*"):
+        written[file.parent.name] += pq.read_metadata(file).num_rows
+    assert written == {"quarantined=false": 8, "quarantined=true": 2}
 
     rewritten = Intake(output, write(odd_table[:1], tmp_path))
     assert rows_of(rewritten.working_set().select("id")) == [(brute_force.structure_id(""),)]

@@ -67,6 +67,23 @@ class Table:
         return self.spark.read.load(folder, "parquet", written)
 
 
+@dataclass(frozen=True)
+class PartitionedTable(Table):
+    """A versioned Parquet table with a subfolder for each value of the column ``by``.
+
+    Without rows it has no files to tell its columns, so it is always read with ``schema``.
+    """
+
+    by: str
+    schema: StructType
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        super()._save(writer.partitionBy(self.by), folder)
+
+    def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
+        return super()._load(folder, self.schema)
+
+
 @dataclass(frozen=True)
 class CsvTable(Table):
     """A versioned CSV table with a header, read back with the types of ``schema``.
@@ -120,6 +137,9 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def partitioned(self, name: str, by: str, schema: StructType) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/{name}", by, schema)
+
     def csv(self, name: str, schema: str) -> CsvTable:
         return CsvTable(self.spark, f"{self.path}/{name}", schema)
 

@@ -39,7 +39,8 @@ class Intake:
         allow_empty: bool = False,
     ):
         self._store = output.for_input(input_path, bit_prefix=bit_prefix)
-        self._scan = read_sparse(output.spark, input_path, bit_prefix, allow_empty)
+        rows = read_sparse(output.spark, input_path, bit_prefix, allow_empty).drop("odd_positions")
+        self._scan = rows.withColumn("quarantined", F.size("null_positions") > 0)
         self._scan_once = scan_once
 
     def store(self, fraction: float) -> Store:
@@ -47,18 +48,12 @@ class Intake:
         return self._store.folder(f"percent_{kept_buckets(fraction):03d}")
 
     def assembled(self, fraction: float = 1.0) -> DataFrame:
-        """The rows with a sparse fingerprint. Those with a null bit cell go to ``quarantine``."""
-        store = self.store(fraction)
+        """The rows with a sparse fingerprint: all but those in ``quarantine``."""
+        return self._stored(fraction).where("NOT quarantined").drop("quarantined", "null_positions")
 
-        def assemble() -> DataFrame:
-            rows = structure_sample(self._sparse_rows, fraction)
-            rows = rows if self._scan_once else materialize(rows)
-            quarantined = store.table("quarantine").publish(rows.where(_has_null_cells())).count()
-            if quarantined:
-                log.warning("Set aside %d rows with a null bit column", quarantined)
-            return rows.where(~_has_null_cells()).drop("null_positions")
-
-        return store.table("assembled").obtain(assemble)
+    def quarantine(self, fraction: float = 1.0) -> DataFrame:
+        """The rows that are set aside for a null bit cell, with their ``null_positions``."""
+        return self._stored(fraction).where("quarantined").drop("quarantined")
 
     def working_set_table(self, fraction: float = 1.0) -> Table:
         return self.store(fraction).table("working_set")
@@ -73,14 +68,19 @@ class Intake:
 
         return self.working_set_table(fraction).obtain(prepare)
 
+    def _stored(self, fraction: float) -> DataFrame:
+        """The sparse rows, which one write sorts into a sound and a quarantined folder."""
+        table = self.store(fraction).partitioned("sparse_rows", "quarantined", self._scan.schema)
+        if table.is_finished():
+            return table.read()
+        rows = table.publish(structure_sample(self._sparse_rows, fraction))
+        if quarantined := rows.where("quarantined").count():
+            log.warning("Set aside %d rows with a null bit column", quarantined)
+        return rows
+
     @cached_property
     def _sparse_rows(self) -> DataFrame:
-        rows = self._scan.drop("odd_positions")
-        return materialize(rows) if self._scan_once else rows
-
-
-def _has_null_cells() -> Column:
-    return F.size("null_positions") > 0
+        return materialize(self._scan) if self._scan_once else self._scan
 
 
 def _own_id(rows: DataFrame) -> Column:
