@@ -2,6 +2,9 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.helpers import rows_of
 from twinprint.plans import history
 from twinprint.sources.event_logs import job_costs, parse_events
@@ -34,3 +37,81 @@ def test_a_log_that_is_read_in_splits_keeps_every_line(spark, tmp_path):
 def test_bad_metric_lines_only_warn(spark, data_dir, caplog):
     assert not history.read_metric_files(spark, data_dir).where("is_valid").isEmpty()
     assert "cannot be used" in caplog.text
+
+
+def write_lines(path, runs: dict[int, list[str]], **constants) -> str:
+    """Store the lines of each run, all of them twice, and return the data folder."""
+    rows = [
+        {"run_id": run_id, "line_no": line_no, "line": line, **constants}
+        for run_id, lines in runs.items()
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    pq.write_table(pa.Table.from_pylist(2 * rows), path)
+    return str(path.parent)
+
+
+def test_metric_files_worked_out_by_hand(spark, tmp_path):
+    # Made-up files: the second swaps two columns, and the third lacks one.
+    costs = "num_pairs,runtime_sec,shuffle_read_bytes,shuffle_write_bytes"
+    files = {
+        1: [f"nht,tau,{costs}", "16,0.8,5,1.5,10,20", "16,0.9,2,3,,", "16,0.95,n/a,1,0,0"],
+        2: [f"tau,nht,{costs}", "0.80,16,7,2.5,30,40", "0.9,16, 3,1,0,0"],
+        3: [f"nht,{costs}", "16,0.8,9,1,0,0"],
+    }
+    folder = write_lines(tmp_path / "metric_lines.parquet", files, folder="out")
+    invalid = ("out", False, *[None] * 6)
+    assert rows_of(history.read_metric_files(spark, folder)) == [
+        (1, 2, "out", True, 16, 0.8, 5, 1.5, 10, 20),
+        (1, 3, "out", True, 16, 0.9, 2, 3.0, 0, 0),
+        (1, 4, *invalid),
+        (2, 2, "out", True, 16, 0.8, 7, 2.5, 30, 40),
+        (2, 3, *invalid),
+        (3, 2, *invalid),
+    ]
+    assert rows_of(history.merge_grid_metrics(spark, folder)) == [
+        ("out", 16, 0.8, 2, 7, 2.5, 30, 40, 2),
+        ("out", 16, 0.9, 1, 2, 3.0, 0, 0, 1),
+    ]
+
+
+def test_event_log_worked_out_by_hand(spark, tmp_path):
+    def start(job: int, group: str, stages: list[int], time: int) -> dict:
+        details = {"Stage IDs": stages, "Properties": {"spark.jobGroup.id": group}}
+        return {"Event": "SparkListenerJobStart", "Job ID": job, "Submission Time": time, **details}
+
+    def task(stage: int, attempt: int, duration: int, read: int, written: int) -> dict:
+        return {
+            "Event": "SparkListenerTaskEnd",
+            "Stage ID": stage,
+            "Stage Attempt ID": attempt,
+            "Task Info": {"Launch Time": 100, "Finish Time": 100 + duration},
+            "Task Metrics": {
+                "Shuffle Read Metrics": {"Remote Bytes Read": read - 1, "Local Bytes Read": 1},
+                "Shuffle Write Metrics": {"Shuffle Bytes Written": written},
+            },
+        }
+
+    # A made-up log. Stage 0 is retried and then listed again, and the second job never ends.
+    events = [
+        start(0, "lsh_nht_16_base_join", [0], 1000),
+        task(0, 0, 999, 999, 999),
+        task(0, 1, 10, 25, 5),
+        task(0, 1, 30, 75, 6),
+        {"Event": "SparkListenerJobEnd", "Job ID": 0, "Completion Time": 1250},
+        start(1, "lsh_nht_16_tau_0.9", [0, 1], 2000),
+        task(1, 0, 8, 11, 0),
+    ]
+    lines = [*map(json.dumps, events), json.dumps(events[-1])[:-1]]
+    folder = write_lines(tmp_path / "run_events.parquet", {4: lines})
+    assert rows_of(history.shuffle_bytes_by_group(spark, folder)) == [
+        (4, "lsh_nht_16_base_join", 1, 2, 100, 11),
+        (4, "lsh_nht_16_tau_0.9", 1, 1, 11, 0),
+    ]
+    assert rows_of(history.grid_cost_by_tables(spark, folder)) == [
+        (16, "filter", 1, 1, 0, 1, 11, 0),
+        (16, "join", 1, 1, 250, 2, 100, 11),
+    ]
+    assert rows_of(history.stage_skew_report(spark, folder)) == [
+        (4, 0, "lsh_nht_16_base_join", 2, 30, 1.5, 0.75),
+        (4, 1, "lsh_nht_16_tau_0.9", 1, 8, 1.0, 1.0),
+    ]
