@@ -19,7 +19,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # A task gets a second attempt, so that tests can make the first one fail.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.artifact.isolation.enabled": "false",
