@@ -40,6 +40,16 @@ def test_the_seed_decides_and_the_partitioning_does_not(docs):
     assert places(docs.repartition(5, "source"), 1) == places(docs, 1) != places(docs, 2)
 
 
+@pytest.mark.parametrize("hot_id", ["0", "NULL"])
+def test_a_third_of_the_rows_under_one_id_is_scattered(spark, hot_id):
+    rows = spark.range(3000).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "'a' AS source")
+    placed = rows_of(interleave_shards(rows, 10)["shard", "slot", "doc_id"])
+    assert [row[:2] for row in placed] == [divmod(n, 300) for n in range(3000)]
+    hot = Counter(shard for shard, _, doc_id in placed if not doc_id)
+    assert all(70 < hot[shard] < 130 for shard in range(10))
+    assert rows_of(interleave_shards(rows.repartition(7), 10)["shard", "slot", "doc_id"]) == placed
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)] * 3 + [(1, "", "a")] * 2])
 def test_fewer_rows_than_shards(spark, rows):
     few = documents(spark, rows, ", source string")

@@ -64,6 +64,22 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     return sample.select("doc_id", F.col("label").cast("int"), "text")
 
 
+def with_shuffled_rank(rows: DataFrame, by: Sequence[str], key: str, seed: int) -> DataFrame:
+    """``with_rank`` in an order that a seeded hash of the column ``key`` decides.
+
+    The rows of a group that share a key are numbered first, range by range, and each repeat draws
+    again with its number. So they are scattered like any other rows, however many they are, and the
+    partitioning decides only which of them gets which of their ranks.
+    """
+    drawn, alike = rows.withColumn("draw", lottery_draw(key, seed)), [*by, "draw"]
+    if not drawn.groupBy(alike).count().where("count > 1").isEmpty():
+        ticket = lottery_draw(F.monotonically_increasing_id(), seed)
+        numbered = with_rank(materialize(drawn.withColumn("ticket", ticket)), alike, "ticket")
+        again = F.when(F.col("rank") > 0, lottery_draw(F.struct("draw", "rank"), seed))
+        drawn = materialize(numbered.withColumn("draw", F.coalesce(again, "draw"))[drawn.columns])
+    return with_rank(drawn, by, "draw", [key]).drop("draw")
+
+
 def with_rank(
     rows: DataFrame, by: Sequence[str], position: str, ties: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.errors import InputError
-from twinprint.functions.keys import lottery_draw
-from twinprint.llm.documents import boxed, unboxed, with_rank
+from twinprint.llm.documents import boxed, unboxed, with_shuffled_rank
 from twinprint.settings import SEED
 from twinprint.sources.scratch import materialize
 from twinprint.sources.tables import report_rows
@@ -76,8 +75,7 @@ def pack_pieces(
     schema = ", ".join(f"{name} long" for name in Placement._fields)
     plan = report_rows(pieces.sparkSession, plan_packs(histogram, capacity), schema)
 
-    drawn = rows.withColumn("draw", lottery_draw("key", seed))
-    ranked = with_rank(drawn, ["length"], "draw", ["key"])
+    ranked = with_shuffled_rank(rows, ["length"], "key", seed)
     turn = F.col("rank") - F.col("first_rank")
     matched = ranked.join(F.broadcast(plan), "length").where(turn.between(0, F.col("pieces") - 1))
     placed = matched.withColumn("turn", turn).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinprint.errors import InputError
 from twinprint.functions.keys import lottery_draw
-from twinprint.llm.documents import boxed, unboxed, with_rank
+from twinprint.llm.documents import boxed, unboxed, with_rank, with_shuffled_rank
 from twinprint.settings import SEED
 from twinprint.sources.scratch import materialize
 
@@ -27,20 +27,15 @@ def interleave_shards(
     stretch of slots in it, matches the mixture. The phase is drawn per source; without it, all
     small sources would meet in the middle shards.
 
-    A null source is a source of its own. Rows with equal or null keys each get a slot, in any order
-    among themselves. Otherwise the result does not depend on row order or partitioning. An empty
-    table gives an empty result.
+    A null source is a source of its own. Rows with equal or null keys are scattered over the shards
+    like any others, in any order among themselves. Otherwise the result does not depend on row
+    order or partitioning. An empty table gives an empty result.
     """
     if shards < 1:
         raise InputError(f"The number of shards must be positive, not {shards}")
-    drawn = boxed(
-        rows,
-        F.xxhash64(by).alias("stratum"),
-        F.struct(*keys).alias("key"),
-        lottery_draw(F.struct(*keys), seed).alias("draw"),
-    )
+    keyed = boxed(rows, F.xxhash64(by).alias("stratum"), F.struct(*keys).alias("key"))
     fraction = (F.col("rank") + lottery_draw("stratum", seed)) / F.col("peers")
-    shuffled = with_rank(drawn, ["stratum"], "draw", ["key"])
+    shuffled = with_shuffled_rank(keyed, ["stratum"], "key", seed)
     spaced = materialize(shuffled.select("row", "stratum", fraction.alias("fraction")))
     ordered = with_rank(spaced, [], "fraction", ["stratum"])
     cut = ordered.withColumn("shard", F.expr(f"int(rank * {shards} DIV peers)"))
