@@ -53,6 +53,16 @@ def test_toxicity_model_learns_what_only_pairs_of_terms_reveal(spark):
     assert held_out_accuracy(spark, examples, *TOXICITY) >= 0.95
 
 
+def test_toxicity_model_finds_rare_terms_in_long_texts_from_few_labels(spark):
+    # Made-up stand-ins for insults, which 28 of the 240 texts that are learned from hold.
+    insults, writer = ("grub", "snarf", "plonk", "zib", "quag", "frell"), Writer(3)
+    examples = []
+    for toxic in (number % 17 < 2 for number in range(360)):
+        inserted = writer.random.choices(insults, k=3 * toxic)
+        examples.append((writer.prose(writer.random.randint(50, 1500), *inserted), int(toxic)))
+    assert held_out_accuracy(spark, examples, *TOXICITY) >= 0.97
+
+
 @pytest.mark.parametrize(("fit", "score"), [QUALITY, TOXICITY])
 def test_without_labels_every_text_is_undecided(spark, fit, score):
     empty = documents(spark, [])

@@ -64,8 +64,7 @@ class Factorization:
     min_steps: int = 600
     batch_size: int = 256
     learning_rate: float = 0.2
-    weight_l1: float = 0.3
-    weight_l2: float = 0.1
+    weight_l2: float = 0.03
     factor_l2: float = 8.0
     seed: int = SEED
 
@@ -98,9 +97,8 @@ class Factorization:
 
         factors = np.stack([by_feature(pull * line[owners]) for line in summed])
         factors = factors - machine.factors * by_feature(pull * rows.strengths)
-        penalty = self.weight_l1 * np.sign(machine.weights) + self.weight_l2 * machine.weights
         return (
             errors.sum(keepdims=True),
-            by_feature(pull) + penalty / sample_size,
+            by_feature(pull) + self.weight_l2 * machine.weights / sample_size,
             factors + self.factor_l2 * machine.factors / sample_size,
         )

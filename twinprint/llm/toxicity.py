@@ -4,7 +4,9 @@ A weight per term cannot say that two harmless words are abusive together, as an
 name of a group is. The machine also learns a short vector per term, and weighs each pair of terms
 in a document by the dot product of theirs.
 
-The terms of a text are its lower-cased runs of letters and digits, and their stems.
+The terms of a text are its lower-cased runs of letters and digits, and their stems. Each is scaled
+by how much more often one label's documents hold it than the other's (Wang and Manning, ACL 2012).
+The penalties then fall hardest on the terms that fit a few labels by chance.
 """
 
 from collections.abc import Iterator
@@ -28,15 +30,21 @@ HASH_BITS = 23
 # A stem is the first so many bytes of a word. Inflected forms and compounds share theirs.
 STEM_BYTES = (4, 5, 6, 8)
 
-# The least G statistic at which a term counts as tied to the label. One in 1,000 is by chance.
-MIN_EVIDENCE = 10.8
+# The least G statistic at which a term counts as tied to the label. One in 100 is by chance.
+MIN_EVIDENCE = 6.6
+
+# A term's scale is 1 if one label's documents hold it 20 times as often as the other's. It is
+# halved at a G statistic that one term in 1,000 reaches by chance, and keeps a least value so that
+# a term can matter in pairs alone.
+UNIT_RATIO, HALF_TRUSTED_EVIDENCE, MIN_SCALE = 20.0, 10.8, 0.3
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The hash buckets that a model knows. Its features are numbered in their order."""
+    """The hash buckets that a model knows, in the order of its features, and their scales."""
 
     buckets: np.ndarray
+    scales: np.ndarray
 
     @cached_property
     def _feature_of(self) -> np.ndarray:
@@ -45,7 +53,7 @@ class Terms:
         return table
 
     def rows(self, texts: pa.Array) -> SparseRows:
-        """The known terms of each text. One that occurs n times has the strength log2(1 + n)."""
+        """The known terms of each text. One that occurs n times has log2(1 + n) of its scale."""
         found = []
         for owners, buckets in hashed_terms(texts):
             features = self._feature_of.take(buckets)
@@ -54,7 +62,7 @@ class Terms:
         entries, uses = np.unique(np.concatenate(found), return_counts=True)
         owners, features = np.divmod(entries, 1 << HASH_BITS)
         counts = np.bincount(owners, minlength=len(texts))
-        strengths = np.log2(1 + uses, dtype=np.float32)
+        strengths = np.log2(1 + uses, dtype=np.float32) * self.scales[features]
         return SparseRows(Runs(features.astype(np.int32), counts), strengths)
 
 
@@ -139,7 +147,13 @@ def _choose_terms(sample: DataFrame, telling: int, common: int) -> Terms:
     )
     tied = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "bucket").limit(telling)
     frequent = counts.orderBy(F.desc("holders"), "bucket").limit(common)
-    return Terms(np.unique(tied.union(frequent).toArrow()["bucket"].to_numpy()))
+    in_toxic = (F.col("toxic") + 0.5) / (toxic + 1)
+    in_clean = (F.col("holders") - F.col("toxic") + 0.5) / (documents - toxic + 1)
+    trust = evidence / (evidence + HALF_TRUSTED_EVIDENCE)
+    scale = F.greatest(trust * F.abs(F.log(UNIT_RATIO, in_toxic / in_clean)), F.lit(MIN_SCALE))
+    chosen = tied.union(frequent).select("bucket", scale.cast("float").alias("scale")).toArrow()
+    buckets, firsts = np.unique(chosen["bucket"].to_numpy(), return_index=True)
+    return Terms(buckets, chosen["scale"].to_numpy()[firsts])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
