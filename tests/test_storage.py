@@ -37,6 +37,18 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 2
 
 
+@pytest.mark.parametrize(
+    ("column", "broadcast"),
+    [("id", True), ("string(id)", True), ("repeat('x', 99)", False), ("array(space(99))", False)],
+)
+def test_few_rows_are_not_broadcast_if_their_texts_are_long(spark, monkeypatch, column, broadcast):
+    marked = []
+    monkeypatch.setattr(scratch, "BROADCAST_TEXT_BYTES", 200)
+    monkeypatch.setattr(scratch.F, "broadcast", marked.append)
+    assert scratch.measured(spark.range(3).selectExpr(f"{column} AS key"))[1] == 3
+    assert bool(marked) == broadcast
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "configured_folder", lambda _: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")

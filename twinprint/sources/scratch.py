@@ -22,6 +22,9 @@ from twinprint.sources.files import SUCCESS_MARKER, find, locate
 # Most fixed-width rows, of about 50 bytes, that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
+# Rows that hold texts have no fixed width, so their bytes are limited as well.
+BROADCAST_TEXT_BYTES = 32 << 20
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -74,14 +77,23 @@ def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFram
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Rows of bounded width, stored and marked for broadcast if they are few, and their number."""
+    """Narrow rows, stored and marked for broadcast if they are small in all, and their number."""
     stored = materialize(rows)
     count = stored.count()
-    return (F.broadcast(stored) if count <= BROADCAST_ROWS else stored), count
+    small = count <= BROADCAST_ROWS and _text_bytes(stored) <= BROADCAST_TEXT_BYTES
+    return (F.broadcast(stored) if small else stored), count
+
+
+def _text_bytes(rows: DataFrame) -> int:
+    """The bytes of the columns that are texts or hold some."""
+    texts = [rows[name].cast("string") for name, kind in rows.dtypes if "string" in kind]
+    if not texts:
+        return 0
+    return rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)))).first()[0] or 0
 
 
 def lookup_table(rows: DataFrame) -> DataFrame | None:
-    """Fixed-width rows, stored and marked for broadcast if they are few; None if there are none."""
+    """The table that ``measured`` makes of the rows, or None if there are none."""
     stored, count = measured(rows)
     return stored if count else None
 
