@@ -1,7 +1,8 @@
 """The jobs by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,14 +37,15 @@ MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that returns a DataFrame."""
+def jobs(modules: Iterable[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that takes a session and returns a DataFrame."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and function.__annotations__.get("return") is DataFrame
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
         and not name.startswith("_")
     }

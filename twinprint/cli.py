@@ -6,7 +6,7 @@ import json
 import logging
 import posixpath
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +28,11 @@ SHOWN_ROWS = 30
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command line and return its exit code."""
-    args = _parser().parse_args(argv)
+    return execute(_parser().parse_args(argv))
+
+
+def execute(args: argparse.Namespace) -> int:
+    """Run a parsed command. A mistake in the input ends it with a plain message."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("twinprint").setLevel(logging.INFO)
     try:
@@ -42,8 +46,6 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="twinprint", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "KEY=VALUE"}
-
     whole = commands.add_parser("run", help="run the whole job on a wide table")
     whole.set_defaults(command=_run)
     option = whole.add_argument
@@ -60,20 +62,29 @@ def _parser() -> argparse.ArgumentParser:
     option("--only-grid", action="store_true", help="stop before evaluation and duplication report")
     option("--publish", metavar="FOLDER", help="also copy the results to fixed paths in FOLDER")
     option("--files", type=int, help="files per large published table, 8 to 128")
-    option("--conf", **assignments, help="a Spark setting")
+    _add_assignments(whole, "--conf", "a Spark setting")
+    add_job_commands(commands, catalog.jobs())
+    return parser
 
+
+def add_job_commands(commands: argparse.Action, jobs: Mapping[str, Callable]) -> None:
+    """Add the commands ``job`` and ``list`` for these jobs to a parser's subcommands."""
     single = commands.add_parser("job", help="run one job on a folder of tables")
-    single.set_defaults(command=_job)
+    single.set_defaults(command=_job, jobs=jobs)
     option = single.add_argument
-    option("name", choices=catalog.jobs(), metavar="NAME", help="see the list command")
-    option("data_dir", metavar="DATA_DIR", help="folder of fingerprints.parquet and other tables")
+    option("name", choices=jobs, metavar="NAME", help="see the list command")
+    option("data_dir", metavar="DATA_DIR", help="folder of the tables, each named <table>.parquet")
     option("--output", help="folder for what the job stores; finished results in it are reused")
     option("--result", help="write the result to this new Parquet folder instead of showing it")
-    option("--set", **assignments, help="a parameter of the job, such as tau=0.9")
-    option("--conf", **assignments, help="a Spark setting")
+    _add_assignments(single, "--set", "a parameter of the job")
+    _add_assignments(single, "--conf", "a Spark setting")
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list, jobs=jobs)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
-    return parser
+
+def _add_assignments(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(
+        flag, action="append", default=[], type=_assignment, metavar="KEY=VALUE", help=meaning
+    )
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -126,7 +137,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _job(args: argparse.Namespace) -> None:
-    job = catalog.jobs()[args.name]
+    job = args.jobs[args.name]
     accepted = list(inspect.signature(job).parameters)[2:]
     parameters = {key: _json_or_text(value) for key, value in args.set}
     if args.output:
@@ -143,5 +154,5 @@ def _job(args: argparse.Namespace) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
-    for name, job in catalog.jobs().items():
+    for name, job in args.jobs.items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
