@@ -63,6 +63,14 @@ def test_each_row_is_judged_by_its_own_text(spark, capsys):
     assert_same_rows(flagged["doc_id", "text", *flagged.columns[-3:]], expected)
 
 
+def test_repeated_rows_give_their_overlaps_once(spark):
+    item = Writer(3).prose(20)
+    rows = [(1, item)] * 500 + [(None, item)] * 3 + [(1, f"Before it. {item}")] * 2
+    found = find_overlaps(documents(spark, rows), benchmark(spark, [(7, item)]))
+    expected = [(1, 7, 0, 19, 20), (None, 7, 0, 19, 20), (1, 7, 2, 21, 20)]
+    assert_same_rows(found.drop("text_hash"), expected)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, [(1, "ba ko")]), benchmark(spark, []))
     assert_same_rows(flagged["doc_id", "contaminated"], [(1, False)])

@@ -76,7 +76,7 @@ def find_overlaps(
 
     alignments = materialize(_seed_hits(texts, items, seeds))
     suspects, _ = measured(alignments.select("document").distinct())
-    suspected = texts.join(suspects, "document", "left_semi")
+    suspected = texts.join(suspects, "document", "left_semi").dropDuplicates(["document"])
     # A merge join cuts each document into words once, however many alignments it has.
     worded = suspected.select("document", _words("text").alias("own")).hint("merge")
     aligned = salted_join(alignments, items, "item", "document").join(worded, "document")
