@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 from twinprint.errors import InputError
+from twinprint.llm import warc
 from twinprint.llm.warc import read_archives, read_record, write_archives
 
 
@@ -68,6 +70,35 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, ou
         read_archives(spark, output_dir).collect()
 
 
+def lose_attempts(monkeypatch, attempts: int) -> None:
+    """Let the first attempts of one task die when their archive is complete."""
+    write_archive = warc._write_archive
+
+    def write_and_die(*arguments):
+        yield from write_archive(*arguments)
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() < attempts:
+            raise OSError("A failure made up for the test")
+
+    monkeypatch.setattr(warc, "_write_archive", write_and_die)
+
+
+def test_only_accepted_attempts_are_published_and_a_failed_job_can_be_rerun(
+    spark, tmp_path, monkeypatch
+):
+    table = pages(spark, [(n, f"<p>page {n}</p>", None) for n in range(30)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        lose_attempts(patch, 2)
+        write_archives(table, str(tmp_path))
+    assert not list(tmp_path.glob("*.warc.zst"))
+
+    lose_attempts(monkeypatch, 1)
+    index = write_archives(table, str(tmp_path)).collect()
+    assert {path.name for path in tmp_path.iterdir()} == {Path(row.archive).name for row in index}
+    assert read_archives(spark, str(tmp_path)).count() == len(index) == 30
+    assert all(f"<p>page {n}</p>".encode() in read_record(*place) for n, *place in index)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_too_small_for_a_real_dictionary(spark, output_dir, rows):
     assert write_archives(pages(spark, rows), output_dir).count() == len(rows)

@@ -7,6 +7,7 @@ read alone from its offset.
 """
 
 import io
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -18,12 +19,13 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twinprint.errors import InputError
 from twinprint.functions.keys import lottery_draw
 from twinprint.operators.skew import salted_join
+from twinprint.session import shuffle_partitions
 from twinprint.settings import SEED
 from twinprint.sources.files import find, locate
 from twinprint.sources.scratch import materialize
@@ -59,19 +61,16 @@ def write_archives(
     are revisit records that refer to it. Rows that repeat that id are responses too, and a null id
     counts as the smallest. A null URL is written as ``about:blank``; other columns are ignored.
 
-    Each task writes one archive under a hidden name and renames it when it is complete, so a lost
-    executor leaves no partial archive. ``folder`` must hold no archives yet, and an empty table
-    writes none.
+    Each attempt of a task writes an archive of its own into a hidden folder. When all tasks are
+    done, the archives of the attempts that Spark accepted are moved into place. So a lost or late
+    attempt cannot put the index out of step, and a job that fails while writing can be run again.
+    ``folder`` must hold no archives yet, and an empty table writes none.
 
     Returns:
         ``(page_id, archive, offset, length)``: where each record's frame lies.
     """
-    spark = pages.sparkSession
-    if find(spark, f"{folder}/*{SUFFIX}"):
+    if find(pages.sparkSession, f"{folder}/*{SUFFIX}"):
         raise InputError(f"The folder holds archives already: {folder}")
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    target = file_system.makeQualified(location).toUri().toASCIIString()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -79,15 +78,8 @@ def write_archives(
     rows, record = rows.withColumn("digest", F.sha1("payload")), _record(date).alias("record")
     as_responses = rows.withColumn("original", F.struct("page_id", "uri"))
     dictionary = _build_dictionary(as_responses.select("page_id", record))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"part-{TaskContext.get().partitionId():05d}{SUFFIX}"
-        if (first := next(batches, None)) is not None:
-            yield from _write_archive(chain([first], batches), target, name, dictionary, level)
-
     records = _with_originals(rows, min_revisit_bytes).select("page_id", record)
-    index = records.mapInArrow(write, "page_id long, archive string, offset long, length long")
-    return materialize(index)
+    return _write_and_publish(records, folder, dictionary, level)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,11 +115,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_record(archive: str, offset: int, length: int) -> bytes:
     """One record, as the index locates it. Nothing else is read but the dictionary."""
-    file_system, path = fs.FileSystem.from_uri(archive)
+    file_system, path = _storage(archive)
     with file_system.open_input_file(path) as file:
         return _decompressor(file).decompress(file.read_at(length, offset))
 
 
+def _storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a Hadoop URI, and the path there. The two name S3 differently."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _uri(url: str) -> Column:
     """The URL as one header value. As in a browser, line breaks and other controls are dropped."""
     cleaned = F.replace(F.regexp_replace(url, r"\p{Cntrl}", ""), F.lit(" "), F.lit("%20"))
@@ -197,23 +194,52 @@ def _build_dictionary(records: DataFrame) -> bytes:
     return zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes()
 
 
+def _write_and_publish(records: DataFrame, folder: str, dictionary: bytes, level: int) -> DataFrame:
+    spark, drafts = records.sparkSession, f".drafts-{uuid.uuid4().hex}"
+    hadoop, own_drafts = locate(spark, f"{folder}/{drafts}")
+    target = hadoop.makeQualified(own_drafts.getParent()).toUri().toASCIIString()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}{SUFFIX}"
+        if (first := next(batches, None)) is not None:
+            draft, archive = f"{target}/{drafts}/{name}", f"{target}/{name}"
+            for frames in _write_archive(chain([first], batches), draft, dictionary, level):
+                yield frames.add_column(1, "archive", pa.repeat(archive, len(frames)))
+
+    def publish(row: Row) -> None:
+        file_system, path = _storage(row.archive)
+        if not file_system.get_file_info(path).is_file:  # An earlier attempt may have moved it.
+            parent, _, name = path.rpartition("/")
+            file_system.move(f"{parent}/{drafts}/{name}", path)
+
+    hadoop.mkdirs(own_drafts)
+    try:
+        schema = "page_id long, archive string, offset long, length long"
+        index = materialize(records.mapInArrow(write, schema))
+        index.select("archive").distinct().repartition(shuffle_partitions(spark)).foreach(publish)
+        return index
+    finally:
+        hadoop.delete(own_drafts, True)
+
+
 def _write_archive(
-    batches: Iterator[pa.RecordBatch], folder: str, name: str, dictionary: bytes, level: int
+    batches: Iterator[pa.RecordBatch], archive: str, dictionary: bytes, level: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = fs.FileSystem.from_uri(folder)
-    draft, shared = f"{path}/.{uuid.uuid4().hex}.open", zstandard.ZstdCompressionDict(dictionary)
+    """Write the records, and give the ``page_id``, ``offset`` and ``length`` of their frames."""
+    file_system, path = _storage(archive)
+    shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
     stored = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary)
-    with file_system.open_output_stream(draft, compression=None) as file:
+    with file_system.open_output_stream(path, compression=None) as file:
         written = file.write(DICTIONARY_MAGIC + struct.pack("<I", len(stored)) + stored)
         for batch in batches:
             frames = [compressor.compress(record.as_buffer()) for record in batch["record"]]
             lengths = np.array(list(map(len, frames)), np.int64)
             offsets = written + np.cumsum(lengths) - lengths
             written += file.write(b"".join(frames))
-            columns = batch["page_id"], pa.repeat(f"{folder}/{name}", len(frames)), offsets, lengths
-            yield pa.record_batch(list(columns), ["page_id", "archive", "offset", "length"])
-    file_system.move(draft, f"{path}/{name}")
+            columns = batch["page_id"], offsets, lengths
+            yield pa.record_batch(list(columns), ["page_id", "offset", "length"])
 
 
 def _decompressor(file: pa.NativeFile) -> zstandard.ZstdDecompressor:
@@ -245,7 +271,7 @@ def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _records(archive: str) -> Iterator[tuple[str, str, bytes]]:
     """The WARC header, the HTTP header and the body of each record of an archive."""
-    file_system, path = fs.FileSystem.from_uri(archive)
+    file_system, path = _storage(archive)
     with file_system.open_input_file(path) as file:
         decompressor, rest = _decompressor(file), b""
         while rest := rest or file.read(io.DEFAULT_BUFFER_SIZE):
