@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, Writer, documents, lowered_words
 from twinprint.errors import InputError
 from twinprint.llm import near_duplicates
 from twinprint.llm.chosen_paths import ChosenPaths, roots
-from twinprint.llm.near_duplicates import near_duplicate_groups
+from twinprint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from twinprint.llm.words import Runs
 from twinprint.sources.tables import report_rows
 
@@ -58,6 +58,17 @@ def test_large_families_around_the_threshold_branch_and_are_tiled(spark, monkeyp
     assert_same_rows(found, expected)
 
 
+def test_ids_may_be_texts(spark):
+    writer = Writer(4)
+    original, other = writer.prose(200), writer.prose(200)
+    texts = {9: original, 10: writer.edit(original, 2), 11: original, 12: other, None: other}
+    named = F.concat(F.lit("urn:page:"), "doc_id")
+    docs = documents(spark, texts.items()).withColumn("doc_id", named)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id"), [("urn:page:10",), ("urn:page:12",), (None,)])
+
+
 def test_pairs_on_the_threshold_share_roots_as_often_as_theory_says(spark):
     search, elements = ChosenPaths(), np.random.default_rng(3).integers(2**63, size=(500, 50))
     halves = np.hstack([elements[:, :45], elements[:, 5:]]).ravel().astype(np.uint64)

@@ -44,24 +44,10 @@ def near_duplicate_groups(
 
     A document without words, or with a null text, is linked with nothing. So is a row with a null
     id, which is kept and has a null component. Rows that share an id are one document, with the
-    least of their texts. Other columns are ignored, and an empty table gives an empty result.
+    least of their texts. Ids may be numbers or texts. Other columns are ignored, and an empty table
+    gives an empty result.
     """
-    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    sketches = materialize(_sketches(docs, shingle_words, search))
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("id"),
-        F.count("*").alias("count"),
-        F.first("signature").alias("signature"),
-    )
-    sets = materialize(sets)
-    groups = sets.join(_connect(sets, docs, shingle_words, search), "id", "left")
-    groups = groups.where("count > 1 OR least IS NOT NULL")
-    groups = groups.select("digest", F.coalesce("least", "id").alias("least"))
-    placed = salted_join(sketches.drop("signature"), groups, "digest", "doc_id", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
-    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+    return _groups(one_per_id(docs.select("doc_id", "text")), shingle_words, search)
 
 
 def drop_near_duplicates(
@@ -69,7 +55,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, of the documents that ``near_duplicate_groups`` keeps."""
     docs = one_per_id(docs)
-    groups = near_duplicate_groups(docs, shingle_words, search)
+    groups = _groups(docs.select("doc_id", "text"), shingle_words, search)
     dropped = lookup_table(groups.where("NOT kept").select("doc_id"))
     if dropped is None:
         return docs
@@ -80,6 +66,25 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Runs:
     return Words.of(pc.ascii_lower(texts)).hashes().shingles(shingle_words).tally()[0]
 
 
+def _groups(docs: DataFrame, shingle_words: int, search: ChosenPaths) -> DataFrame:
+    """``near_duplicate_groups`` for rows ``(doc_id, text)`` whose ids do not repeat."""
+    sketches = materialize(_sketches(docs, shingle_words, search))
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = linkable.groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("id"),
+        F.count("*").alias("count"),
+        F.first("signature").alias("signature"),
+    )
+    sets = materialize(sets)
+    groups = sets.join(_connect(sets, docs, shingle_words, search), "id", "left")
+    groups = groups.where("count > 1 OR least IS NOT NULL")
+    groups = groups.select("digest", F.coalesce("least", "id").alias("least"))
+    placed = salted_join(sketches.drop("signature"), groups, "digest", "doc_id", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+
+
 def _sketches(docs: DataFrame, shingle_words: int, search: ChosenPaths) -> DataFrame:
     """Each document's set size, a 128-bit digest of its set, and its signature."""
 
@@ -105,11 +110,12 @@ def _connect(
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile_sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
-        return _spanning_links(tile["id"].to_numpy(), _are_similar(tile_sets, search.percent))
+        return _spanning_links(tile["id"], _are_similar(tile_sets, search.percent))
 
     def confirm(requests: DataFrame) -> DataFrame:
         filled = salted_join(requests, texts, "id", "tile")
-        return filled.groupBy("tile").applyInArrow(link_tile, "src long, dst long")
+        schema = texts.selectExpr("id AS src", "id AS dst").schema
+        return filled.groupBy("tile").applyInArrow(link_tile, schema)
 
     with_hubs = homes.selectExpr("block AS tile", "explode(array(id, hub)) AS id").distinct()
     labels = connected_components(confirm(with_hubs)).toDF("id", "label")
@@ -173,12 +179,12 @@ def _are_similar(sets: Runs, percent: int) -> np.ndarray:
     return 100 * common >= percent * (sets.counts[:, None] + sets.counts - common)
 
 
-def _spanning_links(ids: np.ndarray, similar: np.ndarray) -> pa.Table:
+def _spanning_links(ids: pa.ChunkedArray, similar: np.ndarray) -> pa.Table:
     """A link from each connected set to the first of its group within the tile."""
     first = np.arange(len(ids))
     while True:
         offered = np.where(similar, first, first[:, None]).min(axis=1)
         if (offered == first).all():
             linked = first != np.arange(len(ids))
-            return pa.table({"src": ids[linked], "dst": ids[first[linked]]})
+            return pa.table({"src": ids.filter(linked), "dst": ids.take(first[linked])})
         first = offered[offered]
