@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 from twinprint.llm import jobs, jobs_sql
+from twinprint.llm.__main__ import main
 from twinprint.sources.scratch import materialize
 
 
@@ -54,6 +56,29 @@ def test_shard_manifest_describes_every_text(spark, tables):
     assert_same_rows(jobs.shard_manifest(spark, tables).drop("shard", "slot", "source"), expected)
 
 
+def test_written_shards_are_those_of_the_manifest(spark, tables, output_dir):
+    counts = jobs.sharded_corpus(spark, tables, output_dir, shards=3)
+    manifest = jobs.shard_manifest(spark, tables, shards=3).collect()
+    stored = pq.read_table(f"{output_dir}/shards").to_pylist()
+    found = [(row["shard"], row["slot"], zlib.crc32(row["text"].encode())) for row in stored]
+    assert found == sorted((row.shard, row.slot, row.text_crc32) for row in manifest)
+    mixture = Counter((row.shard, row.source) for row in manifest)
+    assert_same_rows(counts, [(*key, count) for key, count in mixture.items()])
+
+
+def test_the_command_line_writes_the_sequences_of_the_manifest(spark, tables, output_dir, capsys):
+    assert main(["list"]) == 0
+    assert "training_sequences              Assemble" in capsys.readouterr().out
+    options = ["--set", "capacity=512", "--result", output_dir]
+    assert main(["job", "training_sequences", tables, *options]) == 0
+    sequences = {row["sequence_id"]: row["ids"] for row in pq.read_table(output_dir).to_pylist()}
+    pieces = jobs.packing_manifest(spark, tables, 512).collect()
+    assert sequences.keys() == {piece.sequence_id for piece in pieces}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     writer = Writer(1)
     item = writer.prose(25)

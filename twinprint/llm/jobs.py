@@ -1,7 +1,7 @@
 """The corpus operators as jobs over the tables of a data folder.
 
-Each job returns a narrow report with a row per document, piece or page. The operators that they
-call also return the texts, ids and spans themselves.
+Most jobs return a narrow report with a row per document, piece or page. ``sharded_corpus`` and
+``training_sequences`` deliver the texts and the token ids themselves.
 """
 
 import os
@@ -14,10 +14,10 @@ from twinprint.llm.documents import in_fold
 from twinprint.llm.language_model import fit_language_model, score_documents
 from twinprint.llm.licenses import scan_licenses
 from twinprint.llm.near_duplicates import near_duplicate_groups
-from twinprint.llm.packing import pack_pieces
+from twinprint.llm.packing import assemble_sequences, pack_pieces
 from twinprint.llm.quality_model import fit_quality_model, quality_score
 from twinprint.llm.quality_rules import judge_quality
-from twinprint.llm.sharding import interleave_shards
+from twinprint.llm.sharding import interleave_shards, write_shards
 from twinprint.llm.tokens import tokenize_into_pieces
 from twinprint.llm.toxicity import fit_toxicity_model, toxicity_score
 from twinprint.llm.warc import read_archives, write_archives
@@ -115,6 +115,17 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     )
 
 
+def sharded_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 16
+) -> DataFrame:
+    """Write the documents into the shards of ``shard_manifest``, and count each shard's sources."""
+    folder = f"{output_dir}/shards" if output_dir else scratch_path(spark, "shards")
+    sharded = interleave_shards(read_table(spark, data_dir, "documents"), shards)
+    write_shards(sharded, folder)
+    stored = spark.read.schema(sharded.schema).parquet(folder)
+    return stored.groupBy("shard", "source").agg(F.count("*").alias("documents"))
+
+
 def plan_sequences(
     docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -122,8 +133,7 @@ def plan_sequences(
 
     The tokenizer is read from ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_into_pieces(docs, tokenizer, END_ID, capacity, by_word=True)
+    pieces = _pieces(docs, capacity, tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
 
@@ -135,6 +145,14 @@ def packing_manifest(
     return plan_sequences(read_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Assemble the padded token ids of the sequences that ``packing_manifest`` lays out."""
+    pieces = _pieces(read_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
+    return assemble_sequences(pack_pieces(pieces, capacity), capacity)
+
+
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, and list what reading the archives gives back."""
     folder = output_dir or scratch_path(spark, "archives")
@@ -150,6 +168,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "matched_words")
 
 
+def _pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_into_pieces(docs, tokenizer, END_ID, capacity, by_word=True)
+
+
 def _training_labels(
     spark: SparkSession, data_dir: str, column: str, hold_out: tuple[int, int]
 ) -> DataFrame:
