@@ -5,13 +5,19 @@ which also holds ``labels`` and ``benchmark``. All stages but the last return th
 were given. A null text counts as an empty one, and a table without rows passes through them all.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinprint.llm import jobs
 from twinprint.llm.decontamination import drop_contaminated
 from twinprint.llm.near_duplicates import drop_near_duplicates
-from twinprint.sources.scratch import materialize
-from twinprint.sources.tables import read_table
+from twinprint.sources.files import content_stamp
+from twinprint.sources.scratch import scratch_scope
+from twinprint.sources.store import Store
+from twinprint.sources.tables import read_table, table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +57,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared checkpoint folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The results lie in ``output_dir``, by default a new folder in the shared checkpoint folder. A
+    run on the same input files goes on after the last stage that was finished there. A stage's
+    intermediate tables are removed as soon as its result is stored.
+    """
+    stamps = {name: content_stamp(spark, table_path(sf_dir, name)) for name in INPUT_TABLES}
+    store = Store.open(spark, output_dir).for_settings("corpus", **stamps)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = store.table(name).obtain(partial(stage, spark, docs, sf_dir))
     return docs
