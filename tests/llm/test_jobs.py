@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 from twinprint.llm import jobs, jobs_sql
 from twinprint.llm.__main__ import main
+from twinprint.sources.files import exists
 from twinprint.sources.scratch import materialize
 
 
@@ -122,3 +123,29 @@ def test_an_empty_corpus_passes_through_the_pipeline(spark, tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{tables}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_goes_on_unless_its_input_changed(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    for name in corpus_pipeline.INPUT_TABLES:
+        pq.write_table(pa.table({"doc_id": [1, 2, 3]}), tmp_path / f"{name}.parquet")
+    intermediate = []
+
+    def first(spark, docs, data_dir):
+        stored = materialize(docs)
+        intermediate.append(stored.inputFiles()[0])
+        return stored.where("doc_id > 1")
+
+    def run(condition: str) -> list[tuple]:
+        stages = [("first", first), ("second", lambda spark, docs, _: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), output_dir))
+
+    with pytest.raises(Exception, match="midway"):
+        run("if(doc_id < 3, true, raise_error('midway'))")
+    assert run("doc_id < 3") == [(2,)]
+    assert len(intermediate) == 1
+    pq.write_table(pa.table({"doc_id": [7]}), tmp_path / "labels.parquet")
+    assert run("doc_id < 3") == [(2,)]
+    assert [exists(spark, path) for path in intermediate] == [False, False]
