@@ -3,6 +3,7 @@
 import logging
 import random
 
+import numpy as np
 import pytest
 
 from tests.brute_force import Molecules, flat
@@ -10,10 +11,12 @@ from tests.helpers import analogues, assert_same_rows, collection_of, rows_of
 from twinprint.cost import measured
 from twinprint.functions.vectorized import from_gaps, to_gaps
 from twinprint.operators import minhash, parcels
+from twinprint.operators.collection import Profile
 from twinprint.operators.covering import Covering
 from twinprint.operators.neighbors import neighbor_banding
 from twinprint.operators.pairs import cross_pairs, molecule_pairs
 from twinprint.operators.search import link_sets, match_sets
+from twinprint.plans.inputs import load_library, load_library_sets
 from twinprint.sources import scratch
 from twinprint.sources.tables import report_rows
 
@@ -71,3 +74,24 @@ def test_gaps_keep_sets_and_their_order(spark):
     encoded = rows.select(to_gaps("bits").alias("gaps")).orderBy("gaps")
     assert [bits for (bits,) in encoded.select(from_gaps("gaps")).collect()] == sets
     assert rows_of(encoded.limit(2)) == [(b"\x00",), (b"\x00\x01",)]
+
+
+def test_keys_per_set_stay_the_same_up_to_tens_of_millions_of_sets():
+    keys = set()
+    for sets in (50_000, 500_000, 5_000_000, 30_000_000):
+        by_position = (0.9 * sets / np.arange(1, 2049) ** 0.55).astype(np.int64)
+        profile = Profile(sets * (np.arange(2049) == 80), by_position)
+        keys.add(Covering(profile, 0.8).key_count(profile) / sets)
+    assert keys == {21}
+
+
+def test_sets_resolved_in_compact_form_are_the_library_s(spark, data_dir):
+    assert_same_rows(load_library_sets(spark, data_dir).sets, load_library(spark, data_dir).sets)
+
+
+def test_matching_two_libraries_shuffles_few_bytes_per_key(spark, in_bulk):
+    queries, targets = (collection_of(spark, strangers(seed, 3000).sets) for seed in (5, 6))
+    scheme = Covering(queries.profile, 0.8)
+    keys = scheme.key_count(queries.profile) + scheme.key_count(targets.profile)
+    _, cost = measured(spark, "match", lambda: match_sets(queries, targets, 0.8).count())
+    assert 0 < cost.shuffle_write_bytes < 16 * keys
