@@ -11,8 +11,9 @@ from tests.helpers import analogues, assert_same_rows, collection_of, rows_of
 from twinprint.cost import measured
 from twinprint.functions.vectorized import from_gaps, to_gaps
 from twinprint.operators import minhash, parcels
-from twinprint.operators.collection import Profile
+from twinprint.operators.collection import Collection, Profile
 from twinprint.operators.covering import Covering
+from twinprint.operators.molecules import resolve_molecules
 from twinprint.operators.neighbors import neighbor_banding
 from twinprint.operators.pairs import cross_pairs, molecule_pairs
 from twinprint.operators.search import link_sets, match_sets
@@ -95,3 +96,10 @@ def test_matching_two_libraries_shuffles_few_bytes_per_key(spark, in_bulk):
     keys = scheme.key_count(queries.profile) + scheme.key_count(targets.profile)
     _, cost = measured(spark, "match", lambda: match_sets(queries, targets, 0.8).count())
     assert 0 < cost.shuffle_write_bytes < 16 * keys
+
+
+def test_molecules_and_sets_are_grouped_in_compact_form(spark):
+    rows = collection_of(spark, strangers(7, 3000).sets).molecules
+    size, cost = measured(spark, "grouping", lambda: Collection(resolve_molecules(rows)).size)
+    assert size == 3000
+    assert 0 < cost.shuffle_write_bytes < 2 * 100 * size
