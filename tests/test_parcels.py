@@ -10,7 +10,7 @@ from tests.brute_force import Molecules, flat
 from tests.helpers import analogues, assert_same_rows, collection_of, rows_of
 from twinprint.cost import measured
 from twinprint.functions.vectorized import from_gaps, to_gaps
-from twinprint.operators import minhash, parcels
+from twinprint.operators import changes, minhash, parcels
 from twinprint.operators.collection import Collection, Profile
 from twinprint.operators.covering import Covering
 from twinprint.operators.molecules import resolve_molecules
@@ -103,3 +103,16 @@ def test_molecules_and_sets_are_grouped_in_compact_form(spark):
     size, cost = measured(spark, "grouping", lambda: Collection(resolve_molecules(rows)).size)
     assert size == 3000
     assert 0 < cost.shuffle_write_bytes < 2 * 100 * size
+
+
+def test_a_ledger_is_merged_in_compact_form(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sets = {m: list(bits) for m, bits in strangers(8, 3000).sets.items()} | {-1: None}
+    ledger = changes.open_ledger(report_rows(plain, sets.items(), "id long, bits array<int>"))
+    columns = "id long, submitted_at timestamp, submission_id long, withdrawn boolean"
+    feed = report_rows(plain, [(0, None, 1, False, [7])], f"{columns}, bits array<int>")
+    merged = changes.merge_submissions(ledger, feed)["id", "bits"]
+    rows, cost = measured(plain, "merge", merged.collect)
+    assert dict(rows) == sets | {0: [7]}
+    assert 0 < cost.shuffle_write_bytes < 110 * len(sets)

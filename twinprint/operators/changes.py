@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import has_bits, to_set
+from twinprint.functions.vectorized import compacted, expanded
 from twinprint.operators.collection import Collection, among
 from twinprint.operators.graphs import connected_components
 from twinprint.operators.pairs import cross_pairs, look_up_ends, ordered_ends
@@ -49,7 +50,8 @@ def merge_submissions(ledger: DataFrame, submissions: DataFrame) -> DataFrame:
     If they are few, the ledger is copied without a shuffle of its fingerprints.
     """
     entry, latest = F.struct(*ENTRY), materialize(last_changes(submissions))
-    known = ledger.join(latest, "id", "left").withColumn("last", F.greatest("last", entry))
+    joined = expanded(compacted(ledger).join(latest, "id", "left"))
+    known = joined.withColumn("last", F.greatest("last", entry))
     new = latest.join(ledger, "id", "left_anti").withColumn("is_original", F.lit(False))
     return known.select(new.columns).union(new).select("id", "last.*", "is_original")
 
@@ -70,11 +72,11 @@ def changed_molecules(before: DataFrame, after: DataFrame, rebased: bool = False
 
     Unless it was ``rebased`` in between, only ids with a submission need to be compared.
     """
-    earlier = before.selectExpr("id", "bits AS old_bits")
+    earlier = before.select("id", "bits")
     if not rebased:
         after = after.where("submission_id IS NOT NULL")
-        earlier = among(earlier, after.select("id"))
-    both = after.join(earlier, "id", "full")
+        earlier = expanded(among(compacted(earlier), after.select("id")))
+    both = after.join(earlier.toDF("id", "old_bits"), "id", "full")
     return materialize(both.where("NOT bits <=> old_bits").select("id", "bits"))
 
 
