@@ -1,11 +1,13 @@
 """What the jobs shuffle and store: the same rows, within a budget of bytes."""
 
-from tests.helpers import assert_same_rows, collection_of
+from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
 from twinprint.operators import minhash
 from twinprint.operators.parcels import ParcelJoin
+from twinprint.plans.inputs import load_library_sets
 from twinprint.sources import scratch
 from twinprint.sources.store import Store
+from twinprint.sources.tables import report_rows
 from twinprint.stages.grid import Grid
 
 
@@ -30,3 +32,20 @@ def test_a_grid_runs_one_join_once_and_charges_it_to_each_search(spark, monkeypa
     assert_same_rows(pairs["id_a", "id_b"], [(1, 2)])
     assert len(joins) == 1
     assert grid.metric_rows(2)[0].shuffle_write_bytes > own_volume
+
+
+def test_a_library_is_prepared_once_while_its_files_stay(spark, tmp_path, output_dir):
+    def add(*row):
+        rows = report_rows(spark, [row], "id long, bits array<int>")
+        rows.write.parquet(f"{tmp_path}/fingerprints.parquet", mode="append")
+
+    def prepare():
+        return load_library_sets(spark, str(tmp_path), output_dir).sets["set_id", "copies"]
+
+    add(1, [5])
+    prepare()
+    written = stored_files(output_dir)
+    assert prepare().collect() == [(1, 1)]
+    assert written and stored_files(output_dir) == written
+    add(2, [5])
+    assert prepare().collect() == [(1, 2)]
