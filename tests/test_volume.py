@@ -3,6 +3,7 @@
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
 from twinprint.operators import minhash
+from twinprint.operators.covering import Covering
 from twinprint.operators.parcels import ParcelJoin
 from twinprint.plans.inputs import load_library_sets
 from twinprint.sources import scratch
@@ -49,3 +50,11 @@ def test_a_library_is_prepared_once_while_its_files_stay(spark, tmp_path, output
     assert written and stored_files(output_dir) == written
     add(2, [5])
     assert prepare().collect() == [(1, 2)]
+
+
+def test_a_pair_found_under_many_keys_is_shuffled_as_a_row_once(spark):
+    library = collection_of(spark, {m: [*range(60), 100 + m] for m in range(400)})
+    join = ParcelJoin(Covering(library.profile, 0.8, depth=1), library.profile, 0.8)
+    pairs, volume = shuffled(spark, join.within(library.sets, None).count)
+    assert pairs == 400 * 399 // 2
+    assert 0 < volume < 14 * pairs
