@@ -1,8 +1,12 @@
 """What the jobs shuffle and store: the same rows, within a budget of bytes."""
 
+import base64
+import random
+
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
 from twinprint.operators import minhash
+from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
 from twinprint.operators.parcels import ParcelJoin
 from twinprint.plans.inputs import load_library_sets
@@ -58,3 +62,25 @@ def test_a_pair_found_under_many_keys_is_shuffled_as_a_row_once(spark):
     pairs, volume = shuffled(spark, join.within(library.sets, None).count)
     assert pairs == 400 * 399 // 2
     assert 0 < volume < 14 * pairs
+
+
+def strangers(spark, popcount: int, scaffold_bytes: int = 4):
+    """Molecules 0 to 499, unrelated but for the first two, which are copies."""
+    rows = []
+    for molecule in range(500):
+        rng = random.Random(max(molecule, 1))
+        # Made up: random text in place of a scaffold, so that it does not compress.
+        scaffold = base64.b64encode(rng.randbytes(scaffold_bytes * 3 // 4)).decode()
+        rows.append((molecule, sorted(rng.sample(range(2048), popcount)), scaffold, 2.0))
+    return report_rows(spark, rows, "id long, bits array<int>, scaffold string, sa_score double")
+
+
+def stored_bytes(folder) -> int:
+    return sum(path.stat().st_size for path in stored_files(folder))
+
+
+def test_molecules_are_stored_in_compact_form(spark, output_dir):
+    molecules = strangers(spark, 400)["id", "bits"]
+    library = Collection(molecules, store=Store.open(spark, output_dir))
+    assert_same_rows(library.molecules, molecules)
+    assert 0 < stored_bytes(output_dir) < 450 * 500
