@@ -3,11 +3,14 @@
 import base64
 import random
 
+import pytest
+
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
 from twinprint.operators import minhash
 from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
+from twinprint.operators.pairs import look_up_hot_ends
 from twinprint.operators.parcels import ParcelJoin
 from twinprint.plans.inputs import load_library_sets
 from twinprint.sources import scratch
@@ -84,3 +87,21 @@ def test_molecules_are_stored_in_compact_form(spark, output_dir):
     library = Collection(molecules, store=Store.open(spark, output_dir))
     assert_same_rows(library.molecules, molecules)
     assert 0 < stored_bytes(output_dir) < 450 * 500
+
+
+@pytest.fixture(scope="module")
+def plain(spark):
+    """A session that shuffles both sides of a join, as it must for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_flagged_pairs_look_up_compact_fingerprints(plain):
+    molecules = strangers(plain, 400)["id", "bits"]
+    flags = report_rows(plain, [(1, 2), (2, 999)], "id_a long, id_b long")
+    found = look_up_hot_ends(flags, molecules, "left")["bits_a", "bits_b"]
+    rows, volume = shuffled(plain, found.collect)
+    sets = dict(molecules.collect())
+    assert_same_rows(rows, [(sets[1], sets[2]), (sets[2], None)])
+    assert 0 < volume < 2 * 500 * 500
