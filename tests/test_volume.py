@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
-from twinprint.operators import minhash
+from twinprint.operators import families, minhash
 from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import look_up_hot_ends
@@ -105,3 +105,11 @@ def test_flagged_pairs_look_up_compact_fingerprints(plain):
     sets = dict(molecules.collect())
     assert_same_rows(rows, [(sets[1], sets[2]), (sets[2], None)])
     assert 0 < volume < 2 * 500 * 500
+
+
+def test_sets_meet_their_clusters_in_compact_form(plain):
+    library = Collection(strangers(plain, 400))
+    clustered = families.cluster_sets(library, report_rows(plain, [(0, 2)], "src long, dst long"))
+    rows, volume = shuffled(plain, clustered["bits", "cluster_size"].collect)
+    assert_same_rows(rows, library.sets.selectExpr("bits", "if(set_id <= 2, 3, 1)"))
+    assert 0 < volume < 500 * 500

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinprint.functions.bitsets import with_similarity
 from twinprint.functions.counting import pairs_among, ratio
+from twinprint.functions.vectorized import compacted, expanded, expanded_ends
 from twinprint.operators.collection import Collection, fan_out, suffixed
 from twinprint.operators.graphs import connected_components, followers, hops_from_root
 from twinprint.operators.pairs import both_ways, replica_count
@@ -28,7 +29,7 @@ def cluster_sets(collection: Collection, edges: DataFrame) -> DataFrame:
         .agg(F.min("set_id").alias("cluster_id"), F.sum("copies").alias("cluster_size"))
     )
     linked = salted_join(labels, materialize(totals), "component", "set_id").drop("component")
-    return collection.sets.join(linked, "set_id", "left").withColumns(
+    return expanded(compacted(collection.sets).join(linked, "set_id", "left")).withColumns(
         {
             "cluster_id": F.coalesce("cluster_id", "set_id"),
             "cluster_size": F.coalesce("cluster_size", "copies"),
@@ -74,7 +75,7 @@ def cohesion(collection: Collection, tau: float) -> DataFrame:
     """
     links = find_links(collection, tau).stored()
     edges = materialize(links.spanning())
-    sets = materialize(cluster_sets(collection, edges).where("cluster_size > 1"))
+    sets = materialize(compacted(cluster_sets(collection, edges).where("cluster_size > 1")))
     per_set = links.all().groupBy("set_id_a").sum("pairs").toDF("set_id", "own")
     placed = per_set.join(sets["set_id", "cluster_id"], "set_id")
     pair_counts = placed.groupBy("cluster_id").agg(F.sum("own").alias("num_pairs"))
@@ -82,7 +83,7 @@ def cohesion(collection: Collection, tau: float) -> DataFrame:
 
     roots = sets.where("set_id = cluster_id").selectExpr("cluster_id", "bits AS bits_b")
     members = sets.withColumnRenamed("bits", "bits_a")
-    to_root = with_similarity(salted_join(members, roots, "cluster_id", "set_id"))
+    to_root = with_similarity(expanded_ends(salted_join(members, roots, "cluster_id", "set_id")))
     reach = (
         to_root.join(hops.withColumnRenamed("node", "set_id"), "set_id", "left")
         .groupBy("cluster_id")
