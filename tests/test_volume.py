@@ -17,6 +17,7 @@ from twinprint.sources import scratch
 from twinprint.sources.store import Store
 from twinprint.sources.tables import report_rows
 from twinprint.stages.grid import Grid
+from twinprint.stages.history import LibraryHistory
 
 
 def shuffled(spark, work):
@@ -113,3 +114,11 @@ def test_sets_meet_their_clusters_in_compact_form(plain):
     rows, volume = shuffled(plain, clustered["bits", "cluster_size"].collect)
     assert_same_rows(rows, library.sets.selectExpr("bits", "if(set_id <= 2, 3, 1)"))
     assert 0 < volume < 500 * 500
+
+
+def test_a_history_is_replayed_in_compact_form(spark):
+    molecules = strangers(spark, 400)["id", "bits"]
+    versions = LibraryHistory(Store.open(spark), molecules).versions()
+    rows, volume = shuffled(spark, versions["id", "bits"].collect)
+    assert_same_rows(rows, molecules)
+    assert 0 < volume < 500 * 500

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinprint.functions.counting import ratio, total
+from twinprint.functions.vectorized import compacted, expanded, to_gaps
 from twinprint.operators.changes import last_changes
 from twinprint.operators.collection import Collection
 from twinprint.operators.pairs import by_threshold, reaches
@@ -40,10 +41,14 @@ class LibraryHistory:
 
     def versions(self) -> DataFrame:
         """``(id, bits, first_day, end_day)``: each set that an id has had. The last has no end."""
+        return expanded(self._compact_versions())
+
+    def _compact_versions(self) -> DataFrame:
         unsubmitted = "timestamp(NULL) AS submitted_at, bigint(NULL) AS submission_id, bits"
-        original = self._original.selectExpr("id", BEGINNING, f"struct({unsubmitted})")
+        original = compacted(self._original).selectExpr("id", BEGINNING, f"struct({unsubmitted})")
         in_turn = Window.partitionBy("id").orderBy("day", "last")
-        states = self._log.read().union(original).select(
+        last = F.col("last").withField("bits", to_gaps("last.bits"))
+        states = self._log.read().withColumn("last", last).union(original).select(
             "id",
             F.max("last").over(in_turn)["bits"].alias("bits"),
             F.col("day").alias("first_day"),
@@ -99,9 +104,10 @@ class LibraryHistory:
     def _sets_with_steps(self) -> DataFrame:
         """Each distinct set with ``steps``: per day, the copies it gained and then held."""
         come_and_go = "stack(2, first_day, 1, end_day, -1) AS (day, n)"
-        moves = self.versions().selectExpr("bits", come_and_go).dropna()
+        moves = self._compact_versions().selectExpr("bits", come_and_go).dropna()
         gains = moves.groupBy("bits", "day").agg(F.sum("n").alias("gain"))
         held = F.sum("gain").over(Window.partitionBy("bits").orderBy("day"))
         steps = gains.where("gain != 0").withColumn("held", held)
         sets = steps.groupBy("bits").agg(F.expr("collect_list(struct(day, gain, held)) AS steps"))
-        return sets.withColumns({"set_id": F.monotonically_increasing_id(), "copies": F.lit(1)})
+        numbers = {"set_id": F.monotonically_increasing_id(), "copies": F.lit(1)}
+        return expanded(sets).withColumns(numbers)
