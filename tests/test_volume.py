@@ -2,12 +2,13 @@
 
 import base64
 import random
+from collections import Counter
 
 import pytest
 
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
-from twinprint.operators import families, minhash
+from twinprint.operators import families, minhash, scaffolds
 from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import look_up_hot_ends
@@ -122,3 +123,12 @@ def test_a_history_is_replayed_in_compact_form(spark):
     rows, volume = shuffled(spark, versions["id", "bits"].collect)
     assert_same_rows(rows, molecules)
     assert 0 < volume < 500 * 500
+
+
+def test_the_scaffold_summary_does_not_join_its_counts_back(plain):
+    library = Collection(strangers(plain, 20, scaffold_bytes=8000))
+    summary = scaffolds.replica_summary(library, 0.8).drop("scaffold", "within_share")
+    rows, volume = shuffled(plain, summary.collect)
+    assert Counter(map(tuple, rows)) == {(2, 2, 1, 0): 1, (1, 0, 0, 0): 498}
+    # Four shuffles carry each scaffold; joining the counts back would be a fifth.
+    assert 0 < volume < 4.5 * 8000 * 500

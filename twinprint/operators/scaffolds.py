@@ -47,18 +47,18 @@ def replica_summary(collection: Collection, tau: float) -> DataFrame:
     alike = classes.selectExpr("set_id AS other_set_id", "scaffold", "molecules AS alike")
     other_class = ["other_set_id", "scaffold"]
     met = salted_join(fan_out(views, classes), alike, other_class, "set_id", "left").fillna(0)
-    partners = met.groupBy("set_id", "scaffold").agg(
+    partners = met.groupBy("set_id", "scaffold", F.col("molecules").alias("paired")).agg(
         F.expr("sum(alike - int(set_id = other_set_id))").alias("within"),
         F.expr("sum(known - alike)").alias("across"),
     )
     summary = (
-        classes.join(partners, ["set_id", "scaffold"], "left")
+        classes.unionByName(partners, allowMissingColumns=True)
         .groupBy("scaffold")
         .agg(
             F.sum("molecules").alias("molecules"),
-            total("molecules", F.col("within").isNotNull()).alias("paired_molecules"),
-            F.shiftright(total(F.expr("molecules * within")), 1).alias("pairs_within"),
-            total(F.expr("molecules * across")).alias("pairs_across"),
+            total("paired").alias("paired_molecules"),
+            F.shiftright(total(F.expr("paired * within")), 1).alias("pairs_within"),
+            total(F.expr("paired * across")).alias("pairs_across"),
         )
     )
     share = ratio("pairs_within", F.expr("pairs_within + pairs_across"))
