@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
-from twinprint.operators import families, minhash, scaffolds
+from twinprint.operators import families, labels, minhash, scaffolds
 from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import look_up_hot_ends
@@ -132,3 +132,11 @@ def test_the_scaffold_summary_does_not_join_its_counts_back(plain):
     assert Counter(map(tuple, rows)) == {(2, 2, 1, 0): 1, (1, 0, 0, 0): 498}
     # Four shuffles carry each scaffold; joining the counts back would be a fifth.
     assert 0 < volume < 4.5 * 8000 * 500
+
+
+def test_sets_meet_their_label_tallies_in_compact_form(plain):
+    library = Collection(strangers(plain, 400))
+    assert library.members.count() == 500
+    tallied, volume = shuffled(plain, lambda: labels._tallied(library))
+    assert_same_rows(tallied.sets["bits", "scored"], library.sets["bits", "copies"])
+    assert 0 < volume < 500 * 500

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinprint.functions.counting import ratio, total
+from twinprint.functions.vectorized import compacted, expanded
 from twinprint.operators.collection import Collection, fan_out, suffixed
 from twinprint.operators.molecules import EASY, HARD
 from twinprint.operators.pairs import by_threshold, cross_pairs, reaches
@@ -95,7 +96,7 @@ def _tallied(collection: Collection) -> Collection:
         figures += [F.count_if(kind).alias(name) for name, kind in kinds.items()]
     few = F.when(F.col("copies") <= CARRIED_SCORES, F.col("sa_score"))
     tallies = members.groupBy("set_id").agg(*figures, F.collect_list(few).alias("scores"))
-    return Collection.of_sets(collection.sets.join(tallies, "set_id"))
+    return Collection.of_sets(expanded(compacted(collection.sets).join(tallies, "set_id")))
 
 
 def _compare_carried_scores(links: DataFrame) -> DataFrame:
