@@ -3,7 +3,9 @@
 import base64
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, collection_of, stored_files
@@ -140,3 +142,14 @@ def test_sets_meet_their_label_tallies_in_compact_form(plain):
     tallied, volume = shuffled(plain, lambda: labels._tallied(library))
     assert_same_rows(tallied.sets["bits", "scored"], library.sets["bits", "copies"])
     assert 0 < volume < 500 * 500
+
+
+def test_bit_effects_store_only_the_bits_that_differ(spark):
+    rows = [(1, list(range(40)), 3.0), (2, list(range(39)), 2.0)]
+    molecules = report_rows(spark, rows, "id long, bits array<int>, sa_score double")
+    with scratch.scratch_scope(spark):
+        assert_same_rows(labels.bit_effects(molecules, 0.8), [(39, 1, 1, 0, 3.0, 2.0)])
+        folder = Path(scratch.scratch_path(spark, "any").removeprefix("file:")).parent
+        columns = {name for path in stored_files(folder) for name in pq.read_schema(path).names}
+    assert "set_id_a" in columns
+    assert "bits_a" not in columns

@@ -56,9 +56,12 @@ def bit_effects(molecules: DataFrame, tau: float) -> DataFrame:
     the lower one.
     """
     scored = Collection(molecules.where("sa_score IS NOT NULL"))
-    links = find_links(_tallied(scored), tau, with_bits=True).stored().all()
     own_bits = {f"only_{a}": F.array_except(f"bits_{a}", f"bits_{b}") for a, b in ("ab", "ba")}
-    links = links.where("set_id_a != set_id_b").withColumns(own_bits)
+
+    def differences(links: DataFrame) -> DataFrame:
+        return links.where("set_id_a != set_id_b").withColumns(own_bits).drop("bits_a", "bits_b")
+
+    links = find_links(_tallied(scored), tau, with_bits=True).stored_as(differences)
     counted = _compare_carried_scores(links).selectExpr(
         *own_bits,
         "pairs",
