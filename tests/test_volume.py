@@ -153,3 +153,10 @@ def test_bit_effects_store_only_the_bits_that_differ(spark):
         columns = {name for path in stored_files(folder) for name in pq.read_schema(path).names}
     assert "set_id_a" in columns
     assert "bits_a" not in columns
+
+
+def test_evenly_spaced_positions_do_not_turn_strangers_into_candidates(spark):
+    rng, positions = random.Random(1), [96 * lap + at for lap in range(21) for at in range(4)]
+    library = collection_of(spark, {m: rng.sample(positions, 40) for m in range(300)})
+    join = ParcelJoin(Covering(library.profile, 0.8), library.profile, 0.8)
+    assert join.within(library.sets, None).count() == 0
