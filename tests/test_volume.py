@@ -13,7 +13,7 @@ from twinprint.cost import measured
 from twinprint.operators import families, labels, minhash, scaffolds
 from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
-from twinprint.operators.pairs import look_up_hot_ends
+from twinprint.operators.pairs import first_members, look_up_hot_ends
 from twinprint.operators.parcels import ParcelJoin
 from twinprint.plans.inputs import load_library_sets
 from twinprint.sources import scratch
@@ -160,3 +160,11 @@ def test_evenly_spaced_positions_do_not_turn_strangers_into_candidates(spark):
     library = collection_of(spark, {m: rng.sample(positions, 40) for m in range(300)})
     join = ParcelJoin(Covering(library.profile, 0.8), library.profile, 0.8)
     assert join.within(library.sets, None).count() == 0
+
+
+def test_members_are_ranked_without_their_scaffolds(plain):
+    library = Collection(strangers(plain, 20, scaffold_bytes=2000), by=["scaffold"])
+    assert library.size == 500
+    ranked, volume = shuffled(plain, lambda: first_members(library, 2).collect())
+    assert_same_rows(ranked, [(0, 0, 2, 1), (1, 0, 2, 2), *((m, m, 1, 1) for m in range(2, 500))])
+    assert 0 < volume < 200 * 500
