@@ -168,3 +168,15 @@ def test_members_are_ranked_without_their_scaffolds(plain):
     ranked, volume = shuffled(plain, lambda: first_members(library, 2).collect())
     assert_same_rows(ranked, [(0, 0, 2, 1), (1, 0, 2, 2), *((m, m, 1, 1) for m in range(2, 500))])
     assert 0 < volume < 200 * 500
+
+
+def test_buckets_of_wide_bands_are_counted_under_short_names(spark):
+    rng = random.Random(2)
+    # The first table gives all positions the same hash.
+    model = minhash.MinHashModel.from_flat([0, 7, *rng.sample(range(minhash.HASH_PRIME), 126)])
+    sets = strangers(spark, 20).selectExpr("bits", "1 AS copies")
+    rows, volume = shuffled(spark, minhash.bucket_sizes(sets, model, 8).collect)
+    signatures = [hashes for (hashes,) in sets.select(model.signature("bits")).collect()]
+    expected = Counter((band, *own[8 * band :][:8]) for own in signatures for band in range(8))
+    assert_same_rows(rows, [(*bucket, size) for bucket, size in expected.items()])
+    assert 0 < volume < 30 * len(rows)
