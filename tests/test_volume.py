@@ -180,3 +180,12 @@ def test_buckets_of_wide_bands_are_counted_under_short_names(spark):
     expected = Counter((band, *own[8 * band :][:8]) for own in signatures for band in range(8))
     assert_same_rows(rows, [(*bucket, size) for bucket, size in expected.items()])
     assert 0 < volume < 30 * len(rows)
+
+
+def test_molecules_without_copies_are_not_looked_up(plain):
+    bits = "if(id < 300, array(0), array(int(id DIV 100), int(1000 + id % 100))) AS bits"
+    library = Collection(plain.range(10_000).selectExpr("xxhash64(id) AS id", bits))
+    named = library.per_molecule(library.sets)["id", "set_id"]
+    rows, volume = shuffled(plain, named.collect)
+    assert_same_rows(rows, library.members["id", "set_id"])
+    assert 0 < volume < 22 * 10_000

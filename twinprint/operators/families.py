@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinprint.functions.bitsets import with_similarity
 from twinprint.functions.counting import pairs_among, ratio
 from twinprint.functions.vectorized import compacted, expanded, expanded_ends
-from twinprint.operators.collection import Collection, fan_out, suffixed
+from twinprint.operators.collection import Collection, suffixed
 from twinprint.operators.graphs import connected_components, followers, hops_from_root
 from twinprint.operators.pairs import both_ways, replica_count
 from twinprint.operators.search import Links, find_links, spanning_edges
@@ -40,7 +40,7 @@ def cluster_sets(collection: Collection, edges: DataFrame) -> DataFrame:
 def cluster_molecules(collection: Collection, tau: float) -> DataFrame:
     """``(id, cluster_id, cluster_size)``: the groups that chains of pairs at ``tau`` connect."""
     clustered = cluster_sets(collection, spanning_edges(collection, [tau]))
-    return fan_out(clustered, collection.members).select("id", "cluster_id", "cluster_size")
+    return collection.per_molecule(clustered).select("id", "cluster_id", "cluster_size")
 
 
 def duplicate_counts(collection: Collection, thresholds: Sequence[float]) -> DataFrame:
@@ -139,7 +139,7 @@ def pick_leaders(collection: Collection, tau: float) -> DataFrame:
         .agg(F.min(F.struct(-F.col("src_priority"), "src", "similarity")).alias("leader"))
     )
     led = collection.sets.join(earliest_leader, "set_id", "left")
-    return fan_out(led, collection.members).select(
+    return collection.per_molecule(led).select(
         "id",
         F.coalesce("leader.src", "set_id").alias("leader_id"),
         F.coalesce("leader.similarity", F.lit(1.0)).alias("similarity"),
