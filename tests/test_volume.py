@@ -189,3 +189,11 @@ def test_molecules_without_copies_are_not_looked_up(plain):
     rows, volume = shuffled(plain, named.collect)
     assert_same_rows(rows, library.members["id", "set_id"])
     assert 0 < volume < 22 * 10_000
+
+
+def test_molecules_without_copies_are_scaffold_classes_as_they_stand(spark):
+    library = Collection(strangers(spark, 20, scaffold_bytes=2000))
+    assert library.members.count() == 500
+    classes, volume = shuffled(spark, lambda: scaffolds._scaffold_classes(library))
+    assert_same_rows(classes["id", "molecules"], [(0, 2), *((m, 1) for m in range(2, 500))])
+    assert 0 < volume < 100 * 500

@@ -30,8 +30,11 @@ def with_derived_scaffold(structures: DataFrame) -> DataFrame:
 
 def _scaffold_classes(collection: Collection) -> DataFrame:
     """The members of each set that share a scaffold, as one row with their least ``id``."""
-    classes = collection.members.dropna(subset=["scaffold"]).groupBy("set_id", "copies", "scaffold")
-    return materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("molecules")))
+    members, key = collection.members.dropna(subset=["scaffold"]), ["set_id", "copies", "scaffold"]
+    grouped = members.where("copies > 1").groupBy(key).agg(F.min("id"), F.count("*"))
+    # Most sets have one member, which is a class as it stands and needs no shuffle.
+    alone = members.where("copies = 1").selectExpr(*key, "id", "1L AS molecules")
+    return materialize(alone.union(grouped))
 
 
 def replica_summary(collection: Collection, tau: float) -> DataFrame:
