@@ -197,3 +197,12 @@ def test_molecules_without_copies_are_scaffold_classes_as_they_stand(spark):
     classes, volume = shuffled(spark, lambda: scaffolds._scaffold_classes(library))
     assert_same_rows(classes["id", "molecules"], [(0, 2), *((m, 1) for m in range(2, 500))])
     assert 0 < volume < 100 * 500
+
+
+def test_structures_are_stored_in_a_few_bits_a_letter(spark, output_dir):
+    rng = random.Random(3)
+    # Made up: long random chains of four kinds of atom.
+    rows = [(m, [m], "".join(rng.choices("CNOS", k=1000))) for m in range(500)]
+    molecules = report_rows(spark, rows, "id long, bits array<int>, smiles string")
+    assert_same_rows(Collection(molecules, store=Store.open(spark, output_dir)).molecules, rows)
+    assert 0 < stored_bytes(output_dir) < 400 * 500
