@@ -10,7 +10,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, collection_of, stored_files
 from twinprint.cost import measured
-from twinprint.operators import families, labels, minhash, scaffolds
+from twinprint.operators import changes, families, labels, minhash, scaffolds
 from twinprint.operators.collection import Collection
 from twinprint.operators.covering import Covering
 from twinprint.operators.pairs import first_members, look_up_hot_ends
@@ -206,3 +206,13 @@ def test_structures_are_stored_in_a_few_bits_a_letter(spark, output_dir):
     molecules = report_rows(spark, rows, "id long, bits array<int>, smiles string")
     assert_same_rows(Collection(molecules, store=Store.open(spark, output_dir)).molecules, rows)
     assert 0 < stored_bytes(output_dir) < 400 * 500
+
+
+def test_clusters_are_refreshed_from_compact_fingerprints(plain):
+    library = scratch.materialize(strangers(plain, 400))
+    clusters = library.selectExpr("id", "if(id = 1, 0, id) AS cluster_id")
+    withdrawn = report_rows(plain, [(0, None)], "id long, bits array<int>")
+    given = clusters, withdrawn, library.where("id != 0"), 0.9
+    rows, volume = shuffled(plain, lambda: changes.cluster_changes(*given).collect())
+    assert_same_rows(rows, [(0, 0, None), (1, 0, 1)])
+    assert 0 < volume < 2000 * 500

@@ -75,7 +75,7 @@ def changed_molecules(before: DataFrame, after: DataFrame, rebased: bool = False
     earlier = before.select("id", "bits")
     if not rebased:
         after = after.where("submission_id IS NOT NULL")
-        earlier = expanded(among(compacted(earlier), after.select("id")))
+        earlier = expanded(among(compacted(earlier, pinned=True), after.select("id")))
     both = after.join(earlier.toDF("id", "old_bits"), "id", "full")
     return materialize(both.where("NOT bits <=> old_bits").select("id", "bits"))
 
@@ -107,12 +107,13 @@ def cluster_changes(
     intact = salted_join(clusters, shaken, "cluster_id", "id", "left_anti")
     loosened = salted_join(clusters, shaken, "cluster_id", "id")
     loose_ids = loosened.select("id").union(changed.select("id"))
-    loose = Collection(among(library.select("id", "bits"), loose_ids))
+    compact = compacted(library.select("id", "bits"), pinned=True)
+    loose = Collection(expanded(among(compact, loose_ids)))
     nodes = loose.members.selectExpr("id", "set_id AS node").union(intact["id", "cluster_id"])
 
     # All old copies of a set are in one cluster, so the set's least id tells which.
     queries = Collection(current_molecules(changed), store_molecules=False)
-    targets = Collection(library["id", "bits"].join(changed, "id", "anti"), store_molecules=False)
+    targets = Collection(expanded(compact.join(changed, "id", "anti")), store_molecules=False)
     bridges = match_sets(queries, targets, tau).selectExpr("set_id_a AS id_a", "set_id_b AS id_b")
     edges = spanning_edges(loose, [tau])["src", "dst"].union(
         look_up_ends(bridges, nodes)["node_a", "node_b"]
