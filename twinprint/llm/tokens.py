@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from twinprint.errors import InputError
+from twinprint.llm.memory import release_memory
 from twinprint.llm.words import Runs, even_cuts, ranges, slices
 
-# The distinct words of so much text are encoded together.
-CHUNK_BYTES = 16 << 20
+# The distinct words of so much text are encoded together, in about ten times its size of memory.
+CHUNK_BYTES = 6 << 20
 
 # So many words are turned into ids, and so many distinct ones given to the tokenizer, at a time.
 WORDS_PER_STEP = 100_000
@@ -67,6 +68,9 @@ def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A model's word cache outlives it, so a worker would keep one for every task it has served.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
@@ -83,13 +87,14 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Runs]:
     for chunk in slices(texts, CHUNK_BYTES):
         words, distinct = _number_words(chunk)
         # Arrow would keep the memory of its intermediate results, several times the chunk's size.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         known = _encode_distinct(tokenizer, distinct)
+        release_memory()
         for first, last in even_cuts(words.counts, WORDS_PER_STEP):
             counts = words.counts[first:last]
             yield _spell(Runs(words.values[words.starts[first] :][: counts.sum()], counts), known)
         del words, distinct, known
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _number_words(texts: pa.Array) -> tuple[Runs, pa.Array]:

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinprint.llm.memory import release_memory
+
 # Texts are worked on in slices of about this size, so that the arrays stay in the CPU's cache.
 SLICE_BYTES = 1 << 20
 
@@ -56,7 +58,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     """Apply ``compute`` to a column of texts, one slice at a time."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts)])
+        release_memory()
+        return results
 
     # The mark keeps Spark from computing the column a second time for a filter on it.
     return F.arrow_udf(on_batch, result_type).asNondeterministic()(text)
